@@ -1,0 +1,66 @@
+"""Changes to a partitioned Parquet table that can be interrupted and run again.
+
+Overwriting a partition with rows read from it would lose them in a crash. So the new content is
+first written in full to a journal inside the table, which readers do not see, and only then
+copied over the partitions. The journal holds the latest change alone, and its marker file says
+whether the copy has finished. A table must have one writer at a time.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from typing import NamedTuple
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickflow.sources.files import Location
+from tickflow.sources.tables import Table
+
+_PENDING = "_pending."
+_APPLIED = "_applied."
+
+
+class Rewrite(NamedTuple):
+    """The partitions that a change touches, and all the rows that they hold afterwards."""
+
+    partitions: Sequence[date | int]
+    rows: DataFrame
+
+
+def apply_change(
+    spark: SparkSession, table: Table, change_id: str, plan: Callable[[DataFrame], Rewrite]
+) -> None:
+    """Rewrite partitions of ``table`` as ``plan`` decides from the stored rows.
+
+    An interrupted change is finished first. If the latest change has this ``change_id``, it is
+    not made a second time.
+    """
+    journal = replace(table, path=f"{table.path}/_journal/rows")
+    folder = Location(spark, journal.path)
+    marker = quote(change_id, safe="")
+    _finish_pending(spark, table, journal)
+    if (folder / (_APPLIED + marker)).exists():
+        return
+    rewrite = plan(table.read_or_empty(spark))
+    if not rewrite.partitions:
+        return
+    journal.overwrite(rewrite.rows)
+    for partition in rewrite.partitions:
+        (folder / f"{table.partition_by}={partition}").make_folder()
+    (folder / (_PENDING + marker)).touch()
+    _finish_pending(spark, table, journal)
+
+
+def _finish_pending(spark: SparkSession, table: Table, journal: Table) -> None:
+    folder = Location(spark, journal.path)
+    names = folder.names()
+    marker = next((name for name in names if name.startswith(_PENDING)), None)
+    if marker is None:
+        return
+    table.overwrite_partitions(journal.read(spark))
+    for name in names:
+        if name.startswith(f"{table.partition_by}=") and not (folder / name).names():
+            nothing = table.no_rows(spark).drop(table.partition_by)
+            Table(f"{table.path}/{name}", nothing.schema).overwrite(nothing)
+    (folder / marker).move_to(folder / (_APPLIED + marker.removeprefix(_PENDING)))

@@ -63,10 +63,23 @@ def add_file(folder, schema, rows):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):05}.parquet"
-    pq.write_table(arrow(schema, list(rows)), folder / name)
+    pq.write_table(arrow(schema, list(rows)), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(folder)
 
 
+def data_files(folder):
+    return sorted(Path(folder).glob("*.parquet"))
+
+
+def forget_last_commit(checkpoint):
+    """Make a checkpoint look as if its stream had crashed just after writing its last batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
+        path.unlink()
+
+
 def fetch(result, *columns):
     """The rows of a DataFrame or Arrow table as tuples, with times as seconds after ``ORIGIN``."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

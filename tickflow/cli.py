@@ -1,0 +1,262 @@
+"""Run a stream, a batch job or a query. The exit status is 1 if the data made a job refuse."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import replace
+from datetime import UTC, date, datetime
+from functools import partial
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from tickflow import queries
+from tickflow.operators.windows import Windowing
+from tickflow.plans import compaction, merges, publishing, rebuild, reporting, screening
+from tickflow.plans.outcome import Outcome
+from tickflow.session import build_session
+from tickflow.sources.object_store import ObjectStore
+from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from tickflow.streaming import alerts, live, stages
+from tickflow.streaming.lake import LAYERS, Lake
+from tickflow.streaming.progress import recording_progress
+from tickflow.streaming.runtime import Pace, Sink, wait
+from tickflow.streaming.screening import DeliveryGate, start_outlier_quarantine
+
+Arguments = argparse.Namespace
+AddCommand = Callable[[str, object, Callable[..., object]], argparse.ArgumentParser]
+
+# Streams from one table to another.
+_STAGES = {
+    "silver": stages.start_silver,
+    "errors": stages.start_dead_letters,
+    "gold": stages.start_gold,
+    "sliding-gold": stages.start_sliding_gold,
+    "dedup-gold": stages.start_deduplicated_gold,
+    "live-gold": live.start_live_gold,
+    "sessions": stages.start_sessions,
+    "latest-prices": live.start_latest_prices,
+    "price-jumps": alerts.start_price_jumps,
+}
+
+# Batch jobs. Each parameter of the function is an option of the command.
+_JOBS = {
+    "report": reporting.write_daily_report,
+    "id-sketches": reporting.write_id_sketches,
+    "rebuild": rebuild.rebuild_layers,
+    "rebuild-silver": rebuild.rebuild_silver,
+    "recover": rebuild.recover_rejects,
+    "gated-gold": screening.build_gated_gold,
+    "guarded-gold": screening.build_guarded_gold,
+    "quarantine": screening.quarantine_outliers,
+    "baseline": screening.write_baseline,
+    "strict": screening.enforce_format,
+    "compact": compaction.compact_silver,
+    "store-silver": merges.store_silver,
+    "store-gold": merges.store_gold,
+    "merge-silver": merges.merge_silver,
+    "merge-gold": merges.merge_gold,
+}
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+# How to read the job options that are not plain text. DDL needs a session, so it is read later.
+_JOB_OPTION_TYPES = {
+    "day": date.fromisoformat,
+    "before": _instant,
+    "deviations": float,
+    "max_file_rows": int,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(f"tickflow-{args.command}", dict(args.conf))
+    if store := ObjectStore.from_session(spark):
+        for bucket in args.bucket or LAYERS:
+            store.attach(spark, bucket)
+    metrics = getattr(args, "metrics", None)
+    with recording_progress(spark, metrics) if metrics else nullcontext():
+        result = args.run(spark, args)
+    if not isinstance(result, Outcome):
+        return 0
+    print(result.message, file=sys.stdout if result.ok else sys.stderr)
+    return 0 if result.ok else 1
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, documented: object, run: Callable[..., object]) -> argparse.ArgumentParser:
+        text = inspect.getdoc(documented)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(run=run)
+        session = command.add_argument_group("session")
+        session.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE"
+        )
+        session.add_argument(
+            "--bucket",
+            action="append",
+            help="a bucket at spark.tickflow.store.endpoint (default: bronze, silver and gold)",
+        )
+        return command
+
+    _add_streams(add)
+    _add_jobs(add)
+    query = add("query", _query, _query)
+    query.add_argument("name", choices=queries.catalog(), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data", required=True, help="the dataset folder")
+    query.add_argument("--output", help="a new Parquet folder for the whole result")
+    return parser
+
+
+def _add_streams(add: AddCommand) -> None:
+    publish = _with_pace(_with_topic(add("publish", _publish, _publish)))
+    publish.add_argument("--trades", required=True, help="the table of trades")
+    publish.add_argument("--checkpoint", help="publish as a stream, which sends only what is new")
+
+    lake = _with_pace(_with_topic(add("lake", Lake.run, _lake)))
+    places = lake.add_mutually_exclusive_group(required=True)
+    places.add_argument("--root", help="one folder for all layers")
+    places.add_argument("--roots", nargs=3, metavar=("BRONZE", "SILVER", "GOLD"))
+    _with_windowing(lake, Windowing())
+
+    _with_sink(_with_pace(_with_topic(add("bronze", stages.start_bronze, _bronze))))
+    for name, start in _STAGES.items():
+        stage = _with_sink(_with_source(add(name, start, partial(_stage, start))))
+        if windowing := inspect.signature(start).parameters.get("windowing"):
+            _with_windowing(stage, windowing.default)
+
+    screen = _with_source(add("screen", start_outlier_quarantine, _screen))
+    screen.add_argument("--baseline", required=True, help="a table written by the baseline job")
+    for command in (screen, _with_source(add("delivery-gate", DeliveryGate, _delivery_gate))):
+        command.add_argument("--root", required=True, help="the folder for tables and checkpoints")
+
+
+def _add_jobs(add: AddCommand) -> None:
+    for name, job in _JOBS.items():
+        command = add(name, job, partial(_job, job))
+        for parameter in _job_parameters(job):
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=_JOB_OPTION_TYPES.get(parameter.name, str),
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+            )
+
+
+def _with_topic(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    place.add_argument("--folder", help="a Parquet folder of messages, in place of a broker")
+    command.add_argument("--topic", default=DEFAULT_TOPIC)
+    command.add_argument("--max-messages", type=int, help="the most Kafka messages in one batch")
+    command.add_argument(
+        "--kafka-option", action="append", default=[], type=_setting, metavar="KEY=VALUE"
+    )
+    return command
+
+
+def _with_source(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--source", required=True, help="the table to read")
+    return _with_pace(command)
+
+
+def _with_sink(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--table", required=True, help="the table to write")
+    command.add_argument("--checkpoint", required=True, help="the checkpoint of that table")
+    return command
+
+
+def _with_pace(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--drain", action="store_true", help="stop when waiting input is done")
+    command.add_argument("--interval", type=int, default=0, help="seconds between batches")
+    command.add_argument("--max-files", type=int, help="the most files in one batch")
+    command.add_argument("--metrics", help="a table in which to record every batch")
+    return command
+
+
+def _with_windowing(command: argparse.ArgumentParser, default: Windowing) -> None:
+    command.add_argument("--window", type=int, default=default.seconds, metavar="SECONDS")
+    command.add_argument("--delay", type=int, default=default.delay_seconds, metavar="SECONDS")
+    command.add_argument("--slide", type=int, default=default.slide_seconds, metavar="SECONDS")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _topic(args: Arguments) -> Topic:
+    if args.folder:
+        return FolderTopic(args.folder, args.max_files)
+    return KafkaTopic(args.kafka, args.topic, args.max_messages, dict(args.kafka_option))
+
+
+def _pace(args: Arguments) -> Pace:
+    return Pace(args.drain, args.interval, args.max_files)
+
+
+def _windowing(args: Arguments) -> dict[str, Windowing]:
+    return {"windowing": Windowing(args.window, args.delay, args.slide)} if "window" in args else {}
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish a table of trades as JSON messages."""
+    if args.checkpoint:
+        wait(stages.start_publisher(spark, args.trades, _topic(args), args.checkpoint, _pace(args)))
+    else:
+        publishing.publish_trades(spark, args.trades, _topic(args))
+
+
+def _lake(spark: SparkSession, args: Arguments) -> None:
+    lake = Lake.under(args.root) if args.root else Lake.at(*args.roots)
+    replace(lake, **_windowing(args)).run(spark, _topic(args), _pace(args))
+
+
+def _bronze(spark: SparkSession, args: Arguments) -> None:
+    wait(stages.start_bronze(spark, _topic(args), Sink(args.table, args.checkpoint), _pace(args)))
+
+
+def _stage(start: Callable, spark: SparkSession, args: Arguments) -> None:
+    sink = Sink(args.table, args.checkpoint)
+    wait(start(spark, args.source, sink, _pace(args), **_windowing(args)))
+
+
+def _screen(spark: SparkSession, args: Arguments) -> None:
+    sinks = Sink.under(args.root, "kept"), Sink.under(args.root, "quarantine")
+    wait(*start_outlier_quarantine(spark, args.source, args.baseline, *sinks, _pace(args)))
+
+
+def _delivery_gate(spark: SparkSession, args: Arguments) -> None:
+    wait(DeliveryGate(args.root).start(spark, args.source, _pace(args)))
+
+
+def _job_parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _job(job: Callable, spark: SparkSession, args: Arguments) -> object:
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _job_parameters(job)}
+    if options.get("new_fields"):
+        options["new_fields"] = StructType.fromDDL(options["new_fields"])
+    return job(spark, **options)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a dataset, and show its first rows or write all of them."""
+    result = queries.catalog()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)

@@ -1,4 +1,11 @@
-"""Strict reading of JSON text. Bare NaN and Infinity are allowed, as senders write them."""
+"""Strict reading of JSON text. Bare NaN and Infinity are allowed, as senders write them.
+
+On its own ``from_json`` is lenient. It ignores whatever follows the first value, takes some bad
+syntax for a mistyped field, and gives the same row of nulls for broken text as for ``{}``.
+"""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +22,34 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def with_json(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
-    """Add ``name``: ``text`` parsed as ``shape``, or null unless it is exactly one such value.
+def with_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
+    """Add ``name``: a struct of the ``fields`` of ``text``, or null unless it is one JSON object.
+
+    Nearly all payloads yield every text field and end at their first closing brace, which proves
+    them sound. Only the others are read a second time, by ``is_object``.
+    """
+    parsed = F.col(name)
+    telling = [f.name for f in fields if f.dataType == StringType()] or fields.names
+    is_complete = reduce(and_, [parsed[field].isNotNull() for field in telling])
+    ends_there = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return rows.withColumn(name, F.from_json(text, fields, _STRICT)).withColumn(
+        name, F.when((is_complete & ends_there) | is_object(text), parsed)
+    )
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Stop Catalyst from copying the parsing behind these columns into each filter on them.
 
-    ``from_json`` ignores whatever follows the first value, and gives the same row of nulls for
-    ``{}`` as for broken text. Parsing ``[text,null]`` tells these cases apart at no extra cost.
-    The parse sits in a generator of one row, which stops Catalyst from copying it into every
-    filter on a parsed field.
+    They pass through a generator of one row, below which no filter on them can be pushed.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STRICT)
-    is_whole = (F.size(name) == 2) & F.get(name, 1).isNull()
-    parsed = rows.withColumn(name, F.explode(F.array(framed)))
-    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0)))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON object."""
+    frame = _parse_framed(text, StructType())
+    return frame.eqNullSafe(_parse_framed(F.lit("{}"), StructType()))
 
 
 def is_bare_number(text: Column, key: str) -> Column:
@@ -40,7 +63,7 @@ def with_outline(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     Few outlines cover a whole feed, so grouping by them first saves most of the work per key.
     """
-    parsed = with_json(rows, name, _tagged(text), MapType(StringType(), StringType()))
+    parsed = _with_tagged(rows, name, text, MapType(StringType(), StringType()))
     types = F.transform(F.map_values(name), _json_type)
     return parsed.withColumn(name, F.struct(F.map_keys(name).alias("keys"), types.alias("types")))
 
@@ -59,11 +82,25 @@ def outline_fields(outline: Column) -> Column:
 
 def explode_objects(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """One row per object directly inside a JSON array, with the object's text in ``name``."""
-    parsed = with_json(rows, name, _tagged(text), ArrayType(StringType()))
-    elements = parsed.withColumn(name, F.explode(name))
+    parsed = _with_tagged(rows.where(text.contains("[")), name, text, ArrayType(StringType()))
+    elements = computed_once(parsed, name).withColumn(name, F.explode(name))
     return elements.where(F.col(name).startswith("{")).withColumn(name, _untagged(F.col(name)))
 
 
+def _parse_framed(text: Column, shape: DataType) -> Column:
+    """Parse ``text`` inside a frame, which comes out closed and with one value only if it is one."""
+    frame = StructType().add("values", ArrayType(shape)).add("closed", "boolean")
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.from_json(framed, frame, _STRICT)
+
+
+def _with_tagged(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
+    """Add ``name``: the members of the one object or array in ``text``, each as tagged text."""
+    frame = F.col(name)
+    value = F.when(frame["closed"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+    return rows.withColumn(name, _parse_framed(_tagged(text), shape)).withColumn(name, value)
+
+
 def _json_type(tagged_value: Column) -> Column:
     json_type = F.when(tagged_value.isNull(), "null")
     for initial, type_name in _TYPE_BY_INITIAL.items():

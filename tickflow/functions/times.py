@@ -9,9 +9,10 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 # ISO 8601. Spark's own cast also takes a bare year or clock time, which no trade time is.
-_ISO_LOCAL = r"^\s*\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
-_ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_END = r"\s*\z"
+_ISO_LOCAL = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
+_ISO = rf"^\s*({_ISO_LOCAL})(Z|[+-]\d\d(?::?\d\d)?)?\s*\z"
+_ISO_USUAL = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
+_ISO_ZEROS = "0000-00-00T00:00:00"
 
 
 def micros_into(time: Column | str, seconds: int) -> Column:
@@ -47,21 +48,20 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text, as UTC unless it has an offset. Anything else gives null."""
-    as_utc = F.timestamp_diff("MICROSECOND", _zoneless_epoch(), text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_ISO_LOCAL + _END), F.timestamp_micros(as_utc)).when(
-        text.rlike(_ISO_LOCAL + _ISO_OFFSET + _END), text.try_cast("timestamp")
-    )
+    local, offset = F.regexp_extract(text, _ISO, 1), F.regexp_extract(text, _ISO, 2)
+    omitted = F.substr(F.lit(_ISO_ZEROS), F.length(local) + 1)
+    completed = F.concat(local, omitted, F.when(offset != "", offset).otherwise("Z"))
+    # The senders' usual form is worth a short cut.
+    zoned = F.when(text.rlike(_ISO_USUAL), F.concat(text, F.lit("Z"))).otherwise(completed)
+    return zoned.try_cast("timestamp")
 
 
 def format_instant(time: Column | str) -> Column:
     """ISO 8601 text in UTC without a zone: six fraction digits, or none on a whole second."""
-    whole = F.timestamp_add("SECOND", F.unix_seconds(time), _zoneless_epoch()).cast("string")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    whole = F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
     micros = micros_into(time, 1)
     fraction = F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
     return F.concat(
         F.replace(whole, F.lit(" "), F.lit("T")), F.when(micros > 0, fraction).otherwise("")
     )
-
-
-def _zoneless_epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_text import with_json
+from tickflow.functions.json_text import with_object
 from tickflow.functions.prices import is_finite
 from tickflow.functions.times import format_instant
 from tickflow.schemas import PAYLOAD
@@ -35,7 +35,7 @@ def land(messages: DataFrame, *keep: str) -> DataFrame:
 def inspect(messages: DataFrame) -> DataFrame:
     """Each message's text beside the five values it carries, with the time left as sent."""
     payloads = messages.select(_value_text().alias("payload"))
-    parsed = with_json(payloads, "fields", F.col("payload"), PAYLOAD)
+    parsed = with_object(payloads, "fields", F.col("payload"), PAYLOAD)
     return parsed.select("payload", "fields.*").withColumnRenamed("timestamp", "wire_timestamp")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow.functions.json_text import is_bare_number, with_json
+from tickflow.functions.json_text import computed_once, is_bare_number, with_object
 from tickflow.functions.prices import is_accepted, is_finite
 from tickflow.functions.times import parse_instant
 from tickflow.schemas import DEAD_LETTER, PAYLOAD, SILVER, subset
@@ -23,13 +23,16 @@ def with_trade_columns(
     A missing or mistyped field is null, and so is every field of a payload that is not one JSON
     object. No payload raises an error.
     """
-    parsed = with_json(bronze, "_trade", F.col(payload), fields)
-    columns = {name: F.col("_trade")[name] for name in fields.names}
+    parsed = with_object(bronze, "_trade", F.col(payload), fields)
+    values = {name: F.col("_trade")[name] for name in fields.names}
     if fields["price"] == PAYLOAD["price"]:
-        columns["price"] = _unquoted_price(payload)
-    columns["trade_timestamp"] = parse_instant(columns.pop("timestamp"))
-    columns["ingest_timestamp"] = F.col("kafka_ingest_time")
-    return parsed.withColumns(columns).drop("_trade")
+        values["price"] = _unquoted_price(payload)
+    times = {
+        "trade_timestamp": parse_instant(F.col("timestamp")),
+        "ingest_timestamp": F.col("kafka_ingest_time"),
+    }
+    flat = computed_once(parsed.withColumns(values).drop("_trade"), *values)
+    return flat.withColumns(times).drop("timestamp")
 
 
 def parse(bronze: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
@@ -45,7 +48,7 @@ def to_silver(bronze: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
 
 def with_reason(bronze: DataFrame) -> DataFrame:
     """Add ``reason``: why Silver rejects the row, or null if it is accepted."""
-    parsed = with_json(bronze, "_trade", F.col("raw_payload"), subset(PAYLOAD, "price"))
+    parsed = with_object(bronze, "_trade", F.col("raw_payload"), subset(PAYLOAD, "price"))
     is_blank = F.coalesce(F.btrim("raw_payload", F.lit(" \t\r\n")), F.lit("")) == ""
     reason = (
         F.when(is_accepted("_price"), F.lit(None).cast("string"))
@@ -55,7 +58,7 @@ def with_reason(bronze: DataFrame) -> DataFrame:
         .otherwise(MISSING_PRICE)
     )
     priced = parsed.withColumn("_price", _unquoted_price("raw_payload"))
-    return priced.select(*bronze.columns, reason.alias("reason"))
+    return computed_once(priced, "_trade", "_price").select(*bronze.columns, reason.alias("reason"))
 
 
 def to_dead_letters(bronze: DataFrame) -> DataFrame:
@@ -66,6 +69,5 @@ def to_dead_letters(bronze: DataFrame) -> DataFrame:
 def _unquoted_price(payload: str) -> Column:
     """Spark reads the strings "NaN" and "Infinity" as numbers, so those prices are read again."""
     price = F.col("_trade.price")
-    return F.when(~is_finite(price), F.when(is_bare_number(F.col(payload), "price"), price)).otherwise(
-        price
-    )
+    if_bare = F.when(is_bare_number(F.col(payload), "price"), price)
+    return F.when(~is_finite(price), if_bare).otherwise(price)

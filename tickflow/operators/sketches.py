@@ -54,14 +54,14 @@ def hourly_id_sketches(silver: DataFrame, precision_bits: int = 14) -> DataFrame
 
 def distinct_trades(hourly_sketches: DataFrame) -> DataFrame:
     """Rows and estimated distinct ids per hour, per day and overall, from the sketches alone."""
-    return (
-        hourly_sketches.withColumn("day_start", floor_time("hour_start", DAY))
-        .rollup("day_start", "hour_start")
-        .agg(
-            F.get(F.lit(["hour", "day", "all"]), F.bit_count(F.grouping_id())).alias("grain"),
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_trades"),
-        )
-        .withColumn("period_start", F.coalesce("hour_start", "day_start"))
-        .select("grain", "period_start", "row_count", "distinct_trades")
-    )
+    figures = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_trades"),
+    ]
+
+    def per(grain: str, seconds: int) -> DataFrame:
+        period = floor_time("hour_start", seconds).alias("period_start")
+        return hourly_sketches.groupBy(F.lit(grain).alias("grain"), period).agg(*figures)
+
+    overall = hourly_sketches.select(F.lit("all"), F.lit(None).cast("timestamp"), *figures)
+    return per("hour", HOUR).union(per("day", DAY)).union(overall)

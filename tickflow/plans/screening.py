@@ -1,5 +1,7 @@
 """Jobs that keep bad trades out of Gold, and keep what they hold back for inspection."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,15 @@ QUARANTINED = schema(SILVER, reason="string", mean_price="double", stddev_price=
 RULE_SUMMARY = schema(rule_name="string", violations="long", checked_rows="long", passed="boolean")
 
 
-def write_baseline(trades: DataFrame, path: str) -> None:
-    """Store the price statistics of ``trades``, for a stream to screen later trades by."""
-    Table(path, outliers.BASELINE).overwrite(outliers.baseline(trades))
+def write_baseline(
+    spark: SparkSession, silver: str, baseline: str, before: datetime | None = None
+) -> None:
+    """Store price statistics of the trades ingested ``before`` a time, to screen later ones by."""
+    require_apart(spark, silver, baseline)
+    trades = Table(silver, SILVER).read(spark)
+    if before is not None:
+        trades = trades.where(F.col("ingest_timestamp") < before)
+    Table(baseline, outliers.BASELINE).overwrite(outliers.baseline(trades))
 
 
 def quarantine_outliers(

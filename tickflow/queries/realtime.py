@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.functions.times import utc_date
 from tickflow.plans.screening import write_baseline
@@ -73,14 +72,10 @@ def stream_outlier_quarantine(
     spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT
 ) -> DataFrame:
     """Screen the trades ingested from ``cutoff`` on against a baseline of those before it."""
-    root, trades = run_folder(spark), SILVER_TRADES.read(spark, data_dir)
+    root, silver = run_folder(spark), SILVER_TRADES.path(data_dir)
     baseline, sinks = f"{root}/baseline", [Sink.under(root, "kept"), Sink.under(root, "quarantine")]
-    write_baseline(trades.where(F.col("ingest_timestamp") < cutoff), baseline)
-    wait(
-        *screening.start_outlier_quarantine(
-            spark, SILVER_TRADES.path(data_dir), baseline, *sinks, since=cutoff
-        )
-    )
+    write_baseline(spark, silver, baseline, before=cutoff)
+    wait(*screening.start_outlier_quarantine(spark, silver, baseline, *sinks, since=cutoff))
     kept, held = (Table(sink.path, screening.SCREENED).read(spark) for sink in sinks)
     return kept.union(held)
 

@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._store.getFileStatus(self._path).isFile()
 
+    def is_mounted(self) -> bool:
+        """Whether this is on a file system of the operating system, local or shared."""
+        return self._store.getUri().getScheme() == "file"
+
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same place, or one lies inside the other."""
         mine, theirs = self._full_name(), other._full_name()

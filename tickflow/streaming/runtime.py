@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.session import overridden
+from tickflow.sources.files import Location
 from tickflow.sources.tables import PARQUET_SETTINGS
 
+# On a mounted disk, Spark's default manager starts several processes for each file it renames.
+# A plain rename is atomic there.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -56,7 +66,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    with overridden(spark, {**PARQUET_SETTINGS, **(settings or {})}):
+    renames = _PLAIN_RENAMES if Location(spark, checkpoint).is_mounted() else {}
+    with overridden(spark, {**PARQUET_SETTINGS, **renames, **(settings or {})}):
         return writer.start(queryName=f"{stage}@{checkpoint}", checkpointLocation=checkpoint)
 
 

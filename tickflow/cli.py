@@ -19,7 +19,7 @@ from tickflow.plans.outcome import Outcome
 from tickflow.session import build_session
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from tickflow.streaming import alerts, live, stages
+from tickflow.streaming import alerts, live, resends, stages
 from tickflow.streaming.lake import LAYERS, Lake
 from tickflow.streaming.progress import recording_progress
 from tickflow.streaming.runtime import Pace, Sink, wait
@@ -34,7 +34,7 @@ _STAGES = {
     "errors": stages.start_dead_letters,
     "gold": stages.start_gold,
     "sliding-gold": stages.start_sliding_gold,
-    "dedup-gold": stages.start_deduplicated_gold,
+    "dedup-gold": resends.start_deduplicated_gold,
     "live-gold": live.start_live_gold,
     "sessions": stages.start_sessions,
     "latest-prices": live.start_latest_prices,

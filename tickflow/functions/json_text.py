@@ -4,14 +4,12 @@ On its own ``from_json`` is lenient. It ignores whatever follows the first value
 syntax for a mistyped field, and gives the same row of nulls for broken text as for ``{}``.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false"}
+_FAULT = "_corrupt_record"
 
 # Read as text, the JSON values "1" and 1 look the same. Putting a tag at the start of every
 # string beforehand, keys included, keeps them apart.
@@ -25,16 +23,18 @@ _TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean",
 def with_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
     """Add ``name``: a struct of the ``fields`` of ``text``, or null unless it is one JSON object.
 
-    Nearly all payloads yield every text field and end at their first closing brace, which proves
-    them sound. Only the others are read a second time, by ``is_object``.
+    Nearly all payloads parse without a fault and end at their first closing brace, which proves
+    them sound. Only the others are read a second time, by ``is_object``. Text that does not end in
+    a brace is not read at all, which spares the parser an exception for each row of junk.
     """
+    candidate = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
+    with_fault = StructType(list(fields)).add(_FAULT, "string")
+    attempt = F.from_json(candidate, with_fault, {**_STRICT, "columnNameOfCorruptRecord": _FAULT})
     parsed = F.col(name)
-    telling = [f.name for f in fields if f.dataType == StringType()] or fields.names
-    is_complete = reduce(and_, [parsed[field].isNotNull() for field in telling])
-    ends_there = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    return rows.withColumn(name, F.from_json(text, fields, _STRICT)).withColumn(
-        name, F.when((is_complete & ends_there) | is_object(text), parsed)
-    )
+    is_proven = parsed[_FAULT].isNull() & ~_without_last_byte(text).contains("}")
+    is_sound = parsed.isNotNull() & (is_proven | is_object(text))
+    wanted = F.struct(*[parsed[field].alias(field) for field in fields.names])
+    return rows.withColumn(name, attempt).withColumn(name, F.when(is_sound, wanted))
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -87,6 +87,10 @@ def explode_objects(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return elements.where(F.col(name).startswith("{")).withColumn(name, _untagged(F.col(name)))
 
 
+def _without_last_byte(text: Column) -> Column:
+    return F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+
+
 def _parse_framed(text: Column, shape: DataType) -> Column:
     """Parse ``text`` inside a frame, which comes out closed and with one value only if it is one."""
     frame = StructType().add("values", ArrayType(shape)).add("closed", "boolean")

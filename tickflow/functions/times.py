@@ -11,8 +11,9 @@ MICROS = 1_000_000
 # ISO 8601. Spark's own cast also takes a bare year or clock time, which no trade time is.
 _ISO_LOCAL = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ISO = rf"^\s*({_ISO_LOCAL})(Z|[+-]\d\d(?::?\d\d)?)?\s*\z"
-_ISO_USUAL = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
 _ISO_ZEROS = "0000-00-00T00:00:00"
+# Senders usually write no zone, and six fraction digits or none.
+_USUAL_LENGTHS = [len(_ISO_ZEROS), len(f"{_ISO_ZEROS}.000000")]
 
 
 def micros_into(time: Column | str, seconds: int) -> Column:
@@ -47,13 +48,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """Read ISO 8601 text, as UTC unless it has an offset. Anything else gives null."""
+    """Read ISO 8601 text, as UTC unless it has an offset. Anything else gives null.
+
+    The senders' usual form is tried first, since it needs no pattern matching.
+    """
+    looks_usual = F.octet_length(text).isin(_USUAL_LENGTHS) & (F.substring(text, 11, 1) == "T")
+    usual = F.when(looks_usual, F.concat(text, F.lit("Z")))
     local, offset = F.regexp_extract(text, _ISO, 1), F.regexp_extract(text, _ISO, 2)
     omitted = F.substr(F.lit(_ISO_ZEROS), F.length(local) + 1)
     completed = F.concat(local, omitted, F.when(offset != "", offset).otherwise("Z"))
-    # The senders' usual form is worth a short cut.
-    zoned = F.when(text.rlike(_ISO_USUAL), F.concat(text, F.lit("Z"))).otherwise(completed)
-    return zoned.try_cast("timestamp")
+    return F.coalesce(usual.try_cast("timestamp"), completed.try_cast("timestamp"))
 
 
 def format_instant(time: Column | str) -> Column:

@@ -61,18 +61,6 @@ def to_counted_gold(
     return _flatten(groups.agg(*_measures(), *extra))
 
 
-def to_deduplicated_gold(silver: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
-    """Counted Gold in which rows that differ only in ingest time are one trade.
-
-    Copies are merged by an aggregation, since ``dropDuplicates`` on a stream would shuffle every
-    copy of a trade to one task. A trade is forgotten when its window closes.
-    """
-    # As a number, the trade time is not taken for a second event-time column.
-    identity = ["symbol", "trade_id", "price", "volume", F.unix_micros("trade_timestamp")]
-    trades = _timed(silver, windowing.delay_seconds).groupBy(windowing.window(), *identity).count()
-    return _flatten(trades.groupBy("window", "symbol").agg(*_measures()))
-
-
 def by_size(silver: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Counted Gold for several window lengths in seconds, from one pass over the trades."""
     finest = (

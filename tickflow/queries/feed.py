@@ -87,7 +87,7 @@ def stream_late_data(
     """Build Gold over several runs: late trades join open windows, but never closed ones."""
     sink = Sink.under(run_folder(spark), "gold")
     replay(
-        SILVER_TRADES.read(spark, data_dir),
+        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
         cut_at("ingest_timestamp", *cutoffs),
         lambda inbox: wait(stages.start_gold(spark, inbox, sink)),
     )

@@ -11,7 +11,7 @@ from tickflow.queries.feed import RESTART_AT
 from tickflow.schemas import COUNTED_GOLD, SESSION
 from tickflow.sources.scratch import run_folder
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming import alerts, live, screening, stages
+from tickflow.streaming import alerts, live, resends, screening, stages
 from tickflow.streaming.replay import cut_at, replay
 from tickflow.streaming.runtime import Sink, wait
 
@@ -26,8 +26,8 @@ def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Gold so that a resent trade counts once."""
     sink = Sink.under(run_folder(spark), "deduplicated_gold")
-    wait(stages.start_deduplicated_gold(spark, SILVER_TRADES.path(data_dir), sink))
-    return Table(sink.path, COUNTED_GOLD).read(spark)
+    wait(resends.start_deduplicated_gold(spark, SILVER_TRADES.path(data_dir), sink))
+    return BatchTable(sink.path, COUNTED_GOLD).read_or_empty(spark).drop("batch_id")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_gold_live(spark: SparkSession, data_dir: str, cutoff: datetime = REST
     """Keep a Gold table that shows open windows too, across a restart."""
     sink = Sink.under(run_folder(spark), "live_gold")
     replay(
-        SILVER_TRADES.read(spark, data_dir),
+        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
         cut_at("ingest_timestamp", cutoff),
         lambda inbox: wait(live.start_live_gold(spark, inbox, sink)),
     )
@@ -61,7 +61,7 @@ def stream_latest_price(
     """Keep each symbol's latest trade, which neither late arrivals nor a restart can set back."""
     sink = Sink.under(run_folder(spark), "latest_prices")
     replay(
-        SILVER_TRADES.read(spark, data_dir),
+        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
         cut_at("ingest_timestamp", cutoff),
         lambda inbox: wait(live.start_latest_prices(spark, inbox, sink)),
     )

@@ -7,9 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.sources.files import Location
-from tickflow.sources.tables import Table
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,10 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for a block, so an endless stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
-        table = Table(f"{folder.uri}/rows", rows.schema)
-        table.overwrite(rows)
-        yield table.read(spark)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. What an executor loses is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

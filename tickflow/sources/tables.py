@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
@@ -36,7 +37,8 @@ class Table:
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """An empty DataFrame with the table's columns."""
-        return spark.createDataFrame([], self.schema).limit(0)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return spark.range(0).limit(0).select(nulls)
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The table as a stream, oldest file first and at most ``max_files`` to a batch."""
@@ -82,12 +84,15 @@ class BatchTable(Table):
         """Add a batch unless it is there already.
 
         The batch is written out of sight and then moved in. A replay leaves its files as they
-        are, so a stream reading this table does not take the rows for new ones.
+        are, so a stream reading this table does not take the rows for new ones. An object store
+        moves a folder file by file, so a replay also brings over any file that was left behind.
         """
         folder = Location(rows.sparkSession, self.path)
-        target = folder / f"batch_id={batch_id}"
-        if not target.exists():
-            draft = folder / f"_drafts/{batch_id}"
+        draft, target = folder / f"_drafts/{batch_id}", folder / f"batch_id={batch_id}"
+        if target.exists():
+            for name in set(draft.names()).difference(target.names()):
+                (draft / name).move_to(target / name)
+        else:
             Table(draft.uri, self.schema[:-1]).overwrite(rows)
             draft.move_to(target)
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import history, market, windows
-from tickflow.plans.merges import upsert
 from tickflow.schemas import schema
-from tickflow.sources.scratch import held
-from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming.live import symbol_bucket
-from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_batches
+from tickflow.sources.scratch import cached
+from tickflow.sources.tables import BatchTable
+from tickflow.streaming.batches import Carryover, start_batches
+from tickflow.streaming.runtime import DRAIN, Pace, Sink
 from tickflow.streaming.stages import silver_stream
 
 _WINDOW_MEAN = schema(window_start="timestamp", symbol="string", avg_price="double")
@@ -35,23 +34,20 @@ class JumpDetector:
         return BatchTable(self.sink.path, PRICE_JUMP)
 
     @property
-    def last_windows(self) -> Table:
-        path = f"{self.sink.checkpoint}/last_windows"
-        return Table(path, schema(_WINDOW_MEAN, bucket="integer"), "bucket")
+    def last_windows(self) -> Carryover:
+        return Carryover(f"{self.sink.checkpoint}/last_windows", _WINDOW_MEAN)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the alerts first: a replay that finds the last windows moved on then skips them."""
-        with held(batch) as closed:
-            if closed.isEmpty():
-                return
-            remembered = self.last_windows.read_or_empty(closed.sparkSession).drop("bucket")
-            jumps = history.price_jumps(closed.unionByName(remembered), self.threshold)
-            self.alerts.append_once(jumps, batch_id)
-            latest = closed.groupBy("symbol", symbol_bucket().alias("bucket")).agg(
+        """Alert on the windows that one batch closes, and remember each symbol's last."""
+        with cached(batch) as closed:
+            means = closed.unionByName(self.last_windows.received(batch.sparkSession, batch_id))
+            latest = means.groupBy("symbol").agg(
                 F.max("window_start").alias("window_start"),
                 F.max_by("avg_price", "window_start").alias("avg_price"),
             )
-            upsert(self.last_windows, latest, ["symbol"], f"batch-{batch_id}")
+            self.last_windows.hand_on(latest, batch_id)
+            if not closed.isEmpty():
+                self.alerts.append_once(history.price_jumps(means, self.threshold), batch_id)
 
 
 def start_price_jumps(

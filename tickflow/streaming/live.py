@@ -15,9 +15,10 @@ from tickflow.operators import market, windows
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.plans.merges import WINDOW_KEY, upsert
 from tickflow.schemas import COUNTED_GOLD, schema
-from tickflow.sources.scratch import held
+from tickflow.sources.scratch import cached
 from tickflow.sources.tables import Table
-from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_batches
+from tickflow.streaming.batches import start_batches
+from tickflow.streaming.runtime import DRAIN, Pace, Sink
 from tickflow.streaming.stages import silver_stream
 
 LATEST_PRICE = schema(
@@ -28,11 +29,6 @@ LATEST_PRICE = schema(
 _SYMBOL_BUCKETS = 4
 
 
-def symbol_bucket() -> Column:
-    """The partition of a table that has one row per symbol."""
-    return F.pmod(F.hash("symbol"), F.lit(_SYMBOL_BUCKETS))
-
-
 def live_gold_table(path: str) -> Table:
     return Table(path, schema(COUNTED_GOLD, window_date="date"), "window_date")
 
@@ -60,7 +56,7 @@ def start_latest_prices(
 ) -> StreamingQuery:
     """Keep each symbol's latest trade. No trade is late, and state is one row per symbol."""
     latest = market.latest_prices(silver_stream(spark, silver, pace))
-    bucketed = latest.withColumn("bucket", symbol_bucket())
+    bucketed = latest.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(_SYMBOL_BUCKETS)))
     table = latest_price_table(sink.path)
     return _start_upserts(bucketed, "latest_prices", table, ["symbol"], sink.checkpoint, pace)
 
@@ -69,7 +65,7 @@ def _start_upserts(
     rows: DataFrame, stage: str, table: Table, keys: Sequence[str], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as changes:
+        with cached(batch) as changes:
             upsert(table, changes, keys, f"batch-{batch_id}")
 
     return start_batches(rows, stage, handle, checkpoint, pace, mode="update")

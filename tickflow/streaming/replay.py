@@ -22,7 +22,7 @@ def replay(rows: DataFrame, delivery: Column, drain: Callable[[str], None]) -> N
 
     After each, ``drain`` is called with the inbox's path. It should run its stream on one and the
     same checkpoint until drained, so every delivery is also a restart. The rows are split in one
-    pass, and the inbox is removed at the end.
+    pass, and the inbox is removed at the end. Columns that the stream ignores can be left out.
     """
     spark = rows.sparkSession
     labeled = rows.withColumn("delivery", delivery)

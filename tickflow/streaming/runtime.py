@@ -1,6 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -11,15 +11,18 @@ from tickflow.session import overridden
 from tickflow.sources.files import Location
 from tickflow.sources.tables import PARQUET_SETTINGS
 
-# On a mounted disk, Spark's default manager starts several processes for each file it renames.
-# A plain rename is atomic there.
-_PLAIN_RENAMES = {
+# On a mounted disk a plain rename is atomic, and Hadoop keeps a checksum beside every file. Spark's
+# own safeguards for both would start several processes for each file of a checkpoint.
+_MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,8 +69,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    renames = _PLAIN_RENAMES if Location(spark, checkpoint).is_mounted() else {}
-    with overridden(spark, {**PARQUET_SETTINGS, **renames, **(settings or {})}):
+    with overridden(spark, {**_defaults(spark, checkpoint), **(settings or {})}):
         return writer.start(queryName=f"{stage}@{checkpoint}", checkpointLocation=checkpoint)
 
 
@@ -79,19 +81,6 @@ def start_append(
     return start(rows.sparkSession, writer, stage, sink.checkpoint, pace, settings)
 
 
-def start_batches(
-    rows: DataFrame,
-    stage: str,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    pace: Pace,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Pass each batch and its id to ``handle``, which gets the same batch again after a crash."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    return start(rows.sparkSession, writer, stage, checkpoint, pace)
-
-
 @contextmanager
 def running(starting: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Hold queries for the length of a block, and stop them all however it ends."""
@@ -108,3 +97,19 @@ def wait(*queries: StreamingQuery) -> None:
     with running(queries) as active:
         while active:
             active = [query for query in active if not query.awaitTermination(1)]
+
+
+def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Settings for a stream, as far as the session leaves them open.
+
+    A stream keeps the number of state partitions that it first started with, and every batch
+    commits a file for each. So that number follows the cores, which a cluster may yet add to.
+    """
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    defaults = {
+        **PARQUET_SETTINGS,
+        **(_MOUNTED_CHECKPOINT if Location(spark, checkpoint).is_mounted() else {}),
+        _SHUFFLE_PARTITIONS: str(max(fewest, context.defaultParallelism)),
+    }
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

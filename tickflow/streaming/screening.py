@@ -13,7 +13,8 @@ from tickflow.functions.times import utc_date
 from tickflow.operators import outliers, quality
 from tickflow.schemas import SILVER, schema
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append, start_batches
+from tickflow.streaming.batches import start_batches
+from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
 from tickflow.streaming.stages import silver_stream
 
 SCREENED = schema(SILVER, verdict="string")

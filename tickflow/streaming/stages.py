@@ -10,14 +10,6 @@ from tickflow.sources.tables import Table
 from tickflow.sources.topics import Topic
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start, start_append
 
-# State of one row per trade would not fit on the heap during a long backlog.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Sessions are shuffled by symbol alone, so a hot symbol's trades must be merged beforehand.
 _SESSIONS_MERGED_EARLY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
@@ -46,7 +38,9 @@ def start_bronze(
     return start_append(messages.land(topic.stream(spark)), "bronze", sink, pace)
 
 
-def start_silver(spark: SparkSession, bronze: str, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
+def start_silver(
+    spark: SparkSession, bronze: str, sink: Sink, pace: Pace = DRAIN
+) -> StreamingQuery:
     """Append the accepted trades of a Bronze table."""
     raw = Table(bronze, BRONZE).stream(spark, pace.max_files)
     return start_append(refine.to_silver(raw), "silver", sink, pace)
@@ -80,18 +74,6 @@ def start_sliding_gold(
     return start_append(gold, "sliding_gold", sink, pace)
 
 
-def start_deduplicated_gold(
-    spark: SparkSession,
-    silver: str,
-    sink: Sink,
-    pace: Pace = DRAIN,
-    windowing: Windowing = STANDARD,
-) -> StreamingQuery:
-    """Append closed windows in which a resent trade counts once."""
-    gold = windows.to_deduplicated_gold(silver_stream(spark, silver, pace), windowing)
-    return start_append(gold, "deduplicated_gold", sink, pace, _STATE_ON_DISK)
-
-
 def start_sessions(
     spark: SparkSession, silver: str, sink: Sink, pace: Pace = DRAIN, gap_seconds: int = 60
 ) -> StreamingQuery:

@@ -14,7 +14,7 @@ from tickflow.functions.times import utc_date
 from tickflow.operators import refine, versions, windows
 from tickflow.operators.joins import lookup, null_safe_join
 from tickflow.schemas import BRONZE, GOLD, SILVER, schema
-from tickflow.sources.journal import Rewrite, apply_change
+from tickflow.sources.journal import Journal
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import Table, require_apart
 
@@ -51,80 +51,85 @@ def merge_silver(
     A version replaces all stored rows of its id if it was ingested after every one of them. Trades
     without an id cannot be matched and are set aside in ``unidentified``, under the merge's id.
     """
-    source, table = Table(bronze, BRONZE), silver_store(store)
-    require_apart(spark, source.path, store, unidentified)
-    incoming = materialize(refine.to_silver(source.read(spark)))
+    table = silver_store(store)
+    require_apart(spark, bronze, store, unidentified)
+    journal = Journal.open(spark, table)
+    if journal.has_applied(merge_id):
+        return table
+
+    incoming = materialize(refine.to_silver(Table(bronze, BRONZE).read(spark)))
     Table(unidentified, schema(SILVER, merge_id="string"), "merge_id").overwrite_partitions(
         incoming.where(F.col("trade_id").isNull()).withColumn("merge_id", F.lit(merge_id))
     )
-
-    def plan(stored: DataFrame) -> Rewrite:
-        winners = materialize(_winning_versions(incoming, stored, merge_id))
-        updates = winners.where(F.col("merge_action") == "updated")
-        marked = lookup(stored, updates.select("trade_id", F.lit(True).alias("old")), ["trade_id"])
-        changed = marked.where(F.col("old")).drop("old").unionByName(winners)
-        touched = _distinct(changed, F.col("ingest_date"))
-        kept = marked.where(F.col("old").isNull() & F.col("ingest_date").isin(touched)).drop("old")
-        return Rewrite(touched, kept.unionByName(winners.hint("rebalance", "ingest_date")))
-
-    apply_change(spark, table, merge_id, plan)
+    stored = table.read_or_empty(spark)
+    winners = materialize(_winning_versions(incoming, stored, merge_id))
+    days = _days(winners, F.explode(F.array_append("stored_dates", F.col("ingest_date"))))
+    updated = winners.where(F.col("merge_action") == "updated")
+    replaced = updated.select("trade_id", F.lit(True).alias("replaced"))
+    marked = lookup(stored.where(F.col("ingest_date").isin(days)), replaced, ["trade_id"])
+    kept = marked.where(F.col("replaced").isNull()).select(stored.columns)
+    written = winners.select(stored.columns).hint("rebalance", "ingest_date")
+    journal.staged.overwrite(kept.union(written))
+    journal.commit(merge_id, emptied=days)
     return table
 
 
 def merge_gold(spark: SparkSession, silver: str, store: str, merge_id: str) -> Table:
     """Recompute every window of ``silver``, late trades included, and upsert them into a store."""
-    source, table = Table(silver, SILVER), gold_store(store)
-    require_apart(spark, source.path, store)
-
-    def plan(stored: DataFrame) -> Rewrite:
-        gold = windows.to_gold(source.read(spark))
-        fresh = materialize(gold.withColumn("window_date", utc_date("window_start")))
-        touched = _distinct(fresh, F.col("window_date"))
-        old = stored.where(F.col("window_date").isin(touched))
-        matched = null_safe_join(
-            fresh, old.select(*WINDOW_KEY, F.lit(True).alias("stored")), WINDOW_KEY, "left"
-        )
-        changes = _audited(matched, merge_id, F.col("stored").isNotNull()).drop("stored")
-        return Rewrite(touched, _overlay(table, old, changes, WINDOW_KEY))
-
-    apply_change(spark, table, merge_id, plan)
+    table = gold_store(store)
+    require_apart(spark, silver, store)
+    journal = Journal.open(spark, table)
+    if journal.has_applied(merge_id):
+        return table
+
+    gold = windows.to_gold(Table(silver, SILVER).read(spark))
+    fresh = materialize(gold.withColumn("window_date", utc_date("window_start")))
+    day = F.col("window_date")
+    stored = table.read_or_empty(spark).where(day.isin(_days(fresh, day)))
+    stored_keys = stored.select(*WINDOW_KEY, F.lit(True).alias("stored"))
+    matched = null_safe_join(fresh, stored_keys, WINDOW_KEY, "left")
+    changes = _audited(matched, merge_id, F.col("stored").isNotNull()).select(stored.columns)
+    kept = null_safe_join(stored, fresh.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+    journal.staged.overwrite(kept.union(changes).hint("rebalance", "window_date"))
+    journal.commit(merge_id)
     return table
 
 
 def with_actions(stored: DataFrame, merge_id: str) -> DataFrame:
     """Set ``merge_action`` to what the given merge did with each row of a store."""
-    by_this_merge = F.col("merge_id") == merge_id
-    return stored.withColumn("merge_action", F.when(by_this_merge, F.col("merge_action")).otherwise("kept"))
+    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
+    return stored.withColumn("merge_action", action)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], change_id: str) -> None:
-    """Insert ``changes``, replacing stored rows with equal ``keys``.
+    """Insert ``changes``, replacing stored rows with equal ``keys``. Repeating it does no harm.
 
-    The keys must be unique in ``changes`` and determine a row's partition.
+    The keys must be unique in ``changes`` and determine a row's partition. ``changes`` is computed
+    exactly once, which suits the batch of a stream with state.
     """
-    partition = F.col(table.partition_by)
-    touched = _distinct(changes, partition)
-
-    def plan(stored: DataFrame) -> Rewrite:
-        return Rewrite(touched, _overlay(table, stored.where(partition.isin(touched)), changes, keys))
-
-    apply_change(changes.sparkSession, table, change_id, plan)
-
-
-def _overlay(table: Table, old: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = null_safe_join(old, changes.select(*keys), keys, "left_anti")
-    return kept.unionByName(changes).hint("rebalance", table.partition_by)
+    spark = changes.sparkSession
+    journal = Journal.open(spark, table)
+    journal.staged.overwrite(changes)
+    if shared := set(journal.staged.partitions(spark)).intersection(table.partitions(spark)):
+        in_shared = F.col(table.partition_by).cast("string").isin(shared)
+        stored, changed = (t.read(spark).where(in_shared) for t in (table, journal.staged))
+        journal.staged.append(null_safe_join(stored, changed.select(*keys), keys, "left_anti"))
+    journal.commit(change_id)
 
 
 def _winning_versions(incoming: DataFrame, stored: DataFrame, merge_id: str) -> DataFrame:
-    """The incoming versions to write: those of new ids, and those newer than all stored rows."""
-    known = stored.groupBy("trade_id").agg(F.max("ingest_timestamp").alias("newest"))
+    """The incoming versions to write, each with the ``stored_dates`` of the rows it replaces."""
+    known = stored.groupBy("trade_id").agg(
+        F.max("ingest_timestamp").alias("newest"),
+        F.collect_set("ingest_date").alias("stored_dates"),
+    )
     newest = F.col("newest")
     winners = (
         versions.latest_versions(incoming)
         .join(known, "trade_id", "left")
         .where(newest.isNull() | (F.col("ingest_timestamp") > newest))
         .withColumn("ingest_date", utc_date("ingest_timestamp"))
+        .withColumn("stored_dates", F.coalesce("stored_dates", F.array()))
     )
     return _audited(winners, merge_id, newest.isNotNull()).drop("newest")
 
@@ -134,13 +139,14 @@ def _audited(rows: DataFrame, merge_id: str, was_stored: Column) -> DataFrame:
     return rows.withColumns({"merge_id": F.lit(merge_id), "merge_action": action})
 
 
-def _distinct(rows: DataFrame, partition: Column) -> list[date | int]:
-    """The partitions that rows fall in: days or buckets, so never many."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def _days(rows: DataFrame, day: Column) -> list[date]:
+    """The distinct values of ``day``: one for each partition to rewrite."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
 
 
 def _fill(spark: SparkSession, source: Table, store: Table, time: str) -> Table:
     require_apart(spark, source.path, store.path)
     unmerged = {name: F.lit(None).cast("string") for name in _AUDIT}
-    store.overwrite(source.read(spark).withColumns({**unmerged, store.partition_by: utc_date(time)}))
+    rows = source.read(spark).withColumns({**unmerged, store.partition_by: utc_date(time)})
+    store.overwrite(rows)
     return store

@@ -6,13 +6,11 @@ copied over the partitions. The journal holds the latest change alone, and its m
 whether the copy has finished. A table must have one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 from dataclasses import replace
-from datetime import date
-from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickflow.sources.files import Location
 from tickflow.sources.tables import Table
@@ -21,46 +19,44 @@ _PENDING = "_pending."
 _APPLIED = "_applied."
 
 
-class Rewrite(NamedTuple):
-    """The partitions that a change touches, and all the rows that they hold afterwards."""
-
-    partitions: Sequence[date | int]
-    rows: DataFrame
-
-
-def apply_change(
-    spark: SparkSession, table: Table, change_id: str, plan: Callable[[DataFrame], Rewrite]
-) -> None:
-    """Rewrite partitions of ``table`` as ``plan`` decides from the stored rows.
-
-    An interrupted change is finished first. If the latest change has this ``change_id``, it is
-    not made a second time.
-    """
-    journal = replace(table, path=f"{table.path}/_journal/rows")
-    folder = Location(spark, journal.path)
-    marker = quote(change_id, safe="")
-    _finish_pending(spark, table, journal)
-    if (folder / (_APPLIED + marker)).exists():
-        return
-    rewrite = plan(table.read_or_empty(spark))
-    if not rewrite.partitions:
-        return
-    journal.overwrite(rewrite.rows)
-    for partition in rewrite.partitions:
-        (folder / f"{table.partition_by}={partition}").make_folder()
-    (folder / (_PENDING + marker)).touch()
-    _finish_pending(spark, table, journal)
-
-
-def _finish_pending(spark: SparkSession, table: Table, journal: Table) -> None:
-    folder = Location(spark, journal.path)
-    names = folder.names()
-    marker = next((name for name in names if name.startswith(_PENDING)), None)
-    if marker is None:
-        return
-    table.overwrite_partitions(journal.read(spark))
-    for name in names:
-        if name.startswith(f"{table.partition_by}=") and not (folder / name).names():
-            nothing = table.no_rows(spark).drop(table.partition_by)
-            Table(f"{table.path}/{name}", nothing.schema).overwrite(nothing)
-    (folder / marker).move_to(folder / (_APPLIED + marker.removeprefix(_PENDING)))
+class Journal:
+    """To change ``table``, write the new content of some partitions to ``staged`` and commit."""
+
+    def __init__(self, spark: SparkSession, table: Table) -> None:
+        self.table = table
+        self.staged = replace(table, path=f"{table.path}/_journal/rows")
+        self._spark = spark
+        self._folder = Location(spark, self.staged.path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, table: Table) -> "Journal":
+        """The table's journal, once a change that was interrupted has been finished."""
+        journal = cls(spark, table)
+        journal._finish_pending()
+        return journal
+
+    def has_applied(self, change_id: str) -> bool:
+        """Whether this was the latest change."""
+        return self._marker(_APPLIED, change_id).exists()
+
+    def commit(self, change_id: str, emptied: Iterable[object] = ()) -> None:
+        """Replace the staged partitions, and clear those of ``emptied`` that have no staged row."""
+        for partition in emptied:
+            (self._folder / f"{self.table.partition_by}={partition}").make_folder()
+        self._marker(_PENDING, change_id).touch()
+        self._finish_pending()
+
+    def _marker(self, state: str, change_id: str) -> Location:
+        return self._folder / (state + quote(change_id, safe=""))
+
+    def _finish_pending(self) -> None:
+        marker = next((name for name in self._folder.names() if name.startswith(_PENDING)), None)
+        if marker is None:
+            return
+        if partitions := self.staged.partitions(self._spark):
+            self.table.overwrite_partitions(self.staged.read(self._spark))
+        for partition in partitions:
+            if not Location(self._spark, self.staged.partition(partition).path).names():
+                cleared = self.table.partition(partition)
+                cleared.overwrite(cleared.no_rows(self._spark))
+        (self._folder / marker).move_to(self._folder / (_APPLIED + marker.removeprefix(_PENDING)))

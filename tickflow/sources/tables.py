@@ -40,6 +40,17 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return spark.range(0).limit(0).select(nulls)
 
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The values of the partition column that have a subfolder, as sorted text."""
+        prefix = f"{self.partition_by}="
+        names = Location(spark, self.path).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def partition(self, value: object) -> "Table":
+        """The subfolder of one value as a table, which lacks the partition column."""
+        fields = [field for field in self.schema if field.name != self.partition_by]
+        return Table(f"{self.path}/{self.partition_by}={value}", StructType(fields))
+
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The table as a stream, oldest file first and at most ``max_files`` to a batch."""
         path = self.path

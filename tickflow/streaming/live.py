@@ -6,7 +6,7 @@ of whole values can be repeated, so a replayed batch doubles nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,6 @@ from tickflow.operators import market, windows
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.plans.merges import WINDOW_KEY, upsert
 from tickflow.schemas import COUNTED_GOLD, schema
-from tickflow.sources.scratch import cached
 from tickflow.sources.tables import Table
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
@@ -65,7 +64,6 @@ def _start_upserts(
     rows: DataFrame, stage: str, table: Table, keys: Sequence[str], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changes:
-            upsert(table, changes, keys, f"batch-{batch_id}")
+        upsert(table, batch, keys, f"batch-{batch_id}")
 
     return start_batches(rows, stage, handle, checkpoint, pace, mode="update")

@@ -13,6 +13,7 @@ from pyspark.sql.types import TimestampType
 
 from tickflow.queries import dataset
 from tickflow.schemas import BRONZE, GOLD, SILVER
+from tickflow.sources.tables import Table
 
 ORIGIN = datetime(2024, 1, 1, tzinfo=UTC)
 INPUTS = [value for value in vars(dataset).values() if isinstance(value, dataset.Input)]
@@ -68,6 +69,11 @@ def add_file(folder, schema, rows):
     return str(folder)
 
 
+def arrive(spark, folder, rows, schema=SILVER):
+    """Add one file to a folder, and return the folder as a stream."""
+    return Table(add_file(folder, schema, rows), schema).stream(spark)
+
+
 def data_files(folder):
     return sorted(Path(folder).glob("*.parquet"))
 

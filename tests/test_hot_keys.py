@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, fetch, plan_of, silver, trade
-from tickflow.operators import per_trade
+from tickflow.operators import per_trade, series
 from tickflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
-from tickflow.operators.series import Series, top_per_group
 from tickflow.session import overridden
 
 
@@ -40,22 +39,23 @@ def test_a_shuffled_lookup_splits_its_hot_key(spark):
 
 def test_top_rows_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
-    top = top_per_group(rows, ["key"], [F.desc("id")], 1, "rank")
+    top = series.top_per_group(rows, ["key"], [F.desc("id")], 1, "rank")
     assert_rows(top, [(98, 0, 1), (99, 1, 1)])
     assert "row_number(), 1, Partial" in plan_of(top)
 
 
 def test_series_carry_values_across_empty_blocks(spark):
-    values = [("a", 1, 5), ("a", 2, 3), ("a", 35, 9), ("a", 90, 1), ("b", 36, 2)]
+    values = [("a", 1, 5), ("a", 2, 3), ("a", 35, 9), ("a", 90, 1), (None, 36, 2), (None, 50, 4)]
     rows = spark.createDataFrame(values, "key string, time int, value int")
-    series = Series(["key"], "time", F.floor(F.col("time") / 10))
-    for method, expected in [
-        (series.previous, [None, 5, 3, 9, None]),
-        (series.earlier_max, [None, 5, 5, 9, None]),
-        (series.running_sum, [5, 8, 17, 18, 2]),
+    blocks = series.Series(["key"], "time", F.floor(F.col("time") / 10))
+    for figure, expected in [
+        (series.previous, [None, 5, 3, 9, None, 2]),
+        (series.earlier_max, [None, 5, 5, 9, None, 2]),
+        (series.earlier_sum, [None, 5, 8, 17, None, 2]),
+        (series.running_sum, [5, 8, 17, 18, 2, 6]),
     ]:
         wanted = [(*row, result) for row, result in zip(values, expected, strict=True)]
-        assert_rows(method(rows, result="value"), wanted)
+        assert_rows(blocks.scan(rows, result=figure("value")).drop("block"), wanted)
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,8 @@
 import json
 import math
 import random
+from collections import Counter
+from contextlib import suppress
 
 import pytest
 
@@ -110,8 +112,10 @@ def test_unusable_payloads_give_nulls(judged, text, reason):
     assert judged[text] == (None, None, None, None, None, reason)
 
 
-def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
-    rng, texts = random.Random(1), []
+@pytest.fixture(scope="module")
+def texts():
+    """Payloads in which a few characters were added, removed or replaced at random."""
+    rng, damaged = random.Random(1), []
     for _ in range(20_000):
         text = payload(
             symbol=rng.choice(['"A"', '[1, "x"]']),
@@ -119,10 +123,13 @@ def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
             route=rng.choice([None, '{"hops": [1, "a"]}']),
         )
         for _ in range(rng.randint(1, 3)):
-            at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice([*'{}[]",:\\ \t-.0e', ""]) + text[at + rng.randint(0, 2) :]
-        texts.append(text)
+            at, added = rng.randrange(len(text) + 1), rng.choice([*'{}[]",:\\ \t-.0e', ""])
+            text = text[:at] + added + text[at + rng.randint(0, 2) :]
+        damaged.append(text)
+    return damaged
+
 
+def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark, texts):
     def reason(text):
         try:
             price = json.loads(text).get("price")
@@ -197,3 +204,15 @@ def test_schema_drift(spark):
             ("volume", "string", 1, 1, False),
         ],
     )
+
+
+def test_drift_in_damaged_payloads_is_counted_as_by_a_strict_parser(spark, texts):
+    names = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    expected = Counter()
+    for text in texts:
+        with suppress(ValueError, AttributeError):
+            members = json.loads(text).items()
+            expected.update((key, names.get(type(value), "number")) for key, value in members)
+    drift = quality.schema_drift(bronze(spark, texts))
+    counts = fetch(drift, "field_name", "json_type", "payload_count")
+    assert {(key, json_type): count for key, json_type, count in counts} == expected

@@ -1,10 +1,11 @@
 """Topics, buckets, tables and scratch space. The hosts and keys here are made up."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import add_file, assert_rows, fetch, frame, silver, trade
+from tests.helpers import arrive, assert_rows, fetch, frame, silver, trade
 from tickflow.queries import feed
 from tickflow.schemas import MESSAGE, SILVER, schema
 from tickflow.session import overridden
@@ -85,25 +86,27 @@ def test_each_layer_lives_in_its_own_bucket(spark, data_dir, tmp_path):
 
 def test_a_batch_write_keeps_out_of_a_streamed_table(spark, tmp_path):
     sink = Sink.under(str(tmp_path), "gold")
-    wait(stages.start_gold(spark, add_file(tmp_path / "in", SILVER, [trade(0)]), sink))
+    wait(stages.start_gold(arrive(spark, tmp_path / "in", [trade(0)]), sink))
     with pytest.raises(ValueError, match="belongs to a stream"):
         Table(sink.path, SILVER).overwrite(silver(spark, []))
 
 
 def test_writing_leaves_the_session_settings_as_they_were(spark, tmp_path):
     before = spark.conf.getAll
-    Table(f"{tmp_path}/in", SILVER).overwrite(silver(spark, [trade(0)]))
-    wait(stages.start_sessions(spark, f"{tmp_path}/in", Sink.under(str(tmp_path), "out")))
+    table = Table(f"{tmp_path}/in", SILVER)
+    table.overwrite(silver(spark, [trade(0)]))
+    wait(stages.start_sessions(table.stream(spark), Sink.under(str(tmp_path), "out")))
     assert spark.conf.getAll == before
 
 
-def test_held_rows_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
-    (tmp_path / "other").touch()
-    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            with scratch.held(spark.range(3)) as rows:
-                assert rows.count() == 3 and str(tmp_path) in rows.inputFiles()[0]
-    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+def test_materialized_rows_lie_in_the_shared_folder_and_outlive_their_source(spark, tmp_path):
+    shared, table = Path(spark.conf.get("spark.checkpoint.dir")), Table(f"{tmp_path}/in", SILVER)
+    table.overwrite(silver(spark, [trade(0)]))
+    before = set(shared.glob("*/rdd-*"))
+    rows = scratch.materialize(table.read(spark))
+    table.overwrite(silver(spark, []))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert_rows(rows, [trade(0)])
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,21 +1,32 @@
 """The streaming stages: watermarks, restarts and running until stopped."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import add_file, assert_rows, at, fetch, forget_last_commit, trade, window
+from tests.helpers import (
+    add_file,
+    arrive,
+    assert_rows,
+    at,
+    fetch,
+    forget_last_commit,
+    trade,
+    window,
+)
 from tickflow.queries import feed
 from tickflow.queries.dataset import TRADE_MESSAGES
-from tickflow.schemas import BRONZE, COUNTED_GOLD, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
+from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
+from tickflow.session import STATE_ON_DISK, overridden
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import FolderTopic
 from tickflow.streaming import stages
+from tickflow.streaming.batches import start_batches
 from tickflow.streaming.lake import Lake
 from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
-from tickflow.streaming.runtime import CONTINUOUS, Pace, Sink, running, start_batches, wait
+from tickflow.streaming.replay import cut_at, replay
+from tickflow.streaming.runtime import CONTINUOUS, Sink, running, start_append, wait
 
 # Each delivery, and the windows that it closes.
 DELIVERIES = [
@@ -34,11 +45,13 @@ def message(time, price):
     return None, None, None, None, json.dumps(fields).encode(), time
 
 
-def test_late_trades_join_open_windows_only(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, STATE_ON_DISK], ids=["on the heap", "on disk"])
+def test_late_trades_join_open_windows_only(spark, tmp_path, settings):
     sink, expected = Sink.under(str(tmp_path), "gold"), []
     for trades, closed in DELIVERIES:
-        source = add_file(tmp_path / "silver", SILVER, [trade(*row) for row in trades])
-        wait(stages.start_gold(spark, source, sink))
+        silver = arrive(spark, tmp_path / "silver", [trade(*row) for row in trades])
+        with overridden(spark, settings):
+            wait(stages.start_gold(silver, sink))
         expected += [window(*row) for row in closed]
         assert_rows(Table(sink.path, GOLD).read(spark), expected)
 
@@ -47,8 +60,8 @@ def test_restarts_and_crashes_neither_lose_nor_repeat(spark, tmp_path):
     lake, errors = Lake.under(str(tmp_path)), Sink.under(str(tmp_path), "errors")
 
     def deliver(*messages):
-        lake.run(spark, FolderTopic(add_file(tmp_path / "topic", MESSAGE, messages)))
-        wait(stages.start_dead_letters(spark, lake.bronze.path, errors))
+        lake.run(arrive(spark, tmp_path / "topic", messages, MESSAGE))
+        wait(stages.start_dead_letters(Table(lake.bronze.path, BRONZE).stream(spark), errors))
 
     deliver(message(1, 10), message(2, -1))
     # What a crash leaves behind: files of unfinished batches, and batches not marked as done.
@@ -57,7 +70,7 @@ def test_restarts_and_crashes_neither_lose_nor_repeat(spark, tmp_path):
     for sink in (lake.bronze, lake.silver, lake.gold, errors):
         forget_last_commit(sink.checkpoint)
     deliver(message(4, 20), message(60, 30))
-    lake.run(spark, FolderTopic(f"{tmp_path}/topic"))
+    lake.run(FolderTopic(f"{tmp_path}/topic").stream(spark))
 
     landed = Table(lake.bronze.path, BRONZE).read(spark)
     assert_rows(landed.select("kafka_ingest_time"), [(1,), (2,), (4,), (60,)])
@@ -71,7 +84,7 @@ def test_running_stages_pick_up_new_messages_and_report_progress(spark, tmp_path
     topic = FolderTopic(add_file(tmp_path / "topic", MESSAGE, []))
     with (
         recording_progress(spark, metrics.path),
-        running(lake.start(spark, topic, CONTINUOUS)) as queries,
+        running(lake.start(topic.stream(spark), CONTINUOUS)) as queries,
     ):
         for messages in ([message(1, 10), message(60, 20)], [message(2, 99), message(61, 0)]):
             add_file(topic.path, MESSAGE, messages)
@@ -93,7 +106,8 @@ def test_progress_accounts_for_a_whole_topic(spark, data_dir):
 def test_batches_can_be_capped(spark, tmp_path):
     for price in (1, 2, 3):
         source = add_file(tmp_path / "bronze", BRONZE, [(json.dumps({"price": price}), 0)])
-    query = stages.start_silver(spark, source, Sink.under(str(tmp_path), "out"), Pace(max_files=1))
+    bronze = Table(source, BRONZE).stream(spark, max_files=1)
+    query = stages.start_silver(bronze, Sink.under(str(tmp_path), "out"))
     wait(query)
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 
@@ -102,27 +116,33 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("made-up failure")
 
-    source = add_file(tmp_path / "silver", SILVER, [trade(0)])
-    healthy = stages.start_gold(spark, source, Sink.under(str(tmp_path), "gold"), CONTINUOUS)
-    trades = stages.silver_stream(spark, source, CONTINUOUS)
+    trades = arrive(spark, tmp_path / "silver", [trade(0)])
+    healthy = stages.start_gold(trades, Sink.under(str(tmp_path), "gold"), CONTINUOUS)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         wait(healthy, start_batches(trades, "failing", fail, f"{tmp_path}/failing", CONTINUOUS))
     assert not healthy.isActive
 
 
-def test_resends_count_once_across_restarts_and_are_then_forgotten(spark, tmp_path):
-    sink = Sink.under(str(tmp_path), "gold")
-    anonymous = trade(2, price=30, volume=None, trade_id=None)
-    deliveries = [trade(1), anonymous], [trade(1, ingested=9), trade(1, price=20), anonymous, trade(90)]
-    for trades in deliveries:
-        query = stages.start_deduplicated_gold(spark, add_file(tmp_path / "in", SILVER, trades), sink)
-        wait(query)
-    assert_rows(Table(sink.path, COUNTED_GOLD).read(spark), [(*window(0, "A", 20, 2), 3)])
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
-
-
 def test_a_later_delivery_can_join_two_open_sessions(spark, tmp_path):
     sink = Sink.under(str(tmp_path), "sessions")
     for trades in [trade(0), trade(80)], [trade(55), trade(170, "B")]:
-        wait(stages.start_sessions(spark, add_file(tmp_path / "in", SILVER, trades), sink))
+        wait(stages.start_sessions(arrive(spark, tmp_path / "in", trades), sink))
     assert_rows(Table(sink.path, SESSION).read(spark), [("A", 0, 140, 3, 3)])
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder", "streamed table"])
+def test_a_replay_delivers_each_row_once_and_in_its_turn(spark, tmp_path, stored_as):
+    trades = [trade(time) for time in (25, 9.999999, None, 10, 20, 10)]
+    paths = {"file": f"{tmp_path}/in/part-00000.parquet", "folder": f"{tmp_path}/in"}
+    streamed, out = Sink.under(str(tmp_path), "streamed"), Sink.under(str(tmp_path), "out")
+    wait(start_append(arrive(spark, paths["folder"], trades), "copy", streamed))
+    seen = []
+
+    def drain(stream):
+        wait(start_append(stream, "copy", out))
+        seen.append(Table(out.path, SILVER).read(spark).count())
+
+    table = Table(paths.get(stored_as, streamed.path), SILVER)
+    replay(spark, table, cut_at("trade_timestamp", at(10), at(11), at(20)), drain)
+    assert seen == [1, 3, 3, 6]
+    assert_rows(Table(out.path, SILVER).read(spark), trades)

@@ -3,35 +3,55 @@
 import math
 from datetime import date
 
-from tests.helpers import add_file, assert_rows, forget_last_commit, trade, window
+from tests.helpers import add_file, arrive, assert_rows, forget_last_commit, trade, window
 from tickflow.plans.screening import write_baseline
-from tickflow.schemas import GOLD, SILVER
+from tickflow.schemas import COUNTED_GOLD, GOLD, SILVER
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming import alerts, live, screening, stages
+from tickflow.streaming import alerts, live, resends, screening, stages
 from tickflow.streaming.runtime import Sink, wait
 
 DAY = 86_400
 
 
-def deliver_with_crashes(folder, deliveries, drain, *checkpoints):
+def deliver_with_crashes(spark, folder, deliveries, drain, *checkpoints):
     """Drain each delivery, then drain again as if its last batch had never been marked as done."""
     for trades in deliveries:
-        source = add_file(folder / "in", SILVER, trades)
+        source = arrive(spark, folder / "in", trades)
         drain(source)
         for checkpoint in checkpoints:
             forget_last_commit(checkpoint)
         drain(source)
 
 
+def run_with_crashes(spark, folder, deliveries, start):
+    """Do the same for a stage with one sink, and return that sink."""
+    sink = Sink.under(str(folder), "out")
+    deliver_with_crashes(
+        spark, folder, deliveries, lambda silver: wait(start(silver, sink)), sink.checkpoint
+    )
+    return sink
+
+
+def test_resends_count_once_across_restarts_and_are_then_forgotten(spark, tmp_path):
+    anonymous = trade(2, price=30, volume=None, trade_id=None)
+    deliveries = [
+        [trade(1), anonymous],
+        [trade(1, ingested=9), trade(1, price=20), anonymous, trade(90)],
+        [trade(3, price=99), trade(90)],
+    ]
+    sink = run_with_crashes(spark, tmp_path, deliveries, resends.start_deduplicated_gold)
+    gold = BatchTable(sink.path, COUNTED_GOLD).read(spark).drop("batch_id")
+    assert_rows(gold, [(*window(0, "A", 20, 2), 3)])
+    remembered = resends.DeduplicatedGold(sink).recent_trades.received(spark, len(deliveries))
+    assert_rows(remembered, [trade(90)[:5]])
+
+
 def test_live_gold_shows_each_window_once(spark, tmp_path):
-    sink = Sink.under(str(tmp_path), "live")
     deliveries = [
         [trade(0), trade(DAY, None, 10), trade(DAY, "B")],
         [trade(1, price=99), trade(DAY + 1, None, 20)],
     ]
-    deliver_with_crashes(
-        tmp_path, deliveries, lambda path: wait(live.start_live_gold(spark, path, sink)), sink.checkpoint
-    )
+    sink = run_with_crashes(spark, tmp_path, deliveries, live.start_live_gold)
     assert_rows(
         live.live_gold_table(sink.path).read(spark).drop("window_date"),
         [(*window(0), 1), (*window(DAY, None, 15, 2), 2), (*window(DAY, "B"), 1)],
@@ -39,14 +59,11 @@ def test_live_gold_shows_each_window_once(spark, tmp_path):
 
 
 def test_a_late_trade_does_not_set_the_latest_price_back(spark, tmp_path):
-    sink = Sink.under(str(tmp_path), "latest")
     deliveries = [
         [trade(DAY, "A", 1), trade(5, "B", 3), trade(5, "C", 7)],
         [trade(0, "A", 2), trade(5, "B", 2, ingested=6), trade(9, "C", math.nan)],
     ]
-    deliver_with_crashes(
-        tmp_path, deliveries, lambda path: wait(live.start_latest_prices(spark, path, sink)), sink.checkpoint
-    )
+    sink = run_with_crashes(spark, tmp_path, deliveries, live.start_latest_prices)
     assert_rows(
         live.latest_price_table(sink.path).read(spark).select(live.LATEST_PRICE.names),
         [("A", 1, DAY, 2), ("B", 2, 5, 2), ("C", 7, 5, 1)],
@@ -54,18 +71,19 @@ def test_a_late_trade_does_not_set_the_latest_price_back(spark, tmp_path):
 
 
 def test_jumps_are_measured_against_windows_from_before_a_restart(spark, tmp_path):
-    sink = Sink.under(str(tmp_path), "jumps")
     deliveries = [
         [trade(0, "A", 100), trade(30, "A", 101), trade(0, "B", 50), trade(90, "C")],
         [trade(3 * DAY, "A", 110), trade(3 * DAY + 30, "A", 100), trade(4 * DAY, "C")],
         [trade(5 * DAY, "B", 40), trade(5 * DAY, "A", 101), trade(6 * DAY, "C")],
     ]
-    deliver_with_crashes(
-        tmp_path, deliveries, lambda path: wait(alerts.start_price_jumps(spark, path, sink)), sink.checkpoint
-    )
+    sink = run_with_crashes(spark, tmp_path, deliveries, alerts.start_price_jumps)
     assert_rows(
         BatchTable(sink.path, alerts.PRICE_JUMP).read(spark).drop("batch_id"),
-        [(3 * DAY, "A", 110, 30, 101), (3 * DAY + 30, "A", 100, 3 * DAY, 110), (5 * DAY, "B", 40, 0, 50)],
+        [
+            (3 * DAY, "A", 110, 30, 101),
+            (3 * DAY + 30, "A", 100, 3 * DAY, 110),
+            (5 * DAY, "B", 40, 0, 50),
+        ],
     )
 
 
@@ -75,9 +93,10 @@ def test_outliers_and_kept_trades_are_each_written_once(spark, tmp_path):
     write_baseline(spark, history, baseline)
     kept, held = Sink.under(str(tmp_path), "kept"), Sink.under(str(tmp_path), "held")
     deliver_with_crashes(
+        spark,
         tmp_path,
         [[trade(1, price=13), trade(1, price=13.01)], [trade(2, "B"), trade(2, price=math.inf)]],
-        lambda path: wait(*screening.start_outlier_quarantine(spark, path, baseline, kept, held)),
+        lambda silver: wait(*screening.start_outlier_quarantine(silver, baseline, kept, held)),
         kept.checkpoint,
         held.checkpoint,
     )
@@ -95,12 +114,12 @@ def test_the_gate_feeds_gold_with_passed_deliveries_only(spark, tmp_path):
     def day(number, good):
         return [trade(number * DAY)] * good + [trade(number * DAY, volume=0)]
 
-    def drain(path):
-        wait(gate.start(spark, path))
-        wait(stages.start_gold(spark, gate.released.path, gold))
+    def drain(silver):
+        wait(gate.start(silver))
+        wait(stages.start_gold(Table(gate.released.path, SILVER).stream(spark), gold))
 
     deliveries = [day(0, 19), day(1, 18) + day(2, 30)]
-    deliver_with_crashes(tmp_path, deliveries, drain, f"{gate.root}/checkpoint")
+    deliver_with_crashes(spark, tmp_path, deliveries, drain, f"{gate.root}/checkpoint")
     assert_rows(
         gate.log.read(spark).drop("batch_id"),
         [

@@ -4,20 +4,22 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickflow import queries
 from tickflow.operators.windows import Windowing
 from tickflow.plans import compaction, merges, publishing, rebuild, reporting, screening
 from tickflow.plans.outcome import Outcome
-from tickflow.session import build_session
+from tickflow.schemas import BRONZE, SILVER, TRADE
+from tickflow.session import STATE_ON_DISK, build_session, overridden
 from tickflow.sources.object_store import ObjectStore
+from tickflow.sources.tables import Table
 from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tickflow.streaming import alerts, live, resends, stages
 from tickflow.streaming.lake import LAYERS, Lake
@@ -28,17 +30,17 @@ from tickflow.streaming.screening import DeliveryGate, start_outlier_quarantine
 Arguments = argparse.Namespace
 AddCommand = Callable[[str, object, Callable[..., object]], argparse.ArgumentParser]
 
-# Streams from one table to another.
+# Streams from one table to another, with the schema of the table that they read.
 _STAGES = {
-    "silver": stages.start_silver,
-    "errors": stages.start_dead_letters,
-    "gold": stages.start_gold,
-    "sliding-gold": stages.start_sliding_gold,
-    "dedup-gold": resends.start_deduplicated_gold,
-    "live-gold": live.start_live_gold,
-    "sessions": stages.start_sessions,
-    "latest-prices": live.start_latest_prices,
-    "price-jumps": alerts.start_price_jumps,
+    "silver": (BRONZE, stages.start_silver),
+    "errors": (BRONZE, stages.start_dead_letters),
+    "gold": (SILVER, stages.start_gold),
+    "sliding-gold": (SILVER, stages.start_sliding_gold),
+    "dedup-gold": (SILVER, resends.start_deduplicated_gold),
+    "live-gold": (SILVER, live.start_live_gold),
+    "sessions": (SILVER, stages.start_sessions),
+    "latest-prices": (SILVER, live.start_latest_prices),
+    "price-jumps": (SILVER, alerts.start_price_jumps),
 }
 
 # Batch jobs. Each parameter of the function is an option of the command.
@@ -76,13 +78,14 @@ _JOB_OPTION_TYPES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"tickflow-{args.command}", dict(args.conf))
-    if store := ObjectStore.from_session(spark):
-        for bucket in args.bucket or LAYERS:
-            store.attach(spark, bucket)
-    metrics = getattr(args, "metrics", None)
-    with recording_progress(spark, metrics) if metrics else nullcontext():
+    spark = _session(args)
+    with ExitStack() as stack:
+        if args.state_on_disk:
+            stack.enter_context(overridden(spark, STATE_ON_DISK))
+        if args.metrics:
+            stack.enter_context(recording_progress(spark, args.metrics))
         result = args.run(spark, args)
     if not isinstance(result, Outcome):
         return 0
@@ -90,8 +93,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if result.ok else 1
 
 
+def _session(args: Arguments) -> SparkSession:
+    """The running session or a new one, with access to the buckets of the store in its settings."""
+    name = f"tickflow-{args.command}"
+    spark = SparkSession.getActiveSession() or build_session(name, dict(args.conf))
+    if store := ObjectStore.from_session(spark):
+        for bucket in args.bucket or LAYERS:
+            store.attach(spark, bucket)
+    return spark
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description=__doc__)
+    parser.set_defaults(metrics=None, state_on_disk=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, documented: object, run: Callable[..., object]) -> argparse.ArgumentParser:
@@ -130,8 +144,8 @@ def _add_streams(add: AddCommand) -> None:
     _with_windowing(lake, Windowing())
 
     _with_sink(_with_pace(_with_topic(add("bronze", stages.start_bronze, _bronze))))
-    for name, start in _STAGES.items():
-        stage = _with_sink(_with_source(add(name, start, partial(_stage, start))))
+    for name, (source_schema, start) in _STAGES.items():
+        stage = _with_sink(_with_source(add(name, start, partial(_stage, source_schema, start))))
         if windowing := inspect.signature(start).parameters.get("windowing"):
             _with_windowing(stage, windowing.default)
 
@@ -181,6 +195,9 @@ def _with_pace(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--interval", type=int, default=0, help="seconds between batches")
     command.add_argument("--max-files", type=int, help="the most files in one batch")
     command.add_argument("--metrics", help="a table in which to record every batch")
+    command.add_argument(
+        "--state-on-disk", action="store_true", help="keep a new stream's state in RocksDB"
+    )
     return command
 
 
@@ -203,8 +220,12 @@ def _topic(args: Arguments) -> Topic:
     return KafkaTopic(args.kafka, args.topic, args.max_messages, dict(args.kafka_option))
 
 
+def _source(spark: SparkSession, args: Arguments, schema: StructType) -> DataFrame:
+    return Table(args.source, schema).stream(spark, args.max_files)
+
+
 def _pace(args: Arguments) -> Pace:
-    return Pace(args.drain, args.interval, args.max_files)
+    return Pace(args.drain, args.interval)
 
 
 def _windowing(args: Arguments) -> dict[str, Windowing]:
@@ -214,32 +235,36 @@ def _windowing(args: Arguments) -> dict[str, Windowing]:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a table of trades as JSON messages."""
     if args.checkpoint:
-        wait(stages.start_publisher(spark, args.trades, _topic(args), args.checkpoint, _pace(args)))
+        trades = Table(args.trades, TRADE).stream(spark, args.max_files)
+        wait(stages.start_publisher(trades, _topic(args), args.checkpoint, _pace(args)))
     else:
         publishing.publish_trades(spark, args.trades, _topic(args))
 
 
 def _lake(spark: SparkSession, args: Arguments) -> None:
     lake = Lake.under(args.root) if args.root else Lake.at(*args.roots)
-    replace(lake, **_windowing(args)).run(spark, _topic(args), _pace(args))
+    lake = replace(lake, max_files=args.max_files, **_windowing(args))
+    lake.run(_topic(args).stream(spark), _pace(args))
 
 
 def _bronze(spark: SparkSession, args: Arguments) -> None:
-    wait(stages.start_bronze(spark, _topic(args), Sink(args.table, args.checkpoint), _pace(args)))
+    sink = Sink(args.table, args.checkpoint)
+    wait(stages.start_bronze(_topic(args).stream(spark), sink, _pace(args)))
 
 
-def _stage(start: Callable, spark: SparkSession, args: Arguments) -> None:
+def _stage(schema: StructType, start: Callable, spark: SparkSession, args: Arguments) -> None:
     sink = Sink(args.table, args.checkpoint)
-    wait(start(spark, args.source, sink, _pace(args), **_windowing(args)))
+    wait(start(_source(spark, args, schema), sink, _pace(args), **_windowing(args)))
 
 
 def _screen(spark: SparkSession, args: Arguments) -> None:
     sinks = Sink.under(args.root, "kept"), Sink.under(args.root, "quarantine")
-    wait(*start_outlier_quarantine(spark, args.source, args.baseline, *sinks, _pace(args)))
+    silver = _source(spark, args, SILVER)
+    wait(*start_outlier_quarantine(silver, args.baseline, *sinks, _pace(args)))
 
 
 def _delivery_gate(spark: SparkSession, args: Arguments) -> None:
-    wait(DeliveryGate(args.root).start(spark, args.source, _pace(args)))
+    wait(DeliveryGate(args.root).start(_source(spark, args, SILVER), _pace(args)))
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:

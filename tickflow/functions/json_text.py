@@ -19,6 +19,9 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # The JSON type of a tagged value, by its first character. All others are numbers.
 _TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# After a key: the plain start of a string, or a number above 0 whose first digit can stand for it.
+_MEMBER_VALUE = r'(": ?)(?<=\w": ?)(?:(")[^"\\\x00-\x1f]++|([1-9])\d*+(?:\.\d++)?(?=[,}]))'
+
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
     """Add ``name``: a struct of the ``fields`` of ``text``, or null unless it is one JSON object.
@@ -58,25 +61,31 @@ def is_bare_number(text: Column, key: str) -> Column:
     return F.from_json(_tagged(text), StructType().add(field, "double"))[field].isNotNull()
 
 
-def with_outline(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``name``: the keys and value types of a JSON object, for ``outline_fields`` to read.
+def skeleton(text: Column) -> Column:
+    """``text`` with its usual values cut short, but with the same keys, types and validity.
+
+    Few skeletons cover nearly a whole feed, so grouping by them saves most of the parsing.
+    """
+    return F.regexp_replace(text, _MEMBER_VALUE, "$1$2$3")
+
+
+def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per top-level key of a JSON object, with ``field_name`` and ``json_type``.
 
-    Few outlines cover a whole feed, so grouping by them first saves most of the work per key.
+    Of a key given twice, the last counts.
     """
-    parsed = _with_tagged(rows, name, text, MapType(StringType(), StringType()))
-    types = F.transform(F.map_values(name), _json_type)
-    return parsed.withColumn(name, F.struct(F.map_keys(name).alias("keys"), types.alias("types")))
-
-
-def outline_fields(outline: Column) -> Column:
-    """An outline as an array of (field_name, json_type). Of a repeated key, the last counts."""
-    keys, types = F.reverse(outline["keys"]), F.reverse(outline["types"])
-    return F.transform(
-        F.array_distinct(keys),
-        lambda key: F.struct(
-            F.substr(key, F.lit(len(_TAG) + 1)).alias("field_name"),
-            F.element_at(types, F.array_position(keys, key).cast("int")).alias("json_type"),
-        ),
+    parsed = _with_tagged(rows, "_members", text, MapType(StringType(), StringType()))
+    keys = F.map_keys("_members")
+    last_position = F.size(keys) - F.array_position(F.reverse(keys), F.col("_key"))
+    return (
+        computed_once(parsed, "_members")
+        .select("*", F.posexplode("_members").alias("_position", "_key", "_value"))
+        .where(F.col("_position") == last_position)
+        .select(
+            *rows.columns,
+            F.substr("_key", F.lit(len(_TAG) + 1)).alias("field_name"),
+            _json_type(F.col("_value")).alias("json_type"),
+        )
     )
 
 
@@ -92,7 +101,7 @@ def _without_last_byte(text: Column) -> Column:
 
 
 def _parse_framed(text: Column, shape: DataType) -> Column:
-    """Parse ``text`` inside a frame, which comes out closed and with one value only if it is one."""
+    """Parse ``text`` in a frame, which comes out closed and with one value only if it is one."""
     frame = StructType().add("values", ArrayType(shape)).add("closed", "boolean")
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     return F.from_json(framed, frame, _STRICT)

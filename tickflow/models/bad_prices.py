@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickflow.functions.prices import is_tradable
 from tickflow.functions.times import HOUR, floor_time, utc_date
 from tickflow.models import linear
-from tickflow.operators.joins import lookup
-from tickflow.operators.medians import median_price
+from tickflow.operators.joins import lookup, measured
+from tickflow.operators.medians import BAND_DENSITY, middle_bands, price_band
 from tickflow.operators.quality import normalized_symbol
 from tickflow.schemas import SILVER
 from tickflow.sources.scratch import materialize
@@ -21,31 +21,32 @@ from tickflow.sources.scratch import materialize
 # Distances are in natural logarithms. A price this far off is as wrong as a price can be.
 _MAX_DISTANCE = math.log(100)
 _ORDINARY_DISTANCE = 0.01
-# Logarithms are averaged as whole multiples of this, so the order of summing cannot matter.
-_LOG_UNIT = 1e-5
 
 
 def with_price_context(silver: DataFrame) -> DataFrame:
-    """Add what the model compares a price with. Labels play no part in it."""
+    """Add what the model compares a price with. Labels play no part in it.
+
+    The figures come from counts per narrow band of price, so the order of summing cannot matter.
+    A misspelt symbol shares the daily median of the ticker that it stands for.
+    """
     time = F.coalesce("trade_timestamp", "ingest_timestamp")
-    trades = silver.withColumns(
-        {"ticker": normalized_symbol(), "day": utc_date(time), "hour": floor_time(time, HOUR)}
-    )
-    priced = trades.where(is_tradable() & F.col("ticker").isNotNull())
-    levels = materialize(priced.groupBy("ticker", "day", "price").agg(F.count("*").alias("trades")))
-    log_mean = F.avg(F.floor(F.log("price") / _LOG_UNIT)) * _LOG_UNIT
-    context = (
-        priced.groupBy("ticker", "day", "hour")
-        .agg(F.exp(log_mean).alias("hour_price"), F.count("*").alias("hour_trades"))
-        .join(median_price(levels, ["ticker", "day"]), ["ticker", "day"])
+    trades = silver.withColumns({"hour": floor_time(time, HOUR), "band": price_band()})
+    priced = trades.where(is_tradable() & F.col("symbol").isNotNull())
+    counts = materialize(priced.groupBy("symbol", "hour", "band").agg(F.count("*").alias("trades")))
+    day = {"ticker": normalized_symbol(), "day": utc_date("hour")}
+    hours = counts.groupBy("symbol", "hour").agg(
+        (F.sum(F.col("band") * F.col("trades")) / F.sum("trades")).alias("hour_band"),
+        F.sum("trades").alias("hour_trades"),
     )
-    return lookup(trades, context.drop("day"), ["ticker", "hour"])
+    middles = middle_bands(counts.withColumns(day), list(day))
+    days = middles.groupBy(*day).agg(F.avg("band").alias("day_band"))
+    context = hours.withColumns(day).join(days, list(day)).drop(*day)
+    return lookup(trades, context, ["symbol", "hour"])
 
 
 def train(trades: DataFrame, labels: DataFrame, model_path: str) -> None:
     """Fit the model to those ``trades``, with price context, that have a label, and save it."""
-    decided = labels.where(F.col("bad_price").isNotNull())
-    examples = lookup(trades, decided, ["trade_id"]).where(F.col("bad_price").isNotNull())
+    examples = trades.join(measured(labels.where(F.col("bad_price").isNotNull())), "trade_id")
     linear.fit(examples, _features(), F.col("bad_price") == 1, "binomial").save(model_path)
 
 
@@ -57,10 +58,10 @@ def score(trades: DataFrame, model_path: str) -> DataFrame:
 
 def _features() -> list[Column]:
     thinness = 1 / F.sqrt(F.coalesce("hour_trades", F.lit(1)))
-    return [_distance("median_price"), _distance("hour_price"), thinness]
+    return [_distance("day_band"), _distance("hour_band"), thinness]
 
 
-def _distance(usual_price: str) -> Column:
-    known = F.coalesce(F.abs(F.log("price") - F.log(usual_price)), F.lit(0.0))
+def _distance(usual_band: str) -> Column:
+    known = F.coalesce(F.abs(F.col("band") - F.col(usual_band)) / BAND_DENSITY, F.lit(0.0))
     capped = F.when(is_tradable(), F.least(known, F.lit(_MAX_DISTANCE))).otherwise(_MAX_DISTANCE)
     return F.log1p(capped / _ORDINARY_DISTANCE)

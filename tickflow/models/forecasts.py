@@ -4,18 +4,18 @@ Both models are trained on the windows before ``split`` and applied to the other
 come from earlier windows only.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, seconds_between
+from tickflow.functions.times import MINUTE, seconds_between, utc_date
 from tickflow.models import linear
 from tickflow.operators import history
-from tickflow.operators.series import with_lookback
-from tickflow.operators.smoothing import with_prior_averages
-from tickflow.sources.scratch import materialize
+from tickflow.operators.series import earlier_sum, previous, with_lookback
+from tickflow.operators.windows import WINDOW_SECONDS
 
+_RECENT_WINDOWS = 4
 # The logarithm of the largest volume that a BIGINT can hold.
 _MAX_LOG_VOLUME = 43.6
 
@@ -26,20 +26,16 @@ _LARGE_RETURN = 0.001
 
 
 def forecast_volume(gold: DataFrame, split: datetime) -> DataFrame:
-    """Forecast log volume as its slow average, corrected by a fast one and by the last window."""
-    usable = gold.where(F.col("symbol").isNotNull() & (F.col("total_volume") >= 0))
-    logged = usable.withColumn("log_volume", F.log1p("total_volume"))
-    averaged = with_prior_averages(logged, "log_volume", {"fast": 8, "slow": 32})
-    windows = materialize(averaged.select("window_start", "symbol", "total_volume", "fast", "slow"))
-    paired = history.symbol_history().previous(windows, previous_volume="total_volume")
-    examples = paired.where(F.col("previous_volume").isNotNull())
-
-    slow = F.col("slow")
-    features = [F.col("fast") - slow, F.log1p("previous_volume") - slow]
-    past = examples.where(F.col("window_start") < split)
-    model = linear.fit(past, features, F.log1p("total_volume") - slow, "gaussian")
-    log_forecast = F.least(slow + linear.predict(model, features), F.lit(_MAX_LOG_VOLUME))
-    return examples.where(F.col("window_start") >= split).select(
+    """Forecast log volume as the symbol's mean so far, corrected by how its last windows differ."""
+    start, level = F.col("window_start"), F.col("level")
+    features = [F.col("recent_excess"), F.log1p("previous_volume") - level]
+    past = _volume_examples(gold.where(start < split))
+    model = linear.fit(past, features, F.col("log_volume") - level, "gaussian")
+
+    # Earlier days only hand their totals on. Filtering by block keeps them out of the shuffle.
+    later = _volume_examples(gold).where(F.col("block") >= utc_date(F.lit(split)))
+    log_forecast = F.least(level + linear.predict(model, features), F.lit(_MAX_LOG_VOLUME))
+    return later.where(start >= split).select(
         "window_start",
         "symbol",
         "total_volume",
@@ -50,19 +46,53 @@ def forecast_volume(gold: DataFrame, split: datetime) -> DataFrame:
 
 def forecast_direction(gold: DataFrame, split: datetime) -> DataFrame:
     """Estimate the chance that the price rises, from the symbol's last few returns."""
-
-    def recent_returns(spec: WindowSpec) -> dict[str, Column]:
-        def recent(lag: int) -> Column:
-            age = seconds_between(F.lag("window_start", lag).over(spec), "window_start")
-            return F.when(age <= _MOMENTUM_SECONDS, F.lag("log_return", lag).over(spec)).otherwise(0)
-
-        return {f"return_{lag}": recent(lag) for lag in _RETURN_LAGS}
-
-    lagged = with_lookback(history.returns(gold), _MOMENTUM_SECONDS, recent_returns)
-    examples = materialize(lagged.withColumn("went_up", F.col("log_return") > 0))
+    start = F.col("window_start")
     features = [F.tanh(F.col(f"return_{lag}") / _LARGE_RETURN) for lag in _RETURN_LAGS]
-    past = examples.where(F.col("window_start") < split)
+    past = _direction_examples(gold.where(start < split))
     model = linear.fit(past, features, F.col("went_up"), "binomial")
-    return examples.where(F.col("window_start") >= split).select(
+
+    later = _direction_examples(gold.where(start >= split - timedelta(seconds=_MOMENTUM_SECONDS)))
+    return later.where(start >= split).select(
         "window_start", "symbol", "went_up", linear.predict(model, features).alias("up_probability")
     )
+
+
+def _volume_examples(gold: DataFrame) -> DataFrame:
+    """Each window after its symbol's first, with the volumes before it.
+
+    ``level`` is their mean logarithm, and ``recent_excess`` how far the day's last few exceed it.
+    """
+    series = history.symbol_history()
+    usable = gold.where(F.col("symbol").isNotNull() & (F.col("total_volume") >= 0))
+    scanned = series.scan(
+        usable.withColumns({"log_volume": F.log1p("total_volume"), "one": F.lit(1)}),
+        previous_volume=previous("total_volume"),
+        earlier_total=earlier_sum("log_volume"),
+        earlier_windows=earlier_sum("one"),
+    )
+    level = F.col("earlier_total") / F.col("earlier_windows")
+    recent = series.in_block.rowsBetween(-_RECENT_WINDOWS, -1)
+    excess = F.sum("log_volume").over(recent) - level * F.count("log_volume").over(recent)
+    figures = {"level": level, "recent_excess": F.coalesce(excess / _RECENT_WINDOWS, F.lit(0.0))}
+    return scanned.withColumns(figures).where(F.col("previous_volume").isNotNull())
+
+
+def _direction_examples(gold: DataFrame) -> DataFrame:
+    """Each window that directly follows another: whether it ``went_up``, and earlier returns."""
+
+    def columns(spec: WindowSpec) -> dict[str, Column]:
+        def price(lag: int) -> Column:
+            return F.lag("price", lag).over(spec)
+
+        def age(lag: int) -> Column:
+            return seconds_between(F.lag("window_start", lag).over(spec), "window_start")
+
+        def recent_return(lag: int) -> Column:
+            change = F.log(price(lag) / price(lag + 1))
+            return F.coalesce(F.when(age(lag + 1) <= _MOMENTUM_SECONDS, change), F.lit(0.0))
+
+        returns = {f"return_{lag}": recent_return(lag) for lag in _RETURN_LAGS}
+        return {"gap": age(1), "went_up": F.col("price") > price(1), **returns}
+
+    windows = with_lookback(history.priced_windows(gold), _MOMENTUM_SECONDS, columns)
+    return windows.where(F.col("gap") == WINDOW_SECONDS)

@@ -49,7 +49,8 @@ def clipped_baseline(
     outcomes = None
     while outcomes is None or not ranges.isEmpty():
         by_symbol = _cells(prices, ranges, max_cells).groupBy("symbol")
-        latest = materialize(by_symbol.applyInArrow(lambda cells: _clip(cells, deviations), _OUTCOME))
+        clipped = by_symbol.applyInArrow(lambda cells: _clip(cells, deviations), _OUTCOME)
+        latest = materialize(clipped)
         outcomes = latest if outcomes is None else outcomes.union(latest)
         ranges = latest.where(F.col("kept_count").isNull()).select(_RANGE.names)
     return outcomes.where(F.col("kept_count").isNotNull()).select(
@@ -64,10 +65,11 @@ def clipped_baseline(
 
 def _cells(prices: DataFrame, ranges: DataFrame, max_cells: int) -> DataFrame:
     """Moments of the prices in each range, in cells of about equal relative width."""
-    low, high = F.asinh("low"), F.asinh("high")
-    cell = F.floor(F.try_divide(F.asinh("price") - low, high - low) * max_cells)
+    origin = F.asinh("low")
+    grids = ranges.withColumns({"origin": origin, "width": F.asinh("high") - origin})
+    cell = F.floor(F.try_divide(F.asinh("price") - F.col("origin"), "width") * max_cells)
     return (
-        lookup(prices, ranges, ["symbol"])
+        lookup(prices, grids, ["symbol"])
         .where(F.col("price").between(F.col("low"), F.col("high")))
         .groupBy("symbol", "total", "rounds", cell.alias("cell"))
         .agg(

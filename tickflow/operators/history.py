@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_tradable
 from tickflow.functions.times import MICROS, MINUTE, seconds_between, shift, utc_date
-from tickflow.operators.series import Series, with_lookback
+from tickflow.operators.series import Series, previous, with_lookback
 from tickflow.operators.windows import WINDOW_SECONDS
 
 
@@ -95,10 +95,11 @@ def returns(gold: DataFrame) -> DataFrame:
 
 def price_jumps(means: DataFrame, threshold: float) -> DataFrame:
     """Windows whose ``avg_price`` is more than ``threshold`` off that of the symbol's last one."""
-    paired = symbol_history().previous(
-        means, previous_start="window_start", previous_price="avg_price"
+    paired = symbol_history().scan(
+        means, previous_start=previous("window_start"), previous_price=previous("avg_price")
     )
-    return paired.where(F.abs(F.col("avg_price") / F.col("previous_price") - 1) > threshold)
+    change = F.col("avg_price") / F.col("previous_price") - 1
+    return paired.where(F.abs(change) > threshold).drop("block")
 
 
 def _previous_window(spec: WindowSpec) -> dict[str, Column]:

@@ -18,16 +18,25 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the columns of ``table`` to many ``rows``, with null keys matching each other.
+    """Left-join the columns of ``table`` to many ``rows``, with null keys matching each other."""
+    return null_safe_join(rows, measured(table), keys, "left")
 
-    ``table`` is computed once and measured. If it is small it is broadcast and ``rows`` are not
-    shuffled at all. Otherwise both sides are shuffled for a sort-merge join, whose hot partitions
-    adaptive execution splits. Adaptive execution alone would learn the size only after shuffling.
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal no row of ``keys`` in its columns, with null equal to null."""
+    return null_safe_join(rows, measured(keys), keys.columns, "left_anti")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """The smaller side of a join, computed once and hinted by its true size.
+
+    If it is small it is broadcast, and the other side is not shuffled at all. Otherwise both sides
+    are shuffled for a sort-merge join, whose hot partitions adaptive execution splits. Adaptive
+    execution alone would learn the size only after shuffling.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     table = materialize(table)
-    strategy = "broadcast" if _size_in_bytes(table) <= limit else "merge"
-    return null_safe_join(rows, table.hint(strategy), keys, "left")
+    return table.hint("broadcast" if _size_in_bytes(table) <= limit else "merge")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.times import MINUTE, floor_time, shift, utc_date
 from tickflow.operators.joins import lookup
-from tickflow.operators.series import Series
+from tickflow.operators.series import Series, earlier_max
 from tickflow.operators.windows import DELAY_SECONDS, window_end
 from tickflow.schemas import SILVER
 from tickflow.sources.scratch import materialize
@@ -64,7 +64,7 @@ def _summarize(trades: DataFrame) -> DataFrame:
 
 def _with_high_water(trades: DataFrame, batches: DataFrame) -> DataFrame:
     """Add ``high_water``: the latest trade time of all earlier batches."""
-    marks = Series([], "batch", utc_date("batch")).earlier_max(batches, high_water="latest")
+    marks = Series([], "batch", utc_date("batch")).scan(batches, high_water=earlier_max("latest"))
     return lookup(trades, marks.select("batch", "high_water"), ["batch"])
 
 

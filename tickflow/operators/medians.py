@@ -1,4 +1,8 @@
-"""Exact medians that never sort a whole group."""
+"""Exact medians that never sort a whole group.
+
+Trades are counted per narrow band of price, and only the one or two bands around the middle rank
+are put in order. Prices must be finite and above 0, and keys must not be null.
+"""
 
 from collections.abc import Sequence
 
@@ -6,27 +10,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bands per factor of e in price, which makes each about 0.1% wide.
-_BAND_DENSITY = 1024
+BAND_DENSITY = 1024
 
 
-def median_price(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``median_price`` per group, from rows of non-null ``keys``, ``price`` and ``trades``.
+def price_band() -> Column:
+    """The number of the band that holds ``price``."""
+    return F.floor(F.log("price") * BAND_DENSITY)
+
+
+def middle_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bands with a group's middle trades, from rows of ``keys``, ``band`` and ``trades``.
 
-    Prices must be finite and above 0. Trades are counted per narrow band of price, and only the
-    one or two bands around the middle rank are put in order.
+    Each comes with the group's ``total`` of trades and the number ``below`` the band.
     """
-    banded = levels.withColumn("band", F.floor(F.log("price") * _BAND_DENSITY))
-    group = Window.partitionBy(*keys)
-    middle_bands = (
-        banded.groupBy(*keys, "band")
+    in_order = Window.partitionBy(*keys).orderBy("band")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.col("size")
+    return (
+        counts.groupBy(*keys, "band")
         .agg(F.sum("trades").alias("size"))
-        .withColumn("total", F.sum("size").over(group))
-        .withColumn("below", F.sum("size").over(group.orderBy("band")) - F.col("size"))
-        .where(_touches_middle(F.col("size")))
+        .withColumns({"total": F.sum(size).over(whole), "below": F.sum(size).over(in_order) - size})
+        .where(_touches_middle(size))
     )
+
+
+def median_price(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``median_price`` per group, from one row per ``keys`` and ``price`` with its ``trades``."""
+    banded = levels.withColumn("band", price_band())
     in_band = Window.partitionBy(*keys, "band").orderBy("price")
     return (
-        banded.join(middle_bands, [*keys, "band"])
+        banded.join(middle_bands(banded, keys), [*keys, "band"])
         .withColumn("below", F.col("below") + F.sum("trades").over(in_band) - F.col("trades"))
         .where(_touches_middle(F.col("trades")))
         .groupBy(*keys)

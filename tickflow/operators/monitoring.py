@@ -18,7 +18,7 @@ from tickflow.functions.times import (
 )
 from tickflow.operators import refine
 from tickflow.operators.joins import lookup
-from tickflow.operators.series import Series
+from tickflow.operators.series import Series, previous
 from tickflow.operators.windows import DELAY_SECONDS, window_end
 from tickflow.schemas import PAYLOAD, subset
 from tickflow.sources.scratch import materialize
@@ -47,7 +47,7 @@ def outages(bronze: DataFrame, silence_seconds: int = MINUTE, burst_seconds: int
     )
     silences = (
         Series([], "period", utc_date("period"))
-        .previous(materialize(periods), silent_from="last_arrival")
+        .scan(materialize(periods), silent_from=previous("last_arrival"))
         .withColumn("silent_seconds", seconds_between("silent_from", "resumed_at"))
         .where(F.col("silent_seconds") > silence_seconds)
         .select("silent_from", "resumed_at", "silent_seconds")

@@ -7,7 +7,7 @@ from tickflow.functions.times import MINUTE, floor_time
 from tickflow.operators import refine
 from tickflow.operators.joins import lookup
 from tickflow.operators.messages import land
-from tickflow.operators.series import Series
+from tickflow.operators.series import Series, previous
 from tickflow.sources.scratch import materialize
 
 _OFFSET_BLOCK_BITS = 16
@@ -86,15 +86,17 @@ def gaps(messages: DataFrame) -> DataFrame:
     log = Series(
         ["partition_id"], "message_offset", F.shiftright("message_offset", _OFFSET_BLOCK_BITS)
     )
-    return (
-        log.previous(messages, offset_before="message_offset", time_before="message_timestamp")
-        .select(
-            "partition_id",
-            (F.col("offset_before") + 1).alias("first_missing"),
-            (F.col("message_offset") - 1).alias("last_missing"),
-            (F.col("message_offset") - F.col("offset_before") - 1).alias("missing_count"),
-            "time_before",
-            F.col("message_timestamp").alias("time_after"),
-        )
-        .where(F.col("missing_count") > 0)
+    neighbors = log.scan(
+        messages,
+        offset_before=previous("message_offset"),
+        time_before=previous("message_timestamp"),
+    )
+    missing = F.col("message_offset") - F.col("offset_before") - 1
+    return neighbors.where(missing > 0).select(
+        "partition_id",
+        (F.col("offset_before") + 1).alias("first_missing"),
+        (F.col("message_offset") - 1).alias("last_missing"),
+        missing.alias("missing_count"),
+        "time_before",
+        F.col("message_timestamp").alias("time_after"),
     )

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import MINUTE, floor_time, micros_into, utc_date
 from tickflow.operators.joins import lookup
 from tickflow.operators.market import priced_trades
-from tickflow.operators.series import Series
+from tickflow.operators.series import Series, previous, running_sum
 from tickflow.operators.windows import WINDOW_SECONDS, window_end
 from tickflow.sources.scratch import materialize
 
-MAX_SLICE_ROWS = 1_000_000
+# A slice is crowded if it has more than this many rows, and more than this share of all rows.
+MAX_SLICE_ROWS = 100_000
+_MAX_SLICE_SHARE = 0.001
 
 _INSTANT = ["symbol", "trade_timestamp"]
 
@@ -33,7 +35,9 @@ def running_vwap(silver: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> Dat
 
     def so_far(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("day", utc_date("trade_timestamp"))
-        return day.running_sum(dated, total_weight="weight", total_amount="amount")
+        return day.scan(
+            dated, total_weight=running_sum("weight"), total_amount=running_sum("amount")
+        )
 
     return _with_totals(weighted, so_far, MINUTE, max_slice_rows).select(
         "trade_id",
@@ -67,8 +71,10 @@ def against_last_window(silver: DataFrame) -> DataFrame:
     trades = priced_trades(silver).withColumn("window_end", window_end())
     means = materialize(trades.groupBy("symbol", "window_end").agg(F.avg("price").alias("mean")))
     history = Series(["symbol"], "window_end", utc_date("window_end"))
-    earlier = history.previous(means, reference_end="window_end", reference_price="mean")
-    return lookup(trades, earlier.drop("mean"), ["symbol", "window_end"]).select(
+    earlier = history.scan(
+        means, reference_end=previous("window_end"), reference_price=previous("mean")
+    )
+    return lookup(trades, earlier.drop("mean", "block"), ["symbol", "window_end"]).select(
         "trade_id",
         "symbol",
         "price",
@@ -92,7 +98,8 @@ def _with_totals(
     joined back.
     """
     slices = trades.groupBy("symbol", floor_time("trade_timestamp", slice_seconds)).count()
-    if slices.where(F.col("count") > max_slice_rows).isEmpty():
+    largest, total = slices.agg(F.max("count"), F.sum("count")).first()
+    if largest is None or largest <= max(max_slice_rows, _MAX_SLICE_SHARE * total):
         return add_totals(trades)
     instants = trades.groupBy(*_INSTANT).agg(*[F.sum(c).alias(c) for c in ("weight", "amount")])
     totals = add_totals(instants).select(*_INSTANT, "total_weight", "total_amount")

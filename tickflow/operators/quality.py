@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickflow.functions.json_text import outline_fields, with_outline
+from tickflow.functions.json_text import explode_fields, skeleton
 from tickflow.functions.prices import is_tradable
 from tickflow.functions.times import utc_date
 from tickflow.operators import outliers, refine
@@ -63,7 +63,8 @@ def check_rules(
         "price_outlier": Rule(F.col("verdict") == outliers.OUTLIER, outlier_tolerance),
     }
     counted = [_result(name, F.count_if(r.violated), r.tolerance) for name, r in row_rules.items()]
-    by_row = outliers.screen(silver, outliers.baseline(silver)).agg(F.array(*counted).alias("rules"))
+    screened = outliers.screen(silver, outliers.baseline(silver))
+    by_row = screened.agg(F.array(*counted).alias("rules"))
     repeats = F.count("trade_id") - F.count_distinct("trade_id")
     by_id = silver.agg(F.array(_result("repeated_trade_id", repeats, repeat_tolerance)))
     return by_row.union(by_id).select(F.inline("rules"))
@@ -94,7 +95,7 @@ def check_format(bronze: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def profile(silver: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and the size of the commonest value, per ingest day and field."""
+    """Nulls, exact distinct values and the commonest value's rows, per ingest day and field."""
     fields = TRADE.names
     grouped_field = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in fields])
     has_value = F.greatest(*[F.col(name).isNotNull() for name in fields])
@@ -115,18 +116,17 @@ def profile(silver: DataFrame) -> DataFrame:
 
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Per ingest day, each top-level key of the payloads with each JSON type that it came in."""
-    outlines = (
-        with_outline(bronze, "outline", F.col("raw_payload"))
-        .groupBy(utc_date("kafka_ingest_time").alias("ingest_date"), "outline")
-        .agg(F.count("*").alias("payloads"), F.min("kafka_ingest_time").alias("first_seen"))
-    )
+    skeletons = bronze.groupBy(
+        utc_date("kafka_ingest_time").alias("ingest_date"),
+        skeleton(F.col("raw_payload")).alias("skeleton"),
+    ).agg(F.count("*").alias("payloads"), F.min("kafka_ingest_time").alias("first_seen"))
     expected = {f.name: "string" if f.dataType == StringType() else "number" for f in PAYLOAD}
-    expected_type = F.map_from_arrays(F.lit(list(expected)), F.lit(list(expected.values())))
+    type_of = F.map_from_arrays(F.lit(list(expected)), F.lit(list(expected.values())))
     return (
-        outlines.select("*", F.inline(outline_fields(F.col("outline"))))
+        explode_fields(skeletons, F.col("skeleton"))
         .groupBy("ingest_date", "field_name", "json_type")
         .agg(F.sum("payloads").alias("payload_count"), F.min("first_seen").alias("first_seen"))
-        .withColumn("is_expected", F.col("json_type").eqNullSafe(expected_type[F.col("field_name")]))
+        .withColumn("is_expected", F.col("json_type").eqNullSafe(type_of[F.col("field_name")]))
     )
 
 

@@ -1,81 +1,80 @@
 """Ordered calculations that never gather a key's whole history in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import HOUR, floor_time, shift
+from tickflow.functions.times import DAY, floor_time, shift
 
-_LOOKBACK_BLOCK_SECONDS = 6 * HOUR
+
+class Scan(NamedTuple):
+    """A figure that each row of a ``Series`` gets from the ``source`` values up to it."""
+
+    source: str
+    # Reduces one block's values to one, given the names of the value and order columns.
+    summary: Callable[[str, str], Column]
+    # Over a key's blocks: what the summaries of the earlier ones carry into each.
+    across: Callable[[str, WindowSpec], Column]
+    # Over a block's rows, of which the carried value is the first: the figure itself.
+    within: Callable[[str, WindowSpec], Column]
+
+
+def previous(source: str) -> Scan:
+    """The value of the preceding row. The order must be unique."""
+    return Scan(source, F.max_by, _lag, _lag)
+
+
+def earlier_max(source: str) -> Scan:
+    """The largest value of all preceding rows. The order must be unique."""
+    return Scan(source, lambda value, _: F.max(value), _max_before, _max_before)
+
+
+def earlier_sum(source: str) -> Scan:
+    """The sum over all preceding rows. The order must be unique."""
+    return Scan(source, lambda value, _: F.sum(value), _sum_before, _sum_before)
+
+
+def running_sum(source: str) -> Scan:
+    """The sum up to and including each row and all rows tied with it."""
+    return earlier_sum(source)._replace(within=lambda value, spec: F.sum(value).over(spec))
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows ordered by ``order`` within ``keys``, and cut into blocks that are worked on apart.
 
-    ``block`` must never fall as ``order`` rises. Each block is reduced to one summary row, and
-    only the summaries are scanned per key, to carry a value into each block from those before it.
-    Keys and order must not be null. Each method takes its columns as ``new_name="source"``.
+    Each block is reduced to one summary row, and only the summaries are put in order per key. What
+    they carry into a block is then added to it as an extra first row. ``order`` must not be null,
+    and ``block`` must never fall as ``order`` rises.
     """
 
     keys: Sequence[str]
     order: str
     block: Column
 
-    def previous(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """Add values of the preceding row. ``order`` must be unique and the values not null."""
-        return self._scan(
-            rows,
-            columns,
-            summary=lambda source: F.max_by(source, self.order),
-            across=_lag,
-            within=_lag,
-            combine=F.coalesce,
-        )
-
-    def earlier_max(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """Add the largest values of all preceding rows. ``order`` must be unique."""
-        return self._scan(
-            rows, columns, summary=F.max, across=_max_before, within=_max_before, combine=F.greatest
-        )
-
-    def running_sum(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """Add sums up to and including each row and all rows tied with it."""
-        return self._scan(
-            rows,
-            columns,
-            summary=F.sum,
-            across=lambda source, spec: F.sum(source).over(preceding(spec)),
-            within=lambda source, spec: F.sum(source).over(spec),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    @property
+    def in_block(self) -> WindowSpec:
+        """The order in which ``scan`` leaves its rows. Windows over it need no further shuffle."""
+        return Window.partitionBy(*self.keys, "block").orderBy(F.asc_nulls_first(self.order))
+
+    def scan(self, rows: DataFrame, **figures: Scan) -> DataFrame:
+        """Add the named ``figures``, and ``block``, on which filters run before the shuffle."""
+        sources = {name: F.col(figure.source) for name, figure in figures.items()}
+        blocked = rows.withColumns({"block": self.block, **sources})
+        summaries = blocked.groupBy(*self.keys, "block").agg(
+            *[figure.summary(name, self.order).alias(name) for name, figure in figures.items()]
         )
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        columns: Mapping[str, str],
-        *,
-        summary: Callable[[str], Column],
-        across: Callable[[str, WindowSpec], Column],
-        within: Callable[[str, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        block_keys = [*self.keys, "_block"]
-        blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        in_block = Window.partitionBy(*block_keys).orderBy(self.order)
-        blocked = rows.withColumn("_block", self.block)
-        carried = (
-            blocked.groupBy(*block_keys)
-            .agg(*[summary(source).alias(name) for name, source in columns.items()])
-            .select(*block_keys, *[across(name, blocks).alias(f"_into_{name}") for name in columns])
+        blocks = Window.partitionBy(*self.keys).orderBy("block")
+        carried = {name: figure.across(name, blocks) for name, figure in figures.items()}
+        results = {name: figure.within(name, self.in_block) for name, figure in figures.items()}
+        return (
+            blocked.unionByName(summaries.withColumns(carried), allowMissingColumns=True)
+            .withColumns(results)
+            .where(F.col(self.order).isNotNull())
         )
-        added = [
-            combine(within(source, in_block), F.col(f"_into_{name}")).alias(name)
-            for name, source in columns.items()
-        ]
-        return blocked.join(carried, block_keys, "left").select(*rows.columns, *added)
 
 
 def preceding(spec: WindowSpec) -> WindowSpec:
@@ -83,12 +82,16 @@ def preceding(spec: WindowSpec) -> WindowSpec:
     return spec.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _lag(source: str, spec: WindowSpec) -> Column:
-    return F.lag(source).over(spec)
+def _lag(value: str, spec: WindowSpec) -> Column:
+    return F.lag(value).over(spec)
+
+
+def _max_before(value: str, spec: WindowSpec) -> Column:
+    return F.max(value).over(preceding(spec))
 
 
-def _max_before(source: str, spec: WindowSpec) -> Column:
-    return F.max(source).over(preceding(spec))
+def _sum_before(value: str, spec: WindowSpec) -> Column:
+    return F.sum(value).over(preceding(spec))
 
 
 def with_lookback(
@@ -97,9 +100,9 @@ def with_lookback(
     """Add window functions over Gold rows that look back at most ``seconds`` within a symbol.
 
     ``columns`` is given a window ordered by ``window_start`` in epoch microseconds. History is cut
-    into blocks of hours, and the rows near a block's end are lent to the next block.
+    into blocks of a day, and the rows near a block's end are lent to the next block.
     """
-    length = max(_LOOKBACK_BLOCK_SECONDS, seconds)
+    length = max(DAY, seconds)
     own_block = floor_time("window_start", length)
     reached_block = floor_time(shift("window_start", seconds), length)
     blocks = F.when(own_block == reached_block, F.array(own_block)).otherwise(

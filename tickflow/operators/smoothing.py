@@ -11,83 +11,75 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import utc_date
+from tickflow.functions.times import DAY, floor_time
 from tickflow.operators.history import priced_windows
-from tickflow.operators.series import preceding
 
+# A task numbers the rows of one block at a time: at most 92,160 windows of 30 seconds.
+_BLOCK_SECONDS = 32 * DAY
 # Short enough that the weights within a run stay far from the smallest double.
 _RUN_ROWS = 256
-_RUN_KEYS = ["symbol", "_day", "_run"]
+_RUN_KEYS = ["symbol", "block", "run"]
 
 
 def price_averages(gold: DataFrame, fast_span: int = 12, slow_span: int = 26) -> DataFrame:
-    """A fast and a slow average of each symbol's prices, both starting at its first price."""
-    spans = {"ema_fast": fast_span, "ema_slow": slow_span}
-    price = F.col("price")
-    averages = [
-        F.coalesce((1 - _decay(span)) * price + _decay(span) * F.col(name), price).alias(name)
-        for name, span in spans.items()
-    ]
-    levels = with_prior_averages(priced_windows(gold), "price", spans)
-    return levels.select("window_start", "symbol", *averages)
+    """A fast and a slow average of each symbol's prices, both starting at its first price.
 
-
-def with_prior_averages(windows: DataFrame, value: str, spans: Mapping[str, int]) -> DataFrame:
-    """Add, for each named span, the average of ``value`` over the symbol's earlier windows.
-
-    A span of n gives the newest row a weight of 2 / (n + 1). A symbol's first window gets null.
+    A span of n gives the newest price a weight of 2 / (n + 1). Gaps in time play no part.
     """
-    decays = {name: _decay(span) for name, span in spans.items()}
-    index = F.row_number().over(Window.partitionBy("symbol", "_day").orderBy("window_start")) - 1
-    step = F.col("_step")
-    rows = (
-        windows.withColumn("_day", utc_date("window_start"))
-        .withColumn("_step", index)
-        .withColumns({"_run": F.floor(step / _RUN_ROWS), "_step": step % _RUN_ROWS})
-        # What is left of each row's contribution at the end of a full run.
-        .withColumns(
-            {n: (1 - d) * F.col(value) * F.pow(d, _RUN_ROWS - 1 - step) for n, d in decays.items()}
-        )
-    )
-    in_run = preceding(Window.partitionBy(*_RUN_KEYS).orderBy("_step"))
-    has_past = step + F.col("_rows_before") > 0
+    decays = {"ema_fast": _decay(fast_span), "ema_slow": _decay(slow_span)}
+    rows = _in_runs(priced_windows(gold), decays)
+    step = F.col("step")
+    so_far = Window.partitionBy(*_RUN_KEYS).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
 
     def average(name: str, decay: float) -> Column:
-        gained = F.coalesce(F.sum(name).over(in_run), F.lit(0.0)) / F.pow(decay, _RUN_ROWS - step)
-        return F.when(has_past, F.col(f"_start_{name}") * F.pow(decay, step) + gained).alias(name)
-
-    started = rows.join(_starting_levels(rows, value, decays), _RUN_KEYS, "left")
-    return started.select(*windows.columns, *[average(n, d) for n, d in decays.items()])
+        gained = F.sum(name).over(so_far) / F.pow(decay, _RUN_ROWS - step)
+        return (F.col(f"start_{name}") * F.pow(decay, step) + gained).alias(name)
+
+    started = rows.join(_starting_levels(rows, decays), _RUN_KEYS, "left")
+    return started.select("window_start", "symbol", *[average(*item) for item in decays.items()])
+
+
+def _in_runs(windows: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """Each row's run, its ``step`` in it from 1, and what each average keeps of it at the end."""
+    in_block = Window.partitionBy("symbol", "block").orderBy("window_start")
+    index, steps_left = F.col("index"), _RUN_ROWS - F.col("step")
+    shares = {
+        name: (1 - decay) * F.col("price") * F.pow(decay, steps_left)
+        for name, decay in decays.items()
+    }
+    return (
+        windows.withColumn("block", floor_time("window_start", _BLOCK_SECONDS))
+        .withColumn("index", F.row_number().over(in_block) - 1)
+        .withColumns({"run": F.floor(index / _RUN_ROWS), "step": index % _RUN_ROWS + 1})
+        .withColumns(shares)
+    )
 
 
-def _starting_levels(rows: DataFrame, value: str, decays: Mapping[str, float]) -> DataFrame:
-    """Per run: the number of the symbol's rows before it, and each average after those rows."""
+def _starting_levels(rows: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """Per run, each average after all the symbol's rows before that run."""
     size = F.count("*")
-    history = Window.partitionBy("symbol").orderBy("_day", "_run")
+    gains = [(F.sum(name) / F.pow(d, _RUN_ROWS - size)).alias(name) for name, d in decays.items()]
+    history = Window.partitionBy("symbol").orderBy("block", "run")
     runs = (
         rows.groupBy(*_RUN_KEYS)
-        .agg(
-            size.alias("_size"),
-            F.min_by(value, "_step").alias("_seed"),
-            *[(F.sum(n) / F.pow(d, _RUN_ROWS - size)).alias(n) for n, d in decays.items()],
-        )
-        .withColumns({"_end": F.sum("_size").over(history), "_seed": F.first("_seed").over(history)})
-        .withColumn("_rows_before", F.col("_end") - F.col("_size"))
+        .agg(size.alias("size"), F.min_by("price", "step").alias("first_price"), *gains)
+        .withColumn("end", F.sum("size").over(history))
+        .withColumn("seed", F.first("first_price").over(history))
     )
-    by_end = Window.partitionBy("symbol").orderBy("_end")
-    levels = [_level_before(n, d, by_end).alias(f"_start_{n}") for n, d in decays.items()]
-    return runs.select(*_RUN_KEYS, "_rows_before", *levels)
+    by_end = Window.partitionBy("symbol").orderBy("end")
+    levels = [_level_before(name, d, by_end).alias(f"start_{name}") for name, d in decays.items()]
+    return runs.select(*_RUN_KEYS, *levels)
 
 
 def _level_before(gain: str, decay: float, by_end: WindowSpec) -> Column:
     # Further back than this, a weight is below the smallest double and so exactly 0.
     reach = math.ceil(math.log(math.ulp(0.0)) / math.log(decay)) + 2 * _RUN_ROWS
-    earlier = F.collect_list(F.struct("_end", gain)).over(by_end.rangeBetween(-reach, -1))
-    position = F.col("_rows_before")
+    earlier = F.collect_list(F.struct("end", gain)).over(by_end.rangeBetween(-reach, -1))
+    rows_before = F.col("end") - F.col("size")
     return F.aggregate(
         earlier,
-        F.col("_seed") * F.pow(decay, position),
-        lambda level, run: level + run[gain] * F.pow(decay, position - run["_end"]),
+        F.col("seed") * F.pow(decay, rows_before),
+        lambda level, run: level + run[gain] * F.pow(decay, rows_before - run["end"]),
     )
 
 

@@ -33,3 +33,20 @@ def latest_versions(silver: DataFrame) -> DataFrame:
         .select("trade_id", "last.*")
         .select(SILVER.names)
     )
+
+
+def newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest incoming version of each id, if it was ingested after all its ``stored`` rows.
+
+    ``first_stored`` and ``last_stored`` span the ingest times of those rows; null for a new id.
+    """
+    known = stored.groupBy("trade_id").agg(
+        F.min("ingest_timestamp").alias("first_stored"),
+        F.max("ingest_timestamp").alias("last_stored"),
+    )
+    last_stored = F.col("last_stored")
+    return (
+        latest_versions(incoming)
+        .join(known, "trade_id", "left")
+        .where(last_stored.isNull() | (F.col("ingest_timestamp") > last_stored))
+    )

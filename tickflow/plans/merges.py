@@ -5,47 +5,50 @@ table. Rows record the merge that last wrote them and what it did.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import utc_date
 from tickflow.operators import refine, versions, windows
-from tickflow.operators.joins import lookup, null_safe_join
+from tickflow.operators.joins import null_safe_join, without_keys
 from tickflow.schemas import BRONZE, GOLD, SILVER, schema
-from tickflow.sources.journal import Journal
 from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import Table, require_apart
+from tickflow.sources.versioned import VersionedTable
 
 WINDOW_KEY = ("window_start", "symbol")
 
+INSERTED = "inserted"
+UPDATED = "updated"
+KEPT = "kept"
+
 _AUDIT = {"merge_id": "string", "merge_action": "string"}
 
 
-def silver_store(path: str) -> Table:
+def silver_store(path: str) -> VersionedTable:
     """A Silver table that can be merged into. New versions land in the latest ingest days."""
-    return Table(path, schema(SILVER, **_AUDIT, ingest_date="date"), "ingest_date")
+    return VersionedTable(path, schema(SILVER, **_AUDIT, ingest_date="date"), "ingest_date")
 
 
-def gold_store(path: str) -> Table:
+def gold_store(path: str) -> VersionedTable:
     """A Gold table that can be merged into."""
-    return Table(path, schema(GOLD, **_AUDIT, window_date="date"), "window_date")
+    return VersionedTable(path, schema(GOLD, **_AUDIT, window_date="date"), "window_date")
 
 
-def store_silver(spark: SparkSession, silver: str, store: str) -> Table:
+def store_silver(spark: SparkSession, silver: str, store: str) -> VersionedTable:
     """Copy a plain Silver table into a new store."""
     return _fill(spark, Table(silver, SILVER), silver_store(store), "ingest_timestamp")
 
 
-def store_gold(spark: SparkSession, gold: str, store: str) -> Table:
+def store_gold(spark: SparkSession, gold: str, store: str) -> VersionedTable:
     """Copy a plain Gold table into a new store."""
     return _fill(spark, Table(gold, GOLD), gold_store(store), "window_start")
 
 
 def merge_silver(
     spark: SparkSession, bronze: str, store: str, unidentified: str, merge_id: str
-) -> Table:
+) -> VersionedTable:
     """Merge the accepted trades of ``bronze`` into a store, so that an id's latest version wins.
 
     A version replaces all stored rows of its id if it was ingested after every one of them. Trades
@@ -53,100 +56,78 @@ def merge_silver(
     """
     table = silver_store(store)
     require_apart(spark, bronze, store, unidentified)
-    journal = Journal.open(spark, table)
-    if journal.has_applied(merge_id):
+    if table.version(spark).change_id == merge_id:
         return table
 
     incoming = materialize(refine.to_silver(Table(bronze, BRONZE).read(spark)))
     Table(unidentified, schema(SILVER, merge_id="string"), "merge_id").overwrite_partitions(
         incoming.where(F.col("trade_id").isNull()).withColumn("merge_id", F.lit(merge_id))
     )
-    stored = table.read_or_empty(spark)
-    winners = materialize(_winning_versions(incoming, stored, merge_id))
-    days = _days(winners, F.explode(F.array_append("stored_dates", F.col("ingest_date"))))
-    updated = winners.where(F.col("merge_action") == "updated")
-    replaced = updated.select("trade_id", F.lit(True).alias("replaced"))
-    marked = lookup(stored.where(F.col("ingest_date").isin(days)), replaced, ["trade_id"])
-    kept = marked.where(F.col("replaced").isNull()).select(stored.columns)
-    written = winners.select(stored.columns).hint("rebalance", "ingest_date")
-    journal.staged.overwrite(kept.union(written))
-    journal.commit(merge_id, emptied=days)
+    winners = materialize(versions.newer_versions(incoming, table.read(spark)))
+    was_stored, day = F.col("first_stored").isNotNull(), utc_date("ingest_timestamp")
+    written = _audited(winners, merge_id, was_stored).withColumn("ingest_date", day)
+
+    stored_days = F.sequence(utc_date("first_stored"), utc_date("last_stored"))
+    days = _days(winners, F.explode(F.array_append(F.coalesce(stored_days, F.array()), day)))
+    kept = without_keys(table.read(spark, days), winners.where(was_stored).select("trade_id"))
+    merged = kept.union(written.select(kept.columns).hint("rebalance", "ingest_date"))
+    table.commit(spark, table.stage(merged), merge_id, replaced=days)
     return table
 
 
-def merge_gold(spark: SparkSession, silver: str, store: str, merge_id: str) -> Table:
+def merge_gold(spark: SparkSession, silver: str, store: str, merge_id: str) -> VersionedTable:
     """Recompute every window of ``silver``, late trades included, and upsert them into a store."""
     table = gold_store(store)
     require_apart(spark, silver, store)
-    journal = Journal.open(spark, table)
-    if journal.has_applied(merge_id):
+    if table.version(spark).change_id == merge_id:
         return table
 
     gold = windows.to_gold(Table(silver, SILVER).read(spark))
-    fresh = materialize(gold.withColumn("window_date", utc_date("window_start")))
-    day = F.col("window_date")
-    stored = table.read_or_empty(spark).where(day.isin(_days(fresh, day)))
+    fresh = materialize(gold).withColumn("window_date", utc_date("window_start"))
+    stored = table.read(spark, _days(fresh, F.col("window_date")))
     stored_keys = stored.select(*WINDOW_KEY, F.lit(True).alias("stored"))
     matched = null_safe_join(fresh, stored_keys, WINDOW_KEY, "left")
-    changes = _audited(matched, merge_id, F.col("stored").isNotNull()).select(stored.columns)
+    written = _audited(matched, merge_id, F.col("stored").isNotNull()).select(stored.columns)
     kept = null_safe_join(stored, fresh.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
-    journal.staged.overwrite(kept.union(changes).hint("rebalance", "window_date"))
-    journal.commit(merge_id)
+    table.commit(spark, table.stage(kept.union(written).hint("rebalance", "window_date")), merge_id)
     return table
 
 
 def with_actions(stored: DataFrame, merge_id: str) -> DataFrame:
     """Set ``merge_action`` to what the given merge did with each row of a store."""
-    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
+    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise(KEPT)
     return stored.withColumn("merge_action", action)
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], change_id: str) -> None:
+def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str], change_id: str) -> None:
     """Insert ``changes``, replacing stored rows with equal ``keys``. Repeating it does no harm.
 
     The keys must be unique in ``changes`` and determine a row's partition. ``changes`` is computed
     exactly once, which suits the batch of a stream with state.
     """
     spark = changes.sparkSession
-    journal = Journal.open(spark, table)
-    journal.staged.overwrite(changes)
-    if shared := set(journal.staged.partitions(spark)).intersection(table.partitions(spark)):
-        in_shared = F.col(table.partition_by).cast("string").isin(shared)
-        stored, changed = (t.read(spark).where(in_shared) for t in (table, journal.staged))
-        journal.staged.append(null_safe_join(stored, changed.select(*keys), keys, "left_anti"))
-    journal.commit(change_id)
-
-
-def _winning_versions(incoming: DataFrame, stored: DataFrame, merge_id: str) -> DataFrame:
-    """The incoming versions to write, each with the ``stored_dates`` of the rows it replaces."""
-    known = stored.groupBy("trade_id").agg(
-        F.max("ingest_timestamp").alias("newest"),
-        F.collect_set("ingest_date").alias("stored_dates"),
-    )
-    newest = F.col("newest")
-    winners = (
-        versions.latest_versions(incoming)
-        .join(known, "trade_id", "left")
-        .where(newest.isNull() | (F.col("ingest_timestamp") > newest))
-        .withColumn("ingest_date", utc_date("ingest_timestamp"))
-        .withColumn("stored_dates", F.coalesce("stored_dates", F.array()))
-    )
-    return _audited(winners, merge_id, newest.isNotNull()).drop("newest")
+    staged = table.stage(changes)
+    if shared := table.version(spark).slots.keys() & staged.partitions(spark):
+        changed = staged.read(spark).where(F.col(table.partition_by).cast("string").isin(shared))
+        stored = table.read(spark, shared)
+        staged.append(null_safe_join(stored, changed.select(*keys), keys, "left_anti"))
+    table.commit(spark, staged, change_id)
 
 
 def _audited(rows: DataFrame, merge_id: str, was_stored: Column) -> DataFrame:
-    action = F.when(was_stored, "updated").otherwise("inserted")
+    action = F.when(was_stored, UPDATED).otherwise(INSERTED)
     return rows.withColumns({"merge_id": F.lit(merge_id), "merge_action": action})
 
 
-def _days(rows: DataFrame, day: Column) -> list[date]:
+def _days(rows: DataFrame, day: Column) -> set[str]:
     """The distinct values of ``day``: one for each partition to rewrite."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+    days = rows.select(day.alias("day")).distinct().select(F.col("day").cast("string"))
+    return {row.day for row in days.collect()}
 
 
-def _fill(spark: SparkSession, source: Table, store: Table, time: str) -> Table:
+def _fill(spark: SparkSession, source: Table, store: VersionedTable, time: str) -> VersionedTable:
     require_apart(spark, source.path, store.path)
     unmerged = {name: F.lit(None).cast("string") for name in _AUDIT}
     rows = source.read(spark).withColumns({**unmerged, store.partition_by: utc_date(time)})
-    store.overwrite(rows)
+    store.commit(spark, store.stage(rows), f"copy of {source.path}", store.version(spark).slots)
     return store

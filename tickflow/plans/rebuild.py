@@ -1,11 +1,10 @@
 """Replays of the Bronze archive, which keeps every payload for this purpose."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.operators import refine, rejects, reports, windows
-from tickflow.operators.joins import lookup
+from tickflow.operators.joins import without_keys
 from tickflow.plans.reporting import report_table
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, PAYLOAD, SILVER, schema
 from tickflow.sources.scratch import materialize
@@ -44,10 +43,9 @@ def recover_rejects(spark: SparkSession, bronze: str, recovered: str, errors: st
     source = Table(bronze, BRONZE)
     require_apart(spark, source.path, recovered, errors)
     dead_letters = materialize(refine.to_dead_letters(source.read(spark)))
-    trades = rejects.repair(dead_letters)
+    trades = materialize(rejects.repair(dead_letters))
     table = Table(recovered, schema(SILVER, repair="string"))
     table.overwrite(trades)
-    fruitful = trades.select("raw_payload", F.lit(True).alias("repaired")).distinct()
-    marked = lookup(dead_letters, fruitful, ["raw_payload"])
-    Table(errors, DEAD_LETTER).overwrite(marked.where(F.col("repaired").isNull()))
+    beyond_repair = without_keys(dead_letters, trades.select("raw_payload").distinct())
+    Table(errors, DEAD_LETTER).overwrite(beyond_repair)
     return table

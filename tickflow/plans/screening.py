@@ -9,6 +9,7 @@ from tickflow.operators import outliers, quality, windows
 from tickflow.operators.outliers import DEVIATIONS
 from tickflow.plans.outcome import Outcome
 from tickflow.schemas import BRONZE, COUNTED_GOLD, GOLD, LISTING, SILVER, schema
+from tickflow.sources.scratch import materialize
 from tickflow.sources.tables import Table, require_apart
 
 QUARANTINED = schema(SILVER, reason="string", mean_price="double", stddev_price="double")
@@ -68,9 +69,11 @@ def enforce_format(
     require_apart(spark, source.path, listings, silver, quarantine)
     checked = quality.check_format(source.read(spark), Table(listings, LISTING).read(spark))
     conforms = F.col("failed_rules") == ""
-    Table(silver, SILVER).overwrite(checked.where(conforms))
+    # Parsing is most of the work, so both writes share it. Only refused rows still need their text.
+    rows = materialize(checked.withColumn("raw_payload", F.when(~conforms, F.col("raw_payload"))))
+    Table(silver, SILVER).overwrite(rows.where(conforms))
     refused = Table(quarantine, schema(BRONZE, failed_rules="string"))
-    refused.overwrite(checked.where(~conforms))
+    refused.overwrite(rows.where(~conforms))
     return refused
 
 

@@ -10,14 +10,22 @@ from tickflow.sources.tables import Table
 
 
 class Input(NamedTuple):
+    """One table of a dataset, with its declared schema."""
+
     name: str
     schema: StructType
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def table(self, data_dir: str) -> Table:
+        return Table(self.path(data_dir), self.schema)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return Table(self.path(data_dir), self.schema).read(spark)
+        return self.table(data_dir).read(spark)
+
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.table(data_dir).stream(spark)
 
 
 OUTBOUND_TRADES = Input("outbound_trades", schemas.TRADE)

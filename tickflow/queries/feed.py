@@ -37,47 +37,43 @@ def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message, unchecked, into the append-only Bronze table."""
     sink = Sink.under(run_folder(spark), "bronze")
-    wait(stages.start_bronze(spark, _archive(data_dir), sink))
+    wait(stages.start_bronze(TRADE_MESSAGES.stream(spark, data_dir), sink))
     return Table(sink.path, BRONZE).read(spark)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into typed Silver trades, dropping those without a positive price."""
     sink = Sink.under(run_folder(spark), "silver")
-    wait(stages.start_silver(spark, BRONZE_TRADES.path(data_dir), sink))
+    wait(stages.start_silver(BRONZE_TRADES.stream(spark, data_dir), sink))
     return Table(sink.path, SILVER).read(spark)
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into Silver and an errors table, and show the rejects with their reasons."""
-    root, bronze = run_folder(spark), BRONZE_TRADES.path(data_dir)
+    root, bronze = run_folder(spark), BRONZE_TRADES.stream(spark, data_dir)
     silver, errors = Sink.under(root, "silver"), Sink.under(root, "errors")
-    wait(stages.start_silver(spark, bronze, silver), stages.start_dead_letters(spark, bronze, errors))
+    wait(stages.start_silver(bronze, silver), stages.start_dead_letters(bronze, errors))
     return Table(errors.path, DEAD_LETTER).read(spark)
 
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver into mean price and total volume per symbol and closed 30-second window."""
     sink = Sink.under(run_folder(spark), "gold")
-    wait(stages.start_gold(spark, SILVER_TRADES.path(data_dir), sink))
+    wait(stages.start_gold(SILVER_TRADES.stream(spark, data_dir), sink))
     return _gold(spark, sink)
 
 
 def stream_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run messages through Bronze, Silver and Gold as three chained streams."""
     lake = Lake.under(run_folder(spark))
-    lake.run(spark, _archive(data_dir))
+    lake.run(TRADE_MESSAGES.stream(spark, data_dir))
     return _gold(spark, lake.gold)
 
 
 def stream_restart(spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT) -> DataFrame:
     """Stop all three stages midway, and resume them without losing or repeating anything."""
     lake = Lake.under(run_folder(spark))
-    replay(
-        TRADE_MESSAGES.read(spark, data_dir),
-        cut_at("message_timestamp", cutoff),
-        lambda inbox: lake.run(spark, FolderTopic(inbox)),
-    )
+    replay(spark, TRADE_MESSAGES.table(data_dir), cut_at("message_timestamp", cutoff), lake.run)
     return _gold(spark, lake.gold)
 
 
@@ -87,9 +83,10 @@ def stream_late_data(
     """Build Gold over several runs: late trades join open windows, but never closed ones."""
     sink = Sink.under(run_folder(spark), "gold")
     replay(
-        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
+        spark,
+        SILVER_TRADES.table(data_dir),
         cut_at("ingest_timestamp", *cutoffs),
-        lambda inbox: wait(stages.start_gold(spark, inbox, sink)),
+        lambda silver: wait(stages.start_gold(silver, sink)),
     )
     return _gold(spark, sink)
 
@@ -99,7 +96,7 @@ def publish_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark)
     topic, lake, report = FolderTopic(f"{root}/topic"), Lake.under(root), f"{root}/report"
     publishing.publish_trades(spark, OUTBOUND_TRADES.path(data_dir), topic)
-    lake.run(spark, topic)
+    lake.run(topic.stream(spark))
     reporting.write_daily_report(spark, lake.gold.path, report).log()
     return reporting.report_table(report).read_or_empty(spark)
 
@@ -108,7 +105,7 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three stages side by side until they catch up, and show each batch's metrics."""
     root = run_folder(spark)
     metrics = Table(f"{root}/metrics", BATCH_PROGRESS)
-    starting = Lake.under(root).start(spark, _archive(data_dir), CONTINUOUS)
+    starting = Lake.under(root).start(TRADE_MESSAGES.stream(spark, data_dir), CONTINUOUS)
     with recording_progress(spark, metrics.path), running(starting) as queries:
         for query in queries:
             query.processAllAvailable()
@@ -124,7 +121,7 @@ def broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = KafkaTopic.from_session(spark) or FolderTopic(f"{root}/topic")
     sink = Sink.under(root, "bronze")
     publishing.publish_trades(spark, OUTBOUND_TRADES.path(data_dir), topic)
-    wait(stages.start_bronze(spark, topic, sink))
+    wait(stages.start_bronze(topic.stream(spark), sink))
     return Table(sink.path, BRONZE).read(spark)
 
 
@@ -135,13 +132,9 @@ def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = ObjectStore.from_session(spark)
     lake = Lake.in_buckets(spark, store) if store else Lake.under(run_folder(spark))
-    lake.run(spark, _archive(data_dir))
+    lake.run(TRADE_MESSAGES.stream(spark, data_dir))
     return _gold(spark, lake.gold)
 
 
-def _archive(data_dir: str) -> FolderTopic:
-    return FolderTopic(TRADE_MESSAGES.path(data_dir))
-
-
 def _gold(spark: SparkSession, sink: Sink) -> DataFrame:
     return Table(sink.path, GOLD).read_or_empty(spark)

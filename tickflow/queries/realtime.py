@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickflow.functions.times import utc_date
 from tickflow.plans.screening import write_baseline
 from tickflow.queries.dataset import SILVER_TRADES
 from tickflow.queries.feed import RESTART_AT
@@ -19,40 +19,43 @@ from tickflow.streaming.runtime import Sink, wait
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a true moving average: two-minute windows that advance every 30 seconds."""
     sink = Sink.under(run_folder(spark), "sliding_gold")
-    wait(stages.start_sliding_gold(spark, SILVER_TRADES.path(data_dir), sink))
+    wait(stages.start_sliding_gold(SILVER_TRADES.stream(spark, data_dir), sink))
     return Table(sink.path, COUNTED_GOLD).read(spark)
 
 
 def stream_dedup_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Gold so that a resent trade counts once."""
     sink = Sink.under(run_folder(spark), "deduplicated_gold")
-    wait(resends.start_deduplicated_gold(spark, SILVER_TRADES.path(data_dir), sink))
+    wait(resends.start_deduplicated_gold(SILVER_TRADES.stream(spark, data_dir), sink))
     return BatchTable(sink.path, COUNTED_GOLD).read_or_empty(spark).drop("batch_id")
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each burst of trading in a symbol, once the symbol falls silent for a minute."""
     sink = Sink.under(run_folder(spark), "sessions")
-    wait(stages.start_sessions(spark, SILVER_TRADES.path(data_dir), sink))
+    wait(stages.start_sessions(SILVER_TRADES.stream(spark, data_dir), sink))
     return Table(sink.path, SESSION).read(spark)
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a closed window's mean price is over 2% off that of the symbol's last window."""
     sink = Sink.under(run_folder(spark), "price_jumps")
-    wait(alerts.start_price_jumps(spark, SILVER_TRADES.path(data_dir), sink))
+    wait(alerts.start_price_jumps(SILVER_TRADES.stream(spark, data_dir), sink))
     return BatchTable(sink.path, alerts.PRICE_JUMP).read_or_empty(spark).drop("batch_id")
 
 
-def stream_gold_live(spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT) -> DataFrame:
+def stream_gold_live(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT
+) -> DataFrame:
     """Keep a Gold table that shows open windows too, across a restart."""
     sink = Sink.under(run_folder(spark), "live_gold")
     replay(
-        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
+        spark,
+        SILVER_TRADES.table(data_dir),
         cut_at("ingest_timestamp", cutoff),
-        lambda inbox: wait(live.start_live_gold(spark, inbox, sink)),
+        lambda silver: wait(live.start_live_gold(silver, sink)),
     )
-    return live.live_gold_table(sink.path).read_or_empty(spark).select(COUNTED_GOLD.names)
+    return live.live_gold_table(sink.path).read(spark).select(COUNTED_GOLD.names)
 
 
 def stream_latest_price(
@@ -61,31 +64,29 @@ def stream_latest_price(
     """Keep each symbol's latest trade, which neither late arrivals nor a restart can set back."""
     sink = Sink.under(run_folder(spark), "latest_prices")
     replay(
-        SILVER_TRADES.read(spark, data_dir).drop("trade_id"),
+        spark,
+        SILVER_TRADES.table(data_dir),
         cut_at("ingest_timestamp", cutoff),
-        lambda inbox: wait(live.start_latest_prices(spark, inbox, sink)),
+        lambda silver: wait(live.start_latest_prices(silver, sink)),
     )
-    return live.latest_price_table(sink.path).read_or_empty(spark).select(live.LATEST_PRICE.names)
+    return live.latest_price_table(sink.path).read(spark).select(live.LATEST_PRICE.names)
 
 
 def stream_outlier_quarantine(
     spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT
 ) -> DataFrame:
     """Screen the trades ingested from ``cutoff`` on against a baseline of those before it."""
-    root, silver = run_folder(spark), SILVER_TRADES.path(data_dir)
+    root = run_folder(spark)
     baseline, sinks = f"{root}/baseline", [Sink.under(root, "kept"), Sink.under(root, "quarantine")]
-    write_baseline(spark, silver, baseline, before=cutoff)
-    wait(*screening.start_outlier_quarantine(spark, silver, baseline, *sinks, since=cutoff))
+    write_baseline(spark, SILVER_TRADES.path(data_dir), baseline, before=cutoff)
+    arriving = SILVER_TRADES.stream(spark, data_dir).where(F.col("ingest_timestamp") >= cutoff)
+    wait(*screening.start_outlier_quarantine(arriving, baseline, *sinks))
     kept, held = (Table(sink.path, screening.SCREENED).read(spark) for sink in sinks)
     return kept.union(held)
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each day's delivery as a whole, hold back those with many bad rows, and show the log."""
+    """Judge each ingest day's delivery as a whole, hold back the bad ones, and show the log."""
     gate = screening.DeliveryGate(run_folder(spark))
-    replay(
-        SILVER_TRADES.read(spark, data_dir),
-        utc_date("ingest_timestamp"),
-        lambda inbox: wait(gate.start(spark, inbox)),
-    )
+    wait(gate.start(SILVER_TRADES.stream(spark, data_dir)))
     return gate.log.read_or_empty(spark).drop("batch_id")

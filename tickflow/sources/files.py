@@ -1,8 +1,6 @@
 """File operations through Hadoop, so that they work on every store that Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,25 +37,20 @@ class Location:
         entries = self._store.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def make_folder(self) -> None:
-        self._store.mkdirs(self._path)
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-    def touch(self) -> None:
-        self._store.create(self._path).close()
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of a file, creating its folder if need be."""
+        with closing(self._store.create(self._path)) as stream:
+            stream.write(text.encode())
 
     def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing is ever replaced."""
         if target.exists() or not self._store.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    @contextmanager
-    def temporary_folder(self) -> Iterator["Location"]:
-        """Make a new folder inside this one, and remove it again when the block ends."""
-        folder = self / f"temporary-{uuid4().hex}"
-        folder.make_folder()
-        try:
-            yield folder
-        finally:
-            self._store.delete(folder._path, True)
-
     def _full_name(self) -> str:
         return self._store.makeQualified(self._path).toString().rstrip("/") + "/"

@@ -11,8 +11,30 @@ from tickflow import schemas
 from tickflow.session import overridden
 from tickflow.sources.files import Location
 
-# Spark's default, INT96, is slower to write and has no statistics for time filters to use.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # Spark's default, INT96, is slower to write and has no statistics for time filters to use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task's rows span few days, so it can write them side by side instead of sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+# Values of these columns hardly repeat, so the work of building a dictionary would be thrown away.
+_NEARLY_UNIQUE = (
+    "message_value",
+    "message_timestamp",
+    "raw_payload",
+    "kafka_ingest_time",
+    "trade_id",
+    "trade_timestamp",
+    "ingest_timestamp",
+    "moving_avg_price",
+)
+# At its lowest level, Zstandard writes trades as fast as Snappy does, in 40% less space.
+WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _NEARLY_UNIQUE},
+}
 
 _STREAM_COMMIT_LOG = "_spark_metadata"
 
@@ -33,12 +55,7 @@ class Table:
         """The stored rows, or none if the table has not been written yet."""
         if Location(spark, self.path).exists():
             return self.read(spark)
-        return self.no_rows(spark)
-
-    def no_rows(self, spark: SparkSession) -> DataFrame:
-        """An empty DataFrame with the table's columns."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return spark.range(0).limit(0).select(nulls)
+        return no_rows(spark, self.schema)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the partition column that have a subfolder, as sorted text."""
@@ -46,20 +63,25 @@ class Table:
         names = Location(spark, self.path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def partition(self, value: object) -> "Table":
-        """The subfolder of one value as a table, which lacks the partition column."""
-        fields = [field for field in self.schema if field.name != self.partition_by]
-        return Table(f"{self.path}/{self.partition_by}={value}", StructType(fields))
+    def stream(
+        self, spark: SparkSession, max_files: int | None = None, paused: bool = False
+    ) -> DataFrame:
+        """The table as a stream, oldest file first. While ``paused`` it finds no files.
 
-    def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        """The table as a stream, oldest file first and at most ``max_files`` to a batch."""
+        ``max_files`` caps the files of one batch. That bounds state on a long backlog, but the
+        watermark then moves between files, so trades far out of order count as late.
+        """
         path = self.path
         if Location(spark, path).is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        options = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = spark.readStream.schema(self.schema).options(**options)
+        reader = spark.readStream.schema(self.schema)
+        if max_files:
+            reader.option("maxFilesPerTrigger", max_files)
+        if paused:
+            # No data file's name starts with an underscore.
+            reader.option("pathGlobFilter", "_*")
         return reader.parquet(path).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
@@ -74,14 +96,15 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table."""
         self._write(rows, "append")
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         spark = rows.sparkSession
         if Location(spark, f"{self.path}/{_STREAM_COMMIT_LOG}").exists():
             raise ValueError(f"{self.path} belongs to a stream; a batch write would corrupt it")
-        writer = rows.select(self.schema.names).write.mode(mode).options(**options)
-        with overridden(spark, PARQUET_SETTINGS):
+        writer = rows.select(self.schema.names).write.mode(mode).options(**WRITE_OPTIONS, **options)
+        with overridden(spark, WRITE_SETTINGS):
             writer.parquet(self.path, partitionBy=self.partition_by)
 
 
@@ -108,6 +131,12 @@ class BatchTable(Table):
             draft.move_to(target)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so prunes from a plan."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(nulls)
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse to run a job whose tables overlap, as writing one would destroy another."""
     for one, other in combinations([Location(spark, path) for path in paths], 2):

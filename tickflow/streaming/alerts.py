@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,6 @@ from tickflow.sources.scratch import cached
 from tickflow.sources.tables import BatchTable
 from tickflow.streaming.batches import Carryover, start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
-from tickflow.streaming.stages import silver_stream
 
 _WINDOW_MEAN = schema(window_start="timestamp", symbol="string", avg_price="double")
 PRICE_JUMP = schema(_WINDOW_MEAN, previous_start="timestamp", previous_price="double")
@@ -51,10 +50,10 @@ class JumpDetector:
 
 
 def start_price_jumps(
-    spark: SparkSession, silver: str, sink: Sink, pace: Pace = DRAIN, threshold: float = 0.02
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, threshold: float = 0.02
 ) -> StreamingQuery:
     """Append an alert for each closed window more than ``threshold`` off the symbol's last one."""
-    gold = windows.to_gold(market.priced_trades(silver_stream(spark, silver, pace)))
+    gold = windows.to_gold(market.priced_trades(silver))
     means = gold.withColumnRenamed("moving_avg_price", "avg_price").select(_WINDOW_MEAN.names)
     detector = JumpDetector(sink, threshold)
     return start_batches(means, "price_jumps", detector.handle, sink.checkpoint, pace)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickflow.session import overridden
-from tickflow.sources.tables import Table
+from tickflow.sources.tables import Table, no_rows
 from tickflow.streaming.runtime import Pace, start
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -49,8 +49,9 @@ class Carryover:
 
     def received(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` handed on."""
-        table = self._written_by(batch_id - 1)
-        return table.read(spark) if batch_id > 0 else table.no_rows(spark)
+        if batch_id == 0:
+            return no_rows(spark, self.schema)
+        return self._written_by(batch_id - 1).read(spark)
 
     def hand_on(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` for the batch after ``batch_id``. Every batch must do so."""

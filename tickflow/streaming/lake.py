@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.windows import STANDARD, Windowing
+from tickflow.schemas import BRONZE, SILVER
 from tickflow.sources.object_store import ObjectStore
-from tickflow.sources.topics import Topic
+from tickflow.sources.tables import Table
 from tickflow.streaming import stages
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, running, wait
 
@@ -21,12 +22,16 @@ METRICS_TABLE = "financial_metrics"
 
 @dataclass(frozen=True)
 class Lake:
-    """Where each layer keeps its table and its checkpoint, and how Gold is windowed."""
+    """Where each layer keeps its table and its checkpoint, and how Gold is windowed.
+
+    ``max_files`` caps the files that one batch of a stage takes from the layer before it.
+    """
 
     bronze: Sink
     silver: Sink
     gold: Sink
     windowing: Windowing = STANDARD
+    max_files: int | None = None
 
     @classmethod
     def at(cls, bronze_root: str, silver_root: str, gold_root: str) -> "Lake":
@@ -49,20 +54,24 @@ class Lake:
         """A lake in three existing buckets of an S3-compatible store."""
         return cls.at(*(store.attach(spark, bucket) for bucket in buckets))
 
-    def start(self, spark: SparkSession, topic: Topic, pace: Pace) -> Iterator[StreamingQuery]:
+    def start(self, messages: DataFrame, pace: Pace) -> Iterator[StreamingQuery]:
         """Start the stages one at a time, upstream first, so each finds the folder it reads."""
-        yield stages.start_bronze(spark, topic, self.bronze, pace)
-        yield stages.start_silver(spark, self.bronze.path, self.silver, pace)
-        yield stages.start_gold(spark, self.silver.path, self.gold, pace, self.windowing)
+        spark = messages.sparkSession
+        yield stages.start_bronze(messages, self.bronze, pace)
+        bronze = Table(self.bronze.path, BRONZE).stream(spark, self.max_files)
+        yield stages.start_silver(bronze, self.silver, pace)
+        silver = Table(self.silver.path, SILVER).stream(spark, self.max_files)
+        yield stages.start_gold(silver, self.gold, pace, self.windowing)
 
-    def run(self, spark: SparkSession, topic: Topic, pace: Pace = DRAIN) -> None:
-        """Drain the stages in turn, or run them side by side until stopped.
+    def run(self, messages: DataFrame, pace: Pace = DRAIN) -> None:
+        """Stream a topic's messages through Bronze, Silver and Gold.
 
-        Each stage resumes from its checkpoint, if it has one.
+        The stages are drained in turn, or run side by side until stopped. Each resumes from its
+        checkpoint, if it has one.
         """
         if pace.until_drained:
-            for query in self.start(spark, topic, pace):
+            for query in self.start(messages, pace):
                 wait(query)
         else:
-            with running(self.start(spark, topic, pace)) as queries:
+            with running(self.start(messages, pace)) as queries:
                 wait(*queries)

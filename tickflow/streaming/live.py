@@ -5,8 +5,9 @@ of whole values can be repeated, so a replayed batch doubles nothing.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +16,9 @@ from tickflow.operators import market, windows
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.plans.merges import WINDOW_KEY, upsert
 from tickflow.schemas import COUNTED_GOLD, schema
-from tickflow.sources.tables import Table
+from tickflow.sources.versioned import VersionedTable
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
-from tickflow.streaming.stages import silver_stream
 
 LATEST_PRICE = schema(
     symbol="string", last_price="double", last_trade_time="timestamp", trade_count="long"
@@ -28,42 +28,35 @@ LATEST_PRICE = schema(
 _SYMBOL_BUCKETS = 4
 
 
-def live_gold_table(path: str) -> Table:
-    return Table(path, schema(COUNTED_GOLD, window_date="date"), "window_date")
+def live_gold_table(path: str) -> VersionedTable:
+    """The table that ``start_live_gold`` keeps at ``path``."""
+    return VersionedTable(path, schema(COUNTED_GOLD, window_date="date"), "window_date")
 
 
-def latest_price_table(path: str) -> Table:
-    return Table(path, schema(LATEST_PRICE, bucket="integer"), "bucket")
+def latest_price_table(path: str) -> VersionedTable:
+    """The table that ``start_latest_prices`` keeps at ``path``."""
+    return VersionedTable(path, schema(LATEST_PRICE, bucket="integer"), "bucket")
 
 
 def start_live_gold(
-    spark: SparkSession,
-    silver: str,
-    sink: Sink,
-    pace: Pace = DRAIN,
-    windowing: Windowing = STANDARD,
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
     """Keep a Gold table that shows open windows too. A batch rewrites only the days it touches."""
-    gold = windows.to_counted_gold(silver_stream(spark, silver, pace), windowing)
+    gold = windows.to_counted_gold(silver, windowing)
     dated = gold.withColumn("window_date", utc_date("window_start"))
-    table = live_gold_table(sink.path)
-    return _start_upserts(dated, "live_gold", table, WINDOW_KEY, sink.checkpoint, pace)
+    handle = partial(_upsert_batch, live_gold_table(sink.path), WINDOW_KEY)
+    return start_batches(dated, "live_gold", handle, sink.checkpoint, pace, mode="update")
 
 
-def start_latest_prices(
-    spark: SparkSession, silver: str, sink: Sink, pace: Pace = DRAIN
-) -> StreamingQuery:
+def start_latest_prices(silver: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep each symbol's latest trade. No trade is late, and state is one row per symbol."""
-    latest = market.latest_prices(silver_stream(spark, silver, pace))
-    bucketed = latest.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(_SYMBOL_BUCKETS)))
-    table = latest_price_table(sink.path)
-    return _start_upserts(bucketed, "latest_prices", table, ["symbol"], sink.checkpoint, pace)
-
+    bucket = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_BUCKETS))
+    latest = market.latest_prices(silver).withColumn("bucket", bucket)
+    handle = partial(_upsert_batch, latest_price_table(sink.path), ["symbol"])
+    return start_batches(latest, "latest_prices", handle, sink.checkpoint, pace, mode="update")
 
-def _start_upserts(
-    rows: DataFrame, stage: str, table: Table, keys: Sequence[str], checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, keys, f"batch-{batch_id}")
 
-    return start_batches(rows, stage, handle, checkpoint, pace, mode="update")
+def _upsert_batch(
+    table: VersionedTable, keys: Sequence[str], batch: DataFrame, batch_id: int
+) -> None:
+    upsert(table, batch, keys, f"batch-{batch_id}")

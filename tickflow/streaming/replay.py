@@ -1,36 +1,44 @@
-"""Feed a stored table to a stream in deliveries, to see what the stream makes of that order."""
+"""Feed a stored table to a stream in deliveries, to see what the stream makes of that order.
 
-from collections.abc import Callable
+Nothing is copied. The stream is a union of file sources over the same table, each filtered to one
+delivery. A checkpoint remembers the files it has read per source, so when a source is opened, the
+table is new input once more. The filters reach the scan, which skips row groups of other times.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.sources.files import Location
-from tickflow.sources.scratch import shared_folder
+from tickflow.session import overridden
 from tickflow.sources.tables import Table
 
 
-def cut_at(time: str, *cutoffs: datetime) -> Column:
-    """A delivery label for ``replay`` that starts a new delivery at each cutoff of ``time``."""
-    passed = sum(((F.col(time) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
-    return F.lpad(passed.cast("string"), len(str(len(cutoffs))), "0")
+def cut_at(time: str, first: datetime, *later: datetime) -> list[Column]:
+    """Conditions for deliveries that meet at the given cutoffs. The last takes all the rest."""
+    column, cutoffs = F.col(time), sorted([first, *later])
+    between = [(column >= start) & (column < end) for start, end in pairwise(cutoffs)]
+    return [column < cutoffs[0], *between, (column >= cutoffs[-1]) | column.isNull()]
 
 
-def replay(rows: DataFrame, delivery: Column, drain: Callable[[str], None]) -> None:
-    """Add ``rows`` to an inbox folder one ``delivery`` at a time, in the order of the labels' text.
+def replay(
+    spark: SparkSession,
+    table: Table,
+    deliveries: Sequence[Column],
+    drain: Callable[[DataFrame], None],
+) -> None:
+    """Call ``drain`` once for each of ``deliveries``, with a stream in which it has just arrived.
 
-    After each, ``drain`` is called with the inbox's path. It should run its stream on one and the
-    same checkpoint until drained, so every delivery is also a restart. The rows are split in one
-    pass, and the inbox is removed at the end. Columns that the stream ignores can be left out.
+    ``drain`` should run the stream on one and the same checkpoint until its input is done, so that
+    every delivery is also a restart.
     """
-    spark = rows.sparkSession
-    labeled = rows.withColumn("delivery", delivery)
-    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        Table(waiting.uri, labeled.schema, "delivery").overwrite(labeled)
-        inbox.make_folder()
-        for name in waiting.names():
-            if name.startswith("delivery="):
-                (waiting / name).move_to(inbox / name)
-                drain(inbox.uri)
+    arrived = [table.stream(spark).where(rows) for rows in deliveries]
+    waiting = [table.stream(spark, paused=True).where(rows) for rows in deliveries[1:]]
+    # Each delivery lies in a part of the table, and that part should still occupy every core.
+    splits = len(deliveries) * spark.sparkContext.defaultParallelism
+    with overridden(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        for number in range(len(deliveries)):
+            drain(reduce(DataFrame.union, arrived[: number + 1] + waiting[number:]))

@@ -7,7 +7,7 @@ copies before the shuffle and can spill. Only the trades near the watermark are
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,6 @@ from tickflow.schemas import COUNTED_GOLD, TRADE
 from tickflow.sources.tables import BatchTable
 from tickflow.streaming.batches import Carryover, start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
-from tickflow.streaming.stages import silver_stream
 
 
 @dataclass(frozen=True)
@@ -57,13 +56,9 @@ class DeduplicatedGold:
 
 
 def start_deduplicated_gold(
-    spark: SparkSession,
-    silver: str,
-    sink: Sink,
-    pace: Pace = DRAIN,
-    windowing: Windowing = STANDARD,
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
     """Append closed windows in which rows that differ only in ingest time are one trade."""
-    trades = silver_stream(spark, silver, pace).select(TRADE.names)
+    trades = silver.select(TRADE.names)
     job = DeduplicatedGold(sink, windowing)
     return start_batches(trades, "deduplicated_gold", job.handle, sink.checkpoint, pace)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.session import overridden
 from tickflow.sources.files import Location
-from tickflow.sources.tables import PARQUET_SETTINGS
+from tickflow.sources.tables import WRITE_OPTIONS, WRITE_SETTINGS
 
 # On a mounted disk a plain rename is atomic, and Hadoop keeps a checksum beside every file. Spark's
 # own safeguards for both would start several processes for each file of a checkpoint.
@@ -26,17 +26,14 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class Pace:
-    """How long a stream runs, and how much it takes at a time.
+    """How long a stream runs.
 
     With ``until_drained`` it stops once the input that was waiting is done. Otherwise it starts a
-    batch every ``interval_seconds`` until stopped. ``max_files`` caps the files that one batch
-    reads from a table. That bounds state on a long backlog, but the watermark then moves between
-    files, so trades far out of order count as late.
+    batch every ``interval_seconds`` until stopped.
     """
 
     until_drained: bool = True
     interval_seconds: int = 0
-    max_files: int | None = None
 
 
 DRAIN = Pace()
@@ -52,6 +49,7 @@ class Sink:
 
     @classmethod
     def under(cls, root: str, name: str) -> "Sink":
+        """The table ``name`` in ``root``, with its checkpoint in ``root/checkpoints``."""
         root = root.rstrip("/")
         return cls(f"{root}/{name}", f"{root}/checkpoints/{name}")
 
@@ -74,10 +72,15 @@ def start(
 
 
 def start_append(
-    rows: DataFrame, stage: str, sink: Sink, pace: Pace, settings: Mapping[str, str] | None = None
+    rows: DataFrame,
+    stage: str,
+    sink: Sink,
+    pace: Pace = DRAIN,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once. Readers see finished batches only."""
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", sink.path)
+    writer = rows.writeStream.outputMode("append").format("parquet")
+    writer = writer.options(path=sink.path, **WRITE_OPTIONS)
     return start(rows.sparkSession, writer, stage, sink.checkpoint, pace, settings)
 
 
@@ -108,7 +111,7 @@ def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     context = spark.sparkContext
     fewest = 1 if context.master.startswith("local") else int(spark.conf.get(_SHUFFLE_PARTITIONS))
     defaults = {
-        **PARQUET_SETTINGS,
+        **WRITE_SETTINGS,
         **(_MOUNTED_CHECKPOINT if Location(spark, checkpoint).is_mounted() else {}),
         _SHUFFLE_PARTITIONS: str(max(fewest, context.defaultParallelism)),
     }

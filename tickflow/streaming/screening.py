@@ -2,10 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +14,6 @@ from tickflow.schemas import SILVER, schema
 from tickflow.sources.tables import BatchTable, Table
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
-from tickflow.streaming.stages import silver_stream
 
 SCREENED = schema(SILVER, verdict="string")
 GATE_VERDICT = schema(
@@ -24,25 +22,15 @@ GATE_VERDICT = schema(
 
 
 def start_outlier_quarantine(
-    spark: SparkSession,
-    silver: str,
-    baseline: str,
-    kept: Sink,
-    quarantine: Sink,
-    pace: Pace = DRAIN,
-    since: datetime | None = None,
+    silver: DataFrame, baseline: str, kept: Sink, quarantine: Sink, pace: Pace = DRAIN
 ) -> Iterator[StreamingQuery]:
     """Start two streams that split arriving trades by a stored baseline, each exactly once.
 
     The baseline is read once, at the start. Drain both streams before replacing it, so that they
-    judge every trade by the same one. ``since`` skips the trades ingested before that time, such
-    as those that the baseline was made from.
+    judge every trade by the same one.
     """
-    statistics = Table(baseline, outliers.BASELINE).read(spark)
-    arriving = silver_stream(spark, silver, pace)
-    if since is not None:
-        arriving = arriving.where(F.col("ingest_timestamp") >= since)
-    trades = outliers.screen(arriving, statistics).select(SCREENED.names)
+    statistics = Table(baseline, outliers.BASELINE).read(silver.sparkSession)
+    trades = outliers.screen(silver, statistics).select(SCREENED.names)
     yield start_append(trades.where(~outliers.is_quarantined()), "kept", kept, pace)
     yield start_append(trades.where(outliers.is_quarantined()), "quarantine", quarantine, pace)
 
@@ -70,9 +58,9 @@ class DeliveryGate:
     def log(self) -> BatchTable:
         return BatchTable(f"{self.root}/log", GATE_VERDICT)
 
-    def start(self, spark: SparkSession, silver: str, pace: Pace = DRAIN) -> StreamingQuery:
-        trades = silver_stream(spark, silver, pace)
-        return start_batches(trades, "gate", self.handle, f"{self.root}/checkpoint", pace)
+    def start(self, silver: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
+        """Start judging a stream of Silver trades."""
+        return start_batches(silver, "gate", self.handle, f"{self.root}/checkpoint", pace)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Judge and route one batch. Deliveries that piled up are still judged one by one."""

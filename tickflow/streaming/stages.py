@@ -1,12 +1,11 @@
-"""The stages of the feed. Each is an independent stream with a checkpoint of its own."""
+"""The stages of the feed. Each takes a stream, writes one table and has a checkpoint of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators import messages, refine, windows
+from tickflow.operators import refine, windows
+from tickflow.operators.messages import encode, land
 from tickflow.operators.windows import STANDARD, Windowing
-from tickflow.schemas import BRONZE, SILVER, TRADE
-from tickflow.sources.tables import Table
 from tickflow.sources.topics import Topic
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start, start_append
 
@@ -18,65 +17,46 @@ _SESSIONS_MERGED_EARLY = {
 SLIDING = Windowing(seconds=120, slide_seconds=30)
 
 
-def silver_stream(spark: SparkSession, silver: str, pace: Pace) -> DataFrame:
-    """The Silver table at the path ``silver`` as a stream."""
-    return Table(silver, SILVER).stream(spark, pace.max_files)
-
-
 def start_publisher(
-    spark: SparkSession, trades: str, topic: Topic, checkpoint: str, pace: Pace = DRAIN
+    trades: DataFrame, topic: Topic, checkpoint: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
-    """Publish the trades of a table as they are added to it."""
-    encoded = messages.encode(Table(trades, TRADE).stream(spark, pace.max_files))
-    return start(spark, topic.stream_writer(encoded), "publisher", checkpoint, pace)
+    """Publish trades as they arrive, one message each."""
+    writer = topic.stream_writer(encode(trades))
+    return start(trades.sparkSession, writer, "publisher", checkpoint, pace)
 
 
-def start_bronze(
-    spark: SparkSession, topic: Topic, sink: Sink, pace: Pace = DRAIN
-) -> StreamingQuery:
+def start_bronze(messages: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
     """Land every message of a topic, unchecked, so that anything later can be rebuilt from it."""
-    return start_append(messages.land(topic.stream(spark)), "bronze", sink, pace)
+    return start_append(land(messages), "bronze", sink, pace)
 
 
-def start_silver(
-    spark: SparkSession, bronze: str, sink: Sink, pace: Pace = DRAIN
-) -> StreamingQuery:
-    """Append the accepted trades of a Bronze table."""
-    raw = Table(bronze, BRONZE).stream(spark, pace.max_files)
-    return start_append(refine.to_silver(raw), "silver", sink, pace)
+def start_silver(bronze: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
+    """Parse Bronze payloads and append the trades that have a positive price."""
+    return start_append(refine.to_silver(bronze), "silver", sink, pace)
 
 
-def start_dead_letters(
-    spark: SparkSession, bronze: str, sink: Sink, pace: Pace = DRAIN
-) -> StreamingQuery:
+def start_dead_letters(bronze: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
     """Append the rows that Silver rejects. Started late, it catches up on all of Bronze."""
-    raw = Table(bronze, BRONZE).stream(spark, pace.max_files)
-    return start_append(refine.to_dead_letters(raw), "errors", sink, pace)
+    return start_append(refine.to_dead_letters(bronze), "errors", sink, pace)
 
 
 def start_gold(
-    spark: SparkSession,
-    silver: str,
-    sink: Sink,
-    pace: Pace = DRAIN,
-    windowing: Windowing = STANDARD,
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
     """Append each window once, when it closes. Trades for a closed window are dropped."""
-    gold = windows.to_gold(silver_stream(spark, silver, pace), windowing)
-    return start_append(gold, "gold", sink, pace)
+    return start_append(windows.to_gold(silver, windowing), "gold", sink, pace)
 
 
 def start_sliding_gold(
-    spark: SparkSession, silver: str, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = SLIDING
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = SLIDING
 ) -> StreamingQuery:
     """Append overlapping windows with trade counts: a moving average in the true sense."""
-    gold = windows.to_counted_gold(silver_stream(spark, silver, pace), windowing)
-    return start_append(gold, "sliding_gold", sink, pace)
+    return start_append(windows.to_counted_gold(silver, windowing), "sliding_gold", sink, pace)
 
 
 def start_sessions(
-    spark: SparkSession, silver: str, sink: Sink, pace: Pace = DRAIN, gap_seconds: int = 60
+    silver: DataFrame, sink: Sink, pace: Pace = DRAIN, gap_seconds: int = 60
 ) -> StreamingQuery:
     """Append each burst of trading once its symbol has been silent for ``gap_seconds``."""
-    sessions = windows.sessions(silver_stream(spark, silver, pace), gap_seconds)
+    sessions = windows.sessions(silver, gap_seconds)
     return start_append(sessions, "sessions", sink, pace, _SESSIONS_MERGED_EARLY)

@@ -9,6 +9,7 @@ from tests.helpers import add_file
 from tickflow.queries import dataset
 
 SYMBOLS = ["AAA"] * 5 + ["BBB", "BBB", " aaa ", "é", "e\u0301", "😀", "\uffff", "", None]
+LISTINGS = [("AAA", "equity"), ("é", None), ("😀", "crypto"), ("Z", "equity")]
 PRICES = [100.25, 100.5, 101.0, 99.75, 103.5] * 6 + [0.01, 9e6, math.nan, math.inf, 0.0, -4.0]
 VOLUMES = [1, 2, 50, 100] * 12 + [None, 0, -3, 2**31 - 1, 2**31 - 1]
 IDS = [f"{n:08x}-aaaa-4bbb-8ccc-0123456789AB" for n in range(150)] + ["", None] * 10
@@ -36,7 +37,7 @@ def write_dataset(folder):
         dataset.CONSUMER_COMMITS: _commits(rng),
         dataset.GOLD_HISTORY: _windows(rng),
         dataset.TRADE_REVIEWS: [(name, rng.choice([0, 0, 1, None])) for name in IDS[:151]],
-        dataset.LISTED_SYMBOLS: [("AAA", "equity"), ("é", None), ("😀", "crypto"), ("Z", "equity")],
+        dataset.LISTED_SYMBOLS: LISTINGS,
     }
     for table, rows in tables.items():
         for part in (rows[::2], rows[1::2]):

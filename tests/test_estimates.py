@@ -34,7 +34,8 @@ def test_latency_percentiles(spark, data_dir):
 
 def test_price_quantiles(spark, data_dir):
     exact = duck(data_dir).sql(
-        "SELECT symbol, list_sort(list(price)) FROM silver_trades WHERE isfinite(price) GROUP BY ALL"
+        """SELECT symbol, list_sort(list(price))
+           FROM silver_trades WHERE isfinite(price) GROUP BY ALL"""
     )
     estimates = market.approx_price_quantiles(spark, data_dir)
     assert_within_ranks(estimates, exact, (0.01, 0.25, 0.5, 0.75, 0.99), 0.005)
@@ -68,7 +69,9 @@ def test_the_sample_is_drawn_from_the_rejects_and_ignores_their_layout(spark, da
     drawn = fetch(quality.dead_letter_sample(spark, data_dir))
     assert Counter((text, time, reason) for reason, _, text, time, _ in drawn) <= population
     assert sorted((reason, number, size) for reason, number, _, _, size in drawn) == [
-        (reason, n + 1, size) for reason, size in sorted(sizes.items()) for n in range(min(20, size))
+        (reason, n + 1, size)
+        for reason, size in sorted(sizes.items())
+        for n in range(min(20, size))
     ]
     assert set(fetch(rejects.sample(dead_letters.repartition(7)))) == set(drawn)
 

@@ -18,7 +18,8 @@ DAY = 86_400
 PAYLOADS = [
     '{"trade_id": "0123abcd-0000-4000-8000-00000000ABCD", "symbol": "A", "price": 2, "volume": 100,'
     ' "timestamp": "2024-01-01T00:00:01", "venue": "X"}',
-    '{"trade_id": "x", "symbol": "A", "price": 4, "volume": 101, "timestamp": "2024-01-01T00:00:02"}',
+    '{"trade_id": "x", "symbol": "A", "price": 4, "volume": 101,'
+    ' "timestamp": "2024-01-01T00:00:02"}',
     '{"price": "8"}',
     "oops",
 ]
@@ -78,7 +79,8 @@ def test_strict_silver_holds_conforming_trades_only(spark, tmp_path, bronze):
     refused = screening.enforce_format(spark, bronze, listings, silver, f"{tmp_path}/refused")
     everything = ("trade_id,symbol,price,volume,timestamp",)
     assert fetch(Table(silver, SILVER).read(spark), "price") == [(2,)]
-    assert_rows(refused.read(spark).select("failed_rules"), [("trade_id,volume",), *[everything] * 2])
+    failures = refused.read(spark).select("failed_rules")
+    assert_rows(failures, [("trade_id,volume",), everything, everything])
 
 
 def test_quarantine_splits_the_input(spark, tmp_path):
@@ -86,7 +88,8 @@ def test_quarantine_splits_the_input(spark, tmp_path):
         return [trade(0, symbol, 100)] * usual + [trade(0, symbol, 10_000)] * wild
 
     # Among ten prices none can be three deviations out; among eleven, one can.
-    kept = prices(None, 10, 0) + prices("B", 9, 1) + prices("D", 0, 1) + [trade(0, "C", 0.1)] * 3_001
+    kept = prices(None, 10, 0) + prices("B", 9, 1) + prices("D", 0, 1)
+    kept += [trade(0, "C", 0.1)] * 3_001
     held = [trade(0, None, 10_000), trade(0, "B", math.nan), trade(0, "E", math.inf)]
     for part in range(3):
         silver = add_file(tmp_path / "silver", SILVER, (kept + held)[part::3])

@@ -94,7 +94,8 @@ def test_a_forecast_knows_nothing_of_its_own_or_later_windows(spark, data_dir, f
     starts = sorted(before.toArrow()["window_start"].to_pylist())
     moment = starts[len(starts) // 2]
     factor = F.when(F.col("window_start") >= moment, 7).otherwise(1)
-    altered = windows.withColumns({c: F.col(c) * factor for c in ("moving_avg_price", "total_volume")})
+    measures = "moving_avg_price", "total_volume"
+    altered = windows.withColumns({name: F.col(name) * factor for name in measures})
 
     def predictions(result):
         until_then = result.where(F.col("window_start") < moment + timedelta(seconds=1))

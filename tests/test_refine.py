@@ -163,11 +163,12 @@ def test_silver_parses_once_and_never_shuffles(spark, data_dir):
 
 
 def test_repairs(spark):
+    nested, as_text = f"[{payload()}]", json.dumps(payload())
     texts = [
         payload(price='"2.50"'),
         payload(price='"007"'),
-        *[payload(price=text) for text in ('"-2"', '"2."', '"1e3"', '"0.0"', r'"2\n"', '"٣"', "9")],
-        f"[{payload(price='3')}, 4, {payload(price='NaN')}, [{payload()}], {json.dumps(payload())}]",
+        *[payload(price=p) for p in ('"-2"', '"2."', '"1e3"', '"0.0"', r'"2\n"', '"٣"', "9")],
+        f"[{payload(price='3')}, 4, {payload(price='NaN')}, {nested}, {as_text}]",
         f"""[{payload(price='"5"')}, {payload(price='"NaN"')}, {payload(price="0")}]""",
         f"[{payload()}",
         f"[{payload()}] and more",

@@ -49,7 +49,8 @@ def test_clipping_a_whole_table(spark, data_dir):
 
 def test_medians(spark):
     rng = random.Random(2)
-    groups = {"one": [5.0], "far": [1.0, 1e6], "tied": [2.0, 2.0, 2.0, 9.0], "even": [1.0, 1.0, 3.0, 3.0]}
+    groups = {"one": [5.0], "far": [1.0, 1e6], "tied": [2.0, 2.0, 2.0, 9.0]}
+    groups["even"] = [1.0, 1.0, 3.0, 3.0]
     groups |= {f"close{n}": [100 + rng.random() / 5 for _ in range(n)] for n in (50, 51)}
     trades = [trade(0, symbol, price) for symbol, prices in groups.items() for price in prices]
     assert_rows(
@@ -86,7 +87,8 @@ def test_correlation_does_not_depend_on_the_tiling(spark, block_symbols, slice_w
     # Constant over the windows that it shares with others, though not over all of its own.
     prices["doubling"] = {n: 2.0 ** (n - 2_880) for n in range(2_850, 2_920)} | {2_920: 1.0}
     steps = {
-        symbol: {n: math.log(p[n] / p[n - 1]) for n in p if n - 1 in p} for symbol, p in prices.items()
+        symbol: {n: math.log(p[n] / p[n - 1]) for n in p if n - 1 in p}
+        for symbol, p in prices.items()
     }
     expected = []
     for a, b in itertools.combinations(sorted(steps), 2):

@@ -3,11 +3,20 @@
 import math
 from datetime import date
 
-from tests.helpers import add_file, arrive, assert_rows, forget_last_commit, trade, window
+from tests.helpers import (
+    add_file,
+    arrive,
+    assert_rows,
+    data_files,
+    forget_last_commit,
+    trade,
+    window,
+)
+from tickflow.plans.reporting import report_table
 from tickflow.plans.screening import write_baseline
 from tickflow.schemas import COUNTED_GOLD, GOLD, SILVER
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming import alerts, live, resends, screening, stages
+from tickflow.streaming import alerts, live, reports, resends, screening, stages
 from tickflow.streaming.runtime import Sink, wait
 
 DAY = 86_400
@@ -130,3 +139,36 @@ def test_the_gate_feeds_gold_with_passed_deliveries_only(spark, tmp_path):
     )
     assert (gate.released.read(spark).count(), gate.quarantine.read(spark).count()) == (49, 21)
     assert_rows(Table(gold.path, GOLD).read(spark), [window(0, volume=19)])
+
+
+def test_a_trade_from_the_future_closes_no_window(spark, tmp_path):
+    gold, held = Sink.under(str(tmp_path), "gold"), Sink.under(str(tmp_path), "held")
+    ahead = trade(DAY, "B", ingested=2)
+    deliver_with_crashes(
+        spark,
+        tmp_path,
+        [[trade(11, ingested=1), ahead, trade(None)], [trade(20, price=20), trade(60)]],
+        lambda silver: wait(*screening.start_clock_guard(silver, gold, held)),
+        gold.checkpoint,
+        held.checkpoint,
+    )
+    assert_rows(Table(gold.path, GOLD).read(spark), [window(0, "A", 15, 2)])
+    assert_rows(Table(held.path, SILVER).read(spark), [ahead])
+
+
+def test_new_windows_refresh_the_report_of_their_own_days_only(spark, tmp_path):
+    sink = Sink.under(str(tmp_path), "report")
+
+    def deliver(*windows):
+        wait(reports.start_report_refresh(spark, add_file(tmp_path / "gold", GOLD, windows), sink))
+
+    deliver(window(0), window(DAY))
+    first_day = data_files(f"{sink.path}/report_date=2024-01-01")
+    deliver(window(DAY + 30), window(2 * DAY))
+    forget_last_commit(sink.checkpoint)
+    deliver()
+    assert_rows(
+        report_table(sink.path).read(spark).select("report_date", "window_count"),
+        [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2), (date(2024, 1, 3), 1)],
+    )
+    assert data_files(f"{sink.path}/report_date=2024-01-01") == first_day

@@ -21,11 +21,11 @@ from tickflow.session import STATE_ON_DISK, build_session, overridden
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from tickflow.streaming import alerts, live, resends, stages
+from tickflow.streaming import alerts, live, reports, resends, stages
 from tickflow.streaming.lake import LAYERS, Lake
 from tickflow.streaming.progress import recording_progress
 from tickflow.streaming.runtime import Pace, Sink, wait
-from tickflow.streaming.screening import DeliveryGate, start_outlier_quarantine
+from tickflow.streaming.screening import DeliveryGate, start_clock_guard, start_outlier_quarantine
 
 Arguments = argparse.Namespace
 AddCommand = Callable[[str, object, Callable[..., object]], argparse.ArgumentParser]
@@ -71,6 +71,7 @@ def _instant(text: str) -> datetime:
 # How to read the job options that are not plain text. DDL needs a session, so it is read later.
 _JOB_OPTION_TYPES = {
     "day": date.fromisoformat,
+    "last_day": date.fromisoformat,
     "before": _instant,
     "deviations": float,
     "max_file_rows": int,
@@ -151,9 +152,13 @@ def _add_streams(add: AddCommand) -> None:
 
     screen = _with_source(add("screen", start_outlier_quarantine, _screen))
     screen.add_argument("--baseline", required=True, help="a table written by the baseline job")
-    for command in (screen, _with_source(add("delivery-gate", DeliveryGate, _delivery_gate))):
+    guard = _with_source(add("clock-guard", start_clock_guard, _clock_guard))
+    gate = _with_source(add("delivery-gate", DeliveryGate, _delivery_gate))
+    for command in (screen, guard, gate):
         command.add_argument("--root", required=True, help="the folder for tables and checkpoints")
 
+    _with_sink(_with_source(add("live-report", reports.start_report_refresh, _live_report)))
+
 
 def _add_jobs(add: AddCommand) -> None:
     for name, job in _JOBS.items():
@@ -263,6 +268,16 @@ def _screen(spark: SparkSession, args: Arguments) -> None:
     wait(*start_outlier_quarantine(silver, args.baseline, *sinks, _pace(args)))
 
 
+def _clock_guard(spark: SparkSession, args: Arguments) -> None:
+    sinks = Sink.under(args.root, "gold"), Sink.under(args.root, "ahead_of_clock")
+    wait(*start_clock_guard(_source(spark, args, SILVER), *sinks, _pace(args)))
+
+
+def _live_report(spark: SparkSession, args: Arguments) -> None:
+    sink = Sink(args.table, args.checkpoint)
+    wait(reports.start_report_refresh(spark, args.source, sink, _pace(args)))
+
+
 def _delivery_gate(spark: SparkSession, args: Arguments) -> None:
     wait(DeliveryGate(args.root).start(_source(spark, args, SILVER), _pace(args)))
 

@@ -52,7 +52,7 @@ def _standardized(name: str, mean: float, deviation: float) -> Column:
 
 
 def _tie_breaker() -> Column:
-    """A negligible coordinate that sets equal symbols apart, so that every cluster can be filled."""
+    """A negligible coordinate that sets equal symbols apart, so every cluster can be filled."""
     return F.hash("symbol") / 2**31 * 1e-4
 
 
@@ -64,7 +64,8 @@ def _best_model(points: DataFrame, clusters: int, good_cost: float) -> KMeansMod
 
     models = []
     for seed in _SEEDS:
-        models.append(KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points))
+        kmeans = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id")
+        models.append(kmeans.fit(points))
         if flaws(models[-1]) <= (0, good_cost):
             break
     return min(models, key=flaws)

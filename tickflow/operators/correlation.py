@@ -91,12 +91,15 @@ def comoving_groups(
     )
 
 
-def _tiles(returns: DataFrame, min_shared: int, block_symbols: int, slice_windows: int) -> DataFrame:
+def _tiles(
+    returns: DataFrame, min_shared: int, block_symbols: int, slice_windows: int
+) -> DataFrame:
     """Each symbol's returns in one slice as an array, once for every tile that needs them."""
     windows = returns.agg(F.approx_count_distinct("window_start")).first()[0]
     point = F.struct(F.unix_micros("window_start").alias("time"), "log_return")
     series = materialize(
-        returns.groupBy("symbol", _bucket("window_start", _parts(windows, slice_windows)).alias("slice"))
+        returns.withColumn("slice", _bucket("window_start", _parts(windows, slice_windows)))
+        .groupBy("symbol", "slice")
         .agg(F.collect_list(point).alias("points"))
     )
     eligible = materialize(

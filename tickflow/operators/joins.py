@@ -34,9 +34,15 @@ def measured(table: DataFrame) -> DataFrame:
     are shuffled for a sort-merge join, whose hot partitions adaptive execution splits. Adaptive
     execution alone would learn the size only after shuffling.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     table = materialize(table)
-    return table.hint("broadcast" if _size_in_bytes(table) <= limit else "merge")
+    return table.hint("broadcast" if can_broadcast(table) else "merge")
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether ``table``, which is read to measure it, is within the session's limit in bytes."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = reduce(add, map(_value_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -46,11 +52,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = reduce(add, map(_value_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
         return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

@@ -11,9 +11,8 @@ from tickflow.schemas import PAYLOAD
 
 def encode(trades: DataFrame) -> DataFrame:
     """One keyless message per trade, valid or not: a UTF-8 JSON object with all five keys."""
-    fields = F.struct(
-        "trade_id", "symbol", "price", "volume", format_instant("trade_timestamp").alias("timestamp")
-    )
+    sent_time = format_instant("trade_timestamp").alias("timestamp")
+    fields = F.struct("trade_id", "symbol", "price", "volume", sent_time)
     text = F.to_json(fields, {"ignoreNullFields": "false"})
     # Spark quotes NaN and Infinity, which would make strings of them.
     unquoted = F.regexp_replace(text, r',"price":"([^"]+)"', r',"price":$1')

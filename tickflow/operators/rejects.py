@@ -54,7 +54,8 @@ def _arrival(seed: int) -> Column:
     """When the n-th of ``count`` exponential clocks rings: each wait is shared by those left."""
 
     def after_next_wait(elapsed: Column, nth: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *BRONZE.names, nth), 11) + 1) / 2**53
+        bits = F.xxhash64(F.lit(seed), *BRONZE.names, nth)
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2**53
         return elapsed - F.log(uniform) / (F.col("count") - nth + 1)
 
     return F.aggregate(F.sequence(F.lit(1), F.col("copy")), F.lit(0.0), after_next_wait)

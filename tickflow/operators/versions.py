@@ -7,6 +7,7 @@ window it is combined before the shuffle, so a placeholder id with many rows is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.operators.joins import can_broadcast
 from tickflow.schemas import SILVER
 
 
@@ -39,7 +40,10 @@ def newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest incoming version of each id, if it was ingested after all its ``stored`` rows.
 
     ``first_stored`` and ``last_stored`` span the ingest times of those rows; null for a new id.
+    A small increment picks its ids out of ``stored`` during the scan, so the rest is not shuffled.
     """
+    if can_broadcast(ids := incoming.select("trade_id")):
+        stored = stored.join(ids.hint("broadcast"), "trade_id", "left_semi")
     known = stored.groupBy("trade_id").agg(
         F.min("ingest_timestamp").alias("first_stored"),
         F.max("ingest_timestamp").alias("last_stored"),

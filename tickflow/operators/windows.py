@@ -66,20 +66,23 @@ def by_size(silver: DataFrame, sizes: Sequence[int]) -> DataFrame:
     finest = (
         silver.where(F.col("trade_timestamp").isNotNull())
         .groupBy(floor_time("trade_timestamp", math.gcd(*sizes)).alias("start"), "symbol")
-        .agg(F.sum("price").alias("prices"), F.sum("volume").alias("volume"), F.count("*").alias("n"))
+        .agg(
+            F.sum("price").alias("prices"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("trades"),
+        )
+    )
+    containing = F.array(
+        *[F.struct(F.lit(size), floor_time("start", size).alias("start")) for size in sizes]
     )
-    containing = [
-        F.struct(F.lit(size).alias("window_seconds"), floor_time("start", size).alias("window_start"))
-        for size in sizes
-    ]
     return (
-        finest.select("*", F.inline(F.array(*containing)))
+        finest.select("*", F.inline(containing).alias("window_seconds", "window_start"))
         .withColumn("window_end", shift("window_start", F.col("window_seconds")))
         .groupBy("window_seconds", "window_start", "window_end", "symbol")
         .agg(
-            (F.sum("prices") / F.sum("n")).alias("moving_avg_price"),
+            (F.sum("prices") / F.sum("trades")).alias("moving_avg_price"),
             F.sum("volume").alias("total_volume"),
-            F.sum("n").alias("trade_count"),
+            F.sum("trades").alias("trade_count"),
         )
     )
 

@@ -12,27 +12,36 @@ from tickflow.sources.tables import Table, require_apart
 
 
 def report_table(path: str) -> Table:
+    """The daily report at ``path``, with a subfolder for each day."""
     return Table(path, reports.DAILY_REPORT, "report_date")
 
 
 def write_daily_report(
-    spark: SparkSession, gold: str, report: str, day: date | None = None
+    spark: SparkSession,
+    gold: str,
+    report: str,
+    day: date | None = None,
+    last_day: date | None = None,
 ) -> Outcome:
-    """Report on one UTC ``day`` of Gold, or on all. Only the days reported on are replaced.
+    """Report on one UTC ``day`` of Gold, on the days from it to ``last_day``, or on all.
 
-    The check for data looks for rows, since a stream also writes files when no window has closed.
+    Only the days reported on are replaced. The check for data looks for rows, since a stream also
+    writes files when no window has closed.
     """
     source = Table(gold, GOLD)
     require_apart(spark, source.path, report)
     windows = source.read_or_empty(spark)
+    last_day = last_day or day
     if day is not None:
-        start, midnight = F.col("window_start"), datetime.combine(day, time(), UTC)
-        windows = windows.where((start >= midnight) & (start < midnight + timedelta(days=1)))
+        windows = windows.where(F.col("window_start") >= _midnight(day))
+    if last_day is not None:
+        windows = windows.where(F.col("window_start") < _midnight(last_day + timedelta(days=1)))
+    period = f"from {day or 'the first day'} to {last_day or 'the last'}"
     if windows.isEmpty():
-        return Outcome(False, f"{gold} has no windows on {day or 'any day'}; no report was written")
+        return Outcome(False, f"{gold} has no windows {period}; no report was written")
     rows = reports.daily_report(windows).hint("rebalance", "report_date")
     report_table(report).overwrite_partitions(rows)
-    return Outcome(True, f"wrote the report for {day or 'every day'} to {report}")
+    return Outcome(True, f"wrote the report {period} in {report}")
 
 
 def write_id_sketches(spark: SparkSession, silver: str, target: str) -> Table:
@@ -41,3 +50,7 @@ def write_id_sketches(spark: SparkSession, silver: str, target: str) -> Table:
     require_apart(spark, source.path, target)
     table.overwrite(sketches.hourly_id_sketches(source.read(spark)))
     return table
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)

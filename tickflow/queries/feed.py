@@ -34,6 +34,14 @@ def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.inspect(topic.read(spark))
 
 
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbound trades as a checkpointed stream, which never sends a file twice."""
+    sink = Sink.under(run_folder(spark), "topic")
+    topic = FolderTopic(sink.path)
+    wait(stages.start_publisher(OUTBOUND_TRADES.stream(spark, data_dir), topic, sink.checkpoint))
+    return messages.inspect(topic.read(spark))
+
+
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message, unchecked, into the append-only Bronze table."""
     sink = Sink.under(run_folder(spark), "bronze")

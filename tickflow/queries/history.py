@@ -12,7 +12,9 @@ from tickflow.sources.scratch import run_folder
 LAST_REPORT_AT = datetime(2025, 3, 4, tzinfo=UTC)
 
 
-def gold_freshness(spark: SparkSession, data_dir: str, since: datetime = LAST_REPORT_AT) -> DataFrame:
+def gold_freshness(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_REPORT_AT
+) -> DataFrame:
     """Tell for each symbol whether Gold has new windows since the last report."""
     return reports.freshness(GOLD_HISTORY.read(spark, data_dir), since)
 

@@ -1,17 +1,18 @@
-"""Further streams over Silver: other windows, live tables, alerts and checks."""
+"""Further streams: other windows, live tables, alerts and checks."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.plans.reporting import report_table
 from tickflow.plans.screening import write_baseline
-from tickflow.queries.dataset import SILVER_TRADES
+from tickflow.queries.dataset import GOLD_HISTORY, SILVER_TRADES
 from tickflow.queries.feed import RESTART_AT
-from tickflow.schemas import COUNTED_GOLD, SESSION
+from tickflow.schemas import COUNTED_GOLD, GOLD, SESSION
 from tickflow.sources.scratch import run_folder
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming import alerts, live, resends, screening, stages
+from tickflow.streaming import alerts, live, reports, resends, screening, stages
 from tickflow.streaming.replay import cut_at, replay
 from tickflow.streaming.runtime import Sink, wait
 
@@ -90,3 +91,18 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = screening.DeliveryGate(run_folder(spark))
     wait(gate.start(SILVER_TRADES.stream(spark, data_dir)))
     return gate.log.read_or_empty(spark).drop("batch_id")
+
+
+def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream Gold without trades stamped ahead of their arrival, which close windows early."""
+    root = run_folder(spark)
+    gold, held = Sink.under(root, "gold"), Sink.under(root, "ahead_of_clock")
+    wait(*screening.start_clock_guard(SILVER_TRADES.stream(spark, data_dir), gold, held))
+    return Table(gold.path, GOLD).read(spark)
+
+
+def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily report current, by rewriting the days for which Gold has new windows."""
+    sink = Sink.under(run_folder(spark), "report")
+    wait(reports.start_report_refresh(spark, GOLD_HISTORY.path(data_dir), sink))
+    return report_table(sink.path).read_or_empty(spark)

@@ -6,6 +6,7 @@ from tickflow.queries.common_sql import (
     SILVER_COLUMNS,
     WINDOW,
     in_time,
+    report,
     screened,
     windows,
 )
@@ -68,3 +69,10 @@ FROM (
             trade_id IS NULL OR symbol IS NULL OR volume IS NULL OR trade_timestamp IS NULL
             OR volume <= 0 OR NOT isfinite(price) OR price <= 0) AS bad_rows
     FROM silver_trades GROUP BY ALL)"""
+
+STREAM_CLOCK_GUARD = windows(
+    "(FROM silver_trades WHERE trade_timestamp <= ingest_timestamp + INTERVAL 10 SECOND)",
+    closed_only=True,
+)
+
+STREAM_DAILY_REPORT = report("FROM gold_history")

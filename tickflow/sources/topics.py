@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickflow.schemas import MESSAGE
 from tickflow.sources.tables import Table
 
+# The topic that senders publish to unless told otherwise.
 DEFAULT_TOPIC = "financial_trades"
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import utc_date
+from tickflow.functions.times import seconds_between, utc_date
 from tickflow.operators import outliers, quality
 from tickflow.schemas import SILVER, schema
 from tickflow.sources.tables import BatchTable, Table
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
+from tickflow.streaming.stages import start_gold
 
 SCREENED = schema(SILVER, verdict="string")
 GATE_VERDICT = schema(
@@ -35,6 +36,20 @@ def start_outlier_quarantine(
     yield start_append(trades.where(outliers.is_quarantined()), "quarantine", quarantine, pace)
 
 
+def start_clock_guard(
+    silver: DataFrame, gold: Sink, held: Sink, pace: Pace = DRAIN, tolerance_seconds: int = 10
+) -> Iterator[StreamingQuery]:
+    """Start Gold without the trades stamped well after their own arrival, and a table of those.
+
+    The watermark follows the latest trade time, so one sender with a fast clock would close every
+    symbol's windows early, and the trades of all other senders would be dropped as late.
+    """
+    lead = seconds_between("ingest_timestamp", "trade_timestamp")
+    is_ahead = (lead > tolerance_seconds).eqNullSafe(True)
+    yield start_gold(silver.where(~is_ahead), gold, pace)
+    yield start_append(silver.where(is_ahead), "ahead_of_clock", held, pace)
+
+
 @dataclass(frozen=True)
 class DeliveryGate:
     """Releases the good rows of each delivery, unless more than ``tolerance`` of it is bad.

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import add_file, assert_rows, fetch, trade
+from tests.helpers import add_file, assert_rows, fetch, trade, window
 from tickflow.cli import main
 from tickflow.plans.reporting import report_table
-from tickflow.schemas import BRONZE, SILVER, TRADE
+from tickflow.schemas import BRONZE, GOLD, SILVER, TRADE
 
 
 @pytest.fixture
@@ -51,3 +51,27 @@ def test_a_query_can_be_written_out(spark, tmp_path, run):
     add_file(tmp_path / "silver_trades.parquet", SILVER, [trade(0), trade(30)])
     assert run("query gold_windows_30s --data @ --output @/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_the_cutoff_of_a_query_can_be_set(spark, tmp_path, run):
+    add_file(tmp_path / "gold_history.parquet", GOLD, [window(0), window(30), window(60)])
+    assert run("query gold_freshness --data @ --at 2024-01-01T00:00:30 --output @/out") == 0
+    assert fetch(spark.read.parquet(f"{tmp_path}/out"), "new_windows") == [(2,)]
+    with pytest.raises(SystemExit, match="no cutoff"):
+        run("query gold_ema --data @ --at 2024-01-01")
+
+
+def test_checks_can_be_chained_between_silver_and_the_report(spark, tmp_path, run):
+    usual = [trade(0, price=price) for price in (9, 10, 11)]
+    later = [trade(1, price=500), trade(9_000, ingested=2), trade(60)]
+    add_file(tmp_path / "silver", SILVER, usual + later)
+    for command in [
+        "baseline --silver @/silver --baseline @/baseline --before 2024-01-01T00:00:01",
+        "screen --source @/silver --baseline @/baseline --root @/screen --drain",
+        "delivery-gate --source @/screen/kept --root @/gate --drain",
+        "clock-guard --source @/gate/released --root @/guard --drain",
+        "live-report --source @/guard/gold --table @/report --checkpoint @/c --drain",
+    ]:
+        assert run(command) == 0
+    written = report_table(f"{tmp_path}/report").read(spark)
+    assert_rows(written, [(date(2024, 1, 1), "A", 1, 3, 10, 10, 10)])

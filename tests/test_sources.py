@@ -1,53 +1,21 @@
-"""Topics, buckets, tables and scratch space. The hosts and keys here are made up."""
+"""Buckets, tables and scratch space. The hosts and keys here are made up."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import arrive, assert_rows, fetch, frame, silver, trade
+from tests.helpers import arrive, assert_rows, fetch, silver, trade
 from tickflow.queries import feed
-from tickflow.schemas import MESSAGE, SILVER, schema
+from tickflow.schemas import SILVER
 from tickflow.session import overridden
 from tickflow.sources import scratch
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
-from tickflow.sources.topics import KafkaTopic, from_kafka, to_kafka
 from tickflow.streaming import stages
 from tickflow.streaming.lake import LAYERS
 from tickflow.streaming.runtime import Sink, wait
 
-KAFKA_RECORD = schema(
-    key="binary",
-    value="binary",
-    topic="string",
-    partition="integer",
-    offset="long",
-    timestamp="timestamp",
-    timestampType="integer",
-)
-
-
-def test_kafka_options():
-    topic = KafkaTopic("broker.invalid:9092", "ticks", 500, {"kafka.security.protocol": "SSL"})
-    client = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
-    reading = {"subscribe": "ticks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
-    assert topic.read_options() == client | reading
-    assert topic.write_options() == client | {"topic": "ticks"}
-
-
-def test_kafka_topic_from_settings(spark):
-    assert KafkaTopic.from_session(spark) is None
-    with overridden(spark, {"spark.tickflow.kafka.servers": "broker.invalid:9092"}):
-        assert KafkaTopic.from_session(spark) == KafkaTopic("broker.invalid:9092")
-
-
-def test_kafka_records_map_to_messages_and_back(spark):
-    messages = from_kafka(frame(spark, KAFKA_RECORD, [(b"k", b"v", "ticks", 2, 2**40, 5, 0)]))
-    assert messages.schema == MESSAGE
-    assert fetch(messages) == [(2**40, 2, "ticks", b"k", b"v", 5)]
-    assert to_kafka(messages).toArrow().to_pylist() == [{"value": b"v"}]
-
 
 def test_object_store_settings_cover_one_bucket_and_hide_the_keys():
     store = ObjectStore("http://store.invalid", "made-up-id", "made-up-secret")

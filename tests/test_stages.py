@@ -1,6 +1,7 @@
 """The streaming stages: watermarks, restarts and running until stopped."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,10 +19,9 @@ from tests.helpers import (
 from tickflow.queries import feed
 from tickflow.queries.dataset import TRADE_MESSAGES
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
-from tickflow.session import STATE_ON_DISK, overridden
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import FolderTopic
-from tickflow.streaming import stages
+from tickflow.streaming import runtime, stages
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.lake import Lake
 from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
@@ -45,15 +45,16 @@ def message(time, price):
     return None, None, None, None, json.dumps(fields).encode(), time
 
 
-@pytest.mark.parametrize("settings", [{}, STATE_ON_DISK], ids=["on the heap", "on disk"])
-def test_late_trades_join_open_windows_only(spark, tmp_path, settings):
+@pytest.mark.parametrize("local", [True, False], ids=["state on the heap", "state on disk"])
+def test_late_trades_join_open_windows_only(spark, tmp_path, monkeypatch, local):
+    monkeypatch.setattr(runtime, "is_local", lambda _: local)
     sink, expected = Sink.under(str(tmp_path), "gold"), []
     for trades, closed in DELIVERIES:
         silver = arrive(spark, tmp_path / "silver", [trade(*row) for row in trades])
-        with overridden(spark, settings):
-            wait(stages.start_gold(silver, sink))
+        wait(stages.start_gold(silver, sink))
         expected += [window(*row) for row in closed]
         assert_rows(Table(sink.path, GOLD).read(spark), expected)
+    assert any(Path(sink.checkpoint).rglob("*.delta" if local else "*.changelog"))
 
 
 def test_restarts_and_crashes_neither_lose_nor_repeat(spark, tmp_path):

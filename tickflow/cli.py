@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -17,7 +17,7 @@ from tickflow.operators.windows import Windowing
 from tickflow.plans import compaction, merges, publishing, rebuild, reporting, screening
 from tickflow.plans.outcome import Outcome
 from tickflow.schemas import BRONZE, SILVER, TRADE
-from tickflow.session import STATE_ON_DISK, build_session, overridden
+from tickflow.session import build_session
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -82,11 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     spark = _session(args)
-    with ExitStack() as stack:
-        if args.state_on_disk:
-            stack.enter_context(overridden(spark, STATE_ON_DISK))
-        if args.metrics:
-            stack.enter_context(recording_progress(spark, args.metrics))
+    with recording_progress(spark, args.metrics) if args.metrics else nullcontext():
         result = args.run(spark, args)
     if not isinstance(result, Outcome):
         return 0
@@ -106,7 +102,7 @@ def _session(args: Arguments) -> SparkSession:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickflow", description=__doc__)
-    parser.set_defaults(metrics=None, state_on_disk=False)
+    parser.set_defaults(metrics=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, documented: object, run: Callable[..., object]) -> argparse.ArgumentParser:
@@ -129,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, _query)
     query.add_argument("name", choices=queries.catalog(), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="the dataset folder")
+    query.add_argument(
+        "--at", type=_instant, metavar="TIME", help="the cutoff, for a query that has one"
+    )
     query.add_argument("--output", help="a new Parquet folder for the whole result")
     return parser
 
@@ -200,9 +199,6 @@ def _with_pace(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--interval", type=int, default=0, help="seconds between batches")
     command.add_argument("--max-files", type=int, help="the most files in one batch")
     command.add_argument("--metrics", help="a table in which to record every batch")
-    command.add_argument(
-        "--state-on-disk", action="store_true", help="keep a new stream's state in RocksDB"
-    )
     return command
 
 
@@ -295,7 +291,11 @@ def _job(job: Callable, spark: SparkSession, args: Arguments) -> object:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a dataset, and show its first rows or write all of them."""
-    result = queries.catalog()[args.name](spark, args.data)
+    query = queries.catalog()[args.name]
+    cutoffs = [p.name for p in _job_parameters(query) if isinstance(p.default, datetime)]
+    if args.at and not cutoffs:
+        raise SystemExit(f"{args.name} has no cutoff for --at to set")
+    result = query(spark, args.data, **dict.fromkeys(cutoffs if args.at else (), args.at))
     if args.output:
         result.write.parquet(args.output)
     else:

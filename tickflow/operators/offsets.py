@@ -10,7 +10,8 @@ from tickflow.operators.messages import land
 from tickflow.operators.series import Series, previous
 from tickflow.sources.scratch import materialize
 
-_OFFSET_BLOCK_BITS = 16
+# A task puts 16,384 offsets in order at a time, however long their partition is.
+_OFFSET_BLOCK_BITS = 14
 
 
 def positions(commits: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import DAY, floor_time
 from tickflow.operators.history import priced_windows
 
-# A task numbers the rows of one block at a time: at most 92,160 windows of 30 seconds.
-_BLOCK_SECONDS = 32 * DAY
+# A task numbers the rows of one block at a time: at most 23,040 windows of 30 seconds.
+_BLOCK_SECONDS = 8 * DAY
 # Short enough that the weights within a run stay far from the smallest double.
 _RUN_ROWS = 256
 _RUN_KEYS = ["symbol", "block", "run"]

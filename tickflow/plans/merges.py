@@ -85,11 +85,8 @@ def merge_gold(spark: SparkSession, silver: str, store: str, merge_id: str) -> V
     gold = windows.to_gold(Table(silver, SILVER).read(spark))
     fresh = materialize(gold).withColumn("window_date", utc_date("window_start"))
     stored = table.read(spark, _days(fresh, F.col("window_date")))
-    stored_keys = stored.select(*WINDOW_KEY, F.lit(True).alias("stored"))
-    matched = null_safe_join(fresh, stored_keys, WINDOW_KEY, "left")
-    written = _audited(matched, merge_id, F.col("stored").isNotNull()).select(stored.columns)
-    kept = null_safe_join(stored, fresh.select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
-    table.commit(spark, table.stage(kept.union(written).hint("rebalance", "window_date")), merge_id)
+    merged = _fresh_or_stored(fresh, stored, merge_id).hint("rebalance", "window_date")
+    table.commit(spark, table.stage(merged), merge_id)
     return table
 
 
@@ -114,6 +111,23 @@ def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str], chang
     table.commit(spark, staged, change_id)
 
 
+def _fresh_or_stored(fresh: DataFrame, stored: DataFrame, merge_id: str) -> DataFrame:
+    """One row per window and symbol: the fresh one if there is one, and else the stored one."""
+    keys = [*WINDOW_KEY, "window_date"]
+    values = F.struct(*[name for name in stored.columns if name not in keys])
+    inserts = _audited(fresh, merge_id, was_stored=F.lit(False))
+    pairs = null_safe_join(
+        inserts.select(*keys, values.alias("new")),
+        stored.select(*keys, values.alias("old")),
+        keys,
+        "full",
+    )
+    new, old = F.col("new"), F.col("old")
+    updated = new.withField("merge_action", F.lit(UPDATED))
+    chosen = F.when(old.isNull(), new).otherwise(F.coalesce(updated, old))
+    return pairs.withColumn("chosen", chosen).select(*keys, "chosen.*")
+
+
 def _audited(rows: DataFrame, merge_id: str, was_stored: Column) -> DataFrame:
     action = F.when(was_stored, UPDATED).otherwise(INSERTED)
     return rows.withColumns({"merge_id": F.lit(merge_id), "merge_action": action})

@@ -1,5 +1,6 @@
 """The feed itself: from published trades through Bronze and Silver to Gold."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -19,6 +20,8 @@ from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
 from tickflow.streaming.replay import cut_at, replay
 from tickflow.streaming.runtime import CONTINUOUS, Sink, running, wait
 
+_log = logging.getLogger(__name__)
+
 # Default ingest times at which a replay pauses. Each falls within a window, which so stays open.
 RESTART_AT = datetime(2025, 3, 5, 16, 0, 15, tzinfo=UTC)
 DELIVERY_CUTOFFS = (
@@ -126,7 +129,10 @@ def broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic is on the broker in ``spark.tickflow.kafka.servers``, or in a folder if none is set.
     """
     root = run_folder(spark)
-    topic = KafkaTopic.from_session(spark) or FolderTopic(f"{root}/topic")
+    topic = KafkaTopic.from_session(spark)
+    if topic is None:
+        _log.warning("spark.tickflow.kafka.servers is not set, so a folder serves as the topic")
+        topic = FolderTopic(f"{root}/topic")
     sink = Sink.under(root, "bronze")
     publishing.publish_trades(spark, OUTBOUND_TRADES.path(data_dir), topic)
     wait(stages.start_bronze(topic.stream(spark), sink))
@@ -138,8 +144,11 @@ def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The buckets are at ``spark.tickflow.store.endpoint``. If none is set, folders stand in for them.
     """
-    store = ObjectStore.from_session(spark)
-    lake = Lake.in_buckets(spark, store) if store else Lake.under(run_folder(spark))
+    if store := ObjectStore.from_session(spark):
+        lake = Lake.in_buckets(spark, store)
+    else:
+        _log.warning("spark.tickflow.store.endpoint is not set, so folders serve as the buckets")
+        lake = Lake.under(run_folder(spark))
     lake.run(TRADE_MESSAGES.stream(spark, data_dir))
     return _gold(spark, lake.gold)
 

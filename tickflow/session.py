@@ -15,15 +15,6 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Streams keep their state in RocksDB rather than on the heap. That is slower, but lets one batch
-# hold more windows than fit in memory, as the first batch over a long backlog may.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master and resources are left to ``spark-submit``."""
@@ -31,6 +22,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within the block, and hand the session back as it was."""

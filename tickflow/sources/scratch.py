@@ -7,13 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tickflow-")
     if context.getCheckpointDir() is None:

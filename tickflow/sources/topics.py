@@ -14,6 +14,8 @@ from tickflow.sources.tables import Table
 # The topic that senders publish to unless told otherwise.
 DEFAULT_TOPIC = "financial_trades"
 
+KAFKA_FORMAT = "kafka"
+
 
 class Topic(Protocol):
     """A log of messages. Publishing takes ``message_value`` and sets no key."""
@@ -56,13 +58,13 @@ class KafkaTopic:
         return {"topic": self.name, **self._client()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self.read_options()))
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
+        to_kafka(messages).write.save(format=KAFKA_FORMAT, mode="append", **self.write_options())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka(messages).writeStream.format("kafka").options(**self.write_options())
+        return to_kafka(messages).writeStream.format(KAFKA_FORMAT).options(**self.write_options())
 
     def _client(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

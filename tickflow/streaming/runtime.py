@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickflow.session import overridden
+from tickflow.session import is_local, overridden
 from tickflow.sources.files import Location
 from tickflow.sources.tables import WRITE_OPTIONS, WRITE_SETTINGS
 
@@ -21,6 +21,15 @@ _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# RocksDB is slower than the heap, but lets a batch hold more windows than fit in memory, as the
+# first batch over a long backlog may. It is the default on a cluster.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -108,11 +117,11 @@ def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     A stream keeps the number of state partitions that it first started with, and every batch
     commits a file for each. So that number follows the cores, which a cluster may yet add to.
     """
-    context = spark.sparkContext
-    fewest = 1 if context.master.startswith("local") else int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    defaults = {
-        **WRITE_SETTINGS,
-        **(_MOUNTED_CHECKPOINT if Location(spark, checkpoint).is_mounted() else {}),
-        _SHUFFLE_PARTITIONS: str(max(fewest, context.defaultParallelism)),
-    }
+    defaults, partitions = dict(WRITE_SETTINGS), spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        defaults |= STATE_ON_DISK
+        partitions = max(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    if Location(spark, checkpoint).is_mounted():
+        defaults |= _MOUNTED_CHECKPOINT
+    defaults[_SHUFFLE_PARTITIONS] = str(partitions)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, and no use of what they must not know."""
 
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -104,6 +105,20 @@ def test_a_forecast_knows_nothing_of_its_own_or_later_windows(spark, data_dir, f
     assert_rows(predictions(forecast(altered, WINDOWS_TRAINED_UNTIL)), predictions(before))
 
 
+def test_a_busy_symbol_that_bounces_back_does_not_mislead_about_those_that_trend(spark):
+    rng = random.Random(9)
+    rows = [window(30 * n, "busy", rng.uniform(99, 101)) for n in range(-9_000, 500)]
+    for symbol in "ABC":
+        price, drift = 100.0, 0.0
+        for n in range(-1_000, 500):
+            drift = 0.7 * drift + rng.gauss(0, 0.001)
+            price *= 1 + drift
+            rows.append(window(30 * n, symbol, price))
+    forecast = forecasts.forecast_direction(gold(spark, rows), at(0)).toArrow().to_pandas()
+    for _, own in forecast.groupby("symbol"):
+        assert area_under_curve(own.went_up, own.up_probability) >= 0.62
+
+
 def test_forecasts_are_neutral_without_history_to_train_on(spark):
     windows = gold(spark, [window(0, volume=8), window(30, price=11, volume=0), window(30, None)])
     assert_rows(forecasts.forecast_volume(windows, at(0)), [(30, "A", 0, 8, 8)])

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, seconds_between, utc_date
+from tickflow.functions.times import MICROS, MINUTE, seconds_between, utc_date
 from tickflow.models import linear
 from tickflow.operators import history
 from tickflow.operators.series import earlier_sum, previous, with_lookback
@@ -21,6 +21,8 @@ _MAX_LOG_VOLUME = 43.6
 
 _RETURN_LAGS = (1, 2, 3)
 _MOMENTUM_SECONDS = 5 * MINUTE
+_PERSISTENCE_SECONDS = 20 * MINUTE
+_LOOKBACK_SECONDS = _PERSISTENCE_SECONDS + _MOMENTUM_SECONDS
 # Returns are squashed at about this size, so that a price slip counts as an ordinary move.
 _LARGE_RETURN = 0.001
 
@@ -45,13 +47,18 @@ def forecast_volume(gold: DataFrame, split: datetime) -> DataFrame:
 
 
 def forecast_direction(gold: DataFrame, split: datetime) -> DataFrame:
-    """Estimate the chance that the price rises, from the symbol's last few returns."""
+    """Estimate the chance that the price rises, from the symbol's last few moves.
+
+    Some symbols trend and others bounce back. So the last move also counts by how well the symbol's
+    moves have lately persisted, and a busy symbol of one kind does not set the sign for all.
+    """
     start = F.col("window_start")
-    features = [F.tanh(F.col(f"return_{lag}") / _LARGE_RETURN) for lag in _RETURN_LAGS]
+    moves = [F.col(f"move_{lag}") for lag in _RETURN_LAGS]
+    features = [*moves, moves[0] * F.col("persistence")]
     past = _direction_examples(gold.where(start < split))
     model = linear.fit(past, features, F.col("went_up"), "binomial")
 
-    later = _direction_examples(gold.where(start >= split - timedelta(seconds=_MOMENTUM_SECONDS)))
+    later = _direction_examples(gold.where(start >= split - timedelta(seconds=_LOOKBACK_SECONDS)))
     return later.where(start >= split).select(
         "window_start", "symbol", "went_up", linear.predict(model, features).alias("up_probability")
     )
@@ -78,7 +85,7 @@ def _volume_examples(gold: DataFrame) -> DataFrame:
 
 
 def _direction_examples(gold: DataFrame) -> DataFrame:
-    """Each window that directly follows another: whether it ``went_up``, and earlier returns."""
+    """Each window that directly follows another: whether it ``went_up``, and the moves before."""
 
     def columns(spec: WindowSpec) -> dict[str, Column]:
         def price(lag: int) -> Column:
@@ -87,12 +94,18 @@ def _direction_examples(gold: DataFrame) -> DataFrame:
         def age(lag: int) -> Column:
             return seconds_between(F.lag("window_start", lag).over(spec), "window_start")
 
-        def recent_return(lag: int) -> Column:
-            change = F.log(price(lag) / price(lag + 1))
-            return F.coalesce(F.when(age(lag + 1) <= _MOMENTUM_SECONDS, change), F.lit(0.0))
+        def move(lag: int) -> Column:
+            squashed = F.tanh(F.log(price(lag) / price(lag + 1)) / _LARGE_RETURN)
+            return F.coalesce(F.when(age(lag + 1) <= _MOMENTUM_SECONDS, squashed), F.lit(0.0))
 
-        returns = {f"return_{lag}": recent_return(lag) for lag in _RETURN_LAGS}
-        return {"gap": age(1), "went_up": F.col("price") > price(1), **returns}
+        lately = spec.rangeBetween(-_PERSISTENCE_SECONDS * MICROS, 0)
+        agreement = F.sum(move(1) * move(2)).over(lately)
+        return {
+            "gap": age(1),
+            "went_up": F.col("price") > price(1),
+            "persistence": agreement / (_PERSISTENCE_SECONDS / WINDOW_SECONDS),
+            **{f"move_{lag}": move(lag) for lag in _RETURN_LAGS},
+        }
 
-    windows = with_lookback(history.priced_windows(gold), _MOMENTUM_SECONDS, columns)
+    windows = with_lookback(history.priced_windows(gold), _LOOKBACK_SECONDS, columns)
     return windows.where(F.col("gap") == WINDOW_SECONDS)

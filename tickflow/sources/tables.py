@@ -17,6 +17,8 @@ WRITE_SETTINGS = {
     # A task's rows span few days, so it can write them side by side instead of sorting them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+# Creating a file takes longer than writing a few rows, so small partitions should use every core.
+_SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 # Values of these columns hardly repeat, so the work of building a dictionary would be thrown away.
 _NEARLY_UNIQUE = (
@@ -104,7 +106,7 @@ class Table:
         if Location(spark, f"{self.path}/{_STREAM_COMMIT_LOG}").exists():
             raise ValueError(f"{self.path} belongs to a stream; a batch write would corrupt it")
         writer = rows.select(self.schema.names).write.mode(mode).options(**WRITE_OPTIONS, **options)
-        with overridden(spark, WRITE_SETTINGS):
+        with overridden(spark, WRITE_SETTINGS | (_SPREAD_OUT if self.partition_by else {})):
             writer.parquet(self.path, partitionBy=self.partition_by)
 
 

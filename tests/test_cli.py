@@ -1,11 +1,12 @@
 """The command line, run within the test session."""
 
+import inspect
 from datetime import date
 
 import pytest
 
 from tests.helpers import add_file, assert_rows, fetch, trade, window
-from tickflow.cli import main
+from tickflow.cli import jobs, main, streams
 from tickflow.plans.reporting import report_table
 from tickflow.schemas import BRONZE, GOLD, SILVER, TRADE
 
@@ -75,3 +76,24 @@ def test_checks_can_be_chained_between_silver_and_the_report(spark, tmp_path, ru
         assert run(command) == 0
     written = report_table(f"{tmp_path}/report").read(spark)
     assert_rows(written, [(date(2024, 1, 1), "A", 1, 3, 10, 10, 10)])
+
+
+@pytest.mark.parametrize("name", jobs.JOBS)
+def test_every_parameter_of_a_job_is_an_option(name, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([name, "--help"])
+    described = capsys.readouterr().out.replace("-", "_")
+    parameters = list(inspect.signature(jobs.JOBS[name]).parameters)[1:]
+    assert all(f"__{parameter} " in described for parameter in parameters)
+
+
+@pytest.mark.parametrize("command", [[], *[[name] for name in streams.STAGES]], ids=str)
+def test_help_needs_no_session(command):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command, "--help"])
+
+
+def test_a_stage_takes_its_own_options(spark, tmp_path, run):
+    add_file(tmp_path / "in", SILVER, [trade(0), trade(20), trade(500)])
+    assert run("sessions --source @/in --table @/t --checkpoint @/c --drain --gap-seconds 5") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/t").select("session_end"), [(5,), (25,)])

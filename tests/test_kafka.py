@@ -115,7 +115,7 @@ def test_options():
     topic = KafkaTopic(SERVERS, "ticks", 500, {"kafka.security.protocol": "SSL"})
     client = {"kafka.bootstrap.servers": SERVERS, "kafka.security.protocol": "SSL"}
     reading = {"subscribe": "ticks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
-    assert topic.read_options() == client | reading
+    assert topic.read_options() == client | reading | {"maxRecordsPerPartition": "1000000"}
     assert topic.write_options() == client | {"topic": "ticks"}
 
 

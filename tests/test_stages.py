@@ -21,7 +21,7 @@ from tickflow.queries.dataset import TRADE_MESSAGES
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import FolderTopic
-from tickflow.streaming import runtime, stages
+from tickflow.streaming import alerts, resends, runtime, stages
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.lake import Lake
 from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
@@ -104,6 +104,17 @@ def test_progress_accounts_for_a_whole_topic(spark, data_dir):
     assert 0 < rows["gold"] < rows["silver"]
 
 
+@pytest.mark.parametrize(
+    "start", [stages.start_gold, resends.start_deduplicated_gold, alerts.start_price_jumps]
+)
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, tmp_path, start):
+    silver = arrive(spark, tmp_path / "silver", [trade(0), trade(90)])
+    (tmp_path / "table").mkdir()
+    wait(start(silver, Sink(f"{tmp_path}/table", f"{tmp_path}/checkpoint")))
+    with pytest.raises(ValueError, match="in use"):
+        start(silver, Sink(f"{tmp_path}/table", f"{tmp_path}/new checkpoint"))
+
+
 def test_batches_can_be_capped(spark, tmp_path):
     for price in (1, 2, 3):
         source = add_file(tmp_path / "bronze", BRONZE, [(json.dumps({"price": price}), 0)])

@@ -157,10 +157,10 @@ def test_a_trade_from_the_future_closes_no_window(spark, tmp_path):
 
 
 def test_new_windows_refresh_the_report_of_their_own_days_only(spark, tmp_path):
-    sink = Sink.under(str(tmp_path), "report")
+    gold, sink = f"{tmp_path}/gold", Sink.under(str(tmp_path), "report")
 
     def deliver(*windows):
-        wait(reports.start_report_refresh(spark, add_file(tmp_path / "gold", GOLD, windows), sink))
+        wait(reports.start_report_refresh(arrive(spark, gold, windows, GOLD), gold, sink))
 
     deliver(window(0), window(DAY))
     first_day = data_files(f"{sink.path}/report_date=2024-01-01")

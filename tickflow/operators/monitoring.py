@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.prices import is_accepted
 from tickflow.functions.times import (
-    DAY,
     MICROS,
     MINUTE,
     floor_time,

@@ -108,12 +108,13 @@ def with_lookback(
     blocks = F.when(own_block == reached_block, F.array(own_block)).otherwise(
         F.array(own_block, reached_block)
     )
-    spec = Window.partitionBy("symbol", "_block").orderBy(F.unix_micros("window_start"))
+    spec = Window.partitionBy("symbol", "_block").orderBy("_micros")
     return (
         windows.withColumn("_block", F.explode(blocks))
+        .withColumn("_micros", F.unix_micros("window_start"))
         .withColumns(columns(spec))
         .where(F.col("_block") == own_block)
-        .drop("_block")
+        .drop("_block", "_micros")
     )
 
 

@@ -104,5 +104,6 @@ def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily report current, by rewriting the days for which Gold has new windows."""
     sink = Sink.under(run_folder(spark), "report")
-    wait(reports.start_report_refresh(spark, GOLD_HISTORY.path(data_dir), sink))
+    gold = GOLD_HISTORY.table(data_dir)
+    wait(reports.start_report_refresh(gold.stream(spark), gold.path, sink))
     return report_table(sink.path).read_or_empty(spark)

@@ -32,6 +32,10 @@ class Location:
         mine, theirs = self._full_name(), other._full_name()
         return mine.startswith(theirs) or theirs.startswith(mine)
 
+    def has_entries(self) -> bool:
+        """Whether this is a folder with anything in it, found without listing it all."""
+        return self.exists() and self._store.listStatusIterator(self._path).hasNext()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self._store.listStatus(self._path) if self.exists() else []

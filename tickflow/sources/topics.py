@@ -15,6 +15,11 @@ from tickflow.sources.tables import Table
 DEFAULT_TOPIC = "financial_trades"
 
 KAFKA_FORMAT = "kafka"
+_KAFKA_READING = {
+    "startingOffsets": "earliest",
+    # A busy partition is read by many tasks, each taking a range of offsets.
+    "maxRecordsPerPartition": "1000000",
+}
 
 
 class Topic(Protocol):
@@ -52,7 +57,7 @@ class KafkaTopic:
 
     def read_options(self) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(self.max_messages)} if self.max_messages else {}
-        return {"subscribe": self.name, "startingOffsets": "earliest", **limit, **self._client()}
+        return {"subscribe": self.name, **_KAFKA_READING, **limit, **self._client()}
 
     def write_options(self) -> dict[str, str]:
         return {"topic": self.name, **self._client()}

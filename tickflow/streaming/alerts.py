@@ -53,6 +53,7 @@ def start_price_jumps(
     silver: DataFrame, sink: Sink, pace: Pace = DRAIN, threshold: float = 0.02
 ) -> StreamingQuery:
     """Append an alert for each closed window more than ``threshold`` off the symbol's last one."""
+    sink.require_paired(silver.sparkSession)
     gold = windows.to_gold(market.priced_trades(silver))
     means = gold.withColumnRenamed("moving_avg_price", "avg_price").select(_WINDOW_MEAN.names)
     detector = JumpDetector(sink, threshold)

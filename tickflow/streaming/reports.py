@@ -1,29 +1,27 @@
 """A daily report that follows Gold as it grows, in place of a timer and a check for new files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import utc_date
 from tickflow.plans.reporting import write_daily_report
-from tickflow.schemas import GOLD
-from tickflow.sources.tables import Table
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
 
 
 def start_report_refresh(
-    spark: SparkSession, gold: str, sink: Sink, pace: Pace = DRAIN
+    new_windows: DataFrame, gold: str, sink: Sink, pace: Pace = DRAIN
 ) -> StreamingQuery:
-    """Write the report of a day again whenever the Gold table gains windows of that day.
+    """Rewrite a day's report whenever a stream of the table ``gold`` adds windows to it.
 
     The days are computed afresh from the table, so there is no state and a replay does no harm.
     """
 
-    def refresh(new_windows: DataFrame, _batch_id: int) -> None:
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
         day = utc_date("window_start")
-        first, last = new_windows.agg(F.min(day), F.max(day)).first()
+        first, last = batch.agg(F.min(day), F.max(day)).first()
         if first is not None:
-            write_daily_report(new_windows.sparkSession, gold, sink.path, first, last).log()
+            write_daily_report(batch.sparkSession, gold, sink.path, first, last).log()
 
-    return start_batches(Table(gold, GOLD).stream(spark), "report", refresh, sink.checkpoint, pace)
+    return start_batches(new_windows, "report", refresh, sink.checkpoint, pace)

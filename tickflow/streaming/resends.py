@@ -59,6 +59,7 @@ def start_deduplicated_gold(
     silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
     """Append closed windows in which rows that differ only in ingest time are one trade."""
+    sink.require_paired(silver.sparkSession)
     trades = silver.select(TRADE.names)
     job = DeduplicatedGold(sink, windowing)
     return start_batches(trades, "deduplicated_gold", job.handle, sink.checkpoint, pace)

@@ -62,6 +62,12 @@ class Sink:
         root = root.rstrip("/")
         return cls(f"{root}/{name}", f"{root}/checkpoints/{name}")
 
+    def require_paired(self, spark: SparkSession) -> None:
+        """Refuse a new checkpoint on an old table, which would skip batches as already written."""
+        table, checkpoint = Location(spark, self.path), Location(spark, self.checkpoint)
+        if table.has_entries() and not checkpoint.has_entries():
+            raise ValueError(f"{self.path} is in use, but not by a stream at {self.checkpoint}")
+
 
 def start(
     spark: SparkSession,
@@ -88,6 +94,7 @@ def start_append(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once. Readers see finished batches only."""
+    sink.require_paired(rows.sparkSession)
     writer = rows.writeStream.outputMode("append").format("parquet")
     writer = writer.options(path=sink.path, **WRITE_OPTIONS)
     return start(rows.sparkSession, writer, stage, sink.checkpoint, pace, settings)

@@ -75,7 +75,9 @@ class DeliveryGate:
 
     def start(self, silver: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Start judging a stream of Silver trades."""
-        return start_batches(silver, "gate", self.handle, f"{self.root}/checkpoint", pace)
+        sink = Sink(self.released.path, f"{self.root}/checkpoint")
+        sink.require_paired(silver.sparkSession)
+        return start_batches(silver, "gate", self.handle, sink.checkpoint, pace)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Judge and route one batch. Deliveries that piled up are still judged one by one."""

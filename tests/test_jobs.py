@@ -138,3 +138,13 @@ def test_compaction_of_a_whole_table(spark, data_dir):
 def test_a_job_refuses_to_write_over_its_input(spark, tmp_path, bronze, target):
     with pytest.raises(ValueError, match="overlap"):
         rebuild.rebuild_silver(spark, bronze, f"{tmp_path}/{target}")
+
+
+@pytest.mark.parametrize("target", ["home", "home/notes.txt"])
+def test_a_mistyped_target_destroys_nothing(spark, tmp_path, bronze, target):
+    notes = tmp_path / "home" / "notes.txt"
+    notes.parent.mkdir()
+    notes.touch()
+    with pytest.raises(ValueError, match="holds notes.txt"):
+        rebuild.rebuild_silver(spark, bronze, f"{tmp_path}/{target}")
+    assert notes.is_file()

@@ -49,7 +49,6 @@ def pair_correlations(
 
     ``block_symbols`` and ``slice_windows`` set the size of a tile and do not change the result.
     """
-    moments = _tiles(materialize(history.returns(gold)), min_shared, block_symbols, slice_windows)
     pair = Window.partitionBy("x", "y")
     n = F.col("n")
 
@@ -60,7 +59,8 @@ def pair_correlations(
     spread = F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y"))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pooled("x", "y") / spread))
     return (
-        moments.groupBy("low_block", "high_block", "slice")
+        _tiles(gold, min_shared, block_symbols, slice_windows)
+        .groupBy("low_block", "high_block", "slice")
         .applyInArrow(_tile_moments, _MOMENTS)
         # Measured from one of their own, the means of a constant series are exactly 0.
         .withColumns({mean: F.col(mean) - F.min(mean).over(pair) for mean in ("mean_x", "mean_y")})
@@ -91,14 +91,13 @@ def comoving_groups(
     )
 
 
-def _tiles(
-    returns: DataFrame, min_shared: int, block_symbols: int, slice_windows: int
-) -> DataFrame:
+def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows: int) -> DataFrame:
     """Each symbol's returns in one slice as an array, once for every tile that needs them."""
-    windows = returns.agg(F.approx_count_distinct("window_start")).first()[0]
+    windows = gold.agg(F.approx_count_distinct("window_start")).first()[0]
     point = F.struct(F.unix_micros("window_start").alias("time"), "log_return")
     series = materialize(
-        returns.withColumn("slice", _bucket("window_start", _parts(windows, slice_windows)))
+        history.returns(gold)
+        .withColumn("slice", _bucket("window_start", _parts(windows, slice_windows)))
         .groupBy("symbol", "slice")
         .agg(F.collect_list(point).alias("points"))
     )

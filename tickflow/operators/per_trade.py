@@ -10,16 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, floor_time, micros_into, utc_date
+from tickflow.functions.times import HOUR, MINUTE, floor_time, micros_into, utc_date
 from tickflow.operators.joins import lookup
 from tickflow.operators.market import priced_trades
 from tickflow.operators.series import Series, previous, running_sum
 from tickflow.operators.windows import WINDOW_SECONDS, window_end
-from tickflow.sources.scratch import materialize
 
-# A slice is crowded if it has more than this many rows, and more than this share of all rows.
-MAX_SLICE_ROWS = 100_000
-_MAX_SLICE_SHARE = 0.001
+# A symbol's hour is too crowded for one task if it has more rows than this.
+MAX_SLICE_ROWS = 5_000_000
+# So it is if it has more than this share of all rows, unless it is small all the same.
+_MAX_SLICE_SHARE = 0.01
+_SMALL_SLICE_ROWS = 50_000
 
 _INSTANT = ["symbol", "trade_timestamp"]
 
@@ -31,15 +32,11 @@ def running_vwap(silver: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> Dat
         .where(F.col("volume") > 0)
         .withColumns({"weight": F.col("volume"), "amount": F.col("price") * F.col("volume")})
     )
-    day = Series(["symbol", "day"], "trade_timestamp", floor_time("trade_timestamp", MINUTE))
-
-    def so_far(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("day", utc_date("trade_timestamp"))
-        return day.scan(
-            dated, total_weight=running_sum("weight"), total_amount=running_sum("amount")
-        )
-
-    return _with_totals(weighted, so_far, MINUTE, max_slice_rows).select(
+    if _is_crowded(weighted, HOUR, max_slice_rows):
+        totals = _per_instant(weighted, lambda instants: _so_far(instants, MINUTE))
+    else:
+        totals = _so_far(weighted, HOUR)
+    return totals.select(
         "trade_id",
         "symbol",
         "price",
@@ -55,7 +52,10 @@ def trailing_average(
 ) -> DataFrame:
     """Each trade with the count and mean price of its symbol's trades in the last ``seconds``."""
     weighted = priced_trades(silver).withColumns({"weight": F.lit(1), "amount": F.col("price")})
-    totals = _with_totals(weighted, lambda rows: _trailing(rows, seconds), seconds, max_slice_rows)
+    if _is_crowded(weighted, max(HOUR, seconds), max_slice_rows):
+        totals = _per_instant(weighted, lambda instants: _trailing(instants, seconds))
+    else:
+        totals = _trailing(weighted, seconds)
     return totals.select(
         "trade_id",
         "symbol",
@@ -69,7 +69,7 @@ def trailing_average(
 def against_last_window(silver: DataFrame) -> DataFrame:
     """Each trade's price over the mean of its symbol's last finished window, however long ago."""
     trades = priced_trades(silver).withColumn("window_end", window_end())
-    means = materialize(trades.groupBy("symbol", "window_end").agg(F.avg("price").alias("mean")))
+    means = trades.groupBy("symbol", "window_end").agg(F.avg("price").alias("mean"))
     history = Series(["symbol"], "window_end", utc_date("window_end"))
     earlier = history.scan(
         means, reference_end=previous("window_end"), reference_price=previous("mean")
@@ -85,27 +85,30 @@ def against_last_window(silver: DataFrame) -> DataFrame:
     )
 
 
-def _with_totals(
-    trades: DataFrame,
-    add_totals: Callable[[DataFrame], DataFrame],
-    slice_seconds: int,
-    max_slice_rows: int,
-) -> DataFrame:
-    """Add ``total_weight`` and ``total_amount``, also when a slice is too crowded for one task.
+def _is_crowded(trades: DataFrame, seconds: int, max_slice_rows: int) -> bool:
+    """Whether some symbol has too many trades in a slice of ``seconds`` to sort them in a task."""
+    slices = trades.groupBy("symbol", floor_time("trade_timestamp", seconds)).count()
+    largest, total = slices.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest > min(max_slice_rows, max(_SMALL_SLICE_ROWS, _MAX_SLICE_SHARE * total))
 
-    Trades of one symbol and instant share their totals. In a crowded table they are therefore
-    summed per instant first, which bounds a slice by the microseconds in it, and the totals are
-    joined back.
+
+def _per_instant(trades: DataFrame, add_totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Work out the totals once per symbol and instant, and join them back to the trades.
+
+    Tied trades share their totals. Summing them first bounds a slice by the microseconds in it.
     """
-    slices = trades.groupBy("symbol", floor_time("trade_timestamp", slice_seconds)).count()
-    largest, total = slices.agg(F.max("count"), F.sum("count")).first()
-    if largest is None or largest <= max(max_slice_rows, _MAX_SLICE_SHARE * total):
-        return add_totals(trades)
     instants = trades.groupBy(*_INSTANT).agg(*[F.sum(c).alias(c) for c in ("weight", "amount")])
     totals = add_totals(instants).select(*_INSTANT, "total_weight", "total_amount")
     return lookup(trades, totals, _INSTANT)
 
 
+def _so_far(rows: DataFrame, slice_seconds: int) -> DataFrame:
+    """Totals from the start of the symbol's day up to each row."""
+    day = Series(["symbol", "day"], "trade_timestamp", floor_time("trade_timestamp", slice_seconds))
+    dated = rows.withColumn("day", utc_date("trade_timestamp"))
+    return day.scan(dated, total_weight=running_sum("weight"), total_amount=running_sum("amount"))
+
+
 def _trailing(rows: DataFrame, seconds: int) -> DataFrame:
     """Totals over the last ``seconds``: the start of a row's slice plus the end of the one before.
 

@@ -38,6 +38,7 @@ WRITE_OPTIONS = {
     **{f"parquet.enable.dictionary#{column}": "false" for column in _NEARLY_UNIQUE},
 }
 
+_BATCH_COMMIT_MARKER = "_SUCCESS"
 _STREAM_COMMIT_LOG = "_spark_metadata"
 
 
@@ -87,7 +88,9 @@ class Table:
         return reader.parquet(path).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. A path with other content is refused."""
+        if strays := self._strays(rows.sparkSession):
+            raise ValueError(f"{self.path} is not this table: it holds {strays[0]}")
         options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
         self._write(rows, "overwrite", partitionOverwriteMode="static", **options)
 
@@ -101,6 +104,14 @@ class Table:
         """Add ``rows`` to the table."""
         self._write(rows, "append")
 
+    def _strays(self, spark: SparkSession) -> list[str]:
+        """The names at the path that no write of this table would have left there."""
+        folder = Location(spark, self.path)
+        if (folder / _BATCH_COMMIT_MARKER).exists():
+            return []
+        own = (f"{self.partition_by}=" if self.partition_by else "part-", "_", ".")
+        return [name for name in folder.names() if not name.startswith(own)]
+
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         spark = rows.sparkSession
         if Location(spark, f"{self.path}/{_STREAM_COMMIT_LOG}").exists():

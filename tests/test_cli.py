@@ -1,7 +1,11 @@
 """The command line, run within the test session."""
 
 import inspect
+import os
+import signal
+import time
 from datetime import date
+from threading import Thread
 
 import pytest
 
@@ -29,6 +33,22 @@ def test_from_trades_to_report(spark, tmp_path, run, capsys):
     assert_rows(written, [(date(2024, 1, 1), "A", 1, 2, 15, 15, 15)])
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM], ids=["Ctrl-C", "termination"])
+def test_a_signal_stops_the_lake_cleanly_and_it_resumes(spark, tmp_path, run, number):
+    def signal_once_started():
+        while not spark.streams.active:
+            time.sleep(0.05)
+        os.kill(os.getpid(), number)
+
+    add_file(tmp_path / "trades", TRADE, [trade(0)[:5], trade(60)[:5]])
+    assert run("publisher --source @/trades --folder @/topic --checkpoint @/sent --drain") == 0
+    Thread(target=signal_once_started, daemon=True).start()
+    assert run("lake --folder @/topic --root @/lake") == 0
+    assert not spark.streams.active
+    assert run("lake --folder @/topic --root @/lake --drain") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/gold/financial_metrics"), [window(0)])
+
+
 def test_a_single_stage_with_metrics(spark, tmp_path, run):
     add_file(tmp_path / "bronze", BRONZE, [('{"price": 1}', 0), ("{}", 0)])
     assert run("silver --source @/bronze --table @/out --checkpoint @/c --drain --metrics @/m") == 0

@@ -62,7 +62,7 @@ class Commands:
 
     def add(self, name: str, documented: object, run: Run) -> ArgumentParser:
         """Add a command that calls ``run`` and is described by the docstring of ``documented``."""
-        text = inspect.getdoc(documented)
+        text = inspect.getdoc(documented).replace("``", "")
         command = self._commands.add_parser(
             name,
             help=text.splitlines()[0],

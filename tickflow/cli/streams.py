@@ -1,11 +1,13 @@
-"""Commands for the streams. Each runs until it is stopped or, with ``--drain``, has caught up."""
+"""Commands for the feed. A stream runs until it is stopped or, with ``--drain``, has caught up."""
 
 import inspect
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
+from threading import Event, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,17 +36,22 @@ STAGES = {
     "price-jumps": (SILVER, alerts.start_price_jumps),
 }
 
+_STOP_POLL_SECONDS = 0.2
+
 
 def add_commands(commands: Commands) -> None:
     def add(name: str, documented: object, run: Run, *groups: Callable) -> ArgumentParser:
-        command = commands.add(name, documented, partial(_recorded, run))
+        command = commands.add(name, documented, partial(_supervised, run))
         for add_options in (*groups, _pace_options):
             add_options(command)
         return command
 
-    publish = add("publish", _publish, _publish, _topic_options)
+    publish = commands.add("publish", publish_trades, _publish)
+    publish.set_defaults(max_files=None)
+    _topic_options(publish)
     publish.add_argument("--trades", required=True, help="the table of trades")
-    publish.add_argument("--checkpoint", help="publish as a stream, which sends only what is new")
+    publisher = add("publisher", stages.start_publisher, _publisher, _source_option, _topic_options)
+    publisher.add_argument("--checkpoint", required=True, help="where to note what has been sent")
 
     lake = add("lake", Lake.run, _lake, _topic_options, _window_options)
     places = lake.add_mutually_exclusive_group(required=True)
@@ -67,18 +74,44 @@ def add_commands(commands: Commands) -> None:
     add("delivery-gate", screening.DeliveryGate, _delivery_gate, *checks)
 
 
-def _recorded(run: Run, spark: SparkSession, args: Namespace) -> None:
-    with recording_progress(spark, args.metrics) if args.metrics else nullcontext():
+def _supervised(run: Run, spark: SparkSession, args: Namespace) -> None:
+    with (
+        recording_progress(spark, args.metrics) if args.metrics else nullcontext(),
+        nullcontext() if args.drain else _stopping_on_signals(spark),
+    ):
         run(spark, args)
 
 
+@contextmanager
+def _stopping_on_signals(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C or a request to terminate stop the block's streams, so that it ends normally."""
+    ended = Event()
+
+    def stop_streams() -> None:
+        while not ended.wait(_STOP_POLL_SECONDS):
+            for query in spark.streams.active:
+                query.stop()
+
+    def handle(*_: object) -> None:
+        # A signal arrives in the middle of a call to Spark, so this thread cannot make another.
+        Thread(target=stop_streams, daemon=True).start()
+
+    before = {number: signal.signal(number, handle) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        ended.set()
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish a table of trades as JSON messages."""
-    if args.checkpoint:
-        trades = Table(args.trades, TRADE).stream(spark, args.max_files)
-        wait(stages.start_publisher(trades, _topic(args), args.checkpoint, _pace(args)))
-    else:
-        publish_trades(spark, args.trades, _topic(args))
+    publish_trades(spark, args.trades, _topic(args))
+
+
+def _publisher(spark: SparkSession, args: Namespace) -> None:
+    trades = _source(spark, args, TRADE)
+    wait(stages.start_publisher(trades, _topic(args), args.checkpoint, _pace(args)))
 
 
 def _lake(spark: SparkSession, args: Namespace) -> None:

@@ -104,7 +104,10 @@ def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str], chang
     """
     spark = changes.sparkSession
     staged = table.stage(changes)
-    if shared := table.version(spark).slots.keys() & staged.partitions(spark):
+    touched = staged.partitions(spark)
+    if not touched:
+        return
+    if shared := table.version(spark).slots.keys() & touched:
         changed = staged.read(spark).where(F.col(table.partition_by).cast("string").isin(shared))
         stored = table.read(spark, shared)
         staged.append(null_safe_join(stored, changed.select(*keys), keys, "left_anti"))

@@ -31,7 +31,7 @@ _NEARLY_UNIQUE = (
     "ingest_timestamp",
     "moving_avg_price",
 )
-# At its lowest level, Zstandard writes trades as fast as Snappy does, in 40% less space.
+# At its lowest level, Zstandard writes trades about as fast as Snappy, in 40% less space.
 WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",

@@ -2,8 +2,8 @@
 
 Overwriting a partition with rows read from it would lose them in a crash. So a change is written
 to a spare folder of the table, a slot, and takes effect when a small manifest names that slot as
-the home of the partitions in it. Slots that no manifest names are written again by later changes.
-A table must have one writer at a time.
+the home of the partitions in it. A slot is used again once none of its partitions is current, so
+the table does not grow with the number of changes to a day. It must have one writer at a time.
 """
 
 import json

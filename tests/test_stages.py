@@ -1,6 +1,7 @@
 """The streaming stages: watermarks, restarts and running until stopped."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.helpers import (
     trade,
     window,
 )
+from tickflow.operators import lateness, windows
 from tickflow.queries import feed
 from tickflow.queries.dataset import TRADE_MESSAGES
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
@@ -158,3 +160,25 @@ def test_a_replay_delivers_each_row_once_and_in_its_turn(spark, tmp_path, stored
     replay(spark, table, cut_at("trade_timestamp", at(10), at(11), at(20)), drain)
     assert seen == [1, 3, 3, 6]
     assert_rows(Table(out.path, SILVER).read(spark), trades)
+
+
+def test_the_lateness_report_foretells_what_a_real_stream_writes(spark, tmp_path):
+    rng = random.Random(11)
+    trades = [trade(time, ingested=239) for time in (600, None)]
+    for ingested in range(240):
+        time = ingested - rng.choice([0, 0, 0, 30, 60, 100])
+        trades.append(trade(time, rng.choice(["A", None]), rng.uniform(9, 11), ingested=ingested))
+    table = Table(add_file(tmp_path / "silver", SILVER, trades), SILVER)
+    sink, minutes = Sink.under(str(tmp_path), "gold"), map(at, (60, 120, 180))
+    replay(
+        spark,
+        table,
+        cut_at("ingest_timestamp", *minutes),
+        lambda silver: wait(stages.start_gold(silver, sink)),
+    )
+
+    complete = {row[:3]: row[3:] for row in fetch(windows.to_gold(table.read(spark)))}
+    streamed = {row[:3]: row[5:7] for row in fetch(lateness.corrections(table.read(spark)))}
+    expected = [(*key, *figures) for key, figures in (complete | streamed).items() if figures[0]]
+    assert streamed
+    assert_rows(Table(sink.path, GOLD).read(spark), [row for row in expected if row[0] < 600])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import MINUTE, floor_time, shift, utc_date
 from tickflow.operators.joins import lookup
 from tickflow.operators.series import Series, earlier_max
-from tickflow.operators.windows import DELAY_SECONDS, window_end
+from tickflow.operators.windows import DELAY_SECONDS, window_end, window_start
 from tickflow.schemas import SILVER
 from tickflow.sources.scratch import materialize
 
@@ -25,6 +25,29 @@ def late_trades(
     )
 
 
+def corrections(
+    silver: DataFrame, delay_seconds: int = DELAY_SECONDS, batch_seconds: int = MINUTE
+) -> DataFrame:
+    """The windows that lose trades: their true figures, and those that a stream would write.
+
+    The streamed price is null where every trade is late, so that the window is missing from Gold.
+    """
+    trades = _in_batches(silver, batch_seconds)
+    in_time = ~_is_late(delay_seconds).eqNullSafe(True)
+    return (
+        _with_high_water(trades, _summarize(trades))
+        .groupBy(window_start().alias("window_start"), "window_end", "symbol")
+        .agg(
+            F.avg("price").alias("moving_avg_price"),
+            F.sum("volume").alias("total_volume"),
+            F.avg(F.when(in_time, F.col("price"))).alias("streamed_price"),
+            F.sum(F.when(in_time, F.col("volume"))).alias("streamed_volume"),
+            F.count_if(~in_time).alias("late_trades"),
+        )
+        .where(F.col("late_trades") > 0)
+    )
+
+
 def delay_costs(silver: DataFrame, delays: Sequence[int], batch_seconds: int = MINUTE) -> DataFrame:
     """For each candidate delay in seconds, the trades it drops and the Gold rows they belong to."""
     trades = _in_batches(silver, batch_seconds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, floor_time
+from tickflow.functions.times import MINUTE, floor_time, utc_date
 from tickflow.operators import refine
 from tickflow.operators.joins import lookup
 from tickflow.operators.messages import land
@@ -58,6 +58,18 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, threshold: int = 100)
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a reader back on a partition, so that it read messages again."""
+    keys = ["consumer_group", "partition_id"]
+    moves = commits.groupBy(*keys, "committed_at").agg(F.max("next_offset").alias("to_offset"))
+    return (
+        Series(keys, "committed_at", utc_date("committed_at"))
+        .scan(moves, from_offset=previous("to_offset"))
+        .where(F.col("to_offset") < F.col("from_offset"))
+        .select(*keys, "committed_at", "from_offset", "to_offset")
+    )
+
+
 def backlog(
     messages: DataFrame,
     commits: DataFrame,

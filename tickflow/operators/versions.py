@@ -7,6 +7,7 @@ window it is combined before the shuffle, so a placeholder id with many rows is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import seconds_between, utc_date
 from tickflow.operators.joins import can_broadcast
 from tickflow.schemas import SILVER
 
@@ -24,6 +25,34 @@ def first_arrivals(silver: DataFrame) -> DataFrame:
     return anonymous.withColumn("copies", F.lit(1).cast("long")).unionByName(identified)
 
 
+def repeat_kinds(silver: DataFrame) -> DataFrame:
+    """The ids that came more than once, by the day of their first arrival and how they repeat.
+
+    An id is 'revised' if its rows describe different trades, 'resent' if only their ingest times
+    differ, and 'copied' if they are equal. ``longest_seconds`` is the widest span of ingest times.
+    """
+    content = F.struct("symbol", "price", "volume", "trade_timestamp")
+    first, last = F.min("ingest_timestamp"), F.max("ingest_timestamp")
+    kind = F.when(F.min(content) != F.max(content), "revised").when(first < last, "resent")
+    return (
+        silver.where(F.col("trade_id").isNotNull())
+        .groupBy("trade_id")
+        .agg(
+            utc_date(first).alias("ingest_date"),
+            kind.otherwise("copied").alias("repeat_kind"),
+            (F.count("*") - 1).alias("extra_rows"),
+            seconds_between(first, last).alias("seconds"),
+        )
+        .where(F.col("extra_rows") > 0)
+        .groupBy("ingest_date", "repeat_kind")
+        .agg(
+            F.count("*").alias("trade_ids"),
+            F.sum("extra_rows").alias("extra_rows"),
+            F.max("seconds").alias("longest_seconds"),
+        )
+    )
+
+
 def latest_versions(silver: DataFrame) -> DataFrame:
     """The last ingested row of each id. Rows without an id are left out."""
     row = F.struct("ingest_timestamp", "price", "volume", "trade_timestamp", "symbol")

@@ -57,6 +57,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(TRADE_MESSAGES.read(spark, data_dir), commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times that a reader was moved back, which explain sudden lag and repeated rows."""
+    return offsets.rewinds(CONSUMER_COMMITS.read(spark, data_dir))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ranges of offsets missing from the topic, as evidence of lost messages."""
     return offsets.gaps(TRADE_MESSAGES.read(spark, data_dir))
@@ -67,6 +72,11 @@ def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_trades(SILVER_TRADES.read(spark, data_dir))
 
 
+def gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the Gold rows that late trades leave wrong or missing, as streamed and as they are."""
+    return lateness.corrections(SILVER_TRADES.read(spark, data_dir))
+
+
 def watermark_delay_tuning(
     spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from tickflow.queries.common_sql import (
     LANDED_MESSAGES,
     SILVER_COLUMNS,
+    WINDOW,
     WINDOW_END,
     parsed,
     with_high_water,
@@ -76,6 +77,14 @@ SELECT consumer_group, partition_id, max(message_offset) + 1 AS end_offset, comm
        count(*) FILTER (unread) > 100 AS falling_behind
 FROM readings GROUP BY ALL"""
 
+CONSUMER_REWINDS = """
+SELECT consumer_group, partition_id, committed_at,
+       lag(max(next_offset)) OVER (PARTITION BY consumer_group, partition_id ORDER BY committed_at)
+           AS from_offset,
+       max(next_offset) AS to_offset
+FROM consumer_commits GROUP BY consumer_group, partition_id, committed_at
+QUALIFY to_offset < from_offset"""
+
 TOPIC_OFFSET_GAPS = """
 SELECT partition_id, lag(message_offset) OVER w + 1 AS first_missing,
        message_offset - 1 AS last_missing, message_offset - first_missing AS missing_count,
@@ -87,6 +96,17 @@ LATE_TRADES = f"""
 SELECT {SILVER_COLUMNS}, {WINDOW_END} AS window_end, high_water - INTERVAL 30 SECOND AS watermark
 FROM {_BY_MINUTE} WHERE window_end <= watermark"""
 
+GOLD_CORRECTIONS = f"""
+SELECT window_start, window_end, symbol, avg(price) AS moving_avg_price,
+       sum(volume)::BIGINT AS total_volume, avg(price) FILTER (NOT late) AS streamed_price,
+       (sum(volume) FILTER (NOT late))::BIGINT AS streamed_volume,
+       count(*) FILTER (late) AS late_trades
+FROM (
+    SELECT *, {WINDOW} AS window_start, {WINDOW_END} AS window_end,
+           coalesce(window_end <= high_water - INTERVAL 30 SECOND, false) AS late
+    FROM {_BY_MINUTE})
+GROUP BY ALL HAVING late_trades > 0"""
+
 WATERMARK_DELAY_TUNING = f"""
 SELECT delay_seconds, count(*) FILTER (late) AS late_trades,
        count(*) FILTER (late) / nullif(count(trade_timestamp), 0) AS late_share,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import clipping, quality, refine, rejects
+from tickflow.operators import clipping, quality, refine, rejects, versions
 from tickflow.plans import rebuild, screening
 from tickflow.queries.dataset import BRONZE_TRADES, LISTED_SYMBOLS, SILVER_TRADES
 from tickflow.sources.scratch import run_folder
@@ -41,6 +41,11 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile(SILVER_TRADES.read(spark, data_dir))
 
 
+def repeated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ids that were copied, resent or revised, to choose how to deduplicate them."""
+    return versions.repeat_kinds(SILVER_TRADES.read(spark, data_dir))
+
+
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find traded symbols that are not listed, with the ticker that each probably means."""
     listings = LISTED_SYMBOLS.read(spark, data_dir)

@@ -64,6 +64,17 @@ SILVER_PROFILE = " UNION ALL ".join(
     for name in ("trade_id", "symbol", "price", "volume", "trade_timestamp")
 )
 
+REPEATED_TRADES = """
+SELECT ingest_date, repeat_kind, count(*) AS trade_ids, sum(n - 1)::BIGINT AS extra_rows,
+       max(seconds) AS longest_seconds
+FROM (
+    SELECT min(ingest_timestamp)::DATE AS ingest_date, count(*) AS n,
+           (max(epoch_us(ingest_timestamp)) - min(epoch_us(ingest_timestamp))) / 1e6 AS seconds,
+           CASE WHEN count(DISTINCT (symbol, price, volume, trade_timestamp)) > 1 THEN 'revised'
+                WHEN seconds > 0 THEN 'resent' ELSE 'copied' END AS repeat_kind
+    FROM silver_trades WHERE trade_id IS NOT NULL GROUP BY trade_id HAVING n > 1)
+GROUP BY ALL"""
+
 UNLISTED_SYMBOLS = """
 SELECT t.symbol, count(*) AS trade_count, min(ingest_timestamp) AS first_seen,
        max(ingest_timestamp) AS last_seen, l.symbol AS likely_symbol

@@ -144,7 +144,10 @@ def _days(rows: DataFrame, day: Column) -> set[str]:
 
 def _fill(spark: SparkSession, source: Table, store: VersionedTable, time: str) -> VersionedTable:
     require_apart(spark, source.path, store.path)
+    change_id, version = f"copy of {source.path}", store.version(spark)
+    if version.change_id not in (None, change_id):
+        raise ValueError(f"{store.path} is in use; a copy would undo '{version.change_id}'")
     unmerged = {name: F.lit(None).cast("string") for name in _AUDIT}
     rows = source.read(spark).withColumns({**unmerged, store.partition_by: utc_date(time)})
-    store.commit(spark, store.stage(rows), f"copy of {source.path}", store.version(spark).slots)
+    store.commit(spark, store.stage(rows), change_id, replaced=version.slots)
     return store

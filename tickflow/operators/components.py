@@ -23,7 +23,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _smallest_neighbors(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+    smallest = edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+    # A hub's edges are split over tasks only if both sides of their join are shuffled afresh.
+    return materialize(smallest).hint("merge")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

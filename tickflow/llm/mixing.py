@@ -10,6 +10,7 @@ The landing then rounds the last few chances of each source.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _LANDING_SIZE = 16
 # To the landing, one document too many or too few is as bad as this share of a mean one's words.
 _DOCUMENT_COST = 0.05
+# The steps of a flight in which the longest open document moves against all others.
+_LEADING_STEPS = 32
 _TOLERANCE = 1e-9
 # Spark's increasing ids hold the partition above this many bits, and the row in it below them.
 _ROW_BITS = 33
@@ -89,22 +92,23 @@ def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle all but a few ``chances``, keeping their sum and their sum weighted by ``sizes``.
 
-    Each step moves three open chances along the direction that keeps both sums, until one of them
-    reaches 0 or 1. It goes forth or back with odds that leave every expected value as it was.
-    Disjoint triples move at once, and the last ones in the array are always among them.
+    The longest documents go first, each against all the others, while there are still enough of
+    those to make up for it. The rest move in triples of neighbors, many at once.
     """
     chances = chances.copy()
-    while len(unsettled := np.flatnonzero((chances > 0) & (chances < 1))) > _LANDING_SIZE:
-        count = min(len(unsettled) // 3, len(unsettled) - _LANDING_SIZE)
-        triples = unsettled[-3 * count :].reshape(count, 3)
-        now = chances[triples]
-        direction = np.cross(np.ones(3), sizes[triples])
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        forth, back = _room(now, direction), _room(now, -direction)
-        step = np.where(random.random(count) * (forth + back) < back, forth, -back)
-        moved = now + step[:, None] * direction
-        chances[triples] = np.where(abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
-    return chances
+    for turn in count():
+        unsettled = np.flatnonzero((chances > 0) & (chances < 1))
+        if len(unsettled) <= _LANDING_SIZE:
+            return chances
+        if turn < _LEADING_STEPS:
+            groups = unsettled[None]
+            directions = _against_all(chances[unsettled], sizes[unsettled])[None]
+        else:
+            triples = min(len(unsettled) // 3, len(unsettled) - _LANDING_SIZE)
+            groups = unsettled[-3 * triples :].reshape(triples, 3)
+            directions = np.cross(np.ones(3), sizes[groups])
+            directions[~directions.any(axis=1)] = (1, -1, 0)
+        chances[groups] = _step(chances[groups], directions, random)
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -121,11 +125,34 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
-def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each row of chances can move in its direction and stay between 0 and 1."""
-    gap = np.where(direction > 0, 1 - chances, chances)
+def _against_all(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A move of the longest document alone, projected onto the null space of the constraints.
+
+    The projection is weighted, so the nearer a chance is to 0 or 1, the less it gives way.
+    """
+    leeway = np.sqrt(chances * (1 - chances))
+    constraints, _ = np.linalg.qr(np.column_stack([leeway, leeway * sizes]))
+    direction = -constraints @ constraints[sizes.argmax()]
+    direction[sizes.argmax()] += 1
+    if direction[sizes.argmax()] < _TOLERANCE:
+        # All others have one size, so the longest cannot move. Two of them trade chances instead.
+        return np.bincount(np.argsort(sizes)[:2], [1, -1], len(sizes))
+    return leeway * direction
+
+
+def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row of chances along its direction until one of them reaches 0 or 1.
+
+    It goes forth or back with the odds that leave every expected value as it was.
+    """
     with np.errstate(divide="ignore"):
-        return (gap / abs(direction)).min(axis=1)
+        forth, back = (
+            (np.where(way > 0, 1 - chances, chances) / abs(way)).min(axis=1)
+            for way in (directions, -directions)
+        )
+    distance = np.where(random.random(len(chances)) * (forth + back) < back, forth, -back)
+    moved = chances + distance[:, None] * directions
+    return np.where(abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
 
 
 def _draw(rows: DataFrame, largest: int, block_rows: int, seed: int) -> DataFrame:
@@ -180,7 +207,7 @@ def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Raise the words per unit of weight until the sources, within their limits, fill the budget."""
+    """Raise the words per unit of weight until the sources, up to their limits, fill the budget."""
     weight, limit, level = F.col("weight"), F.col("source_size") * float(max_epochs), 0.0
     while True:
         is_full = limit <= weight * level

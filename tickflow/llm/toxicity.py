@@ -27,19 +27,19 @@ _STEM_LETTERS = (4, 5, 6)
 _SIGNIFICANT = 10.83
 # A term that tells nothing alone is kept, as context for others, if this many examples have it.
 _MIN_CONTEXT_EXAMPLES = 20
+_SKETCH_TERMS = 8
 
 _BATCH_ROWS = 256
 _STEPS = 1500
-_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.1
-# The absolute weights and the squared factors are added to the total loss, times these.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 1.0
+_WEIGHT_RATE, _FACTOR_RATE = 0.05, 0.003
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 10.0
 
 
 class ToxicityModel(NamedTuple):
     """The hashed ``terms`` in order, each with one of ``weights`` and a row of ``factors``."""
 
     terms: np.ndarray
-    bias: float
+    bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
@@ -62,11 +62,12 @@ def train(
 
     If there are more than ``max_examples`` labels, a sample of about that many is used. Spark
     counts the terms of all examples and keeps ``max_terms``: those that go with toxicity by
-    themselves, and then the commonest, which may do so in pairs. The fit sees one bit for each
-    example and kept term, 13 MB at the defaults. Each term has ``rank`` factors.
+    themselves, and then the commonest, which may do so in pairs. One task fits the model to a bit
+    for each example and kept term, 13 MB at the defaults. Each term has ``rank`` factors.
 
-    Labels that are null or match no document teach nothing. Rows that share a ``doc_id`` make one
-    example, which is toxic if any of its labels is. Without examples, every text scores one half.
+    Labels that are null or match no document teach nothing, and copies of a text count about once.
+    Rows that share a ``doc_id`` make one example, which is toxic if any of its labels is. Without
+    examples, every text scores one half.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     sample = labels.where(in_sample(max_examples, labels.count(), "doc_id"))
@@ -74,8 +75,8 @@ def train(
     # The sample's size is bounded, so the documents need not be shuffled to meet it.
     labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
     hashed = map_texts(_hash_terms, "text", "array<int>").alias("terms")
-    examples = one_row_per_id(stored(labelled.select("doc_id", "toxic", hashed)))
-    terms = _choose_terms(examples, max_terms)
+    examples = _thin_out_copies(one_row_per_id(stored(labelled.select("doc_id", "toxic", hashed))))
+    terms, penalties = _choose_terms(examples, max_terms)
 
     @F.arrow_udf("binary")
     def as_bits(lists: pa.Array) -> pa.Array:
@@ -83,11 +84,17 @@ def train(
         rows = [row.tobytes() for block in blocks for row in np.packbits(block > 0, axis=1)]
         return pa.array(rows, pa.binary())
 
-    table = examples.select("doc_id", "toxic", as_bits("terms").alias("bits")).toArrow()
-    table = table.sort_by("doc_id")
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
-    bits = bits.reshape(len(table), -(-len(terms) // 8))
-    return _fit(terms, bits, table["toxic"].to_numpy(), rank)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        toxic = np.array([toxic for _, toxic, _ in rows], bool)
+        bits = np.frombuffer(b"".join(bits for _, _, bits in rows), np.uint8)
+        model = _fit(terms, penalties, bits.reshape(len(rows), -(-len(terms) // 8)), toxic, rank)
+        yield pa.record_batch({"values": [part.ravel().astype(np.float32) for part in model[1:]]})
+
+    packed = examples.select("doc_id", "toxic", as_bits("terms").alias("bits")).repartition(1)
+    fitted = packed.mapInArrow(fit, "values array<float>").toArrow()["values"]
+    bias, weights, factors = (np.array(part, np.float32) for part in fitted.to_pylist())
+    return ToxicityModel(terms, bias, weights, factors.reshape(len(terms), rank))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,7 +152,24 @@ def _score_slice(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([model.probabilities(block) for block in blocks]))
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _thin_out_copies(examples: DataFrame) -> DataFrame:
+    """Keep the first of the examples that agree in their label and lowest or highest term hashes.
+
+    Otherwise every word of one much-copied toxic text would look toxic beyond doubt.
+    """
+    ends = [F.slice(terms, 1, _SKETCH_TERMS) for terms in (F.col("terms"), F.reverse("terms"))]
+    sketches = examples.select("doc_id", "toxic", F.posexplode(F.array(*ends)))
+    firsts = sketches.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    originals = stored(firsts.groupBy("doc_id").count().where(F.col("count") == len(ends)))
+    return examples.join(F.broadcast(originals), "doc_id", "left_semi")
+
+
+def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to keep, in order, and for each a penalty on its part in the model.
+
+    The penalty is the noise that a term's examples put into its gradient, so that common words do
+    not gain weight by chance. It is eased as far as the term is toxic beyond doubt.
+    """
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     rate = (toxic + 0.5) / (total + 1)
     counts = (
@@ -159,44 +183,59 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         return F.coalesce(2 * observed * F.log(observed / (seen * share)), F.lit(0.0))
 
     statistic = surprise(hits, rate) + surprise(seen - hits, 1 - rate)
-    evidence = F.when((hits > seen * rate) & (statistic >= _SIGNIFICANT), statistic)
-    useful = counts.where(evidence.isNotNull() | (seen >= _MIN_CONTEXT_EXAMPLES))
-    chosen = useful.orderBy(evidence.desc_nulls_last(), seen.desc(), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in chosen.select("term").collect()], np.int32))
-
+    evidence = F.when((hits > seen * rate) & (statistic >= _SIGNIFICANT), statistic / _SIGNIFICANT)
+    penalty = F.sqrt(seen * rate * (1 - rate)) / F.coalesce(evidence, F.lit(1.0)) ** 2 / (total + 1)
+    chosen = (
+        counts.where(evidence.isNotNull() | (seen >= _MIN_CONTEXT_EXAMPLES))
+        .orderBy(evidence.desc_nulls_last(), seen.desc(), "term")
+        .limit(max_terms)
+        .select("term", penalty.cast("float").alias("penalty"))
+        .toArrow()
+        .sort_by("term")
+    )
+    return chosen["term"].to_numpy(), chosen["penalty"].to_numpy()
 
-def _fit(terms: np.ndarray, bits: np.ndarray, toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimize the penalized logistic loss by proximal AdaGrad on random batches.
 
-    A term's penalty grows with the noise that its examples put into its gradient, so a common word
-    needs as much evidence as a rare one before it counts.
-    """
+def _fit(
+    terms: np.ndarray, penalties: np.ndarray, bits: np.ndarray, toxic: np.ndarray, rank: int
+) -> ToxicityModel:
+    """Minimize the logistic loss, plus penalties on absolute weights and on squared factors."""
     random, count = np.random.default_rng(0), len(toxic)
-    rate = (toxic.sum() + 0.5) / (count + 1)
+    bias = np.log([(toxic.sum() + 0.5) / (count - toxic.sum() + 0.5)])
     weights = np.zeros(len(terms), np.float32)
     factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    model = ToxicityModel(terms, float(np.log(rate / (1 - rate))), weights, factors)
-    if not len(terms):
-        return model
-
-    seen = np.column_stack([(bits >> shift & 1).sum(axis=0) for shift in range(7, -1, -1)])
-    noise = np.sqrt(seen.ravel()[: len(terms)] * rate * (1 - rate)) / count
-    bias_squares, weight_squares, factor_squares = 1e-12, 1e-12, 1e-12
-    for _ in range(_STEPS):
+    model = ToxicityModel(terms, bias, weights, factors)
+    for_bias, for_weights = _Adam(bias, _WEIGHT_RATE), _Adam(weights, _WEIGHT_RATE)
+    for_factors = _Adam(factors, _FACTOR_RATE)
+    for _ in range(_STEPS if len(terms) else 0):
         rows = random.choice(count, min(count, _BATCH_ROWS), replace=False)
-        present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
+        # An eighth of the terms is hidden each time, so that none leans on another being there.
+        shown = np.bitwise_or.reduce(random.integers(0, 256, (3, *bits[rows].shape), np.uint8))
+        present = np.unpackbits(bits[rows] & shown, axis=1, count=len(terms)).astype(np.float32)
         errors = ((model.probabilities(present) - toxic[rows]) / len(rows)).astype(np.float32)
         by_weight = errors @ present
-        by_factor = present.T @ (errors[:, None] * (present @ factors)) - by_weight[:, None] * factors
-
-        bias_squares += errors.sum() ** 2
-        weight_squares += by_weight**2
-        factor_squares += (by_factor**2).mean(axis=1)
-        model = model._replace(bias=model.bias - _WEIGHT_RATE * errors.sum() / bias_squares**0.5)
-        step = _WEIGHT_RATE / np.sqrt(weight_squares)
-        weights -= step * by_weight
-        weights[:] = np.sign(weights) * np.maximum(abs(weights) - step * _WEIGHT_PENALTY * noise, 0)
-        step = _FACTOR_RATE / np.sqrt(factor_squares)
-        factors -= step[:, None] * by_factor
-        factors /= (1 + step * _FACTOR_PENALTY * noise)[:, None]
+        by_factor = present.T @ (errors[:, None] * (present @ factors))
+        by_factor += (_FACTOR_PENALTY * penalties - by_weight)[:, None] * factors
+
+        for_bias.step(errors.sum())
+        shrink = for_weights.step(by_weight) * _WEIGHT_PENALTY * penalties
+        weights -= np.clip(weights, -shrink, shrink)
+        for_factors.step(by_factor)
     return model
+
+
+class _Adam:
+    """Moves ``values`` in place against their gradients, at a rate that falls to zero."""
+
+    def __init__(self, values: np.ndarray, rate: float) -> None:
+        self._values, self._rate = values, rate
+        self._taken, self._mean, self._square = 0, 0.0, 0.0
+
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        """Take a step, and return how far each value moved for a unit of gradient."""
+        self._taken += 1
+        self._mean += (gradient - self._mean) / min(self._taken, 10)
+        self._square += (gradient**2 - self._square) / min(self._taken, 200)
+        size = self._rate * (1 - self._taken / _STEPS) / (np.sqrt(self._square) + 1e-6)
+        self._values -= size * self._mean
+        return size

@@ -6,6 +6,7 @@ is longer than ``capacity / (j + 1)`` and at most ``capacity / j`` long, and a s
 nothing from any other worker, so packing never shuffles and its memory does not grow with the data.
 """
 
+import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -52,14 +53,17 @@ def pack(
     """
     if capacity < 1 or not 0 <= slack <= 1:
         raise ValueError("capacity must be positive, and slack between 0 and 1")
+    # A Python worker holds on to a broadcast from task to task, and so to the encoder left in it.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     heads = _longest_fitting(capacity, slack)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_id = TaskContext.get().partitionId() << _LOCAL_BITS
-        encoder, bins = None, _Bins(capacity, row_id)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"], end_id)
+        encoder, bins = shared.value["encoder"], _Bins(capacity, row_id)
         for batch in in_slices(batches):
-            encoder = encoder or _Encoder(definition, end_id)
             yield bins.fill(_cut(batch["doc_id"], row_id, encoder.encode(batch["text"]), heads))
             row_id += len(batch)
         yield from bins.close()
@@ -89,6 +93,8 @@ class _Encoder:
     """A tokenizer that, if it treats each word on its own, encodes each distinct word once."""
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # Spark gives a task one core, on which a pool of threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -68,7 +68,8 @@ def test_a_hot_group_a_chain_and_copies_against_brute_force(spark, cell_rows):
 
 def test_odd_rows(spark):
     unfit = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    rows = [*enumerate(unfit), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0])]
+    rows = [*enumerate(unfit), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
+    rows += [(22, [1.0, 2.0, 0.0])]
     alone = {row[0]: (0, row[0]) for row in rows}
     rows += [(30, [1.0, 2.0]), (30, [1.0, 2.0]), (31, [1e300, 2e300]), (32, [1e-300, 2e-300])]
     rows += [(None, [1.0, 2.0])]

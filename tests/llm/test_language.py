@@ -80,7 +80,7 @@ def test_long_texts_count_to_their_end(spark, model):
 
 
 def test_texts_without_letters_and_unknown_languages_are_rejected(spark, model):
-    assert identify(spark, model, [None, "", "12 ?! ́😀"]) == [("und", 0)] * 3
+    assert identify(spark, model, [None, "", "12 ?! \u0301😀"]) == [("und", 0)] * 3
     rows = [(1, None), (2, "42"), (3, "这是另一种语言的句子"), (4, "karimo"), (4, "karimo")]
     docs = documents(spark, [*rows, (None, "berung")])
     kept = language.keep_identified(docs, model)

@@ -35,13 +35,13 @@ DISGUISES = [
     ("email", "jo @ example.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jо@еxample.сom"),
-    ("email", "j​o‍@example­.com"),
+    ("email", "j\u200bo\u200d@example\u00ad.com"),
     ("email", "oﬃce{at}example.ﬁ"),
     ("ip", "one nine two dot zero dot two dot 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "𝟏𝟗𝟐.𝟎.𝟐.𝟏𝟕"),
     ("card", "four one one one 1111 1111 ONE-ONE-ONE-ONE"),
-    ("card", "٤١١١‑١١١١ 1111–1111"),
+    ("card", "٤١١١‑١١١١\u00a01111–1111"),
     ("phone", "plus one (two zero two) five five five-0143"),
 ]
 
@@ -70,7 +70,7 @@ def test_plain_spans_against_plain_regular_expressions(spark):
 
 
 def test_disguised_spans_point_at_the_source_characters(spark):
-    before = "ﬁve​… two, 😀 [dot] then: "
+    before = "ﬁve\u200b… two, 😀 [dot] then: "
     found = scan(spark, [f"{before}{text}, and on" for _, text in DISGUISES])
     start = len(before)
     assert found == [[(kind, start, start + len(text), True)] for kind, text in DISGUISES]
@@ -85,14 +85,14 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark):
     texts = {
         "é jo [at] example.com;\t192.0.2.17 ﬁne": "é [EMAIL];\t[IP] ﬁne",
         "root@192.0.2.17 is one": "[EMAIL] is one",
-        "nothing​ here": "nothing​ here",
+        "nothing\u200b here": "nothing\u200b here",
         None: "",
     }
     redacted = keyed(documents(spark, enumerate(texts)), "doc_id", pii.redacted("text"))
     assert redacted == dict(enumerate(texts.values()))
 
 
-@pytest.mark.parametrize("filler", ["a", "1", "@", "1.", "+1 ", " at ", "one ", "a@b", "​"])
+@pytest.mark.parametrize("filler", ["a", "1", "@", "1.", "+1 ", " at ", "one ", "a@b", "\u200b"])
 def test_long_texts_that_make_patterns_backtrack(spark, filler):
     text = f"{filler * 200_000}; jo(at)example.com"
     assert ("email", len(text) - 17, len(text), True) in scan(spark, [text])[0]

@@ -42,7 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert set(keyed(known)) == {1, 2, 3, 6} and set(keyed(distinct)) == {1, 3, 6}
     texts = {1: text(1), 3: text(3) + " [EMAIL]", 6: text(6, 401)}
-    assert keyed(redacted, "doc_id", "text", "n_chars") == {i: (t, len(t)) for i, t in texts.items()}
+    assert keyed(redacted, "doc_id", "text") == texts
+    assert keyed(redacted, "doc_id", "n_chars") == {i: len(texts[i]) for i in texts}
     copies = {(1,): 2, (3,): 2, (6,): 1}
     assert Counter(rows_of(mixed, "doc_id")) == copies
     assert Counter(rows_of(packed.where("start = 0"), "doc_id")) == copies

@@ -30,7 +30,8 @@ def test_against_sql(spark, data_dir, query, sql):
     for name in ("documents", "embeddings"):
         connection.register(name, queries.read_table(spark, data_dir, name).toArrow())
     actual, expected = query(spark, data_dir).toArrow(), connection.sql(sql).to_arrow_table()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     order = [(name, "ascending") for name in actual.column_names]
     assert actual.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
@@ -66,7 +67,8 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     labels = keyed(queries.read_table(spark, data_dir, "labels"), "doc_id", "toxic")
     found = keyed(queries.score_toxicity(spark, data_dir))
     for doc_id, (held_out, score, predicted) in found.items():
-        assert held_out == (fold(doc_id, 4) == 2) and predicted == (score >= 0.3) and 0 <= score <= 1
+        assert held_out == (fold(doc_id, 4) == 2)
+        assert predicted == (score >= 0.3) and 0 <= score <= 1
     outcomes = [(found[i][2], toxic) for i, toxic in labels.items() if found[i][0]]
     assert outcomes.count((1, 1)) > outcomes.count((0, 1)) + outcomes.count((1, 0))
 

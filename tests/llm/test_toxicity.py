@@ -52,7 +52,8 @@ def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
 
 def test_an_insult_counts_in_any_form_and_anywhere_in_a_long_text(spark, insult_model):
     clean = " ".join(random.Random(3).choices(FILLER[:15], k=300_000))
-    found = scores(spark, insult_model, ["you BLOCKHEAD!", "blockheads", f"{clean} blockhead", clean])
+    texts = ["you BLOCKHEAD!", "blockheads", f"{clean} blockhead", clean]
+    found = scores(spark, insult_model, texts)
     assert min(found[:3]) > 0.5 and found[3] < 0.1
 
 

@@ -13,8 +13,6 @@ from tickflow.sources.scratch import materialize
 _MEASURES = ("trade_count", "avg_volume", "avg_price")
 _SYMBOLS_PER_TASK = 200_000
 _SEEDS = range(5)
-# The share of the variance that may be left within clusters without trying another seed.
-_GOOD_FIT = 0.5
 # A smaller deviation is the rounding error of a constant.
 _MIN_DEVIATION = 1e-12
 
@@ -41,8 +39,7 @@ def cluster_symbols(silver: DataFrame, clusters: int = 5, min_trades: int = 10)
     points = materialize(laid_out.sortWithinPartitions("symbol")).withColumn(
         "features", array_to_vector(F.array(*features, _tie_breaker()))
     )
-    model = _best_model(points, clusters, good_cost=_GOOD_FIT * count * len(_MEASURES))
-    return model.transform(points).drop("features")
+    return _best_model(points, clusters).transform(points).drop("features")
 
 
 def _standardized(name: str, mean: float, deviation: float) -> Column:
@@ -56,16 +53,11 @@ def _tie_breaker() -> Column:
     return F.hash("symbol") / 2**31 * 1e-4
 
 
-def _best_model(points: DataFrame, clusters: int, good_cost: float) -> KMeansModel:
-    """The first good model over a few seeds, or else the best of them."""
+def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
+    """The model, of all seeds, with the fewest empty clusters and then the least cost."""
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
-    models = []
-    for seed in _SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id")
-        models.append(kmeans.fit(points))
-        if flaws(models[-1]) <= (0, good_cost):
-            break
-    return min(models, key=flaws)
+    kmeans = KMeans(k=clusters, tol=0.01, predictionCol="cluster_id")
+    return min((kmeans.setSeed(seed).fit(points) for seed in _SEEDS), key=flaws)

@@ -1,4 +1,4 @@
-"""Generalized linear models: trained in one pass over the data, scored as a plain expression."""
+"""Generalized linear models: trained on every example as it is, scored as a plain expression."""
 
 from collections.abc import Sequence
 
@@ -13,9 +13,6 @@ LinearModel = GeneralizedLinearRegressionModel
 
 _NEUTRAL_LABEL = {"binomial": 0.5, "gaussian": 0.0}
 
-# Features should vary by about 1. For training they are rounded to this many steps per unit.
-_STEPS_PER_UNIT = 8
-
 # Partial sums arrive in any order, which shows in the last digits of the trained weights.
 _WEIGHT_DECIMALS = 6
 
@@ -23,25 +20,17 @@ _WEIGHT_DECIMALS = 6
 def fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> LinearModel:
     """Fit a logistic (``binomial``) or least-squares (``gaussian``) model to a few features.
 
-    The examples are read once. Those with equal rounded features become one weighted row with their
-    mean label, which gives the same fit, so the solver iterates over a grid and not over the data.
+    The features are computed once into the shared folder, and the solver iterates over them there.
     One neutral example acts as a weak prior, so that a model exists even without any history.
     """
     names = [f"x{position}" for position in range(len(features))]
-    rounded = [F.rint(feature * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for feature in features]
-    observed = examples.select(label.cast("double"), *rounded).toDF("label", *names)
+    observed = examples.select(label.cast("double"), *features).toDF("label", *names)
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(_NEUTRAL_LABEL[family]), *[F.lit(0.0).alias(name) for name in names]
     )
-    cells = materialize(
-        observed.union(prior)
-        .groupBy(*names)
-        .agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
-    )
-    training = VectorAssembler(inputCols=names, outputCol="features").transform(cells)
-    return GeneralizedLinearRegression(
-        family=family, weightCol="examples", regParam=1e-3, tol=1e-3
-    ).fit(training)
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    training = assembler.transform(materialize(observed.union(prior)))
+    return GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3).fit(training)
 
 
 def predict(model: LinearModel, features: Sequence[Column]) -> Column:

@@ -67,22 +67,20 @@ def burst():
     return [*rows, trade(86_310, "A", 1e200)]
 
 
-@pytest.mark.parametrize("max_slice_rows", [1_000, 10])
-def test_trailing_average_against_brute_force(spark, burst, max_slice_rows):
+@pytest.mark.parametrize("seconds", [1, 2, 30, 45])
+def test_trailing_average_against_brute_force(spark, burst, seconds):
     expected = []
     for trade_id, symbol, price, _, time, _ in burst:
-        span = [p for _, s, p, _, t, _ in burst if s == symbol and time - 30 < t <= time]
+        span = [p for _, s, p, _, t, _ in burst if s == symbol and time - seconds < t <= time]
         expected.append((trade_id, symbol, price, time, len(span), sum(span) / len(span)))
-    result = per_trade.trailing_average(silver(spark, burst), max_slice_rows=max_slice_rows)
-    assert_rows(result, expected)
+    assert_rows(per_trade.trailing_average(silver(spark, burst), seconds), expected)
 
 
-@pytest.mark.parametrize("max_slice_rows", [1_000, 10])
-def test_running_vwap_against_brute_force(spark, burst, max_slice_rows):
+def test_running_vwap_against_brute_force(spark, burst):
     expected = []
     for row in burst:
         symbol, time, midnight = row[1], row[4], row[4] // 86_400 * 86_400
         span = [(p, v) for _, s, p, v, t, _ in burst if s == symbol and midnight <= t <= time]
         volume = sum(v for _, v in span)
         expected.append((*row[:5], volume, sum(p * v for p, v in span) / volume))
-    assert_rows(per_trade.running_vwap(silver(spark, burst), max_slice_rows), expected)
+    assert_rows(per_trade.running_vwap(silver(spark, burst)), expected)

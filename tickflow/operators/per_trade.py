@@ -1,42 +1,35 @@
 """Figures for every trade from the trades before it.
 
-A symbol's trades are ordered only within short slices of time, so a hot symbol spreads over many
-tasks. Every window frame starts at an edge of its slice: Spark sums those in linear time, whereas
-it sums a sliding frame again for each row.
+A symbol's trades are ordered only within slices of one second, and each slice is handed the totals
+of the whole slices before it, so a hot symbol spreads over many tasks. Every window frame over
+trades starts at an edge of its slice: Spark sums those in linear time, whereas it sums a sliding
+frame again for each row.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import HOUR, MINUTE, floor_time, micros_into, utc_date
+from tickflow.functions.times import MICROS, floor_time, micros_into, shift, utc_date
 from tickflow.operators.joins import lookup
 from tickflow.operators.market import priced_trades
-from tickflow.operators.series import Series, previous, running_sum
+from tickflow.operators.series import Series, previous, running_sum, with_lookback
 from tickflow.operators.windows import WINDOW_SECONDS, window_end
 
-# A symbol's hour is too crowded for one task if it has more rows than this.
-MAX_SLICE_ROWS = 5_000_000
-# So it is if it has more than this share of all rows, unless it is small all the same.
-_MAX_SLICE_SHARE = 0.01
-_SMALL_SLICE_ROWS = 50_000
-
-_INSTANT = ["symbol", "trade_timestamp"]
+_SLICE_SECONDS = 1
+_SUMMED = ("weight", "amount")
 
 
-def running_vwap(silver: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> DataFrame:
+def running_vwap(silver: DataFrame) -> DataFrame:
     """Each trade with its symbol's volume and volume-weighted price so far that UTC day."""
-    weighted = (
+    trades = (
         priced_trades(silver)
         .where(F.col("volume") > 0)
-        .withColumns({"weight": F.col("volume"), "amount": F.col("price") * F.col("volume")})
+        .withColumn("amount", F.col("price") * F.col("volume"))
+        .withColumn("day", utc_date("trade_timestamp"))
     )
-    if _is_crowded(weighted, HOUR, max_slice_rows):
-        totals = _per_instant(weighted, lambda instants: _so_far(instants, MINUTE))
-    else:
-        totals = _so_far(weighted, HOUR)
-    return totals.select(
+    day = Series(["symbol", "day"], "trade_timestamp", _slice_start())
+    totals = {"total_weight": running_sum("volume"), "total_amount": running_sum("amount")}
+    return day.scan(trades, **totals).select(
         "trade_id",
         "symbol",
         "price",
@@ -47,16 +40,10 @@ def running_vwap(silver: DataFrame, max_slice_rows: int = MAX_SLICE_ROWS) -> Dat
     )
 
 
-def trailing_average(
-    silver: DataFrame, seconds: int = WINDOW_SECONDS, max_slice_rows: int = MAX_SLICE_ROWS
-) -> DataFrame:
+def trailing_average(silver: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each trade with the count and mean price of its symbol's trades in the last ``seconds``."""
     weighted = priced_trades(silver).withColumns({"weight": F.lit(1), "amount": F.col("price")})
-    if _is_crowded(weighted, max(HOUR, seconds), max_slice_rows):
-        totals = _per_instant(weighted, lambda instants: _trailing(instants, seconds))
-    else:
-        totals = _trailing(weighted, seconds)
-    return totals.select(
+    return _trailing(weighted, seconds).select(
         "trade_id",
         "symbol",
         "price",
@@ -85,52 +72,44 @@ def against_last_window(silver: DataFrame) -> DataFrame:
     )
 
 
-def _is_crowded(trades: DataFrame, seconds: int, max_slice_rows: int) -> bool:
-    """Whether some symbol has too many trades in a slice of ``seconds`` to sort them in a task."""
-    slices = trades.groupBy("symbol", floor_time("trade_timestamp", seconds)).count()
-    largest, total = slices.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest > min(max_slice_rows, max(_SMALL_SLICE_ROWS, _MAX_SLICE_SHARE * total))
-
-
-def _per_instant(trades: DataFrame, add_totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Work out the totals once per symbol and instant, and join them back to the trades.
-
-    Tied trades share their totals. Summing them first bounds a slice by the microseconds in it.
-    """
-    instants = trades.groupBy(*_INSTANT).agg(*[F.sum(c).alias(c) for c in ("weight", "amount")])
-    totals = add_totals(instants).select(*_INSTANT, "total_weight", "total_amount")
-    return lookup(trades, totals, _INSTANT)
-
-
-def _so_far(rows: DataFrame, slice_seconds: int) -> DataFrame:
-    """Totals from the start of the symbol's day up to each row."""
-    day = Series(["symbol", "day"], "trade_timestamp", floor_time("trade_timestamp", slice_seconds))
-    dated = rows.withColumn("day", utc_date("trade_timestamp"))
-    return day.scan(dated, total_weight=running_sum("weight"), total_amount=running_sum("amount"))
+def _slice_start() -> Column:
+    return floor_time("trade_timestamp", _SLICE_SECONDS)
 
 
 def _trailing(rows: DataFrame, seconds: int) -> DataFrame:
-    """Totals over the last ``seconds``: the start of a row's slice plus the end of the one before.
+    """Totals over the last ``seconds``, from the start of a row's slice and two parts before it.
 
-    Each row lends its weight and amount to the next slice. Nothing is ever subtracted, so a wild
-    price leaves no rounding error behind once it is out of the span.
+    Each row lends itself to the slice ``seconds`` later, for which it lies at the far end of the
+    span. The whole slices in between are carried in as one row, at offset -1. Nothing is ever
+    subtracted, so a wild price leaves no rounding error behind once it is out of the span.
     """
     lent = F.col("lent")
-    payload = [name for name in rows.columns if name not in ("symbol", "weight", "amount")]
-    own_slice = F.unix_seconds(floor_time("trade_timestamp", seconds))
+    payload = [name for name in rows.columns if name not in ("symbol", *_SUMMED)]
     both = rows.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
         {
-            "slice": own_slice + lent.cast("int") * seconds,
-            "offset": micros_into("trade_timestamp", seconds),
+            "window_start": shift(_slice_start(), lent.cast("int") * seconds),
+            "offset": micros_into("trade_timestamp", _SLICE_SECONDS),
             **{name: F.when(~lent, F.col(name)) for name in payload},
         }
     )
-    in_slice = Window.partitionBy("symbol", "slice")
+
+    def in_between(spec: WindowSpec) -> dict[str, Column]:
+        frame = spec.rangeBetween(1 - seconds * MICROS, -1)
+        sums = {name: F.sum(name).over(frame) for name in _SUMMED}
+        return {**sums, "offset": F.lit(-1), "lent": F.lit(False)}
+
+    slices = rows.groupBy("symbol", _slice_start().alias("window_start")).agg(
+        *(F.sum(name).alias(name) for name in _SUMMED)
+    )
+    carried = with_lookback(slices, seconds, in_between)
+
+    in_slice = Window.partitionBy("symbol", "window_start")
     up_to_here = in_slice.orderBy("offset")
     after_here = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
     totals = {
         f"total_{name}": F.sum(F.when(~lent, F.col(name))).over(up_to_here)
         + F.coalesce(F.sum(F.when(lent, F.col(name))).over(after_here), F.lit(0))
-        for name in ("weight", "amount")
+        for name in _SUMMED
     }
-    return both.withColumns(totals).where(~lent)
+    together = both.unionByName(carried, allowMissingColumns=True)
+    return together.withColumns(totals).where(~lent & (F.col("offset") >= 0))

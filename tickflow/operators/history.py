@@ -65,20 +65,22 @@ def volume_spikes(
     gold: DataFrame, factor: int = 3, seconds: int = 10 * MINUTE, min_windows: int = 5
 ) -> DataFrame:
     """Windows with more than ``factor`` times the mean volume of the preceding ``seconds``."""
+    # Sums and multiples of a long need not fit in one.
+    volume = F.col("total_volume").cast("decimal(38,0)")
 
     def baseline(spec: WindowSpec) -> dict[str, Column]:
         frame = spec.rangeBetween(-seconds * MICROS, -1)
         return {
             "baseline_windows": F.count("*").over(frame),
-            "baseline_total": F.sum("total_volume").over(frame),
+            "baseline_total": F.sum(volume).over(frame),
         }
 
     traded = gold.where(F.col("symbol").isNotNull() & (F.col("total_volume") > 0))
     windows, total = F.col("baseline_windows"), F.col("baseline_total")
     return (
         with_lookback(traded, seconds, baseline)
-        .where((windows >= min_windows) & (F.col("total_volume") * windows > factor * total))
-        .withColumn("baseline_volume", total / windows)
+        .where((windows >= min_windows) & (volume * windows > factor * total))
+        .withColumn("baseline_volume", total.cast("double") / windows)
         .select("window_start", "symbol", "total_volume", "baseline_windows", "baseline_volume")
     )
 

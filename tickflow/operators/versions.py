@@ -68,13 +68,13 @@ def latest_versions(silver: DataFrame) -> DataFrame:
 def newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest incoming version of each id, if it was ingested after all its ``stored`` rows.
 
-    ``first_stored`` and ``last_stored`` span the ingest times of those rows; null for a new id.
+    ``stored_days`` lists the UTC days on which those rows were ingested; null for a new id.
     A small increment picks its ids out of ``stored`` during the scan, so the rest is not shuffled.
     """
     if can_broadcast(ids := incoming.select("trade_id")):
         stored = stored.join(ids.hint("broadcast"), "trade_id", "left_semi")
     known = stored.groupBy("trade_id").agg(
-        F.min("ingest_timestamp").alias("first_stored"),
+        F.collect_set(utc_date("ingest_timestamp")).alias("stored_days"),
         F.max("ingest_timestamp").alias("last_stored"),
     )
     last_stored = F.col("last_stored")

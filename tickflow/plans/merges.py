@@ -64,13 +64,12 @@ def merge_silver(
         incoming.where(F.col("trade_id").isNull()).withColumn("merge_id", F.lit(merge_id))
     )
     winners = materialize(versions.newer_versions(incoming, table.read(spark)))
-    was_stored, day = F.col("first_stored").isNotNull(), utc_date("ingest_timestamp")
+    was_stored, day = F.col("stored_days").isNotNull(), utc_date("ingest_timestamp")
     written = _audited(winners, merge_id, was_stored).withColumn("ingest_date", day)
 
-    stored_days = F.sequence(utc_date("first_stored"), utc_date("last_stored"))
-    days = _days(winners, F.explode(F.array_append(F.coalesce(stored_days, F.array()), day)))
+    days = _days(winners, F.explode(F.array_append(F.coalesce("stored_days", F.array()), day)))
     kept = without_keys(table.read(spark, days), winners.where(was_stored).select("trade_id"))
-    merged = kept.union(written.select(kept.columns).hint("rebalance", "ingest_date"))
+    merged = kept.union(written.select(kept.columns))
     table.commit(spark, table.stage(merged), merge_id, replaced=days)
     return table
 
@@ -85,8 +84,7 @@ def merge_gold(spark: SparkSession, silver: str, store: str, merge_id: str) -> V
     gold = windows.to_gold(Table(silver, SILVER).read(spark))
     fresh = materialize(gold).withColumn("window_date", utc_date("window_start"))
     stored = table.read(spark, _days(fresh, F.col("window_date")))
-    merged = _fresh_or_stored(fresh, stored, merge_id).hint("rebalance", "window_date")
-    table.commit(spark, table.stage(merged), merge_id)
+    table.commit(spark, table.stage(_fresh_or_stored(fresh, stored, merge_id)), merge_id)
     return table
 
 
@@ -110,7 +108,8 @@ def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str], chang
     if shared := table.version(spark).slots.keys() & touched:
         changed = staged.read(spark).where(F.col(table.partition_by).cast("string").isin(shared))
         stored = table.read(spark, shared)
-        staged.append(null_safe_join(stored, changed.select(*keys), keys, "left_anti"))
+        kept = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
+        staged.append(kept.hint("rebalance", table.partition_by))
     table.commit(spark, staged, change_id)
 
 

@@ -56,12 +56,15 @@ class VersionedTable:
         return reader.parquet(*folders).select(self.schema.names)
 
     def stage(self, rows: DataFrame) -> Table:
-        """Write ``rows`` to a slot that neither this version nor the one before it reads."""
+        """Write ``rows`` to a slot that neither this version nor the one before it reads.
+
+        They are gathered by partition first, so that a small partition is a single file.
+        """
         versions = self._versions(rows.sparkSession)
         in_use = {slot for version in versions for slot in version.slots.values()}
         slot = next(name for number in count() if (name := f"slot={number}") not in in_use)
         staged = Table(f"{self.path}/{slot}", self.schema, self.partition_by)
-        staged.overwrite(rows)
+        staged.overwrite(rows.hint("rebalance", self.partition_by))
         return staged
 
     def commit(

@@ -38,6 +38,7 @@ def write_dataset(folder):
         dataset.GOLD_HISTORY: _windows(rng),
         dataset.TRADE_REVIEWS: [(name, rng.choice([0, 0, 1, None])) for name in IDS[:151]],
         dataset.LISTED_SYMBOLS: LISTINGS,
+        dataset.CLOCK_FAULT_TRADES: _trades(rng, 300),
     }
     for table, rows in tables.items():
         for part in (rows[::2], rows[1::2]):

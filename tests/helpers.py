@@ -1,19 +1,22 @@
 """Builders for small inputs, and comparison of results. Test rows give times as seconds."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import TimestampType
 
 from tickflow.queries import dataset
 from tickflow.schemas import BRONZE, GOLD, SILVER
-from tickflow.sources.tables import Table
+from tickflow.sources.tables import BatchTable, Table
 
 ORIGIN = datetime(2024, 1, 1, tzinfo=UTC)
 INPUTS = [value for value in vars(dataset).values() if isinstance(value, dataset.Input)]
@@ -34,6 +37,13 @@ def window(start, symbol="A", price=10.0, volume=1):
     return start, start + 30, symbol, price, volume
 
 
+def message(time, price=10.0, ingested=None, **fields):
+    """A message of the topic with a trade in it, sent at its trade time unless told otherwise."""
+    trade = {"trade_id": "t", "symbol": "A", "price": price, "volume": 1}
+    payload = json.dumps({**trade, "timestamp": at(time).isoformat(), **fields})
+    return None, None, None, None, payload.encode(), time if ingested is None else ingested
+
+
 def arrow(schema, rows):
     columns = {
         field.name: [at(row[i]) if field.dataType == TimestampType() else row[i] for row in rows]
@@ -86,6 +96,25 @@ def forget_last_commit(checkpoint):
         path.unlink()
 
 
+def crash_after_each_write(monkeypatch, job):
+    """Run ``job`` until it ends, with a crash after each new batch. Count the crashes."""
+    append_once = BatchTable.append_once
+
+    def append_and_crash(*args, **options):
+        if append_once(*args, **options):
+            raise RuntimeError("made-up crash")
+        return False
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "append_once", append_and_crash)
+        for crashes in count():
+            try:
+                job()
+                return crashes
+            except (RuntimeError, StreamingQueryException) as error:
+                assert "made-up crash" in str(error) and crashes < 50
+
+
 def fetch(result, *columns):
     """The rows of a DataFrame or Arrow table as tuples, with times as seconds after ``ORIGIN``."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

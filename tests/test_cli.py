@@ -9,10 +9,10 @@ from threading import Thread
 
 import pytest
 
-from tests.helpers import add_file, assert_rows, fetch, trade, window
+from tests.helpers import add_file, assert_rows, fetch, message, trade, window
 from tickflow.cli import jobs, main, streams
 from tickflow.plans.reporting import report_table
-from tickflow.schemas import BRONZE, GOLD, SILVER, TRADE
+from tickflow.schemas import BRONZE, GOLD, MESSAGE, SILVER, TRADE
 
 
 @pytest.fixture
@@ -46,7 +46,8 @@ def test_a_signal_stops_the_lake_cleanly_and_it_resumes(spark, tmp_path, run, nu
     assert run("lake --folder @/topic --root @/lake") == 0
     assert not spark.streams.active
     assert run("lake --folder @/topic --root @/lake --drain") == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/lake/gold/financial_metrics"), [window(0)])
+    gold = spark.read.parquet(f"{tmp_path}/lake/gold/financial_metrics")
+    assert_rows(gold, [(*window(0), date(2024, 1, 1))])
 
 
 def test_a_single_stage_with_metrics(spark, tmp_path, run):
@@ -89,7 +90,7 @@ def test_checks_can_be_chained_between_silver_and_the_report(spark, tmp_path, ru
     for command in [
         "baseline --silver @/silver --baseline @/baseline --before 2024-01-01T00:00:01",
         "screen --source @/silver --baseline @/baseline --root @/screen --drain",
-        "delivery-gate --source @/screen/kept --root @/gate --drain",
+        "delivery-gate --source @/screen/kept --root @/gate --day 2024-01-01",
         "clock-guard --source @/gate/released --root @/guard --drain",
         "live-report --source @/guard/gold --table @/report --checkpoint @/c --drain",
     ]:
@@ -98,6 +99,24 @@ def test_checks_can_be_chained_between_silver_and_the_report(spark, tmp_path, ru
     assert_rows(written, [(date(2024, 1, 1), "A", 1, 3, 10, 10, 10)])
 
 
+def test_a_day_is_closed_with_all_safeguards_and_tables_anywhere(spark, tmp_path, run):
+    messages = [message(0), message(1, -1), message(86_430, ingested=86_399)]
+    add_file(tmp_path / "topic", MESSAGE, messages)
+    lake = "--folder @/topic --root @/lake --errors @/e --gate @/g --gate-log @/v --deviations 3"
+    assert run(f"close-day {lake} --day 2024-01-01 --report @/report --log @/log") == 0
+    assert fetch(spark.read.parquet(f"{tmp_path}/e"), "reason") == [("non_positive_price",)]
+    assert fetch(spark.read.parquet(f"{tmp_path}/v"), "released_rows") == [(2,)]
+    assert fetch(spark.read.parquet(f"{tmp_path}/report"), "window_count") == [(1,)]
+
+
+def test_gold_is_salvaged_and_resumed(spark, tmp_path, run):
+    add_file(tmp_path / "old", GOLD, [window(0)])
+    add_file(tmp_path / "silver", SILVER, [trade(0), trade(30), trade(90)])
+    assert run("salvage-gold --gold @/old --target @/gold") == 0
+    assert run("resume-gold --source @/silver --table @/gold --checkpoint @/c --drain") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/gold").select(GOLD.names), [window(0), window(30)])
+
+
 @pytest.mark.parametrize("name", jobs.JOBS)
 def test_every_parameter_of_a_job_is_an_option(name, capsys):
     with pytest.raises(SystemExit, match="0"):

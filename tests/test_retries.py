@@ -37,7 +37,8 @@ def test_a_stream_writes_each_row_once(spark, data_dir, tmp_path, source, start,
     sink, failed = Sink.under(str(tmp_path), "out"), tmp_path / "failed"
     wait(start(flaky(source.stream(spark, data_dir), failed), sink))
     assert failed.exists()
-    assert_matches_sql(spark.read.parquet(sink.path).drop("batch_id"), data_dir, sql)
+    written = spark.read.parquet(sink.path).drop("batch_id", "ingest_date", "window_date")
+    assert_matches_sql(written, data_dir, sql)
 
 
 def test_the_sample_stays_the_same(spark, data_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -14,18 +15,24 @@ from tests.helpers import (
     at,
     fetch,
     forget_last_commit,
+    message,
     trade,
     window,
 )
-from tickflow.operators import lateness, windows
+from tickflow.cli.streams import STAGES
+from tickflow.operators import lateness, outliers, windows
+from tickflow.plans.publishing import publish_trades
 from tickflow.queries import feed
 from tickflow.queries.dataset import TRADE_MESSAGES
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, MESSAGE, SESSION, SILVER
+from tickflow.session import overridden
+from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import FolderTopic
-from tickflow.streaming import alerts, resends, runtime, stages
+from tickflow.streaming import recovery, runtime, screening, stages
 from tickflow.streaming.batches import start_batches
-from tickflow.streaming.lake import Lake
+from tickflow.streaming.gate import DeliveryGate
+from tickflow.streaming.lake import Lake, layer_buckets
 from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
 from tickflow.streaming.replay import cut_at, replay
 from tickflow.streaming.runtime import CONTINUOUS, Sink, running, start_append, wait
@@ -42,11 +49,6 @@ DELIVERIES = [
 ]
 
 
-def message(time, price):
-    fields = {"symbol": "A", "price": price, "volume": 1, "timestamp": at(time).isoformat()}
-    return None, None, None, None, json.dumps(fields).encode(), time
-
-
 @pytest.mark.parametrize("local", [True, False], ids=["state on the heap", "state on disk"])
 def test_late_trades_join_open_windows_only(spark, tmp_path, monkeypatch, local):
     monkeypatch.setattr(runtime, "is_local", lambda _: local)
@@ -106,15 +108,111 @@ def test_progress_accounts_for_a_whole_topic(spark, data_dir):
     assert 0 < rows["gold"] < rows["silver"]
 
 
+def start_publisher(trades, sink):
+    return stages.start_publisher(trades, FolderTopic(sink.path), sink.checkpoint)
+
+
+def start_gate(silver, sink):
+    return DeliveryGate(sink, f"{sink.path} quarantine", f"{sink.path} log").start(silver)
+
+
+def start_silver_with_errors(bronze, sink):
+    return stages.start_silver_with_errors(bronze, sink, errors=f"{sink.path} errors")
+
+
+def start_clock_guard(silver, sink):
+    return next(screening.start_clock_guard(silver, sink, sink))
+
+
+def start_screen(silver, sink):
+    baseline = add_file(f"{sink.path} baseline", outliers.BASELINE, [])
+    return next(screening.start_outlier_quarantine(silver, baseline, sink, sink))
+
+
+# Resuming Gold is left out, since giving a table a new checkpoint is what it is for.
+STARTERS = {
+    **{name: stage for name, stage in STAGES.items() if recovery.start_resumed_gold not in stage},
+    "silver-and-errors": (BRONZE, start_silver_with_errors),
+    "bronze": (MESSAGE, stages.start_bronze),
+    "publisher": (SILVER, start_publisher),
+    "delivery-gate": (SILVER, start_gate),
+    "clock-guard": (SILVER, start_clock_guard),
+    "screen": (SILVER, start_screen),
+}
+
+
+@pytest.mark.parametrize("name", STARTERS)
+def test_a_table_and_a_checkpoint_that_are_not_a_pair_are_refused(spark, tmp_path, name):
+    schema, start = STARTERS[name]
+    rows = {"trade_id": [trade(0), trade(90)], "raw_payload": [("{}", 0)]}
+    source = arrive(spark, tmp_path / "in", rows.get(schema.names[0], [message(0)]), schema)
+    (tmp_path / "table").mkdir()
+    wait(start(source, Sink(f"{tmp_path}/table", f"{tmp_path}/checkpoint")))
+    for table, checkpoint in [("table", "new checkpoint"), ("new table", "checkpoint")]:
+        with pytest.raises(ValueError, match="in use"):
+            start(source, Sink(f"{tmp_path}/{table}", f"{tmp_path}/{checkpoint}"))
+
+
+def test_a_stream_never_hides_what_others_published(spark, tmp_path):
+    trades = arrive(spark, tmp_path / "trades", [trade(0), trade(1)])
+    published, streamed = FolderTopic(f"{tmp_path}/published"), Sink.under(str(tmp_path), "topic")
+    publish_trades(spark, f"{tmp_path}/trades", published)
+    wait(start_publisher(trades, streamed))
+    for checkpoint in (f"{tmp_path}/new", streamed.checkpoint):
+        with pytest.raises(ValueError, match="in use"):
+            stages.start_publisher(trades, published, checkpoint)
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        publish_trades(spark, f"{tmp_path}/trades", FolderTopic(streamed.path))
+    assert published.read(spark).count() == FolderTopic(streamed.path).read(spark).count() == 2
+
+
+def test_no_cap_changes_gold_over_files_that_are_out_of_order(spark, tmp_path):
+    for time in (600, 300, 0, 150):
+        topic = FolderTopic(add_file(tmp_path / "topic", MESSAGE, [message(time)]), max_files=1)
+    lake = replace(Lake.under(str(tmp_path)), max_files=1)
+    lake.run(topic.stream(spark))
+    assert_rows(Table(lake.gold.path, GOLD).read(spark), [window(0), window(150), window(300)])
+
+    for layers, source in [(lake, FolderTopic(topic.path)), (Lake.under(str(tmp_path)), topic)]:
+        with pytest.raises(ValueError, match="drain the backlog"):
+            layers.run(source.stream(spark), CONTINUOUS)
+
+
 @pytest.mark.parametrize(
-    "start", [stages.start_gold, resends.start_deduplicated_gold, alerts.start_price_jumps]
+    "name",
+    "gold sliding-gold dedup-gold live-gold sessions price-jumps clock-guard delivery-gate".split(),
 )
-def test_a_new_checkpoint_on_an_old_table_is_refused(spark, tmp_path, start):
-    silver = arrive(spark, tmp_path / "silver", [trade(0), trade(90)])
-    (tmp_path / "table").mkdir()
-    wait(start(silver, Sink(f"{tmp_path}/table", f"{tmp_path}/checkpoint")))
-    with pytest.raises(ValueError, match="in use"):
-        start(silver, Sink(f"{tmp_path}/table", f"{tmp_path}/new checkpoint"))
+def test_a_stage_that_goes_by_time_refuses_a_cap(spark, tmp_path, name):
+    silver = Table(add_file(tmp_path / "in", SILVER, []), SILVER).stream(spark, max_files=1)
+    with pytest.raises(ValueError, match="a cap on"):
+        STARTERS[name][1](silver, Sink.under(str(tmp_path), "out"))
+
+
+def test_layers_are_split_by_utc_date_and_checkpoints_keep_their_checksums(spark, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    messages = [message(86_399, ingested=86_400), message(3 * 86_400)]
+    lake.run(arrive(spark, tmp_path / "topic", messages, MESSAGE))
+    ingested = ["ingest_date=2024-01-02", "ingest_date=2024-01-04"]
+    layout = {lake.bronze: ingested, lake.silver: ingested, lake.gold: ["window_date=2024-01-01"]}
+    for sink, folders in layout.items():
+        assert sorted(path.name for path in Path(sink.path).glob("*=*")) == folders
+    assert any(Path(lake.gold.checkpoint).rglob("[0-9]*.delta.crc"))
+
+
+def test_a_table_that_was_streamed_flat_stays_flat(spark, tmp_path):
+    sink, silver = Sink.under(str(tmp_path), "out"), arrive(spark, tmp_path / "in", [trade(0)])
+    writer = silver.writeStream.trigger(availableNow=True)
+    wait(writer.start(sink.path, "parquet", checkpointLocation=sink.checkpoint))
+    wait(start_append(arrive(spark, tmp_path / "in", [trade(1)]), "copy", sink))
+    assert_rows(spark.read.parquet(sink.path), [trade(0), trade(1)])
+
+
+def test_buckets_are_a_setting(spark):
+    store = ObjectStore("https://store.invalid")
+    settings = {"spark.tickflow.store.buckets": "raw, lake/clean, lake/metrics"}
+    with overridden(spark, {**settings, **store.settings("raw"), **store.settings("lake")}):
+        assert Lake.in_buckets(spark, store).silver.path == "s3a://lake/clean/financial_trades"
+    assert layer_buckets(spark) == ["bronze", "silver", "gold"]
 
 
 def test_batches_can_be_capped(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 from tests.helpers import (
     add_file,
@@ -16,7 +17,7 @@ from tickflow.plans.reporting import report_table
 from tickflow.plans.screening import write_baseline
 from tickflow.schemas import COUNTED_GOLD, GOLD, SILVER
 from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming import alerts, live, reports, resends, screening, stages
+from tickflow.streaming import alerts, live, reports, resends, screening
 from tickflow.streaming.runtime import Sink, wait
 
 DAY = 86_400
@@ -49,10 +50,29 @@ def test_resends_count_once_across_restarts_and_are_then_forgotten(spark, tmp_pa
         [trade(3, price=99), trade(90)],
     ]
     sink = run_with_crashes(spark, tmp_path, deliveries, resends.start_deduplicated_gold)
-    gold = BatchTable(sink.path, COUNTED_GOLD).read(spark).drop("batch_id")
-    assert_rows(gold, [(*window(0, "A", 20, 2), 3)])
-    remembered = resends.DeduplicatedGold(sink).recent_trades.received(spark, len(deliveries))
-    assert_rows(remembered, [trade(90)[:5]])
+    assert_rows(Table(sink.path, COUNTED_GOLD).read(spark), [(*window(0, "A", 20, 2), 3)])
+    query = resends.start_deduplicated_gold(arrive(spark, tmp_path / "in", [trade(500)]), sink)
+    wait(query)
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
+
+
+def test_a_trade_behind_the_watermark_joins_its_open_window_once(spark, tmp_path):
+    deliveries = [[trade(1), trade(55)], [trade(1), trade(2, price=20)], [trade(60)]]
+    sink = run_with_crashes(spark, tmp_path, deliveries, resends.start_deduplicated_gold)
+    assert_rows(Table(sink.path, COUNTED_GOLD).read(spark), [(*window(0, "A", 15, 2), 2)])
+
+
+def test_live_gold_leaves_other_hours_alone_and_writes_one_file_for_each(spark, tmp_path):
+    sink = Sink.under(str(tmp_path), "live")
+
+    def files_after(trades):
+        wait(live.start_live_gold(arrive(spark, tmp_path / "in", trades), sink))
+        files = live.live_gold_table(sink.path).read(spark).inputFiles()
+        return sorted(files, key=lambda name: Path(name).parent.name)
+
+    before = files_after([trade(time, symbol) for time in (3599, 3600) for symbol in "ABCDEFGH"])
+    after = files_after([trade(3601)])
+    assert len(before) == 2 and after[0] == before[0] and before[1] not in after
 
 
 def test_live_gold_shows_each_window_once(spark, tmp_path):
@@ -62,7 +82,7 @@ def test_live_gold_shows_each_window_once(spark, tmp_path):
     ]
     sink = run_with_crashes(spark, tmp_path, deliveries, live.start_live_gold)
     assert_rows(
-        live.live_gold_table(sink.path).read(spark).drop("window_date"),
+        live.live_gold_table(sink.path).read(spark).drop("window_hour"),
         [(*window(0), 1), (*window(DAY, None, 15, 2), 2), (*window(DAY, "B"), 1)],
     )
 
@@ -117,30 +137,6 @@ def test_outliers_and_kept_trades_are_each_written_once(spark, tmp_path):
     assert_rows(verdicts(held), [(13.01, "outlier"), (math.inf, "non_finite")])
 
 
-def test_the_gate_feeds_gold_with_passed_deliveries_only(spark, tmp_path):
-    gate, gold = screening.DeliveryGate(f"{tmp_path}/gate"), Sink.under(str(tmp_path), "gold")
-
-    def day(number, good):
-        return [trade(number * DAY)] * good + [trade(number * DAY, volume=0)]
-
-    def drain(silver):
-        wait(gate.start(silver))
-        wait(stages.start_gold(Table(gate.released.path, SILVER).stream(spark), gold))
-
-    deliveries = [day(0, 19), day(1, 18) + day(2, 30)]
-    deliver_with_crashes(spark, tmp_path, deliveries, drain, f"{gate.root}/checkpoint")
-    assert_rows(
-        gate.log.read(spark).drop("batch_id"),
-        [
-            (date(2024, 1, 1), 20, 1, True, 19),
-            (date(2024, 1, 2), 19, 1, False, 0),
-            (date(2024, 1, 3), 31, 1, True, 30),
-        ],
-    )
-    assert (gate.released.read(spark).count(), gate.quarantine.read(spark).count()) == (49, 21)
-    assert_rows(Table(gold.path, GOLD).read(spark), [window(0, volume=19)])
-
-
 def test_a_trade_from_the_future_closes_no_window(spark, tmp_path):
     gold, held = Sink.under(str(tmp_path), "gold"), Sink.under(str(tmp_path), "held")
     ahead = trade(DAY, "B", ingested=2)
@@ -162,13 +158,16 @@ def test_new_windows_refresh_the_report_of_their_own_days_only(spark, tmp_path):
     def deliver(*windows):
         wait(reports.start_report_refresh(arrive(spark, gold, windows, GOLD), gold, sink))
 
-    deliver(window(0), window(DAY))
-    first_day = data_files(f"{sink.path}/report_date=2024-01-01")
-    deliver(window(DAY + 30), window(2 * DAY))
+    def files_of_days_2_to_4():
+        return [data_files(f"{sink.path}/report_date=2024-01-0{day}") for day in (2, 3, 4)]
+
+    deliver(*(window(day * DAY) for day in range(4)))
+    untouched = files_of_days_2_to_4()
+    deliver(window(30), window(4 * DAY))
     forget_last_commit(sink.checkpoint)
     deliver()
     assert_rows(
         report_table(sink.path).read(spark).select("report_date", "window_count"),
-        [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2), (date(2024, 1, 3), 1)],
+        [(date(2024, 1, day), 2 if day == 1 else 1) for day in range(1, 6)],
     )
-    assert data_files(f"{sink.path}/report_date=2024-01-01") == first_day
+    assert all(untouched) and files_of_days_2_to_4() == untouched

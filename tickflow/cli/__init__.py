@@ -11,7 +11,7 @@ from tickflow.cli.options import Commands
 from tickflow.plans.outcome import Outcome
 from tickflow.session import build_session
 from tickflow.sources.object_store import ObjectStore
-from tickflow.streaming.lake import LAYERS
+from tickflow.streaming.lake import layer_buckets
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,6 +34,6 @@ def _session(args: Namespace) -> SparkSession:
     name = f"tickflow-{args.command}"
     spark = SparkSession.getActiveSession() or build_session(name, dict(args.conf))
     if store := ObjectStore.from_session(spark):
-        for bucket in args.bucket or LAYERS:
+        for bucket in args.bucket or layer_buckets(spark):
             store.attach(spark, bucket)
     return spark

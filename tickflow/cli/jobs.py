@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickflow import queries
 from tickflow.cli.options import Commands, add_parameters, arguments, instant
 from tickflow.plans import compaction, merges, rebuild, reporting, screening
+from tickflow.streaming import recovery
 
 JOBS = {
     "report": reporting.write_daily_report,
@@ -25,6 +26,7 @@ JOBS = {
     "baseline": screening.write_baseline,
     "strict": screening.enforce_format,
     "compact": compaction.compact_silver,
+    "salvage-gold": recovery.salvage_gold,
     "store-silver": merges.store_silver,
     "store-gold": merges.store_gold,
     "merge-silver": merges.merge_silver,

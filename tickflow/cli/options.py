@@ -39,7 +39,7 @@ _PARAMETERS = {
     "quarantine": (str, "the table for rows that are held back"),
     "summary": (str, "the table for each rule's verdict"),
     "recovered": (str, "the table for repaired trades"),
-    "errors": (str, "the table for rejects beyond repair"),
+    "errors": (str, "the table for rejected payloads"),
     "unidentified": (str, "the table for trades without an id"),
     "merge_id": (str, "a name for this merge; give the same one to rerun it"),
     "new_fields": (str, "further payload keys to keep, like 'venue STRING'"),
@@ -77,7 +77,7 @@ class Commands:
         session.add_argument(
             "--bucket",
             action="append",
-            help="a bucket at spark.tickflow.store.endpoint (default: bronze, silver and gold)",
+            help="a bucket of the store (default: those in spark.tickflow.store.buckets)",
         )
         return command
 

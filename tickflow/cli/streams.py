@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from threading import Event, Thread
 
@@ -14,11 +15,14 @@ from pyspark.sql.types import StructType
 
 from tickflow.cli.options import Commands, Run, add_parameters, arguments, setting
 from tickflow.operators.windows import STANDARD, Windowing
+from tickflow.plans.outcome import Outcome
 from tickflow.plans.publishing import publish_trades
 from tickflow.schemas import BRONZE, GOLD, SILVER, TRADE
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from tickflow.streaming import alerts, live, reports, resends, screening, stages
+from tickflow.streaming import alerts, live, recovery, reports, resends, screening, stages
+from tickflow.streaming.day_close import DayClose
+from tickflow.streaming.gate import DeliveryGate
 from tickflow.streaming.lake import Lake
 from tickflow.streaming.progress import recording_progress
 from tickflow.streaming.runtime import Pace, Sink, wait
@@ -26,8 +30,10 @@ from tickflow.streaming.runtime import Pace, Sink, wait
 # Streams from one table to another, with the schema of the table that they read.
 STAGES = {
     "silver": (BRONZE, stages.start_silver),
+    "silver-and-errors": (BRONZE, stages.start_silver_with_errors),
     "errors": (BRONZE, stages.start_dead_letters),
     "gold": (SILVER, stages.start_gold),
+    "resume-gold": (SILVER, recovery.start_resumed_gold),
     "sliding-gold": (SILVER, stages.start_sliding_gold),
     "dedup-gold": (SILVER, resends.start_deduplicated_gold),
     "live-gold": (SILVER, live.start_live_gold),
@@ -37,6 +43,7 @@ STAGES = {
 }
 
 _STOP_POLL_SECONDS = 0.2
+_CAP_RULE = "refused wherever it could make waiting trades late"
 
 
 def add_commands(commands: Commands) -> None:
@@ -53,10 +60,11 @@ def add_commands(commands: Commands) -> None:
     publisher = add("publisher", stages.start_publisher, _publisher, _source_option, _topic_options)
     publisher.add_argument("--checkpoint", required=True, help="where to note what has been sent")
 
-    lake = add("lake", Lake.run, _lake, _topic_options, _window_options)
-    places = lake.add_mutually_exclusive_group(required=True)
-    places.add_argument("--root", help="one folder for all layers")
-    places.add_argument("--roots", nargs=3, metavar=("BRONZE", "SILVER", "GOLD"))
+    layers = _topic_options, _lake_options, _window_options
+    add("lake", Lake.run, _run_lake, *layers, _day_option)
+    close = add("close-day", DayClose.run, _close_day, *layers, partial(_day_option, required=True))
+    close.add_argument("--report", required=True, help="the table of daily reports")
+    close.add_argument("--log", required=True, help="the table that notes each close")
 
     add("bronze", stages.start_bronze, _bronze, _topic_options, _sink_options)
     for name, (schema, start) in STAGES.items():
@@ -71,15 +79,15 @@ def add_commands(commands: Commands) -> None:
     screen.add_argument("--baseline", required=True, help="a table written by the baseline job")
     guard = add("clock-guard", screening.start_clock_guard, _clock_guard, *checks)
     add_parameters(guard, screening.start_clock_guard, after="pace")
-    add("delivery-gate", screening.DeliveryGate, _delivery_gate, *checks)
+    add("delivery-gate", DeliveryGate, _delivery_gate, *checks, _deviations_option, _day_option)
 
 
-def _supervised(run: Run, spark: SparkSession, args: Namespace) -> None:
+def _supervised(run: Run, spark: SparkSession, args: Namespace) -> object:
     with (
         recording_progress(spark, args.metrics) if args.metrics else nullcontext(),
-        nullcontext() if args.drain else _stopping_on_signals(spark),
+        nullcontext() if args.drain or vars(args).get("day") else _stopping_on_signals(spark),
     ):
-        run(spark, args)
+        return run(spark, args)
 
 
 @contextmanager
@@ -114,10 +122,15 @@ def _publisher(spark: SparkSession, args: Namespace) -> None:
     wait(stages.start_publisher(trades, _topic(args), args.checkpoint, _pace(args)))
 
 
-def _lake(spark: SparkSession, args: Namespace) -> None:
-    lake = Lake.under(args.root) if args.root else Lake.at(*args.roots)
-    lake = replace(lake, max_files=args.max_files, windowing=_windowing(args))
-    lake.run(_topic(args).stream(spark), _pace(args))
+def _run_lake(spark: SparkSession, args: Namespace) -> None:
+    if args.day:
+        _lake(args).deliver(_topic(args).stream(spark), args.day)
+    else:
+        _lake(args).run(_topic(args).stream(spark), _pace(args))
+
+
+def _close_day(spark: SparkSession, args: Namespace) -> Outcome:
+    return DayClose(_lake(args), args.report, args.log).run(_topic(args).stream(spark), args.day)
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +162,44 @@ def _clock_guard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _delivery_gate(spark: SparkSession, args: Namespace) -> None:
-    wait(screening.DeliveryGate(args.root).start(_source(spark, args, SILVER), _pace(args)))
+    gate = DeliveryGate.under(args.root, deviations=args.deviations)
+    if args.day:
+        gate.deliver(_source(spark, args, SILVER), args.day)
+    else:
+        wait(gate.start(_source(spark, args, SILVER), _pace(args)))
+
+
+def _lake_options(command: ArgumentParser) -> None:
+    places = command.add_mutually_exclusive_group(required=True)
+    places.add_argument("--root", help="one folder for all layers")
+    places.add_argument("--roots", nargs=3, metavar=("BRONZE", "SILVER", "GOLD"))
+    command.add_argument("--errors", help="a table for the payloads that Silver rejects")
+    command.add_argument("--gate", help="a folder for a quality gate between Silver and Gold")
+    command.add_argument("--quarantine", help="the gate's quarantine table, if not in its folder")
+    command.add_argument("--gate-log", help="the gate's table of verdicts, if not in its folder")
+    _deviations_option(command)
+
+
+def _lake(args: Namespace) -> Lake:
+    lake = Lake.under(args.root) if args.root else Lake.at(*args.roots)
+    lake = replace(lake, max_files=args.max_files, windowing=_windowing(args), errors=args.errors)
+    if not args.gate:
+        if args.quarantine or args.gate_log or args.deviations:
+            raise SystemExit("--quarantine, --gate-log and --deviations need --gate")
+        return lake
+    gate = DeliveryGate.under(args.gate, deviations=args.deviations)
+    moved = {"quarantine_path": args.quarantine, "log_path": args.gate_log}
+    return replace(lake, gate=replace(gate, **{key: path for key, path in moved.items() if path}))
+
+
+def _deviations_option(command: ArgumentParser) -> None:
+    meaning = "let the gate quarantine prices this many standard deviations from their day's mean"
+    command.add_argument("--deviations", type=float, help=meaning)
+
+
+def _day_option(command: ArgumentParser, required: bool = False) -> None:
+    meaning = "drain the input, which completes this UTC date, like 2025-01-31"
+    command.add_argument("--day", type=date.fromisoformat, required=required, help=meaning)
 
 
 def _topic_options(command: ArgumentParser) -> None:
@@ -157,7 +207,9 @@ def _topic_options(command: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     place.add_argument("--folder", help="a Parquet folder of messages, in place of a broker")
     command.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
-    command.add_argument("--max-messages", type=int, help="the most Kafka messages in one batch")
+    command.add_argument(
+        "--max-messages", type=int, help=f"the most Kafka messages in one batch; {_CAP_RULE}"
+    )
     command.add_argument(
         "--kafka-option", action="append", default=[], type=setting, metavar="KEY=VALUE"
     )
@@ -193,7 +245,7 @@ def _root_option(command: ArgumentParser) -> None:
 def _pace_options(command: ArgumentParser) -> None:
     command.add_argument("--drain", action="store_true", help="stop when waiting input is done")
     command.add_argument("--interval", type=int, default=0, help="seconds between batches")
-    command.add_argument("--max-files", type=int, help="the most files in one batch")
+    command.add_argument("--max-files", type=int, help=f"the most files in one batch; {_CAP_RULE}")
     command.add_argument("--metrics", help="a table in which to record every batch")
 
 

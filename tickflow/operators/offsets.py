@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, floor_time, utc_date
+from tickflow.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between, utc_date
 from tickflow.operators import refine
 from tickflow.operators.joins import lookup
 from tickflow.operators.messages import land
-from tickflow.operators.series import Series, previous
+from tickflow.operators.series import Series, previous, running_min
 from tickflow.sources.scratch import materialize
 
 # A task puts 16,384 offsets in order at a time, however long their partition is.
@@ -58,6 +58,44 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, threshold: int = 100)
     )
 
 
+def consumer_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per reader and hour, how long the hour's messages waited until the reader was past them.
+
+    That is at its earliest commit above a message's offset, whatever rewinds follow. So messages
+    and commits are walked together from the highest offset down, carrying the earliest time so far.
+    """
+    keys = ["consumer_group", "partition_id"]
+    readers = commits.select("consumer_group").distinct().agg(F.collect_set("consumer_group"))
+    waiting = messages.withColumn("readers", readers.scalar()).select(
+        F.explode("readers").alias("consumer_group"),
+        "partition_id",
+        F.bitwise_not("message_offset").alias("depth"),
+        "message_timestamp",
+    )
+    last_done = F.try_subtract("next_offset", F.lit(1))
+    done = commits.select(*keys, F.bitwise_not(last_done).alias("depth"), "committed_at").dropna()
+    walked = Series(keys, "depth", F.shiftright("depth", _OFFSET_BLOCK_BITS)).scan(
+        waiting.unionByName(
+            done.groupBy(*keys, "depth").agg(F.min("committed_at").alias("committed_at")),
+            allowMissingColumns=True,
+        ),
+        finished_at=running_min("committed_at"),
+    )
+
+    wait, finished = micros_between("message_timestamp", "finished_at"), F.count("finished_at")
+    total_wait = F.sum(wait.cast("decimal(38,0)")).cast("double")
+    return (
+        walked.where(F.col("message_timestamp").isNotNull())
+        .groupBy("consumer_group", floor_time("message_timestamp", HOUR).alias("hour_start"))
+        .agg(
+            finished.alias("finished_messages"),
+            (F.count("*") - finished).alias("unfinished_messages"),
+            (F.try_divide(total_wait, finished) / MICROS).alias("avg_wait_seconds"),
+            (F.max(wait) / MICROS).alias("max_wait_seconds"),
+        )
+    )
+
+
 def rewinds(commits: DataFrame) -> DataFrame:
     """The commits that moved a reader back on a partition, so that it read messages again."""
     keys = ["consumer_group", "partition_id"]

@@ -16,12 +16,15 @@ MISSING_PRICE = "missing_price"
 
 
 def with_trade_columns(
-    bronze: DataFrame, fields: StructType = PAYLOAD, payload: str = "raw_payload"
+    bronze: DataFrame,
+    fields: StructType = PAYLOAD,
+    payload: str = "raw_payload",
+    explained: bool = False,
 ) -> DataFrame:
     """Add the Silver columns, and any further ``fields``, read from the JSON in ``payload``.
 
     A missing or mistyped field is null, and so is every field of a payload that is not one JSON
-    object. No payload raises an error.
+    object. No payload raises an error. ``explained`` adds the ``reason`` of ``with_reason``.
     """
     parsed = with_object(bronze, "_trade", F.col(payload), fields)
     values = {name: F.col("_trade")[name] for name in fields.names}
@@ -31,7 +34,12 @@ def with_trade_columns(
         "trade_timestamp": parse_instant(F.col("timestamp")),
         "ingest_timestamp": F.col("kafka_ingest_time"),
     }
+    if explained:
+        values["_is_object"] = F.col("_trade").isNotNull()
     flat = computed_once(parsed.withColumns(values).drop("_trade"), *values)
+    if explained:
+        reason = _reason(payload, "price", F.col("_is_object"))
+        flat = flat.withColumn("reason", reason).drop("_is_object")
     return flat.withColumns(times).drop("timestamp")
 
 
@@ -49,14 +57,7 @@ def to_silver(bronze: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
 def with_reason(bronze: DataFrame) -> DataFrame:
     """Add ``reason``: why Silver rejects the row, or null if it is accepted."""
     parsed = with_object(bronze, "_trade", F.col("raw_payload"), subset(PAYLOAD, "price"))
-    is_blank = F.coalesce(F.btrim("raw_payload", F.lit(" \t\r\n")), F.lit("")) == ""
-    reason = (
-        F.when(is_accepted("_price"), F.lit(None).cast("string"))
-        .when(F.col("_price").isNotNull(), NON_POSITIVE_PRICE)
-        .when(is_blank, EMPTY_PAYLOAD)
-        .when(F.col("_trade").isNull(), MALFORMED_JSON)
-        .otherwise(MISSING_PRICE)
-    )
+    reason = _reason("raw_payload", "_price", F.col("_trade").isNotNull())
     priced = parsed.withColumn("_price", _unquoted_price("raw_payload"))
     return computed_once(priced, "_trade", "_price").select(*bronze.columns, reason.alias("reason"))
 
@@ -66,6 +67,17 @@ def to_dead_letters(bronze: DataFrame) -> DataFrame:
     return with_reason(bronze).where(F.col("reason").isNotNull()).select(DEAD_LETTER.names)
 
 
+def _reason(payload: str, price: str, is_object: Column) -> Column:
+    is_blank = F.coalesce(F.btrim(payload, F.lit(" \t\r\n")), F.lit("")) == ""
+    return (
+        F.when(is_accepted(price), F.lit(None).cast("string"))
+        .when(F.col(price).isNotNull(), NON_POSITIVE_PRICE)
+        .when(is_blank, EMPTY_PAYLOAD)
+        .when(~is_object, MALFORMED_JSON)
+        .otherwise(MISSING_PRICE)
+    )
+
+
 def _unquoted_price(payload: str) -> Column:
     """Spark reads the strings "NaN" and "Infinity" as numbers, so those prices are read again."""
     price = F.col("_trade.price")

@@ -42,6 +42,16 @@ def running_sum(source: str) -> Scan:
     return earlier_sum(source)._replace(within=lambda value, spec: F.sum(value).over(spec))
 
 
+def running_min(source: str) -> Scan:
+    """The least value up to and including each row and all rows tied with it."""
+    return Scan(
+        source,
+        lambda value, _: F.min(value),
+        lambda value, spec: F.min(value).over(preceding(spec)),
+        lambda value, spec: F.min(value).over(spec),
+    )
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows ordered by ``order`` within ``keys``, and cut into blocks that are worked on apart.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import floor_time, shift
-from tickflow.schemas import GOLD
+from tickflow.schemas import GOLD, TRADE
 
 WINDOW_SECONDS = 30
 DELAY_SECONDS = 30
@@ -61,6 +61,18 @@ def to_counted_gold(
     return _flatten(groups.agg(*_measures(), *extra))
 
 
+def to_deduplicated_gold(silver: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
+    """Counted Gold in which rows that differ only in ingest time are one trade.
+
+    Copies are merged by an aggregate and not by ``dropDuplicates``, which on a stream would send
+    them all to one task, and would drop a trade behind the watermark even if its window is open.
+    """
+    copies = _timed(silver, windowing.delay_seconds).groupBy(
+        windowing.window(), *TRADE.names[:-1], F.unix_micros("trade_timestamp")
+    )
+    return _flatten(copies.count().groupBy("window", "symbol").agg(*_measures()))
+
+
 def by_size(silver: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Counted Gold for several window lengths in seconds, from one pass over the trades."""
     finest = (

@@ -1,8 +1,9 @@
 """Tables for reports: the end-of-day report, and hourly sketches of the trade ids."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import reports, sketches
@@ -30,27 +31,30 @@ def write_daily_report(
     """
     source = Table(gold, GOLD)
     require_apart(spark, source.path, report)
-    windows = source.read_or_empty(spark)
     last_day = last_day or day
-    if day is not None:
-        windows = windows.where(F.col("window_start") >= _midnight(day))
-    if last_day is not None:
-        windows = windows.where(F.col("window_start") < _midnight(last_day + timedelta(days=1)))
+    windows = source.read_days(spark, day, last_day)
     period = f"from {day or 'the first day'} to {last_day or 'the last'}"
     if windows.isEmpty():
         return Outcome(False, f"{gold} has no windows {period}; no report was written")
-    rows = reports.daily_report(windows).hint("rebalance", "report_date")
-    report_table(report).overwrite_partitions(rows)
+    report_table(report).overwrite_partitions(report_rows(windows))
     return Outcome(True, f"wrote the report {period} in {report}")
 
 
+def refresh_days(spark: SparkSession, gold: str, report: str, days: Collection[date]) -> None:
+    """Write the report of just these ``days`` again, from all that Gold now has of them."""
+    windows = Table(gold, GOLD).read_days(spark, min(days), max(days))
+    wanted = windows.where(F.col("window_date").isin(*days))
+    report_table(report).overwrite_partitions(report_rows(wanted))
+
+
+def report_rows(windows: DataFrame) -> DataFrame:
+    """The daily report on ``windows``, gathered by day so that it is written in few files."""
+    return reports.daily_report(windows).hint("rebalance", "report_date")
+
+
 def write_id_sketches(spark: SparkSession, silver: str, target: str) -> Table:
     """Store a sketch of each hour's trade ids, from which any longer period can be counted."""
     source, table = Table(silver, SILVER), Table(target, sketches.ID_SKETCH)
     require_apart(spark, source.path, target)
     table.overwrite(sketches.hourly_id_sketches(source.read(spark)))
     return table
-
-
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)

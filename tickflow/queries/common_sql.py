@@ -70,7 +70,12 @@ def with_high_water(silver: str, batch: str) -> str:
 
 def in_time(silver: str, *cutoffs: str) -> str:
     """The rows of ``silver`` that are not late when it arrives in deliveries cut at ``cutoffs``."""
-    delivery = " + ".join(f"(ingest_timestamp >= {cutoff})::INTEGER" for cutoff in cutoffs)
+    passed = [f"(ingest_timestamp >= {cutoff})::INTEGER" for cutoff in cutoffs]
+    return in_time_by(silver, " + ".join(passed))
+
+
+def in_time_by(silver: str, delivery: str) -> str:
+    """The rows of ``silver`` that are not late when it arrives in the order of ``delivery``."""
     return f"""(
     FROM {with_high_water(silver, delivery)}
     WHERE high_water IS NULL OR {WINDOW_END} > high_water - INTERVAL 30 SECOND)"""

@@ -33,6 +33,7 @@ TRADE_MESSAGES = Input("trade_messages", schemas.MESSAGE)
 CONSUMER_COMMITS = Input("consumer_commits", schemas.COMMIT)
 BRONZE_TRADES = Input("bronze_trades", schemas.BRONZE)
 SILVER_TRADES = Input("silver_trades", schemas.SILVER)
+CLOCK_FAULT_TRADES = Input("clock_fault_trades", schemas.SILVER)
 GOLD_HISTORY = Input("gold_history", schemas.GOLD)
 TRADE_REVIEWS = Input("trade_reviews", schemas.PRICE_LABEL)
 LISTED_SYMBOLS = Input("listed_symbols", schemas.LISTING)

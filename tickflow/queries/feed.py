@@ -2,22 +2,31 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import messages
+from tickflow.operators import messages, outliers
 from tickflow.plans import publishing, reporting
-from tickflow.queries.dataset import BRONZE_TRADES, OUTBOUND_TRADES, SILVER_TRADES, TRADE_MESSAGES
+from tickflow.queries.dataset import (
+    BRONZE_TRADES,
+    GOLD_HISTORY,
+    OUTBOUND_TRADES,
+    SILVER_TRADES,
+    TRADE_MESSAGES,
+)
 from tickflow.schemas import BRONZE, DEAD_LETTER, GOLD, SILVER
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.scratch import run_folder
 from tickflow.sources.tables import Table
 from tickflow.sources.topics import FolderTopic, KafkaTopic
-from tickflow.streaming import stages
+from tickflow.streaming import recovery, stages
+from tickflow.streaming.day_close import DayClose
+from tickflow.streaming.gate import DeliveryGate
 from tickflow.streaming.lake import Lake
 from tickflow.streaming.progress import BATCH_PROGRESS, recording_progress
-from tickflow.streaming.replay import cut_at, replay
+from tickflow.streaming.replay import cut_at, replay, replay_days
 from tickflow.streaming.runtime import CONTINUOUS, Sink, running, wait
 
 _log = logging.getLogger(__name__)
@@ -62,9 +71,9 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into Silver and an errors table, and show the rejects with their reasons."""
     root, bronze = run_folder(spark), BRONZE_TRADES.stream(spark, data_dir)
-    silver, errors = Sink.under(root, "silver"), Sink.under(root, "errors")
-    wait(stages.start_silver(bronze, silver), stages.start_dead_letters(bronze, errors))
-    return Table(errors.path, DEAD_LETTER).read(spark)
+    errors = Table(f"{root}/errors", DEAD_LETTER)
+    wait(stages.start_silver_with_errors(bronze, Sink.under(root, "silver"), errors=errors.path))
+    return errors.read(spark)
 
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +90,35 @@ def stream_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold(spark, lake.gold)
 
 
+def stream_validated_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers day by day with rejects kept, and with Gold made of validated trades only.
+
+    A day's trades pass the quality gate as a whole, and then the screen for outliers one by one.
+    """
+    root = run_folder(spark)
+    gate = DeliveryGate.under(f"{root}/gate", deviations=outliers.DEVIATIONS)
+    lake = replace(Lake.under(root), errors=f"{root}/errors", gate=gate)
+    replay_days(spark, TRADE_MESSAGES.table(data_dir), "message_timestamp", lake.deliver)
+    return _gold(spark, lake.gold)
+
+
+def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers day by day, and report each day once, when its last window has closed."""
+    root = run_folder(spark)
+    close = DayClose(Lake.under(root), f"{root}/report", f"{root}/closes")
+    topic = TRADE_MESSAGES.table(data_dir)
+    replay_days(spark, topic, "message_timestamp", lambda rows, day: close.run(rows, day).log())
+    return close.report.read_or_empty(spark)
+
+
+def stream_gold_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the Gold history on from Silver without its checkpoint, repeating no window."""
+    sink = Sink.under(run_folder(spark), "gold")
+    recovery.salvage_gold(spark, GOLD_HISTORY.path(data_dir), sink.path)
+    wait(recovery.start_resumed_gold(SILVER_TRADES.stream(spark, data_dir), sink))
+    return recovery.read_with_origin(spark, sink.path)
+
+
 def stream_restart(spark: SparkSession, data_dir: str, cutoff: datetime = RESTART_AT) -> DataFrame:
     """Stop all three stages midway, and resume them without losing or repeating anything."""
     lake = Lake.under(run_folder(spark))
@@ -142,7 +180,8 @@ def broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three stages with each layer's table and checkpoint in a bucket of its own.
 
-    The buckets are at ``spark.tickflow.store.endpoint``. If none is set, folders stand in for them.
+    The buckets are those in ``spark.tickflow.store.buckets``, at ``spark.tickflow.store.endpoint``.
+    If no endpoint is set, folders stand in for them.
     """
     if store := ObjectStore.from_session(spark):
         lake = Lake.in_buckets(spark, store)

@@ -5,6 +5,7 @@ from tickflow.queries.common_sql import (
     RESTART_AT,
     accepted,
     in_time,
+    in_time_by,
     parsed,
     report,
     windows,
@@ -24,6 +25,37 @@ STREAM_ALL_LAYERS = windows(accepted(LANDED_MESSAGES), closed_only=True)
 
 OBJECT_STORE_LAYERS = STREAM_ALL_LAYERS
 
+_INGEST_DATE = "ingest_timestamp::DATE"
+
+_VALIDATED = f"""(
+    FROM (
+        SELECT *, trade_id IS NULL OR symbol IS NULL OR trade_timestamp IS NULL
+                  OR coalesce(volume, 0) <= 0 OR NOT isfinite(price) AS is_bad
+        FROM {accepted(LANDED_MESSAGES)}
+        WINDOW delivery AS (PARTITION BY {_INGEST_DATE})
+        QUALIFY NOT is_bad AND 20 * sum(is_bad::INTEGER) OVER delivery <= count(*) OVER delivery)
+    WINDOW peers AS (PARTITION BY {_INGEST_DATE}, symbol)
+    QUALIFY min(price) OVER peers = max(price) OVER peers
+         OR abs(price - avg(price) OVER peers) <= 3 * stddev_samp(price) OVER peers)"""
+
+STREAM_VALIDATED_LAYERS = windows(in_time_by(_VALIDATED, _INGEST_DATE), closed_only=True)
+
+STREAM_DAY_CLOSE = f"""
+WITH deliveries AS MATERIALIZED (
+    SELECT {_INGEST_DATE} AS day, max(trade_timestamp) - INTERVAL 30 SECOND AS watermark
+    FROM {accepted(LANDED_MESSAGES)} GROUP BY day
+), reports AS (
+    SELECT *, (SELECT min(day) FROM deliveries WHERE watermark::DATE > report_date) AS reported_on
+    FROM ({report(windows(in_time_by(accepted(LANDED_MESSAGES), _INGEST_DATE)))})
+)
+FROM reports WHERE reported_on IS NOT NULL"""
+
+STREAM_GOLD_RECOVERY = f"""
+SELECT *, 'stored' AS origin FROM gold_history
+UNION ALL
+SELECT *, 'resumed' FROM ({STREAM_GOLD})
+WHERE window_start >= (SELECT coalesce(max(window_end), '-infinity') FROM gold_history)"""
+
 STREAM_RESTART = windows(in_time(accepted(LANDED_MESSAGES), RESTART_AT), closed_only=True)
 
 STREAM_LATE_DATA = windows(

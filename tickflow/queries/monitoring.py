@@ -57,6 +57,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(TRADE_MESSAGES.read(spark, data_dir), commits)
 
 
+def consumer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per hour how long messages waited on the topic until each reader was past them."""
+    commits = CONSUMER_COMMITS.read(spark, data_dir)
+    return offsets.consumer_latency(TRADE_MESSAGES.read(spark, data_dir), commits)
+
+
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the times that a reader was moved back, which explain sudden lag and repeated rows."""
     return offsets.rewinds(CONSUMER_COMMITS.read(spark, data_dir))

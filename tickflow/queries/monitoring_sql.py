@@ -77,6 +77,21 @@ SELECT consumer_group, partition_id, max(message_offset) + 1 AS end_offset, comm
        count(*) FILTER (unread) > 100 AS falling_behind
 FROM readings GROUP BY ALL"""
 
+CONSUMER_LATENCY = """
+WITH waits AS (
+    SELECT consumer_group, message_timestamp, (epoch_us((
+        SELECT min(committed_at) FROM consumer_commits c
+        WHERE c.consumer_group = m.consumer_group AND c.partition_id = m.partition_id
+          AND c.next_offset > m.message_offset)) - epoch_us(message_timestamp)) AS micros
+    FROM (SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM consumer_commits))
+              AS consumer_group
+          FROM trade_messages) m
+)
+SELECT consumer_group, date_trunc('hour', message_timestamp) AS hour_start,
+       count(micros) AS finished_messages, count(*) - count(micros) AS unfinished_messages,
+       avg(micros) / 1e6 AS avg_wait_seconds, max(micros) / 1e6 AS max_wait_seconds
+FROM waits GROUP BY ALL"""
+
 CONSUMER_REWINDS = """
 SELECT consumer_group, partition_id, committed_at,
        lag(max(next_offset)) OVER (PARTITION BY consumer_group, partition_id ORDER BY committed_at)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tickflow.plans.reporting import report_table
 from tickflow.plans.screening import write_baseline
-from tickflow.queries.dataset import GOLD_HISTORY, SILVER_TRADES
+from tickflow.queries.dataset import CLOCK_FAULT_TRADES, GOLD_HISTORY, SILVER_TRADES
 from tickflow.queries.feed import RESTART_AT
 from tickflow.schemas import COUNTED_GOLD, GOLD, SESSION
 from tickflow.sources.scratch import run_folder
 from tickflow.sources.tables import BatchTable, Table
 from tickflow.streaming import alerts, live, reports, resends, screening, stages
-from tickflow.streaming.replay import cut_at, replay
+from tickflow.streaming.gate import GATE_VERDICT, DeliveryGate
+from tickflow.streaming.replay import cut_at, replay, replay_days
 from tickflow.streaming.runtime import Sink, wait
 
 
@@ -28,7 +29,7 @@ def stream_dedup_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Gold so that a resent trade counts once."""
     sink = Sink.under(run_folder(spark), "deduplicated_gold")
     wait(resends.start_deduplicated_gold(SILVER_TRADES.stream(spark, data_dir), sink))
-    return BatchTable(sink.path, COUNTED_GOLD).read_or_empty(spark).drop("batch_id")
+    return Table(sink.path, COUNTED_GOLD).read(spark)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +89,16 @@ def stream_outlier_quarantine(
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each ingest day's delivery as a whole, hold back the bad ones, and show the log."""
-    gate = screening.DeliveryGate(run_folder(spark))
-    wait(gate.start(SILVER_TRADES.stream(spark, data_dir)))
-    return gate.log.read_or_empty(spark).drop("batch_id")
+    gate = DeliveryGate.under(run_folder(spark))
+    replay_days(spark, SILVER_TRADES.table(data_dir), "ingest_timestamp", gate.deliver)
+    return gate.log.read_or_empty(spark).select(GATE_VERDICT.names)
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Gold without trades stamped ahead of their arrival, which close windows early."""
     root = run_folder(spark)
     gold, held = Sink.under(root, "gold"), Sink.under(root, "ahead_of_clock")
-    wait(*screening.start_clock_guard(SILVER_TRADES.stream(spark, data_dir), gold, held))
+    wait(*screening.start_clock_guard(CLOCK_FAULT_TRADES.stream(spark, data_dir), gold, held))
     return Table(gold.path, GOLD).read(spark)
 
 

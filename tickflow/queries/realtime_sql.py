@@ -71,7 +71,7 @@ FROM (
     FROM silver_trades GROUP BY ALL)"""
 
 STREAM_CLOCK_GUARD = windows(
-    "(FROM silver_trades WHERE trade_timestamp <= ingest_timestamp + INTERVAL 10 SECOND)",
+    "(FROM clock_fault_trades WHERE trade_timestamp <= ingest_timestamp + INTERVAL 10 SECOND)",
     closed_only=True,
 )
 

@@ -23,10 +23,6 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._store.getFileStatus(self._path).isFile()
 
-    def is_mounted(self) -> bool:
-        """Whether this is on a file system of the operating system, local or shared."""
-        return self._store.getUri().getScheme() == "file"
-
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same place, or one lies inside the other."""
         mine, theirs = self._full_name(), other._full_name()
@@ -36,6 +32,10 @@ class Location:
         """Whether this is a folder with anything in it, found without listing it all."""
         return self.exists() and self._store.listStatusIterator(self._path).hasNext()
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether this is a folder with a name in it that matches the glob ``pattern``."""
+        return bool(self._store.globStatus((self / pattern)._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self._store.listStatus(self._path) if self.exists() else []

@@ -38,7 +38,7 @@ class ObjectStore:
         return {f"fs.s3a.bucket.{bucket}.{key}": value for key, value in values.items() if value}
 
     def attach(self, spark: SparkSession, bucket: str) -> str:
-        """Let the session reach an existing bucket of this store, and return the bucket's URI."""
-        for key, value in self.settings(bucket).items():
+        """Let the session reach an existing bucket, or ``bucket/folder``, and return its URI."""
+        for key, value in self.settings(bucket.partition("/")[0]).items():
             spark.conf.set(key, value)
         return f"s3a://{bucket}"

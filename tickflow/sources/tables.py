@@ -1,6 +1,7 @@
 """Parquet tables, addressed by path and always read under a declared schema."""
 
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
+from tickflow.functions.times import utc_date
 from tickflow.session import overridden
 from tickflow.sources.files import Location
 
@@ -41,6 +43,19 @@ WRITE_OPTIONS = {
 _BATCH_COMMIT_MARKER = "_SUCCESS"
 _STREAM_COMMIT_LOG = "_spark_metadata"
 
+# A streamed table has a subfolder for each UTC date of the first of these times that it holds.
+_DATE_COLUMNS = {
+    "kafka_ingest_time": "ingest_date",
+    "ingest_timestamp": "ingest_date",
+    "window_start": "window_date",
+    "session_start": "session_date",
+}
+# A stream must be told beforehand of any subfolders that a table still empty may come to have.
+_FOLDER_COLUMNS = ("batch_id", "delivery", *_DATE_COLUMNS.values())
+
+# The alias of a stream whose batches take only a part of the input that is waiting.
+CAPPED = "capped_batches"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -60,6 +75,31 @@ class Table:
             return self.read(spark)
         return no_rows(spark, self.schema)
 
+    def read_days(self, spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
+        """The rows of the UTC days from ``first`` to ``last``, with the column of ``with_date``.
+
+        Of a table split by date only those days' folders are opened, and further filters on the
+        date skip more. Of a flat one, row groups are skipped by their range of times.
+        """
+        time_column, date_column = _date_columns(self.schema)
+        if _has_folders(Location(spark, self.path), date_column):
+            dated = schemas.schema(self.schema, **{date_column: "date"})
+            rows = Table(self.path, dated).read(spark)
+            clock, start_of = F.col(date_column), F.lit
+        else:
+            rows, _ = with_date(self.read_or_empty(spark))
+            clock, start_of = F.col(time_column), lambda day: datetime.combine(day, time(), UTC)
+        if first is not None:
+            rows = rows.where(clock >= start_of(first))
+        if last is not None:
+            rows = rows.where(clock < start_of(last + timedelta(days=1)))
+        return rows
+
+    def read_partition(self, spark: SparkSession, value: str) -> DataFrame:
+        """The other columns of one partition, which is found without listing the rest."""
+        columns = StructType([field for field in self.schema if field.name != self.partition_by])
+        return Table(f"{self.path}/{self.partition_by}={value}", columns).read(spark)
+
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the partition column that have a subfolder, as sorted text."""
         prefix = f"{self.partition_by}="
@@ -71,21 +111,23 @@ class Table:
     ) -> DataFrame:
         """The table as a stream, oldest file first. While ``paused`` it finds no files.
 
-        ``max_files`` caps the files of one batch. That bounds state on a long backlog, but the
-        watermark then moves between files, so trades far out of order count as late.
+        ``max_files`` caps the files of one batch. A stage with a watermark refuses such a stream,
+        since the watermark would move between files and make trades late that were all waiting.
         """
         path = self.path
         if Location(spark, path).is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema)
+        folders = {name: "string" for name in _FOLDER_COLUMNS if name not in self.schema.names}
+        reader = spark.readStream.schema(schemas.schema(self.schema, **folders))
         if max_files:
             reader.option("maxFilesPerTrigger", max_files)
         if paused:
             # No data file's name starts with an underscore.
             reader.option("pathGlobFilter", "_*")
-        return reader.parquet(path).select(self.schema.names)
+        rows = reader.parquet(path).select(self.schema.names)
+        return rows.alias(CAPPED) if max_files else rows
 
     def overwrite(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
         """Make ``rows`` the whole content of the table. A path with other content is refused."""
@@ -94,11 +136,11 @@ class Table:
         options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
         self._write(rows, "overwrite", partitionOverwriteMode="static", **options)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others alone."""
+    def overwrite_partitions(self, rows: DataFrame, *further: str) -> None:
+        """Replace just the partitions, split by any ``further`` columns, that ``rows`` fall in."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partitions")
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", *further, partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -112,36 +154,52 @@ class Table:
         own = (f"{self.partition_by}=" if self.partition_by else "part-", "_", ".")
         return [name for name in folder.names() if not name.startswith(own)]
 
-    def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
+    def _write(self, rows: DataFrame, mode: str, *further: str, **options: str | int) -> None:
         spark = rows.sparkSession
         if Location(spark, f"{self.path}/{_STREAM_COMMIT_LOG}").exists():
             raise ValueError(f"{self.path} belongs to a stream; a batch write would corrupt it")
         writer = rows.select(self.schema.names).write.mode(mode).options(**WRITE_OPTIONS, **options)
-        with overridden(spark, WRITE_SETTINGS | (_SPREAD_OUT if self.partition_by else {})):
-            writer.parquet(self.path, partitionBy=self.partition_by)
+        folders = [self.partition_by, *further] if self.partition_by else []
+        with overridden(spark, WRITE_SETTINGS | (_SPREAD_OUT if folders else {})):
+            writer.parquet(self.path, partitionBy=folders)
 
 
 class BatchTable(Table):
-    """An append-only table for ``foreachBatch``, with one subfolder per micro-batch."""
+    """An append-only table for ``foreachBatch``, with one subfolder per batch.
+
+    Batches go by their ``batch_id``, or by any text in the column ``delivery`` if ``named``.
+    """
 
-    def __init__(self, path: str, schema: StructType) -> None:
-        super().__init__(path, schemas.schema(schema, batch_id="long"), "batch_id")
+    def __init__(self, path: str, schema: StructType, named: bool = False) -> None:
+        key, kind = ("delivery", "string") if named else ("batch_id", "long")
+        super().__init__(path, schemas.schema(schema, **{key: kind}), key)
 
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch unless it is there already.
+    def append_once(self, rows: DataFrame, batch: int | str, by_date: bool = False) -> bool:
+        """Add a batch, split ``by_date`` if wanted, and tell whether it was not there already.
 
         The batch is written out of sight and then moved in. A replay leaves its files as they
         are, so a stream reading this table does not take the rows for new ones. An object store
         moves a folder file by file, so a replay also brings over any file that was left behind.
         """
         folder = Location(rows.sparkSession, self.path)
-        draft, target = folder / f"_drafts/{batch_id}", folder / f"batch_id={batch_id}"
-        if target.exists():
-            for name in set(draft.names()).difference(target.names()):
-                (draft / name).move_to(target / name)
-        else:
-            Table(draft.uri, self.schema[:-1]).overwrite(rows)
-            draft.move_to(target)
+        draft, target = folder / f"_drafts/{batch}", folder / f"{self.partition_by}={batch}"
+        if is_new := not target.exists():
+            rows = rows.select(self.schema.names[:-1])
+            rows, date_column = with_date(rows) if by_date else (rows, None)
+            Table(draft.uri, rows.schema, date_column).overwrite(rows)
+        _move_missing(draft, target)
+        return is_new
+
+
+def with_date(rows: DataFrame) -> tuple[DataFrame, str]:
+    """``rows`` with the UTC date by which a table of them is split, and that column's name."""
+    time_column, date_column = _date_columns(rows.schema)
+    return rows.withColumn(date_column, utc_date(time_column)), date_column
+
+
+def days_of(rows: DataFrame, time_column: str) -> list[date]:
+    """The distinct UTC dates of a column, in order."""
+    return sorted(day for (day,) in rows.select(utc_date(time_column)).distinct().collect() if day)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -155,3 +213,23 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for one, other in combinations([Location(spark, path) for path in paths], 2):
         if one.overlaps(other):
             raise ValueError(f"the tables {one.uri} and {other.uri} overlap")
+
+
+def _date_columns(schema: StructType) -> tuple[str, str]:
+    for time_column, date_column in _DATE_COLUMNS.items():
+        if time_column in schema.names:
+            return time_column, date_column
+    raise ValueError(f"a table is split by one of {list(_DATE_COLUMNS)}, and this has none")
+
+
+def _has_folders(table: Location, column: str) -> bool:
+    """Whether a table is split by ``column``, at its top or within its batches."""
+    return table.has_match(f"{column}=*") or table.has_match(f"*=*/{column}=*")
+
+
+def _move_missing(source: Location, target: Location) -> None:
+    if not target.exists():
+        source.move_to(target)
+    elif not target.is_file():
+        for name in source.names():
+            _move_missing(source / name, target / name)

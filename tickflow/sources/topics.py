@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickflow.schemas import MESSAGE
-from tickflow.sources.tables import Table
+from tickflow.sources.tables import CAPPED, Table
 
 # The topic that senders publish to unless told otherwise.
 DEFAULT_TOPIC = "financial_trades"
@@ -63,7 +63,8 @@ class KafkaTopic:
         return {"topic": self.name, **self._client()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self.read_options()))
+        messages = from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self.read_options()))
+        return messages.alias(CAPPED) if self.max_messages else messages
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.save(format=KAFKA_FORMAT, mode="append", **self.write_options())

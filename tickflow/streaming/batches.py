@@ -34,7 +34,7 @@ def start_batches(
             handle(batch, batch_id)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
-    return start(rows.sparkSession, writer, stage, checkpoint, pace)
+    return start(rows, writer, stage, checkpoint, pace)
 
 
 @dataclass(frozen=True)

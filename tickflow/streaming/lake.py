@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,8 @@ from tickflow.schemas import BRONZE, SILVER
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
 from tickflow.streaming import stages
-from tickflow.streaming.runtime import DRAIN, Pace, Sink, running, wait
+from tickflow.streaming.gate import DeliveryGate
+from tickflow.streaming.runtime import DRAIN, Pace, Sink, is_capped, running, wait
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -24,7 +26,11 @@ METRICS_TABLE = "financial_metrics"
 class Lake:
     """Where each layer keeps its table and its checkpoint, and how Gold is windowed.
 
-    ``max_files`` caps the files that one batch of a stage takes from the layer before it.
+    With ``errors``, the Silver stage keeps the payloads that it rejects in that table. With a
+    ``gate``, Gold gets only the trades that the gate releases. Choose both before the first run.
+
+    ``max_files`` caps the Bronze files in one batch of Silver. Gold always takes all that is
+    waiting, so no cap changes it.
     """
 
     bronze: Sink
@@ -32,6 +38,8 @@ class Lake:
     gold: Sink
     windowing: Windowing = STANDARD
     max_files: int | None = None
+    errors: str | None = None
+    gate: DeliveryGate | None = None
 
     @classmethod
     def at(cls, bronze_root: str, silver_root: str, gold_root: str) -> "Lake":
@@ -49,19 +57,21 @@ class Lake:
 
     @classmethod
     def in_buckets(
-        cls, spark: SparkSession, store: ObjectStore, buckets: Sequence[str] = LAYERS
+        cls, spark: SparkSession, store: ObjectStore, buckets: Sequence[str] | None = None
     ) -> "Lake":
-        """A lake in three existing buckets of an S3-compatible store."""
+        """A lake in three existing buckets of an S3-compatible store, by default the session's."""
+        buckets = buckets or layer_buckets(spark)
         return cls.at(*(store.attach(spark, bucket) for bucket in buckets))
 
     def start(self, messages: DataFrame, pace: Pace) -> Iterator[StreamingQuery]:
         """Start the stages one at a time, upstream first, so each finds the folder it reads."""
-        spark = messages.sparkSession
-        yield stages.start_bronze(messages, self.bronze, pace)
-        bronze = Table(self.bronze.path, BRONZE).stream(spark, self.max_files)
-        yield stages.start_silver(bronze, self.silver, pace)
-        silver = Table(self.silver.path, SILVER).stream(spark, self.max_files)
-        yield stages.start_gold(silver, self.gold, pace, self.windowing)
+        if not pace.until_drained and (self.max_files or is_capped(messages)):
+            raise ValueError(
+                "capped stages would feed a running Gold a backlog bit by bit, and make trades"
+                " late; drain the backlog with the cap, and then run without it"
+            )
+        yield from self._start_upstream(messages, pace)
+        yield self._start_gold(messages.sparkSession, pace)
 
     def run(self, messages: DataFrame, pace: Pace = DRAIN) -> None:
         """Stream a topic's messages through Bronze, Silver and Gold.
@@ -75,3 +85,41 @@ class Lake:
         else:
             with running(self.start(messages, pace)) as queries:
                 wait(*queries)
+
+    def deliver(self, messages: DataFrame, day: date) -> None:
+        """Drain messages that complete the UTC ``day``, so that the gate need not wait for more."""
+        for query in self._start_upstream(messages, DRAIN):
+            wait(query)
+        if self.gate:
+            self.gate.close(messages.sparkSession, day)
+        wait(self._start_gold(messages.sparkSession, DRAIN))
+
+    @property
+    def gold_source(self) -> Table:
+        """The trades that Gold is made of."""
+        return Table(self.gate.sink.path if self.gate else self.silver.path, SILVER)
+
+    def _start_upstream(self, messages: DataFrame, pace: Pace) -> Iterator[StreamingQuery]:
+        spark = messages.sparkSession
+        yield stages.start_bronze(messages, self.bronze, pace)
+        bronze = Table(self.bronze.path, BRONZE).stream(spark, self.max_files)
+        if self.errors:
+            yield stages.start_silver_with_errors(bronze, self.silver, pace, errors=self.errors)
+        else:
+            yield stages.start_silver(bronze, self.silver, pace)
+        if self.gate:
+            yield self.gate.start(Table(self.silver.path, SILVER).stream(spark), pace)
+
+    def _start_gold(self, spark: SparkSession, pace: Pace) -> StreamingQuery:
+        return stages.start_gold(self.gold_source.stream(spark), self.gold, pace, self.windowing)
+
+
+def layer_buckets(spark: SparkSession) -> list[str]:
+    """The buckets of Bronze, Silver and Gold in ``spark.tickflow.store.buckets``, with commas.
+
+    Each can be followed by a folder, as in ``lake/bronze``. The default is the layers' names.
+    """
+    buckets = spark.conf.get("spark.tickflow.store.buckets", ",".join(LAYERS)).split(",")
+    if len(buckets) != len(LAYERS):
+        raise ValueError("spark.tickflow.store.buckets must name three buckets")
+    return [bucket.strip() for bucket in buckets]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import utc_date
+from tickflow.functions.times import HOUR, floor_time
 from tickflow.operators import market, windows
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.plans.merges import WINDOW_KEY, upsert
@@ -29,8 +29,8 @@ _SYMBOL_BUCKETS = 4
 
 
 def live_gold_table(path: str) -> VersionedTable:
-    """The table that ``start_live_gold`` keeps at ``path``."""
-    return VersionedTable(path, schema(COUNTED_GOLD, window_date="date"), "window_date")
+    """The table that ``start_live_gold`` keeps at ``path``, split by hours in epoch seconds."""
+    return VersionedTable(path, schema(COUNTED_GOLD, window_hour="long"), "window_hour")
 
 
 def latest_price_table(path: str) -> VersionedTable:
@@ -41,15 +41,17 @@ def latest_price_table(path: str) -> VersionedTable:
 def start_live_gold(
     silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
-    """Keep a Gold table that shows open windows too. A batch rewrites only the days it touches."""
+    """Keep a Gold table that shows open windows too. A batch rewrites only the hours it touches."""
+    sink.require_paired(silver.sparkSession)
     gold = windows.to_counted_gold(silver, windowing)
-    dated = gold.withColumn("window_date", utc_date("window_start"))
+    hourly = gold.withColumn("window_hour", F.unix_seconds(floor_time("window_start", HOUR)))
     handle = partial(_upsert_batch, live_gold_table(sink.path), WINDOW_KEY)
-    return start_batches(dated, "live_gold", handle, sink.checkpoint, pace, mode="update")
+    return start_batches(hourly, "live_gold", handle, sink.checkpoint, pace, mode="update")
 
 
 def start_latest_prices(silver: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep each symbol's latest trade. No trade is late, and state is one row per symbol."""
+    sink.require_paired(silver.sparkSession)
     bucket = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_BUCKETS))
     latest = market.latest_prices(silver).withColumn("bucket", bucket)
     handle = partial(_upsert_batch, latest_price_table(sink.path), ["symbol"])

@@ -6,7 +6,7 @@ table is new input once more. The filters reach the scan, which skips row groups
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.session import overridden
-from tickflow.sources.tables import Table
+from tickflow.sources.tables import Table, days_of
 
 
 def cut_at(time: str, first: datetime, *later: datetime) -> list[Column]:
@@ -42,3 +42,13 @@ def replay(
     with overridden(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
         for number in range(len(deliveries)):
             drain(reduce(DataFrame.union, arrived[: number + 1] + waiting[number:]))
+
+
+def replay_days(
+    spark: SparkSession, table: Table, time: str, drain: Callable[[DataFrame, date], None]
+) -> None:
+    """Replay one delivery for each UTC date of ``time``, in order, and tell ``drain`` the date."""
+    if days := days_of(table.read(spark), time):
+        cutoffs = [datetime(day.year, day.month, day.day, tzinfo=UTC) for day in days[1:]]
+        deliveries, turns = cut_at(time, *cutoffs) if cutoffs else [F.lit(True)], iter(days)
+        replay(spark, table, deliveries, lambda rows: drain(rows, next(turns)))

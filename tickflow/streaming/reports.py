@@ -1,11 +1,10 @@
 """A daily report that follows Gold as it grows, in place of a timer and a check for new files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import utc_date
-from tickflow.plans.reporting import write_daily_report
+from tickflow.plans.reporting import refresh_days
+from tickflow.sources.tables import days_of, require_apart
 from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink
 
@@ -15,13 +14,14 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Rewrite a day's report whenever a stream of the table ``gold`` adds windows to it.
 
-    The days are computed afresh from the table, so there is no state and a replay does no harm.
+    The days are computed afresh from the table, so there is no state, and neither a replay nor a
+    new checkpoint does any harm.
     """
+    require_apart(new_windows.sparkSession, gold, sink.path)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        day = utc_date("window_start")
-        first, last = batch.agg(F.min(day), F.max(day)).first()
-        if first is not None:
-            write_daily_report(batch.sparkSession, gold, sink.path, first, last).log()
+        if days := days_of(batch, "window_start"):
+            refresh_days(batch.sparkSession, gold, sink.path, days)
 
-    return start_batches(new_windows, "report", refresh, sink.checkpoint, pace)
+    starts = new_windows.select("window_start")
+    return start_batches(starts, "report", refresh, sink.checkpoint, pace)

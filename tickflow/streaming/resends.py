@@ -1,65 +1,17 @@
-"""A Gold stream in which a resent trade counts once.
+"""A Gold stream in which a resent trade counts once."""
 
-Spark's own deduplication of a stream sends all copies of a trade to one task, and passes every
-trade of a backlog through the state store. Here each batch is an ordinary aggregation, which merges
-copies before the shuffle and can spill. Only the trades near the watermark are kept for later.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import shift
-from tickflow.operators.windows import STANDARD, Windowing, to_counted_gold
-from tickflow.schemas import COUNTED_GOLD, TRADE
-from tickflow.sources.tables import BatchTable
-from tickflow.streaming.batches import Carryover, start_batches
-from tickflow.streaming.runtime import DRAIN, Pace, Sink
-
-
-@dataclass(frozen=True)
-class DeduplicatedGold:
-    """Writes each window in the batch whose watermark closes it, and drops later trades for it."""
-
-    sink: Sink
-    windowing: Windowing = STANDARD
-
-    @property
-    def gold(self) -> BatchTable:
-        return BatchTable(self.sink.path, COUNTED_GOLD)
-
-    @property
-    def recent_trades(self) -> Carryover:
-        """The trades of one window length and one delay: all that an open window can hold."""
-        return Carryover(f"{self.sink.checkpoint}/recent_trades", TRADE)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """The latest trade is always handed on, so it also tells where the watermark stood."""
-        earlier = self.recent_trades.received(batch.sparkSession, batch_id)
-        trades = earlier.unionByName(batch)
-        before, after = self._watermark(earlier), self._watermark(trades)
-
-        end = F.col("window_end")
-        closes_now = (before.isNull() | (end > before)) & (end <= after)
-        gold = to_counted_gold(trades.distinct(), self.windowing)
-        self.gold.append_once(gold.where(closes_now), batch_id)
-
-        recent = trades.where(F.col("trade_timestamp") > shift(after, -self.windowing.seconds))
-        self.recent_trades.hand_on(recent.distinct(), batch_id)
-
-    def _watermark(self, trades: DataFrame) -> Column:
-        """The latest trade time less the delay, as a constant; null if there is no trade."""
-        latest = trades.agg(F.unix_micros(F.max("trade_timestamp"))).first()[0]
-        return shift(F.timestamp_micros(F.lit(latest).cast("long")), -self.windowing.delay_seconds)
+from tickflow.operators.windows import STANDARD, Windowing, to_deduplicated_gold
+from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
 
 
 def start_deduplicated_gold(
     silver: DataFrame, sink: Sink, pace: Pace = DRAIN, windowing: Windowing = STANDARD
 ) -> StreamingQuery:
-    """Append closed windows in which rows that differ only in ingest time are one trade."""
-    sink.require_paired(silver.sparkSession)
-    trades = silver.select(TRADE.names)
-    job = DeduplicatedGold(sink, windowing)
-    return start_batches(trades, "deduplicated_gold", job.handle, sink.checkpoint, pace)
+    """Append closed windows in which rows that differ only in ingest time are one trade.
+
+    Spark's state holds the distinct trades of the open windows, and forgets them as those close.
+    """
+    return start_append(to_deduplicated_gold(silver, windowing), "deduplicated_gold", sink, pace)

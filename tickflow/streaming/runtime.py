@@ -3,23 +3,14 @@
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.session import is_local, overridden
 from tickflow.sources.files import Location
-from tickflow.sources.tables import WRITE_OPTIONS, WRITE_SETTINGS
-
-# On a mounted disk a plain rename is atomic, and Hadoop keeps a checksum beside every file. Spark's
-# own safeguards for both would start several processes for each file of a checkpoint.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+from tickflow.sources.tables import CAPPED, WRITE_OPTIONS, WRITE_SETTINGS, with_date
 
 # RocksDB is slower than the heap, but lets a batch hold more windows than fit in memory, as the
 # first batch over a long backlog may. It is the default on a cluster.
@@ -32,6 +23,9 @@ STATE_ON_DISK = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A table and its checkpoint each have a file of this name, with the same random text in it.
+_PAIR_MARK = "_pair"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,26 +57,53 @@ class Sink:
         return cls(f"{root}/{name}", f"{root}/checkpoints/{name}")
 
     def require_paired(self, spark: SparkSession) -> None:
-        """Refuse a new checkpoint on an old table, which would skip batches as already written."""
+        """Make a pair of an unused table and checkpoint, and refuse used ones that are not a pair.
+
+        A stream on a table that others wrote would hide their rows, or skip its own as written.
+        """
         table, checkpoint = Location(spark, self.path), Location(spark, self.checkpoint)
-        if table.has_entries() and not checkpoint.has_entries():
+        theirs, ours = _mark(table), _mark(checkpoint)
+        if self.has_started(spark):
+            if theirs != ours:
+                raise ValueError(f"{self.checkpoint} is in use, but not for the table {self.path}")
+        elif theirs not in ("", ours) or table.has_match("{[^_.]*,_spark_metadata}"):
             raise ValueError(f"{self.path} is in use, but not by a stream at {self.checkpoint}")
+        else:
+            self.pair(spark)
+
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether a stream has ever been started on the checkpoint."""
+        return Location(spark, f"{self.checkpoint}/metadata").exists()
+
+    def pair(self, spark: SparkSession) -> str:
+        """Give the table to this checkpoint, shutting out any other, and return the pair's name."""
+        name = _mark(Location(spark, self.checkpoint)) or uuid4().hex
+        for folder in (self.checkpoint, self.path):
+            Location(spark, f"{folder}/{_PAIR_MARK}").write_text(name)
+        return name
+
+
+def is_capped(rows: DataFrame) -> bool:
+    """Whether a batch of this stream may take only a part of the input that is waiting."""
+    return f"SubqueryAlias {CAPPED}" in _plan(rows)
 
 
 def start(
-    spark: SparkSession,
+    rows: DataFrame,
     writer: DataStreamWriter,
     stage: str,
     checkpoint: str,
     pace: Pace,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start ``writer`` as the query ``stage@checkpoint``, with ``settings`` for it alone."""
+    """Start the ``writer`` of ``rows`` as ``stage@checkpoint``, with ``settings`` for it alone."""
+    if is_capped(rows) and "EventTimeWatermark" in _plan(rows):
+        raise ValueError(f"{stage} has a watermark, so a cap on its batches would drop trades")
     if pace.until_drained:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    with overridden(spark, {**_defaults(spark, checkpoint), **(settings or {})}):
+    with overridden(rows.sparkSession, {**_defaults(rows.sparkSession), **(settings or {})}):
         return writer.start(queryName=f"{stage}@{checkpoint}", checkpointLocation=checkpoint)
 
 
@@ -93,11 +114,18 @@ def start_append(
     pace: Pace = DRAIN,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder exactly once. Readers see finished batches only."""
+    """Append a stream to a Parquet folder exactly once. Readers see finished batches only.
+
+    The folder is split by UTC date, unless the stream has already written it flat.
+    """
     sink.require_paired(rows.sparkSession)
-    writer = rows.writeStream.outputMode("append").format("parquet")
-    writer = writer.options(path=sink.path, **WRITE_OPTIONS)
-    return start(rows.sparkSession, writer, stage, sink.checkpoint, pace, settings)
+    table, (dated, date_column) = Location(rows.sparkSession, sink.path), with_date(rows)
+    if table.has_match(f"{date_column}=*") or not table.has_match("part-*"):
+        writer = dated.writeStream.partitionBy(date_column)
+    else:
+        writer = rows.writeStream
+    writer = writer.outputMode("append").format("parquet").options(path=sink.path, **WRITE_OPTIONS)
+    return start(rows, writer, stage, sink.checkpoint, pace, settings)
 
 
 @contextmanager
@@ -118,7 +146,16 @@ def wait(*queries: StreamingQuery) -> None:
             active = [query for query in active if not query.awaitTermination(1)]
 
 
-def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _mark(folder: Location) -> str:
+    mark = folder / _PAIR_MARK
+    return mark.read_text() if mark.exists() else ""
+
+
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().analyzed().toString()
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for a stream, as far as the session leaves them open.
 
     A stream keeps the number of state partitions that it first started with, and every batch
@@ -128,7 +165,5 @@ def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     if not is_local(spark):
         defaults |= STATE_ON_DISK
         partitions = max(partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    if Location(spark, checkpoint).is_mounted():
-        defaults |= _MOUNTED_CHECKPOINT
     defaults[_SHUFFLE_PARTITIONS] = str(partitions)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

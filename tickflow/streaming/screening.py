@@ -1,25 +1,18 @@
-"""Checks between Silver and Gold on a running stream: row by row, or a delivery at a time."""
+"""Checks between Silver and Gold that judge each row of a running stream on its own."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import seconds_between, utc_date
-from tickflow.operators import outliers, quality
+from tickflow.functions.times import seconds_between
+from tickflow.operators import outliers
 from tickflow.schemas import SILVER, schema
-from tickflow.sources.tables import BatchTable, Table
-from tickflow.streaming.batches import start_batches
+from tickflow.sources.tables import Table
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
 from tickflow.streaming.stages import start_gold
 
 SCREENED = schema(SILVER, verdict="string")
-GATE_VERDICT = schema(
-    ingest_date="date", row_count="long", bad_rows="long", passed="boolean", released_rows="long"
-)
 
 
 def start_outlier_quarantine(
@@ -48,54 +41,3 @@ def start_clock_guard(
     is_ahead = (lead > tolerance_seconds).eqNullSafe(True)
     yield start_gold(silver.where(~is_ahead), gold, pace)
     yield start_append(silver.where(is_ahead), "ahead_of_clock", held, pace)
-
-
-@dataclass(frozen=True)
-class DeliveryGate:
-    """Releases the good rows of each delivery, unless more than ``tolerance`` of it is bad.
-
-    A delivery is the rows of one ingest date that arrive together. The gate's three tables and its
-    checkpoint lie in ``root``. The Gold stage can stream from the released table.
-    """
-
-    root: str
-    tolerance: Fraction = Fraction(5, 100)
-
-    @property
-    def released(self) -> BatchTable:
-        return BatchTable(f"{self.root}/released", SILVER)
-
-    @property
-    def quarantine(self) -> BatchTable:
-        return BatchTable(f"{self.root}/quarantine", SILVER)
-
-    @property
-    def log(self) -> BatchTable:
-        return BatchTable(f"{self.root}/log", GATE_VERDICT)
-
-    def start(self, silver: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        """Start judging a stream of Silver trades."""
-        sink = Sink(self.released.path, f"{self.root}/checkpoint")
-        sink.require_paired(silver.sparkSession)
-        return start_batches(silver, "gate", self.handle, sink.checkpoint, pace)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge and route one batch. Deliveries that piled up are still judged one by one."""
-        ingest_date, is_bad = utc_date("ingest_timestamp"), quality.is_bad_row()
-        rows, bad_rows = F.count("*"), F.count_if(is_bad)
-        passed = quality.is_within(bad_rows, rows, self.tolerance)
-        verdicts = (
-            batch.groupBy(ingest_date.alias("ingest_date"))
-            .agg(
-                rows.alias("row_count"),
-                bad_rows.alias("bad_rows"),
-                passed.alias("passed"),
-                F.when(passed, rows - bad_rows).otherwise(0).alias("released_rows"),
-            )
-            .toArrow()
-        )
-        passed_dates = verdicts["ingest_date"].filter(verdicts["passed"]).to_pylist()
-        release = (ingest_date.isin(passed_dates) & ~is_bad).eqNullSafe(True)
-        self.released.append_once(batch.where(release), batch_id)
-        self.quarantine.append_once(batch.where(~release), batch_id)
-        self.log.append_once(batch.sparkSession.createDataFrame(verdicts), batch_id)

@@ -1,12 +1,17 @@
-"""The stages of the feed. Each takes a stream, writes one table and has a checkpoint of its own."""
+"""The stages of the feed. Each takes a stream, writes its table and has a checkpoint of its own."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import refine, windows
 from tickflow.operators.messages import encode, land
 from tickflow.operators.windows import STANDARD, Windowing
-from tickflow.sources.topics import Topic
+from tickflow.schemas import DEAD_LETTER, SILVER
+from tickflow.sources.scratch import cached
+from tickflow.sources.tables import BatchTable, require_apart
+from tickflow.sources.topics import FolderTopic, Topic
+from tickflow.streaming.batches import start_batches
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start, start_append
 
 # Sessions are shuffled by symbol alone, so a hot symbol's trades must be merged beforehand.
@@ -21,8 +26,9 @@ def start_publisher(
     trades: DataFrame, topic: Topic, checkpoint: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Publish trades as they arrive, one message each."""
-    writer = topic.stream_writer(encode(trades))
-    return start(trades.sparkSession, writer, "publisher", checkpoint, pace)
+    if isinstance(topic, FolderTopic):
+        Sink(topic.path, checkpoint).require_paired(trades.sparkSession)
+    return start(trades, topic.stream_writer(encode(trades)), "publisher", checkpoint, pace)
 
 
 def start_bronze(messages: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
@@ -35,6 +41,26 @@ def start_silver(bronze: DataFrame, sink: Sink, pace: Pace = DRAIN) -> Streaming
     return start_append(refine.to_silver(bronze), "silver", sink, pace)
 
 
+def start_silver_with_errors(
+    bronze: DataFrame, sink: Sink, pace: Pace = DRAIN, *, errors: str
+) -> StreamingQuery:
+    """Parse each Bronze payload once, and append it to Silver or, with a reason, to errors."""
+    require_apart(bronze.sparkSession, sink.path, errors)
+    for path in (errors, sink.path):
+        Sink(path, sink.checkpoint).require_paired(bronze.sparkSession)
+    accepted = F.col("reason").isNull()
+    routes = (BatchTable(sink.path, SILVER), accepted), (BatchTable(errors, DEAD_LETTER), ~accepted)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as parsed:
+            for table, belongs in routes:
+                table.append_once(parsed.where(belongs), batch_id, by_date=True)
+
+    trades = refine.with_trade_columns(bronze, explained=True)
+    trades = trades.withColumn("raw_payload", F.when(~accepted, F.col("raw_payload")))
+    return start_batches(trades, "silver", route, sink.checkpoint, pace)
+
+
 def start_dead_letters(bronze: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:
     """Append the rows that Silver rejects. Started late, it catches up on all of Bronze."""
     return start_append(refine.to_dead_letters(bronze), "errors", sink, pace)

@@ -11,7 +11,8 @@ from tests.llm.helpers import documents, prose, rows_of
 from tickflow.llm import packing
 from tickflow.llm.queries import PACKING_TOKENIZER, tokenizer_file
 
-ODD_TEXTS = [None, "", " \n", "It's e\u0301 ΟΔΟΣ İ\u00a0x\u2003y 😀 12<|endoftext|>.", "a\x1cb \u0301"]
+ODD_TEXTS = [None, "", " \n", "It's e\u0301 ΟΔΟΣ İ\u00a0x\u2003y 😀 12<|endoftext|>."]
+ODD_TEXTS += ["a\x1cb \u0301", "\x01 a\x01b"]
 
 
 def pack(spark, rows, name=PACKING_TOKENIZER, partitions=2, **options):

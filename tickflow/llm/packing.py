@@ -7,12 +7,12 @@ nothing from any other worker, so packing never shuffles and its memory does not
 """
 
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ _PIECES = (
 )
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
-_TEXTS_AT_ONCE = 4096
+# Words are tokenized this many at a time, as one text with a control character after each.
+_WORDS_AT_ONCE = 128
+_FENCE = " \x01 "
 # Row and sequence ids hold the number of the worker's partition above this many bits.
 _LOCAL_BITS = 33
 
@@ -98,35 +100,45 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        self._is_wordwise = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        self._fence = self._tokenize(_FENCE)
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = Ragged(np.empty(0, _ID), offsets_of([]))
 
     def encode(self, texts: pa.StringArray) -> Ragged:
-        if self._by_word:
-            codes, words = split_words(texts)
-            tokens = codes.expand(_as_rows(self._recall(words.to_numpy(False).tolist())))
-        else:
-            tokens = _as_rows(list(self._tokenize(texts.to_pylist())))
+        tokens = self._by_words(texts) if self._is_wordwise else self._apart(texts.to_pylist())
         ids = np.insert(tokens.values, tokens.offsets[1:], self._end_id)
-        return Ragged(ids.astype(_ID, copy=False), offsets_of(tokens.lengths() + 1))
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
+        return Ragged(ids, offsets_of(tokens.lengths() + 1))
+
+    def _by_words(self, texts: pa.StringArray) -> Ragged:
+        codes, words = split_words(texts)
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        listed = new.to_numpy(zero_copy_only=False)
+        parts = (listed[i : i + _WORDS_AT_ONCE] for i in range(0, len(new), _WORDS_AT_ONCE))
+        table = Ragged.stack([self._known_ids, *map(self._together, parts)])
         # Common words turn up early, so a full memory is simply kept as it is.
-        has_room = len(self._known) < _REMEMBERED_WORDS
-        for i, ids in zip(missing, self._tokenize([words[i] for i in missing]), strict=True):
-            found[i] = ids
-            if has_room:
-                self._known[words[i]] = ids
-        return found
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), table
+        return codes.with_values(places[codes.values]).expand(table)
+
+    def _together(self, words: Sequence[str]) -> Ragged:
+        """One call for all words, unless some word has a token that looks like the fence."""
+        ids = self._tokenize(_FENCE.join([*words, ""]))
+        fences = np.flatnonzero(ids == self._fence) if len(self._fence) == 1 else []
+        if len(fences) != len(words):
+            return self._apart(words)
+        return Ragged(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
+
+    def _apart(self, texts: Sequence[str]) -> Ragged:
+        rows = [self._tokenize(text) for text in texts]
+        return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
-    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            part = texts[start : start + _TEXTS_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _tokenize(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
 
 
 class _Bins:
@@ -202,8 +214,3 @@ def _pieces(
         .append_column("length", pa.array(ids.lengths()))
         .append_column("ids", pa.Array.from_buffers(pa.binary(), len(ids), buffers))
     )
-
-
-def _as_rows(encoded: list[bytes]) -> Ragged:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID.itemsize
-    return Ragged(np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths))

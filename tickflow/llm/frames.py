@@ -15,9 +15,9 @@ _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level":
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts their lineage in a way that survives the loss of executors, and tells Spark their true
-    size. It also lets adaptive execution split the hot keys of a join with them, which it cannot do
-    while one side is an aggregate on the same key.
+    This cuts their lineage in a way that survives the loss of executors, and lets adaptive
+    execution split the hot keys of a join with them, which it cannot do while one side is an
+    aggregate on the same key.
     """
     spark = rows.sparkSession
     path = run_folder(spark)
@@ -26,6 +26,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def merged(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a sort-merge join, which spills, and whose hot keys Spark splits.
+
+    A side that grows with the corpus is never broadcast, however small its compressed files are. So
+    a small corpus runs the same plan as a large one.
+    """
+    return rows.hint("merge")
+
+
 def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and no other columns than those given."""
     return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"), *others)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.frames import stored
+from tickflow.llm.frames import merged, stored
 from tickflow.operators.components import connected_components
 
 SKETCH = "id long, digest binary, load double, buckets array<long>"
@@ -33,15 +33,15 @@ def link(sketches: DataFrame, contents: DataFrame, verify: Verifier) -> DataFram
     symmetric matrix of which are similar.
     """
     rows = _with_originals(stored(sketches))
-    tiles = _tiles(_candidates(rows)).join(contents, "id").groupBy("tile")
+    tiles = _tiles(_candidates(rows)).join(merged(contents), "id").groupBy("tile")
     found = stored(
         tiles.applyInArrow(lambda tile: _verify_tile(verify, tile), "id long, links long, to long")
     )
 
     links = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "to").distinct(), "id", "to")
-    linked = stored(links.join(roots.withColumnRenamed("node", "original"), "original", "left"))
-    return rows.join(linked, "original", "left").select(
+    linked = stored(links.join(merged(roots.toDF("original", "root")), "original", "left"))
+    return rows.join(merged(linked), "original", "left").select(
         "id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("root", "original").alias("root"),
@@ -58,7 +58,7 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     )
     original = F.coalesce("original", "id")
     return stored(
-        sketches.join(stored(groups), "digest", "left").select(
+        sketches.join(merged(stored(groups)), "digest", "left").select(
             "id",
             original.alias("original"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
@@ -78,21 +78,21 @@ def _candidates(rows: DataFrame) -> DataFrame:
         .drop("members")
     )
     anchored = stored(
-        postings.join(stored(shared), "bucket")
+        postings.join(merged(stored(shared)), "bucket")
         .groupBy("id", "copies", "load")
         .agg(F.min("first").alias("anchor"), F.collect_list("bucket").alias("buckets"))
     )
     cells = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("cells"))
     split = stored(cells.where(F.col("cells") > 1))
     group = F.struct("anchor", F.coalesce("cells", F.lit(1)).alias("cells")).alias("group")
-    return anchored.join(split, "anchor", "left").select("id", "copies", group, "buckets")
+    return anchored.join(merged(split), "anchor", "left").select("id", "copies", group, "buckets")
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
     """A row for each candidate and ``tile``, with its ``side`` there: null in a cell's own tile."""
     postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
     present = postings.select("bucket", F.col("group").alias("other")).distinct()
-    abroad = postings.join(present, "bucket").where(F.col("group") != F.col("other"))
+    abroad = postings.join(merged(present), "bucket").where(F.col("group") != F.col("other"))
     at_home = candidates.drop("buckets").withColumn("other", F.col("group"))
     visits = at_home.unionByName(abroad.drop("bucket").distinct())
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import linking
 from tickflow.llm.arrays import Ragged, hash_pairs, offsets_of, run_lengths, run_starts
-from tickflow.llm.frames import id_and_text, one_row_per_id, stored
+from tickflow.llm.frames import id_and_text, merged, one_row_per_id, stored
 from tickflow.llm.words import in_slices, split_words
 
 _CELL_BYTES = 4 << 20
@@ -81,7 +81,7 @@ def jaccard_join(
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, that ``jaccard_join`` does not mark as copies."""
     copies = stored(classes.where(~F.col("kept")).select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs["*"])
+    return docs.join(merged(copies), "doc_id", "left_anti").select(docs["*"])
 
 
 def _ngrams(texts: pa.Array, width: int) -> Ragged:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.frames import id_and_text, one_row_per_id, stored
+from tickflow.llm.frames import id_and_text, merged, one_row_per_id, stored
 from tickflow.llm.words import WORD_PATTERN
 from tickflow.operators.joins import null_safe_join
 
@@ -86,7 +86,7 @@ def mix(
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as the ``plan`` of ``mix`` says."""
     repeats = F.explode(F.array_repeat("doc_id", F.col("copies").cast("int")))
-    return docs.join(plan.select(repeats.alias("doc_id")), "doc_id").select(docs["*"])
+    return docs.join(merged(plan.select(repeats.alias("doc_id"))), "doc_id").select(docs["*"])
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Ragged, hash_pairs, offsets_of, ranges, run_lengths, run_starts
-from tickflow.llm.frames import id_and_text, one_row_per_id, stored
+from tickflow.llm.frames import id_and_text, merged, one_row_per_id, stored
 from tickflow.llm.words import Words, in_slices, split_words
 
 # Excerpts are cut after this many windows, so no later step depends on the length of a document.
@@ -76,7 +76,7 @@ def _excerpts(texts: DataFrame, width: int) -> DataFrame:
     columns = "minimizer long, doc_id long, start long, length long"
     runs = stored(texts.mapInArrow(partial(_minimizer_runs, width), columns))
     spread = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    shared = stored(spread.where("is_shared").select("minimizer"))
+    shared = merged(stored(spread.where("is_shared").select("minimizer")))
     marked = texts.join(_per_document(runs.join(shared, "minimizer", "left_semi")), "doc_id")
     columns = "doc_id long, excerpt int, text string"
     return stored(marked.mapInArrow(partial(_cut_out, width), columns))
@@ -94,7 +94,7 @@ def _compact_paths(excerpts: DataFrame, width: int) -> DataFrame:
     junctions = stored(nodes.where("is_junction").select("node"))
 
     place = ["doc_id", "excerpt", "position"]
-    cuts = steps("node", "edge", *place).join(junctions, "node", "left_semi")
+    cuts = steps("node", "edge", *place).join(merged(junctions), "node", "left_semi")
     along = Window.partitionBy("doc_id", "excerpt").orderBy("position")
     edges = F.lead("position").over(along) - F.col("position")
     paths = cuts.select(F.col("edge").alias("path"), *place, edges.alias("edges"))
@@ -107,7 +107,7 @@ def _later_copies(paths: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "excerpt", "position")).alias("source"),
         F.max("doc_id").alias("last"),
     )
-    repeated = stored(sources.where(F.col("source.doc_id") < F.col("last")).drop("last"))
+    repeated = merged(stored(sources.where(F.col("source.doc_id") < F.col("last")).drop("last")))
     return paths.join(repeated, ["path", "edges"]).where(F.col("source.doc_id") < F.col("doc_id"))
 
 
@@ -133,14 +133,12 @@ def _merge_along_sources(copies: DataFrame) -> DataFrame:
 
 def _verified(spans: DataFrame, excerpts: DataFrame, width: int) -> DataFrame:
     length, source_position = F.col("edges") + (width - 1), F.col("position") + F.col("shift")
-    # Repeats compress so well that the size of their files says little about a broadcast.
-    excerpts = excerpts.hint("merge")
     source = ["source_doc_id", "source_excerpt"]
     return (
-        spans.join(excerpts, ["doc_id", "excerpt"])
+        spans.join(merged(excerpts), ["doc_id", "excerpt"])
         .withColumn("digest", _digest_of_words(F.col("position"), length))
         .drop("text")
-        .join(excerpts.toDF(*source, "text"), source)
+        .join(merged(excerpts.toDF(*source, "text")), source)
         .where(F.col("digest") == _digest_of_words(source_position, length))
         .select(
             "doc_id",
@@ -159,7 +157,8 @@ def _digest_of_words(start: Column, length: Column) -> Column:
 
 def _per_document(spans: DataFrame) -> DataFrame:
     """Gather each document's ``spans``, of which it has no more than it has words."""
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    gathered = F.collect_list(F.struct("start", "length")).alias("spans")
+    return merged(spans.groupBy("doc_id").agg(gathered))
 
 
 def _minimizer_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

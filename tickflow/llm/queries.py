@@ -21,14 +21,27 @@ from tickflow.llm import (
     top_k,
     toxicity,
 )
+from tickflow.llm.words import SLICE_BYTES
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 TOXIC_SCORE = 0.3
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a slice at a time, unless the session has a setting of its own for that.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap, by every task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

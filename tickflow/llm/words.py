@@ -20,7 +20,7 @@ from tickflow.llm.arrays import Ragged, offsets_of, run_starts
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Working arrays take some tens of bytes for each byte of text.
-_SLICE_BYTES = 4 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -86,5 +86,5 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind
 
 
 def _slice_bounds(texts: pa.StringArray) -> Iterable[tuple[int, int]]:
-    slices = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _SLICE_BYTES
+    slices = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
     return pairwise([*np.flatnonzero(run_starts(slices)).tolist(), len(texts)])

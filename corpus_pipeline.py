@@ -18,17 +18,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without a letter go. A document's own ``lang`` can be null or wrong, but if
     no document has one, no language is known and none is kept.
     """
+    queries.use_small_batches(spark)
     pieces = language.Vocabulary.from_rank_file(queries.tokenizer_file(queries.LANGUAGE_VOCABULARY))
     return language.keep_identified(docs, language.train(docs, pieces))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    queries.use_small_batches(spark)
     return minhash.keep_one_per_class(docs, minhash.jaccard_join(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in place of personal data and update ``n_chars``. Null texts stay null."""
+    queries.use_small_batches(spark)
     docs = docs.withColumn("text", F.when(F.col("text").isNotNull(), pii.redacted("text")))
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -40,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and return its pieces with their ids and their places in sequences."""
+    queries.use_small_batches(spark)
     return packing.pack(docs, queries.tokenizer_file(queries.PACKING_TOKENIZER))
 
 

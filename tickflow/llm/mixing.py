@@ -14,9 +14,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.arrays import offsets_of
 from tickflow.llm.frames import id_and_text, merged, one_row_per_id, stored
 from tickflow.llm.words import WORD_PATTERN
 from tickflow.operators.joins import null_safe_join
@@ -195,15 +196,15 @@ def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
         return stored(sources.withColumn("weight", F.coalesce(*given, F.lit(0.0))))
 
     # There may be as many sources as web hosts, so they are ranked within sorted partitions, and
-    # only the partitions' counts meet in one task.
+    # only one count for each partition is collected.
     ordered = sources.orderBy(F.col("source").asc_nulls_last())
     ordered = stored(ordered.withColumn("place", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("part", F.shiftright("place", _ROW_BITS))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    parts = ordered.groupBy("part").count().select("part", before.alias("before"))
-    turn = (F.col("before") + F.col("place") % (1 << _ROW_BITS)) % len(weights)
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    counts = dict(ordered.groupBy(part).count().collect())
+    before = offsets_of([counts.get(i, 0) for i in range(max(counts, default=0))])
+    turn = (F.lit(before)[part] + F.col("place") % (1 << _ROW_BITS)) % len(weights)
     weight = F.lit([float(weight) for weight in weights])[turn.cast("int")]
-    return stored(ordered.join(parts, "part").select(*sources.columns, weight.alias("weight")))
+    return ordered.select(*sources.columns, weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:

@@ -60,14 +60,18 @@ class RandomnessModel(NamedTuple):
         listed = ",".join(f"{self.log_ratios.get(pair, 0):.3g}" for pair in pairs)
         table = F.split(F.lit(listed), ",").cast("array<double>")
 
-        def total(codes: Column) -> Column:
-            steps = F.transform(
-                F.slice(codes, 2, F.size(codes)),
-                lambda code, i: F.get(table, codes[i] * len(_CODES) + code),
+        def total(encoded: Column) -> Column:
+            def code(place: Column) -> Column:
+                return F.ascii(F.substring(encoded, place, 1).cast("string")) - _CODES.start
+
+            return F.aggregate(
+                F.sequence(F.lit(2), F.length(encoded)),
+                F.lit(0.0),
+                lambda bits, i: bits + F.get(table, code(i - 1) * len(_CODES) + code(i)),
             )
-            return F.aggregate(steps, F.lit(0.0), lambda bits, step: bits + step)
 
-        return _let(F.transform(F.split(token, ""), lambda c: F.ascii(c) - _CODES.start), total)
+        # Unlike a character of a text, a byte is reached without counting from the start.
+        return F.when(F.length(token) > 1, _let(token.cast("binary"), total)).otherwise(0.0)
 
 
 def labelled_samples(docs: DataFrame, sample_documents: int = 256) -> DataFrame:

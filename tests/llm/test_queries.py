@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.helpers import keyed, rows_of
 from tickflow.llm import pii, queries, queries_sql, secret_scan
+from tickflow.llm.__main__ import main
+
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "labels": "doc_id long, quality int, toxic int",
+}
 
 
 def fold(doc_id, folds):
@@ -79,3 +86,20 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert all(found[doc_id][0] == (fold(doc_id, 3) == 1) for doc_id in labels)
     right = [lang == labels[doc_id] for doc_id, (held_out, lang, _) in found.items() if held_out]
     assert sum(right) > 0.97 * len(right)
+
+
+@pytest.fixture(scope="module", params=[0, 3], ids=["no rows", "nothing but ids"])
+def bare_dataset(request, spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("bare"))
+    for name, columns in TABLES.items():
+        rows = [(i, *[None] * columns.count(",")) for i in range(request.param)]
+        spark.createDataFrame(rows, columns).write.parquet(f"{folder}/{name}.parquet")
+    return folder, request.param
+
+
+@pytest.mark.parametrize("name", queries.CATALOG)
+def test_the_command_line_on_tables_without_content(spark, tmp_path, bare_dataset, name):
+    folder, rows = bare_dataset
+    main([name, "--data", folder, "--output", f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out").count()
+    assert written == (0 if name == "search_embeddings" else rows)

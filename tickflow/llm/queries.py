@@ -131,6 +131,23 @@ def identify_languages(
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+CATALOG = {
+    query.__name__: query
+    for query in (
+        scan_secrets,
+        dedup_embeddings,
+        pack_documents,
+        mix_sources,
+        join_similar_documents,
+        dedup_substrings,
+        search_embeddings,
+        scan_personal_data,
+        score_toxicity,
+        identify_languages,
+    )
+}
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -2,14 +2,18 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet under
 ``spark.checkpoint.dir`` and read again, so a lost executor never costs more than part of one stage.
-All stages but the last return the columns of the documents, extra ones included.
+All stages but the last return the columns of the documents, extra ones included. No rows give no
+rows, and texts of any length are taken whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import language, minhash, mixing, packing, pii, queries
 from tickflow.llm.frames import stored
+from tickflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id stay or go together. Rows without an id or without words all stay.
+    """
     queries.use_small_batches(spark)
     return minhash.keep_one_per_class(docs, minhash.jaccard_join(docs))
 
@@ -37,12 +44,19 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source has its share of the words."""
+    """Leave out or repeat whole documents, so that each source has its share of the words.
+
+    Rows that share an id are taken equally often. Rows without an id go, and so does a source that
+    has no words. A null source is a source of its own.
+    """
     return mixing.take(docs, mixing.mix(docs, **queries.MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in sequences.
+
+    Repeated rows are packed again, under another ``row_id``. A null text is just the end token.
+    """
     queries.use_small_batches(spark)
     return packing.pack(docs, queries.tokenizer_file(queries.PACKING_TOKENIZER))
 
@@ -62,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into padded sequences of 2,048 token ids.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)

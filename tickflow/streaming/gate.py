@@ -123,7 +123,7 @@ class DeliveryGate:
             reasons.append(F.when(outliers.is_quarantined(), PRICE_OUTLIER))
         trades = trades.withColumn("reason", F.coalesce(*reasons))
 
-        self.released.append_once(trades.where(F.col("reason").isNull()), day)
+        self.released.append_once(trades.where(F.col("reason").isNull()), day, by_date=True)
         self.quarantine.append_once(trades.where(F.col("reason").isNotNull()), day)
         figures = [*map(F.lit, (day, rows, bad_rows, passed)), F.count("*")]
         verdict = self.released.read_partition(spark, day).agg(

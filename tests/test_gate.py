@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from tests.helpers import (
     add_file,
     arrive,
@@ -99,3 +101,13 @@ def test_a_validated_lake_runs_side_by_side_from_empty_folders(spark, tmp_path):
                 query.processAllAvailable()
     assert_rows(verdicts(spark, lake.gate), [(FIRST, 2, 0, True, 2)])
     assert_rows(Table(lake.gold.path, GOLD).read(spark), [window(0)])
+
+
+@pytest.mark.parametrize("safeguard", ["errors", "gate"])
+@pytest.mark.parametrize("step", [1, -1], ids=["removed", "added"])
+def test_a_lake_in_use_cannot_change_its_safeguards(spark, tmp_path, safeguard, step):
+    lake, topic = validated_lake(tmp_path), arrive(spark, tmp_path / "in", [message(0)], MESSAGE)
+    first, second = [lake, replace(lake, **{safeguard: None})][::step]
+    first.run(topic)
+    with pytest.raises(ValueError, match="in use"):
+        second.run(topic)

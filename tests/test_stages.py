@@ -126,7 +126,7 @@ def start_clock_guard(silver, sink):
 
 def start_screen(silver, sink):
     baseline = add_file(f"{sink.path} baseline", outliers.BASELINE, [])
-    return next(screening.start_outlier_quarantine(silver, baseline, sink, sink))
+    return screening.start_outlier_quarantine(silver, baseline, sink, f"{sink.path} quarantine")
 
 
 # Resuming Gold is left out, since giving a table a new checkpoint is what it is for.

@@ -120,20 +120,19 @@ def test_outliers_and_kept_trades_are_each_written_once(spark, tmp_path):
     history = add_file(tmp_path / "history", SILVER, [trade(0, price=p) for p in (9, 10, 11)])
     baseline = f"{tmp_path}/baseline"
     write_baseline(spark, history, baseline)
-    kept, held = Sink.under(str(tmp_path), "kept"), Sink.under(str(tmp_path), "held")
+    kept, held = Sink.under(str(tmp_path), "kept"), f"{tmp_path}/held"
     deliver_with_crashes(
         spark,
         tmp_path,
         [[trade(1, price=13), trade(1, price=13.01)], [trade(2, "B"), trade(2, price=math.inf)]],
-        lambda silver: wait(*screening.start_outlier_quarantine(silver, baseline, kept, held)),
+        lambda silver: wait(screening.start_outlier_quarantine(silver, baseline, kept, held)),
         kept.checkpoint,
-        held.checkpoint,
     )
 
-    def verdicts(sink):
-        return Table(sink.path, screening.SCREENED).read(spark).select("price", "verdict")
+    def verdicts(path):
+        return Table(path, screening.SCREENED).read(spark).select("price", "verdict")
 
-    assert_rows(verdicts(kept), [(13, "ok"), (10, "no_baseline")])
+    assert_rows(verdicts(kept.path), [(13, "ok"), (10, "no_baseline")])
     assert_rows(verdicts(held), [(13.01, "outlier"), (math.inf, "non_finite")])
 
 

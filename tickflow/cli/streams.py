@@ -150,9 +150,9 @@ def _live_report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
-    sinks = Sink.under(args.root, "kept"), Sink.under(args.root, "quarantine")
+    tables = Sink.under(args.root, "kept"), f"{args.root}/quarantine"
     silver = _source(spark, args, SILVER)
-    wait(*screening.start_outlier_quarantine(silver, args.baseline, *sinks, _pace(args)))
+    wait(screening.start_outlier_quarantine(silver, args.baseline, *tables, _pace(args)))
 
 
 def _clock_guard(spark: SparkSession, args: Namespace) -> None:

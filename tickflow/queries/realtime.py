@@ -79,11 +79,11 @@ def stream_outlier_quarantine(
 ) -> DataFrame:
     """Screen the trades ingested from ``cutoff`` on against a baseline of those before it."""
     root = run_folder(spark)
-    baseline, sinks = f"{root}/baseline", [Sink.under(root, "kept"), Sink.under(root, "quarantine")]
+    baseline, sink, quarantine = f"{root}/baseline", Sink.under(root, "kept"), f"{root}/quarantine"
     write_baseline(spark, SILVER_TRADES.path(data_dir), baseline, before=cutoff)
     arriving = SILVER_TRADES.stream(spark, data_dir).where(F.col("ingest_timestamp") >= cutoff)
-    wait(*screening.start_outlier_quarantine(arriving, baseline, *sinks))
-    kept, held = (Table(sink.path, screening.SCREENED).read(spark) for sink in sinks)
+    wait(screening.start_outlier_quarantine(arriving, baseline, sink, quarantine))
+    kept, held = (Table(path, screening.SCREENED).read(spark) for path in (sink.path, quarantine))
     return kept.union(held)
 
 

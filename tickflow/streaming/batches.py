@@ -1,15 +1,16 @@
 """Streams that hand each micro-batch to a batch job. After a crash, the last one comes again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickflow.session import overridden
-from tickflow.sources.tables import Table, no_rows
-from tickflow.streaming.runtime import Pace, start
+from tickflow.sources.scratch import cached
+from tickflow.sources.tables import BatchTable, Table, no_rows, require_apart
+from tickflow.streaming.runtime import Pace, Sink, start
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -37,6 +38,26 @@ def start_batches(
     return start(rows, writer, stage, checkpoint, pace)
 
 
+def start_routes(
+    rows: DataFrame,
+    stage: str,
+    routes: Sequence[tuple[BatchTable, Column]],
+    checkpoint: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """Compute each batch once, and give each table the rows that meet its test, exactly once."""
+    require_apart(rows.sparkSession, *(table.path for table, _ in routes))
+    for table, _ in routes:
+        Sink(table.path, checkpoint).require_paired(rows.sparkSession)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            for table, condition in routes:
+                table.append_once(batch.where(condition), batch_id, by_date=True)
+
+    return start_batches(rows, stage, route, checkpoint, pace)
+
+
 @dataclass(frozen=True)
 class Carryover:
     """Rows that each batch hands to the next one, in a folder within the stream's checkpoint.

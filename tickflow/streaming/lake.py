@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.schemas import BRONZE, SILVER
+from tickflow.sources.files import Location
 from tickflow.sources.object_store import ObjectStore
 from tickflow.sources.tables import Table
 from tickflow.streaming import stages
@@ -101,6 +102,12 @@ class Lake:
 
     def _start_upstream(self, messages: DataFrame, pace: Pace) -> Iterator[StreamingQuery]:
         spark = messages.sparkSession
+        # Gold would take another source's trades for new ones, and count them twice.
+        is_gated = Location(spark, f"{self.gold.checkpoint}/_gated")
+        if self.gold.has_started(spark) and is_gated.exists() != bool(self.gate):
+            raise ValueError(f"{self.gold.path} is in use, so no gate can be added or removed")
+        if self.gate:
+            is_gated.write_text("")
         yield stages.start_bronze(messages, self.bronze, pace)
         bronze = Table(self.bronze.path, BRONZE).stream(spark, self.max_files)
         if self.errors:

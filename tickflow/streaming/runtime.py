@@ -120,6 +120,8 @@ def start_append(
     """
     sink.require_paired(rows.sparkSession)
     table, (dated, date_column) = Location(rows.sparkSession, sink.path), with_date(rows)
+    if table.has_match("batch_id=*"):
+        raise ValueError(f"{sink.path} is in use by a stream of another kind")
     if table.has_match(f"{date_column}=*") or not table.has_match("part-*"):
         writer = dated.writeStream.partitionBy(date_column)
     else:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.times import seconds_between
 from tickflow.operators import outliers
 from tickflow.schemas import SILVER, schema
-from tickflow.sources.tables import Table
+from tickflow.sources.tables import BatchTable, Table
+from tickflow.streaming.batches import start_routes
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start_append
 from tickflow.streaming.stages import start_gold
 
@@ -16,17 +17,18 @@ SCREENED = schema(SILVER, verdict="string")
 
 
 def start_outlier_quarantine(
-    silver: DataFrame, baseline: str, kept: Sink, quarantine: Sink, pace: Pace = DRAIN
-) -> Iterator[StreamingQuery]:
-    """Start two streams that split arriving trades by a stored baseline, each exactly once.
+    silver: DataFrame, baseline: str, kept: Sink, quarantine: str, pace: Pace = DRAIN
+) -> StreamingQuery:
+    """Judge each arriving trade once by a stored baseline, and append it to one of two tables.
 
-    The baseline is read once, at the start. Drain both streams before replacing it, so that they
-    judge every trade by the same one.
+    The baseline is read at the start. Drain the stream before replacing it, so that a batch that
+    comes again is judged as it was the first time.
     """
     statistics = Table(baseline, outliers.BASELINE).read(silver.sparkSession)
+    held = outliers.is_quarantined()
+    routes = (BatchTable(kept.path, SCREENED), ~held), (BatchTable(quarantine, SCREENED), held)
     trades = outliers.screen(silver, statistics).select(SCREENED.names)
-    yield start_append(trades.where(~outliers.is_quarantined()), "kept", kept, pace)
-    yield start_append(trades.where(outliers.is_quarantined()), "quarantine", quarantine, pace)
+    return start_routes(trades, "screen", routes, kept.checkpoint, pace)
 
 
 def start_clock_guard(

@@ -8,10 +8,9 @@ from tickflow.operators import refine, windows
 from tickflow.operators.messages import encode, land
 from tickflow.operators.windows import STANDARD, Windowing
 from tickflow.schemas import DEAD_LETTER, SILVER
-from tickflow.sources.scratch import cached
-from tickflow.sources.tables import BatchTable, require_apart
+from tickflow.sources.tables import BatchTable
 from tickflow.sources.topics import FolderTopic, Topic
-from tickflow.streaming.batches import start_batches
+from tickflow.streaming.batches import start_routes
 from tickflow.streaming.runtime import DRAIN, Pace, Sink, start, start_append
 
 # Sessions are shuffled by symbol alone, so a hot symbol's trades must be merged beforehand.
@@ -45,20 +44,11 @@ def start_silver_with_errors(
     bronze: DataFrame, sink: Sink, pace: Pace = DRAIN, *, errors: str
 ) -> StreamingQuery:
     """Parse each Bronze payload once, and append it to Silver or, with a reason, to errors."""
-    require_apart(bronze.sparkSession, sink.path, errors)
-    for path in (errors, sink.path):
-        Sink(path, sink.checkpoint).require_paired(bronze.sparkSession)
     accepted = F.col("reason").isNull()
     routes = (BatchTable(sink.path, SILVER), accepted), (BatchTable(errors, DEAD_LETTER), ~accepted)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            for table, belongs in routes:
-                table.append_once(parsed.where(belongs), batch_id, by_date=True)
-
     trades = refine.with_trade_columns(bronze, explained=True)
     trades = trades.withColumn("raw_payload", F.when(~accepted, F.col("raw_payload")))
-    return start_batches(trades, "silver", route, sink.checkpoint, pace)
+    return start_routes(trades, "silver", routes, sink.checkpoint, pace)
 
 
 def start_dead_letters(bronze: DataFrame, sink: Sink, pace: Pace = DRAIN) -> StreamingQuery:

@@ -69,3 +69,18 @@ def test_one_document_of_each_class_stays(spark):
 
 def test_no_rows(spark):
     assert join(spark, []) == {}
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), minhash._verify
+
+    def counting(width, threshold, texts):
+        compared.add(len(texts))
+        return verify(width, threshold, texts)
+
+    monkeypatch.setattr(minhash, "_verify", counting)
+    page = prose("page", 120)
+    texts = [[*page, f"visit{i // 2}"] for i in range(4000)] + [page[:105], page[:80]]
+    found = join(spark, enumerate(map(" ".join, texts)), cell_rows=32)
+    assert found == {**dict.fromkeys(range(4001), (4000, 0)), 4001: (0, 4001)}
+    assert compared.value < 3 * 2000

@@ -146,7 +146,9 @@ def near_duplicates(
     )
     design = _Design(threshold, recall, blocks, codewords)
     sketches = rows.mapInArrow(partial(_sketch, design, cell_rows), linking.SKETCH)
-    return linking.link(sketches, rows, partial(_verify, threshold)).select(
+    halfway = math.cos(math.acos(threshold) / 2) + linking.ROUNDING
+    tests = (partial(_verify, least) for least in (threshold, halfway))
+    return linking.link(sketches, rows, *tests).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("root").alias("component_id"),

@@ -2,10 +2,13 @@
 
 1. Exact copies collapse into one row that carries their number.
 2. Rows are joined on their buckets. A row's anchor is the smallest id in any bucket of its own, so
-   rows that are alike mostly have one anchor. Its rows are dealt into cells of bounded size.
-3. Two cells that share a bucket make a tile, and so does each cell with itself. A row's content
-   goes once to each tile in which it shares a bucket, however many it shares there.
-4. One task verifies a tile. Any two rows meet in one tile at most, so link counts simply add up.
+   rows that are alike mostly have one anchor.
+3. The core of an anchor with many rows is those within half the linking distance of a typical one.
+   By the triangle inequality they all link with each other, so they are counted and not compared.
+4. Cores, and the other rows of each anchor, are dealt into cells of bounded size. Two cells that
+   share a bucket make a tile, unless they are of one core. A row's content goes once to each tile
+   in which it shares a bucket, however many it shares there.
+5. One task verifies a tile. Any two rows meet in one tile at most, so link counts simply add up.
    The task returns a count and one edge for each row, and the edges are connected across tiles.
 """
 
@@ -13,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.frames import merged, stored
@@ -21,22 +24,29 @@ from tickflow.operators.components import connected_components
 
 SKETCH = "id long, digest binary, load double, buckets array<long>"
 
+# Raising the bar for closeness by this much covers any rounding error in a similarity.
+ROUNDING = 1e-9
+
 Verifier = Callable[[pa.Array], np.ndarray]
 
 
-def link(sketches: DataFrame, contents: DataFrame, verify: Verifier) -> DataFrame:
+def link(sketches: DataFrame, contents: DataFrame, verify: Verifier, close: Verifier) -> DataFrame:
     """Each ``id`` of ``sketches`` with its ``n_links`` and its smallest reachable id, ``root``.
 
     ``sketches`` has the columns of ``SKETCH``. Rows with the same ``digest`` are exact copies, and
     a row without one links with nothing. ``load`` is the share of a cell that the row takes up.
     ``contents`` has each ``id`` with its ``content``, and ``verify`` turns some contents into the
-    symmetric matrix of which are similar.
+    symmetric matrix of which are similar. ``close`` is a stricter test: two contents that are both
+    close to a third must be similar.
     """
     rows = _with_originals(stored(sketches))
-    tiles = _tiles(_candidates(rows)).join(merged(contents), "id").groupBy("tile")
-    found = stored(
-        tiles.applyInArrow(lambda tile: _verify_tile(verify, tile), "id long, links long, to long")
+    candidates = stored(_candidates(rows).join(merged(contents), "id"))
+    cores = _cores(candidates, close)
+    tiles = _tiles(_grouped(candidates, cores)).join(merged(candidates["id", "content"]), "id")
+    verified = tiles.groupBy("tile").applyInArrow(
+        lambda tile: _verify_tile(verify, tile), "id long, links long, to long"
     )
+    found = stored(verified.union(_links_within(cores)))
 
     links = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "to").distinct(), "id", "to")
@@ -69,23 +79,69 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """The rows that share ``buckets``, with their ``group``: its anchor and its number of cells."""
+    """The rows that share ``buckets``, with their ``anchor`` and all their ``company`` there."""
     postings = rows.select("id", "copies", "load", F.explode("buckets").alias("bucket"))
     shared = (
         postings.groupBy("bucket")
         .agg(F.min("id").alias("first"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
-        .drop("members")
     )
-    anchored = stored(
+    return (
         postings.join(merged(stored(shared)), "bucket")
         .groupBy("id", "copies", "load")
-        .agg(F.min("first").alias("anchor"), F.collect_list("bucket").alias("buckets"))
+        .agg(
+            F.min("first").alias("anchor"),
+            F.collect_list("bucket").alias("buckets"),
+            F.sum("members").alias("company"),
+        )
     )
-    cells = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("cells"))
-    split = stored(cells.where(F.col("cells") > 1))
-    group = F.struct("anchor", F.coalesce("cells", F.lit(1)).alias("cells")).alias("group")
-    return anchored.join(merged(split), "anchor", "left").select("id", "copies", group, "buckets")
+
+
+def _crowded(candidates: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    """The values of ``keys`` whose rows need several ``cells``."""
+    groups = candidates.groupBy(keys).agg(F.ceil(F.sum("load")).alias("cells"), *figures)
+    return merged(stored(groups.where(F.col("cells") > 1)))
+
+
+def _own_cell(cells: str) -> Column:
+    return F.pmod(F.xxhash64("id"), cells).alias("cell")
+
+
+def _every_cell(cells: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(cells) - 1)).alias("cell")
+
+
+def _cores(candidates: DataFrame, close: Verifier) -> DataFrame:
+    """The rows of each crowded anchor that are ``close`` to its row with the most company."""
+
+    def near_pivot(cell: pa.Table) -> pa.Table:
+        is_pivot = cell["id"].is_null().to_numpy()
+        is_close = close(cell["content"].combine_chunks())[is_pivot.argmax()]
+        return cell.select(["anchor", "id", "copies"]).filter(is_close & ~is_pivot)
+
+    crowds = _crowded(candidates, ["anchor"], F.max_by("id", F.struct("company", "id")).alias("id"))
+    pivots = candidates["id", "content"].join(crowds, "id")
+    members = candidates.join(crowds.drop("id"), "anchor")
+    cells = members.select("anchor", _own_cell("cells"), "content", "id", "copies").unionByName(
+        pivots.select("anchor", _every_cell("cells"), "content"), allowMissingColumns=True
+    )
+    columns = "anchor long, id long, copies long"
+    return stored(cells.groupBy("anchor", "cell").applyInArrow(near_pivot, columns))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("anchor").agg(F.sum("copies").alias("rows"), F.min("id").alias("to"))
+    others = F.col("rows") - F.col("copies")
+    return cores.join(merged(stored(totals)), "anchor").select("id", others.alias("links"), "to")
+
+
+def _grouped(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each candidate's ``group``: its anchor, whether it is the core, and its number of cells."""
+    keys = ["anchor", "is_core"]
+    flags = merged(cores.select("id", F.lit(True).alias("is_core")))
+    rows = stored(candidates.drop("content").join(flags, "id", "left").fillna({"is_core": False}))
+    group = F.struct(*keys, F.coalesce("cells", F.lit(1)).alias("cells")).alias("group")
+    return rows.join(_crowded(rows, keys), keys, "left").select("id", "copies", group, "buckets")
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
@@ -93,13 +149,12 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
     present = postings.select("bucket", F.col("group").alias("other")).distinct()
     abroad = postings.join(merged(present), "bucket").where(F.col("group") != F.col("other"))
-    at_home = candidates.drop("buckets").withColumn("other", F.col("group"))
-    visits = at_home.unionByName(abroad.drop("bucket").distinct())
+    at_home = candidates.where(~F.col("group.is_core")).withColumn("other", F.col("group"))
+    visits = at_home.drop("buckets").unionByName(abroad.drop("bucket").distinct())
 
-    visits = visits.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("other.cells") - 1)))
-    own = F.struct("group.anchor", F.pmod(F.xxhash64("id"), "group.cells").alias("cell"))
-    met = F.struct("other.anchor", "cell")
-    return visits.select(
+    own = F.struct("group.anchor", "group.is_core", _own_cell("group.cells"))
+    met = F.struct("other.anchor", "other.is_core", "cell")
+    return visits.select("*", _every_cell("other.cells")).select(
         "id",
         "copies",
         F.struct(F.least(own, met).alias("low"), F.greatest(own, met).alias("high")).alias("tile"),

@@ -69,8 +69,10 @@ def jaccard_join(
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = one_row_per_id(id_and_text(docs))
     sketches = texts.mapInArrow(partial(_sketch, width, banding, cell_rows), linking.SKETCH)
-    linked = linking.link(sketches, texts.toDF("id", "content"), partial(_verify, width, threshold))
-    return linked.select(
+    # One minus the Jaccard index is a distance.
+    halfway = (1 + threshold) / 2 + linking.ROUNDING
+    tests = (partial(_verify, width, least) for least in (threshold, halfway))
+    return linking.link(sketches, texts.toDF("id", "content"), *tests).select(
         F.col("id").alias("doc_id"),
         F.col("root").alias("class_id"),
         "n_links",

@@ -1,3 +1,3 @@
 """A Bronze, Silver and Gold lakehouse for trade feeds, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

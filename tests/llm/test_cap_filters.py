@@ -50,6 +50,19 @@ def test_recall_right_at_the_threshold(spark, length):
     assert all(found[i] == (0, i) for i in range(500, 600))
 
 
+@pytest.mark.parametrize("length", [8, 64])
+@pytest.mark.parametrize("rows", [10**3, 10**6, 10**9])
+def test_larger_codes_keep_the_recall_and_part_unrelated_vectors(rows, length):
+    generator, scopes = np.random.default_rng(3), np.zeros(1000, np.uint64)
+    bank = cap_filters._FilterBank(length, cap_filters._Design(0.98, 0.999, 2000 * rows))
+    first = unit(generator.normal(size=(1000, length)))
+    one, other = (bank.buckets(part, scopes) for part in (first, turned(generator, first, 0.98)))
+    assert sum(np.isin(one[i], other[i]).any() for i in range(1000)) >= 990
+    chance_meetings = len(one.values) - len(np.unique(one.values))
+    # In few dimensions, a thousand random vectors do have near neighbors.
+    assert length == 8 or chance_meetings <= 2 + 10**5 / rows
+
+
 @pytest.mark.parametrize("cell_rows", [1024, 16])
 def test_a_hot_group_a_chain_and_copies_against_brute_force(spark, cell_rows):
     generator = np.random.default_rng(2)

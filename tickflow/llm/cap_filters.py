@@ -4,6 +4,9 @@ After Becker, Ducas, Gama and Laarhoven, "New Directions in Nearest Neighbor Sea
 filter is a unit direction, and a vector passes it if their cosine reaches a height. The directions
 of a random product code are all the ways of choosing one codeword for each block of coordinates, so
 a vector is list-decoded to the few of millions of filters that it passes without trying the rest.
+
+Codes grow with the number of vectors, so that few unrelated ones meet in a filter. Their caps then
+shrink, and as many independent codes are used as it takes to keep the recall.
 """
 
 import math
@@ -25,8 +28,10 @@ from tickflow.llm.words import hash_strings
 # The mean number of filters of one code that a vector passes.
 _FILTERS_PER_CODE = 3
 # Codes are made smaller until each catches this share of the pairs at the threshold.
-_LEAST_CATCH = 0.25
-_PROBE_PAIRS = 1000
+_LEAST_CATCH = 0.03
+_MAX_CODEWORDS = 512
+_PROBE_PAIRS = 2000
+_TWISTED_TOGETHER = 16
 _ROWS_AT_ONCE = 2048
 
 
@@ -75,8 +80,7 @@ class ProductCode(NamedTuple):
 class _Design(NamedTuple):
     threshold: float
     recall: float
-    blocks: int
-    codewords: int
+    filters: int
 
 
 class _FilterBank:
@@ -84,25 +88,30 @@ class _FilterBank:
 
     def __init__(self, length: int, design: _Design) -> None:
         random = np.random.default_rng(length)
-        dimension = max(length, 4 * design.blocks)
+        blocks = max(2, math.ceil(math.log(design.filters, _MAX_CODEWORDS)))
+        size = math.ceil(design.filters ** (1 / blocks))
+        dimension = math.ceil(max(length, 4 * blocks) / _TWISTED_TOGETHER) * _TWISTED_TOGETHER
         # A rotation spreads vectors that lean on a few coordinates over all the blocks.
-        self._rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0][:length]
+        self._rotation = _rotation(random, dimension)[:length]
 
         one, aside = _unit(random.normal(size=(2, _PROBE_PAIRS, dimension)))
         aside = _unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
         other = design.threshold * one + math.sqrt(1 - design.threshold**2) * aside
-        draw, size = partial(ProductCode.draw, random, dimension, design.blocks), design.codewords
+        draw = partial(ProductCode.draw, random, dimension, blocks)
         while (catch := draw(size).catch(one, other)) < _LEAST_CATCH and size > 1:
             size //= 2
         count = math.ceil(math.log(1 - design.recall) / math.log(1 - catch))
-        self._codes = [draw(size) for _ in range(count)]
+        # A vector whose length is spread unevenly over the blocks passes few filters. Each code
+        # first turns small groups of coordinates, so that no vector is unlucky in all of them.
+        self._codes = [(_rotation(random, _TWISTED_TOGETHER), draw(size)) for _ in range(count)]
 
     def buckets(self, vectors: np.ndarray, scopes: np.ndarray) -> Ragged:
         """A hash for each filter that each unit vector passes, which differs between ``scopes``."""
-        rotated = (vectors @ self._rotation).astype(np.float32)
+        rotated = vectors.astype(np.float32) @ self._rotation
         owners, filters = [], []
-        for number, code in enumerate(self._codes):
-            rows, passed = code.decode(rotated)
+        for number, (twist, code) in enumerate(self._codes):
+            twisted = rotated.reshape(-1, len(twist)) @ twist
+            rows, passed = code.decode(twisted.reshape(rotated.shape))
             owners.append(rows)
             filters.append(passed * len(self._codes) + number)
         owners = np.concatenate(owners)
@@ -116,17 +125,16 @@ def near_duplicates(
     threshold: float = 0.98,
     within: str | None = None,
     recall: float = 0.999,
-    blocks: int = 3,
-    codewords: int = 256,
+    filters_per_row: int = 2000,
     cell_rows: int = 1024,
 ) -> DataFrame:
     """Link the ``embeddings`` whose cosine, in double precision, is at least ``threshold``.
 
     If ``within`` names a column, only rows that are equal in it, and not null, are compared. A pair
     right at the threshold is found with a chance of about ``recall``, and a closer one more surely.
-    No pair below it is linked. A code has up to ``codewords ** blocks`` filters: more of them cost
-    more decoding and bring fewer false candidates. A task verifies two cells of about ``cell_rows``
-    vectors at a time.
+    No pair below it is linked. A code has ``filters_per_row`` filters for each row that a vector is
+    compared with: more cost more codes, and bring fewer false candidates. A task verifies two cells
+    of about ``cell_rows`` vectors at a time.
 
     Returns ``vec_id``; ``n_links``, the number of vectors linked with it directly;
     ``component_id``, the smallest id that links lead to; and whether it is the one ``kept``.
@@ -144,7 +152,8 @@ def near_duplicates(
     rows = one_row_per_id(
         embeddings.select(F.col("vec_id").cast("long").alias("id"), content.alias("content"))
     )
-    design = _Design(threshold, recall, blocks, codewords)
+    compared = rows.groupBy("content.scope").count().dropna().agg(F.max("count")).first()[0]
+    design = _Design(threshold, recall, filters_per_row * (compared or 1))
     sketches = rows.mapInArrow(partial(_sketch, design, cell_rows), linking.SKETCH)
     halfway = math.cos(math.acos(threshold) / 2) + linking.ROUNDING
     tests = (partial(_verify, least) for least in (threshold, halfway))
@@ -160,6 +169,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def _rotation(random: np.random.Generator, dimension: int) -> np.ndarray:
+    return np.linalg.qr(random.normal(size=(dimension, dimension))).Q.astype(np.float32)
+
+
 def _cap_height(dimension: int, share: float) -> float:
     """The cosine to a fixed direction that this ``share`` of all directions exceeds."""
     angles = np.linspace(0, np.pi, 4096)

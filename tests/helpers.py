@@ -135,10 +135,9 @@ def duck(data_dir):
     """A DuckDB connection with a view on each table of a dataset."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in INPUTS:
-        path = Path(table.path(data_dir))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

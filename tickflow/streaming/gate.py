@@ -125,8 +125,6 @@ class DeliveryGate:
 
         self.released.append_once(trades.where(F.col("reason").isNull()), day, by_date=True)
         self.quarantine.append_once(trades.where(F.col("reason").isNotNull()), day)
-        figures = [*map(F.lit, (day, rows, bad_rows, passed)), F.count("*")]
-        verdict = self.released.read_partition(spark, day).agg(
-            *(figure.cast(f.dataType).alias(f.name) for figure, f in zip(figures, GATE_VERDICT))
-        )
-        self.log.append_once(verdict, day)
+        figures = [*map(F.lit, (date.fromisoformat(day), rows, bad_rows, passed)), F.count("*")]
+        verdict = self.released.read_partition(spark, day).agg(*figures)
+        self.log.append_once(verdict.toDF(*GATE_VERDICT.names).to(GATE_VERDICT), day)

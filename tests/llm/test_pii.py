@@ -92,7 +92,30 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark):
     assert redacted == dict(enumerate(texts.values()))
 
 
-@pytest.mark.parametrize("filler", ["a", "1", "@", "1.", "+1 ", " at ", "one ", "a@b", "\u200b"])
+def test_numbers_that_run_into_other_digits_are_redacted(spark):
+    texts = {
+        "4111 1111 1111 1111 12/29": "[CARD] 12/29",
+        "4111111111111111 5555-5555-5555-4444": "[CARD] [CARD]",
+        "4111111111111111 192.0.2.17": "[CARD] [IP]",
+        "+1 (202) 555-0143 4111 1111 1111 1111": "[PHONE] [CARD]",
+        "+44 20 7946 0958 192.0.2.17": "[PHONE] [IP]",
+        "+1 202 555 0143 987654321": "[PHONE] 987654321",
+        "+12025550143. 987654321": "[PHONE]. 987654321",
+        "four one one one 1111 1111 1111 12/29": "[CARD] 12/29",
+    }
+    redacted = keyed(documents(spark, enumerate(texts)), "doc_id", pii.redacted("text"))
+    assert redacted == dict(enumerate(texts.values()))
+    assert scan(spark, list(texts)[:1]) == [[("card", 0, 19, True)]]
+
+
+def test_lists_of_numbers_are_not_taken_apart(spark):
+    years, counts = (" ".join(map(str, range(*ends))) for ends in [(1900, 2100), (1, 999)])
+    assert scan(spark, [years, counts, f"+{counts}", "+12345678.25 1234567"]) == [[]] * 4
+
+
+@pytest.mark.parametrize(
+    "filler", ["a", "1", "@", "1.", "+1 ", " at ", "one ", "a@b", "\u200b", "4242 "]
+)
 def test_long_texts_that_make_patterns_backtrack(spark, filler):
     text = f"{filler * 200_000}; jo(at)example.com"
     assert ("email", len(text) - 17, len(text), True) in scan(spark, [text])[0]

@@ -3,13 +3,14 @@
 Email and IP addresses, card numbers and phone numbers are first looked for in the text as it is.
 A cascade of transducers then undoes look-alike characters, spelled digits and stand-ins for "@" and
 ".". Each records what it rewrote, so whatever is found in its output maps back to the source text.
+Numbers that run into other digits, as a card does into its expiry date, are told apart by layout.
 """
 
 import re
 import string
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -34,6 +35,16 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
+# A card in one block, or in four after an issuer's prefix, which no list of years has.
+_CARD_LAYOUT = re.compile(
+    r"(?<![0-9])(?<![0-9]\.)"
+    r"(?=([0-9]{16,19}|(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -])[0-9]{4}(?:\2[0-9]{4}){2})(?![0-9]))"
+)
+# A phone number in one block, or as a country code and groups of three, three and four digits.
+_PHONE_LAYOUT = re.compile(
+    r"\+[1-9](?:[0-9]{7,14}|[0-9]{0,2}[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?!\.?[0-9])"
+)
+
 # Cyrillic and Greek letters and the ideographic full stop, each with the character it looks like.
 _LOOK_ALIKES = {
     **dict(zip("аеорсухѕіј", "aeopcyxsij", strict=True)),
@@ -85,9 +96,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` of each row, with the ``spans`` of personal data in its whole ``text``.
 
     A span has a ``kind`` from ``KINDS``, a ``start`` and an exclusive ``end`` in code points of the
-    source text, and is ``disguised`` if the text as written does not show it. Spans are ordered by
-    kind and start, and can overlap. IP parts are at most 255, cards have 16 to 19 digits and pass
-    the Luhn check, and phone numbers have a plus sign and 8 to 15 digits.
+    source text, and is ``disguised`` if it shows only once the text is normalized, or once it is
+    set apart from the digits next to it. Spans are ordered by kind and start, and can overlap. IP
+    parts are at most 255, cards have 16 to 19 digits and pass the Luhn check, and phone numbers
+    have a plus sign and 8 to 15 digits.
 
     There is one row for each row of ``docs``, also if it repeats another or has a null ``doc_id``.
     A null or empty text has no spans. Nothing is shuffled.
@@ -159,6 +171,46 @@ def _detect(text: str) -> Iterator[_Span]:
             yield _Span(phone, *match.span())
 
 
+def _detect_by_layout(text: str) -> Iterator[_Span]:
+    """Cards and phone numbers whose layout shows where they end, whatever digits surround them."""
+    for run in _CARD.finditer(text):
+        for match in _CARD_LAYOUT.finditer(text, *run.span()):
+            if _passes_luhn(_NOT_DIGIT.sub("", match[1])):
+                yield _Span(KINDS.index("card"), *match.span(1))
+    for match in _PHONE_LAYOUT.finditer(text):
+        yield _Span(KINDS.index("phone"), *match.span())
+
+
+def _detect_all(text: str) -> dict[_Span, bool]:
+    """Each span, and whether it had to be set apart from a match that took in other digits."""
+    plain = list(_detect(text))
+    rest = _blanked(text, plain)
+    apart = list(_detect_by_layout(rest))
+    if plain or apart:
+        apart += _detect(_blanked(rest, apart))
+    return dict.fromkeys(apart, True) | dict.fromkeys(plain, False)
+
+
+def _blanked(text: str, spans: list[_Span]) -> str:
+    """``text`` at its own length, with line breaks over the ``spans``."""
+    parts, copied = [], 0
+    for _, start, end in _united(spans):
+        parts += [text[copied:start], "\n" * (end - start)]
+        copied = end
+    return "".join([*parts, text[copied:]])
+
+
+def _united(spans: Iterable[_Span]) -> list[_Span]:
+    """The spans in order, with those that overlap joined into one of the first one's kind."""
+    united = []
+    for span in sorted(spans, key=lambda span: (span.start, -span.end, span.kind)):
+        if united and span.start < united[-1].end:
+            united[-1] = united[-1]._replace(end=max(united[-1].end, span.end))
+        else:
+            united.append(span)
+    return united
+
+
 def _passes_luhn(digits: str) -> bool:
     values = (int(digit) << (place % 2) for place, digit in enumerate(reversed(digits)))
     return sum(sum(divmod(value, 10)) for value in values) % 10 == 0
@@ -169,7 +221,7 @@ def _detect_disguised(cascade: tuple[_Transducer, ...], text: str) -> Iterator[_
     for transducer in cascade:
         text, edits = transducer.apply(text)
         trail.insert(0, edits)
-    for kind, start, end in _detect(text):
+    for kind, start, end in _detect_all(text):
         for edits in trail:
             start, end = _source_of(edits, start)[0], _source_of(edits, end - 1)[1]
         yield _Span(kind, start, end)
@@ -192,7 +244,7 @@ def _scan(cascade: tuple[_Transducer, ...], texts: pa.Array) -> list[dict[_Span,
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, cues)).to_pylist():
         found[row] |= dict.fromkeys(_detect_disguised(cascade, texts[row].as_py()), True)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
-        found[row] |= dict.fromkeys(_detect(texts[row].as_py()), False)
+        found[row] |= _detect_all(texts[row].as_py())
     return found
 
 
@@ -208,9 +260,8 @@ def _redact_slice(cascade: tuple[_Transducer, ...], texts: pa.Array) -> pa.Array
     results = []
     for text, spans in zip(texts.to_pylist(), _scan(cascade, texts), strict=True):
         parts, copied = [], 0
-        for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
-            if start >= copied:
-                parts += [text[copied:start], f"[{KINDS[kind].upper()}]"]
-            copied = max(copied, end)
+        for kind, start, end in _united(spans):
+            parts += [text[copied:start], f"[{KINDS[kind].upper()}]"]
+            copied = end
         results.append("".join([*parts, text[copied:]]))
     return pa.array(results, pa.string())

@@ -71,16 +71,41 @@ def test_no_rows(spark):
     assert join(spark, []) == {}
 
 
-def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
-    compared, verify = spark.sparkContext.accumulator(0), minhash._verify
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the texts that tasks verify."""
+    total, verify = spark.sparkContext.accumulator(0), minhash._verify
 
     def counting(width, threshold, texts):
-        compared.add(len(texts))
+        total.add(len(texts))
         return verify(width, threshold, texts)
 
     monkeypatch.setattr(minhash, "_verify", counting)
+    return total
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, compared):
     page = prose("page", 120)
     texts = [[*page, f"visit{i // 2}"] for i in range(4000)] + [page[:105], page[:80]]
     found = join(spark, enumerate(map(" ".join, texts)), cell_rows=32)
     assert found == {**dict.fromkeys(range(4001), (4000, 0)), 4001: (0, 4001)}
     assert compared.value < 3 * 2000
+
+
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, compared):
+    texts = [prose(seed, 60) + prose("template", 140) for seed in range(3000)]
+    texts += [[*words, "again"] for words in texts[:1000]]
+    found = join(spark, enumerate(map(" ".join, texts)), cell_rows=32)
+    assert found == {i: (int(i % 3000 < 1000), i % 3000) for i in range(len(texts))}
+    assert compared.value < len(texts)
+
+
+def test_a_pair_right_at_the_threshold_survives_the_split_of_its_buckets(spark):
+    pages = [prose("template", 60) + prose(seed, 44, 10**6) for seed in range(200)]
+    texts = [*pages, pages[0][:84], pages[1][:83]]
+    found = join(spark, enumerate(map(" ".join, texts)), cell_rows=2)
+    assert found == {**{i: (0, i) for i in range(len(texts))}, 0: (1, 0), 200: (1, 0)}
+
+    contents = documents(spark, enumerate(map(" ".join, texts)))["doc_id", "text"]
+    finer = keyed(minhash._split_by_rare_ngrams(5, 0.8, 2, contents), "id", "finer")
+    assert set(finer[0]) & set(finer[200]) and set(finer) == {0, 200, 201}

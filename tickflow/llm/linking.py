@@ -2,7 +2,7 @@
 
 1. Exact copies collapse into one row that carries their number.
 2. Rows are joined on their buckets. A row's anchor is the smallest id in any bucket of its own, so
-   rows that are alike mostly have one anchor.
+   rows that are alike mostly have one anchor. Buckets that overflow a cell can first be split.
 3. The core of an anchor with many rows is those within half the linking distance of a typical one.
    By the triangle inequality they all link with each other, so they are counted and not compared.
 4. Cores, and the other rows of each anchor, are dealt into cells of bounded size. Two cells that
@@ -28,9 +28,16 @@ SKETCH = "id long, digest binary, load double, buckets array<long>"
 ROUNDING = 1e-9
 
 Verifier = Callable[[pa.Array], np.ndarray]
+Splitter = Callable[[DataFrame], DataFrame]
 
 
-def link(sketches: DataFrame, contents: DataFrame, verify: Verifier, close: Verifier) -> DataFrame:
+def link(
+    sketches: DataFrame,
+    contents: DataFrame,
+    verify: Verifier,
+    close: Verifier,
+    split: Splitter | None = None,
+) -> DataFrame:
     """Each ``id`` of ``sketches`` with its ``n_links`` and its smallest reachable id, ``root``.
 
     ``sketches`` has the columns of ``SKETCH``. Rows with the same ``digest`` are exact copies, and
@@ -38,9 +45,15 @@ def link(sketches: DataFrame, contents: DataFrame, verify: Verifier, close: Veri
     ``contents`` has each ``id`` with its ``content``, and ``verify`` turns some contents into the
     symmetric matrix of which are similar. ``close`` is a stricter test: two contents that are both
     close to a third must be similar.
+
+    ``split`` gets the ``contents`` of all rows in buckets that overflow a cell. It returns each
+    ``id`` that may be similar to another of them, with ``finer`` buckets to look for it in, and
+    whether the row ``stays`` in the overflowing ones as well.
     """
     rows = _with_originals(stored(sketches))
-    candidates = stored(_candidates(rows).join(merged(contents), "id"))
+    candidates = _candidates(rows, contents)
+    if split:
+        candidates = _candidates(_with_finer_buckets(candidates, split), candidates)
     cores = _cores(candidates, close)
     tiles = _tiles(_grouped(candidates, cores)).join(merged(candidates["id", "content"]), "id")
     verified = tiles.groupBy("tile").applyInArrow(
@@ -78,23 +91,35 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame, contents: DataFrame) -> DataFrame:
     """The rows that share ``buckets``, with their ``anchor`` and all their ``company`` there."""
+    overflows = (F.sum("load") > 1).alias("overflows")
     postings = rows.select("id", "copies", "load", F.explode("buckets").alias("bucket"))
     shared = (
         postings.groupBy("bucket")
-        .agg(F.min("id").alias("first"), F.count("*").alias("members"))
+        .agg(F.min("id").alias("first"), F.count("*").alias("members"), overflows)
         .where(F.col("members") > 1)
     )
-    return (
+    candidates = (
         postings.join(merged(stored(shared)), "bucket")
         .groupBy("id", "copies", "load")
         .agg(
             F.min("first").alias("anchor"),
             F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(F.col("overflows"), F.col("bucket"))).alias("overflowing"),
             F.sum("members").alias("company"),
         )
     )
+    return stored(candidates.join(merged(contents["id", "content"]), "id"))
+
+
+def _with_finer_buckets(candidates: DataFrame, split: Splitter) -> DataFrame:
+    verdicts = split(candidates.where(F.size("overflowing") > 0)["id", "content"])
+    others = F.array_except("buckets", "overflowing")
+    kept = F.when(F.col("stays"), F.col("buckets")).otherwise(others)
+    buckets = F.concat(kept, F.coalesce("finer", F.array())).alias("buckets")
+    rows = candidates.join(merged(verdicts), "id", "left")
+    return stored(rows.select("id", "copies", "load", buckets))
 
 
 def _crowded(candidates: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
@@ -139,7 +164,8 @@ def _grouped(candidates: DataFrame, cores: DataFrame) -> DataFrame:
     """Each candidate's ``group``: its anchor, whether it is the core, and its number of cells."""
     keys = ["anchor", "is_core"]
     flags = merged(cores.select("id", F.lit(True).alias("is_core")))
-    rows = stored(candidates.drop("content").join(flags, "id", "left").fillna({"is_core": False}))
+    flagged = candidates.drop("content", "overflowing").join(flags, "id", "left")
+    rows = stored(flagged.fillna({"is_core": False}))
     group = F.struct(*keys, F.coalesce("cells", F.lit(1)).alias("cells")).alias("group")
     return rows.join(_crowded(rows, keys), keys, "left").select("id", "copies", group, "buckets")
 

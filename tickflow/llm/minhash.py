@@ -3,6 +3,10 @@
 Two documents of similarity ``s`` agree on one MinHash value with chance ``s``, and on some band of
 ``rows`` values out of ``bands`` with chance ``1 - (1 - s ** rows) ** bands``. Only band hashes are
 shuffled to find candidates, and every link is verified on the full sets of n-grams.
+
+Pages that share a template fill the same band buckets without being similar. Buckets that overflow
+a task are therefore split by their documents' rarest n-grams, which loses no link. That is the
+prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins" (2006).
 """
 
 from collections.abc import Iterator
@@ -13,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm import linking
@@ -72,7 +76,8 @@ def jaccard_join(
     # One minus the Jaccard index is a distance.
     halfway = (1 + threshold) / 2 + linking.ROUNDING
     tests = (partial(_verify, width, least) for least in (threshold, halfway))
-    return linking.link(sketches, texts.toDF("id", "content"), *tests).select(
+    split = partial(_split_by_rare_ngrams, width, threshold, cell_rows)
+    return linking.link(sketches, texts.toDF("id", "content"), *tests, split).select(
         F.col("id").alias("doc_id"),
         F.col("root").alias("class_id"),
         "n_links",
@@ -124,12 +129,54 @@ def _sketch(
         )
 
 
-def _verify(width: int, threshold: float, texts: pa.Array) -> np.ndarray:
+def _split_by_rare_ngrams(
+    width: int, threshold: float, max_holders: int, texts: DataFrame
+) -> DataFrame:
+    """Finer buckets for ``linking.link``, of at most ``max_holders`` texts each.
+
+    A text has at least ``needed`` n-grams in common with any that is similar. So if both list their
+    shared n-grams from the commonest to the rarest, the last that they have in common stands at
+    place ``needed`` or later in both lists. If few texts hold it, those are a bucket. If many do,
+    both texts stay in their band buckets.
+    """
+    postings = texts.toDF("id", "text").mapInArrow(
+        partial(_postings, width, threshold), "ngram long, id long, needed int"
+    )
+    # N-grams with the same holders make one bucket.
+    counts = postings.groupBy("ngram").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("id")).alias("bucket")
+    )
+    shared = postings.join(merged(stored(counts.where(F.col("holders") > 1))), "ngram")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "ngram"))
+    rarest = shared.withColumn("place", place).where(F.col("place") >= F.col("needed"))
+    is_rare = F.col("holders") <= max_holders
+    return rarest.groupBy("id").agg(
+        F.collect_set(F.when(is_rare, F.col("bucket"))).alias("finer"),
+        F.bool_or(~is_rare).alias("stays"),
+    )
+
+
+def _postings(
+    width: int, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        values, holders = _distinct_ngrams(batch["text"], width)
+        needed = np.ceil(np.bincount(holders) * (threshold - linking.ROUNDING)).astype(np.int32)
+        ngrams, ids = values.view(np.int64), batch["id"].take(holders)
+        yield pa.record_batch({"ngram": ngrams, "id": ids, "needed": needed[holders]})
+
+
+def _distinct_ngrams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams in order, once for each text that holds them, and the row of that text."""
     ngrams = _ngrams(texts, width)
     order = np.argsort(ngrams.values, kind="stable")
     values, holders = ngrams.values[order], ngrams.owners()[order]
     distinct = run_starts(values) | run_starts(holders)
-    values, holders = values[distinct], holders[distinct]
+    return values[distinct], holders[distinct]
+
+
+def _verify(width: int, threshold: float, texts: pa.Array) -> np.ndarray:
+    values, holders = _distinct_ngrams(texts, width)
     sizes = np.bincount(holders, minlength=len(texts))
     common = _overlaps(Ragged(holders, offsets_of(run_lengths(run_starts(values)))), len(texts))
     return common / (sizes[:, None] + sizes - common) >= threshold

@@ -1,6 +1,7 @@
 """The corpus queries on the sample dataset."""
 
 import hashlib
+import re
 import zlib
 
 import duckdb
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import keyed, rows_of
+from tests.llm.test_pii import RULES
 from tickflow.llm import pii, queries, queries_sql, secret_scan
 from tickflow.llm.__main__ import main
 
@@ -43,16 +45,39 @@ def test_against_sql(spark, data_dir, query, sql):
     assert actual.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
 
+def plain_secrets(text, spans):
+    return [span for span in spans if span.startswith(secret_scan.RULE_KINDS)]
+
+
+def plain_personal_data(text, spans):
+    """What the patterns find in ``text``. Any other span must satisfy its pattern on its own."""
+    plain = [
+        f"{kind}:{match.start()}:{match.end()}"
+        for kind, pattern, holds in RULES
+        for match in re.finditer(pattern, text or "")
+        if holds(match[0])
+    ]
+    assert [span for span in spans if span in plain] == plain
+    for kind, start, end in (span.split(":") for span in spans if span):
+        _, pattern, holds = RULES[pii.KINDS.index(kind)]
+        assert re.fullmatch(pattern, found := text[int(start) : int(end)]) and holds(found)
+    return plain
+
+
 @pytest.mark.parametrize(
-    ("query", "kinds"),
-    [(queries.scan_secrets, secret_scan.RULE_KINDS), (queries.scan_personal_data, pii.KINDS)],
+    ("query", "kinds", "plain"),
+    [
+        (queries.scan_secrets, secret_scan.RULE_KINDS, plain_secrets),
+        (queries.scan_personal_data, pii.KINDS, plain_personal_data),
+    ],
 )
-def test_span_reports_count_and_digest_their_spans(spark, data_dir, query, kinds):
+def test_span_reports_count_and_digest_their_spans(spark, data_dir, query, kinds, plain):
     report = query(spark, data_dir).toArrow().to_pylist()
-    assert len(report) == queries.read_table(spark, data_dir, "documents").count()
+    texts = keyed(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
+    assert len(report) == len(texts)
     assert 0 < sum(row["spans"] != "" for row in report) < len(report) / 4
     for row in report:
-        spans = ",".join(span for span in row["spans"].split(",") if span.startswith(kinds))
+        spans = ",".join(plain(texts[row["doc_id"]], row["spans"].split(",")))
         assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in kinds] == [spans.count(kind) for kind in kinds]
 

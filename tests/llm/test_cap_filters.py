@@ -39,6 +39,18 @@ def test_list_decoding_finds_just_the_filters_that_are_passed():
     assert 2 < len(passed) / len(vectors) < 4
 
 
+def test_a_vector_that_passes_no_filter_can_take_its_nearest():
+    generator = np.random.default_rng(1)
+    code = cap_filters.ProductCode.draw(generator, dimension=32, blocks=2, size=20)
+    vectors = unit(generator.normal(size=(300, 32)))
+    first, second = (vectors[:, part] @ words for part, words in zip(*code[:2], strict=True))
+    cosines = (first[:, :, None] + second[:, None]).reshape(len(vectors), -1)
+    best = cosines.max(axis=1, keepdims=True)
+    assert (best < code.height).any()
+    taken = np.argwhere((cosines >= code.height) | (cosines == best))
+    assert np.column_stack(code.decode(vectors, or_nearest=True)).tolist() == taken.tolist()
+
+
 @pytest.mark.parametrize("length", [3, 64, 384])
 def test_recall_right_at_the_threshold(spark, length):
     generator = np.random.default_rng(length)

@@ -31,6 +31,7 @@ _FILTERS_PER_CODE = 3
 _LEAST_CATCH = 0.03
 _MAX_CODEWORDS = 512
 _PROBE_PAIRS = 2000
+_SCORE_ROUNDING = 1e-6
 _TWISTED_TOGETHER = 16
 _ROWS_AT_ONCE = 2048
 
@@ -53,17 +54,22 @@ class ProductCode(NamedTuple):
         ]
         return cls(coordinates, codewords, _cap_height(dimension, _FILTERS_PER_CODE / size**blocks))
 
-    def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def decode(
+        self, vectors: np.ndarray, or_nearest: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a row of the unit ``vectors`` and the number of a filter that it passes.
 
         A choice of codewords for the first blocks is followed up only if the best codewords of the
-        other blocks would lift it to the height, so no work leads to a dead end.
+        other blocks would lift it to the height, so no work leads to a dead end. With
+        ``or_nearest``, a vector that passes no filter gets the one that it comes nearest to.
         """
         blocks = zip(self.coordinates, self.codewords, strict=True)
         scores = [vectors[:, coordinates] @ codewords for coordinates, codewords in blocks]
         best = np.array([block.max(axis=1) for block in scores])
         rows, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         lacking = np.full(len(vectors), self.height, np.float32)
+        if or_nearest:
+            lacking = np.minimum(lacking, best.sum(axis=0) - _SCORE_ROUNDING)
         for i, block in enumerate(scores):
             needed = lacking - best[i + 1 :].sum(axis=0)[rows]
             kept, word = np.divmod(np.flatnonzero(block[rows] >= needed[:, None]), block.shape[1])
@@ -73,7 +79,8 @@ class ProductCode(NamedTuple):
 
     def catch(self, one: np.ndarray, other: np.ndarray) -> float:
         """An estimate of the chance that two vectors like those in a row share a filter."""
-        passed = [set(zip(*self.decode(vectors), strict=True)) for vectors in (one, other)]
+        decoded = (self.decode(vectors, or_nearest=True) for vectors in (one, other))
+        passed = [set(zip(*pairs, strict=True)) for pairs in decoded]
         return (len({row for row, _ in passed[0] & passed[1]}) + 1) / (len(one) + 2)
 
 
@@ -111,7 +118,8 @@ class _FilterBank:
         owners, filters = [], []
         for number, (twist, code) in enumerate(self._codes):
             twisted = rotated.reshape(-1, len(twist)) @ twist
-            rows, passed = code.decode(twisted.reshape(rotated.shape))
+            # Most vectors pass no filter of a given code, which would then be wasted on them.
+            rows, passed = code.decode(twisted.reshape(rotated.shape), or_nearest=True)
             owners.append(rows)
             filters.append(passed * len(self._codes) + number)
         owners = np.concatenate(owners)

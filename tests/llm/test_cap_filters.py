@@ -26,6 +26,11 @@ def turned(generator, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def in_cone(generator, count, length, cosine):
+    """Unit vectors at just this ``cosine`` to the diagonal."""
+    return turned(generator, unit(np.ones((count, length))), cosine)
+
+
 def test_list_decoding_finds_just_the_filters_that_are_passed():
     generator = np.random.default_rng(1)
     code = cap_filters.ProductCode.draw(generator, dimension=14, blocks=3, size=6)
@@ -75,6 +80,60 @@ def test_larger_codes_keep_the_recall_and_part_unrelated_vectors(rows, length):
     assert length == 8 or chance_meetings <= 2 + 10**5 / rows
 
 
+@pytest.mark.parametrize("length", [2, 3, 64])
+@pytest.mark.parametrize("stretch", [1, 1.5, 3])
+def test_opening_a_cone_parts_no_pair_by_more_than_its_stretch(length, stretch):
+    generator = np.random.default_rng(4)
+    cone = cap_filters.Cone(np.full(length, length**-0.5), stretch)
+    first = in_cone(generator, 2000, length, np.cos(np.linspace(0, np.pi, 2000))[:, None])
+    one, other = cone.opened(first), cone.opened(turned(generator, first, 0.98))
+    assert np.linalg.norm(one, axis=1) == pytest.approx(1)
+    assert (one * other).sum(axis=1).min() >= cone.least_cosine(0.98) - 1e-9
+
+
+def test_evenly_spread_vectors_stay_as_they_are_beside_a_hot_group():
+    generator = np.random.default_rng(5)
+    spread = unit(generator.normal(size=(600, 64)))
+    vectors = np.vstack([spread, in_cone(generator, 300, 64, 0.999), spread[[0] * 2000]])
+    cone = cap_filters.Cone.around(vectors, 0.98)
+    assert cone.stretch == 1
+    assert np.allclose(cone.opened(vectors), vectors)
+
+
+@pytest.mark.parametrize("cosine", [0.7, 0.84, 0.92])
+def test_unrelated_vectors_of_an_opened_cone_seldom_share_a_filter(cosine):
+    vectors = in_cone(np.random.default_rng(6), 1000, 64, cosine)
+    cone = cap_filters.Cone.around(vectors, 0.98)
+    bank = cap_filters._FilterBank(64, cap_filters._Design(cone.least_cosine(0.98), 0.999, 10**8))
+    passed = bank.buckets(cone.opened(vectors), np.zeros(len(vectors), np.uint64))
+    _, members = np.unique(passed.values, return_counts=True)
+    assert (members * (members - 1)).sum() / len(vectors) ** 2 < 0.02
+
+
+def test_a_narrow_cone_against_brute_force(spark):
+    generator = np.random.default_rng(7)
+    # Most lie on the cone, and the rest anywhere from its axis to the opposite pole.
+    cosines = np.append(np.full(300, 0.85), np.cos(np.linspace(0, np.pi, 100)))[:, None]
+    first = in_cone(generator, 400, 64, cosines)
+    vectors = np.vstack([first, turned(generator, first, generator.uniform(0.97, 0.99, (400, 1)))])
+    similar = vectors @ vectors.T >= 0.98
+    expected = link_classes(range(len(vectors)), lambda a, b: similar[a, b])
+    assert link(spark, list(enumerate(vectors)), sample_rows=100) == expected
+
+
+@pytest.mark.parametrize("sample_rows", [0, 1024])
+def test_vectors_that_cancel_out_or_are_not_sampled_still_link(spark, sample_rows):
+    rows = [(1, [1.0]), (2, [3.0]), (3, [-1.0]), (4, [-3.0])]
+    expected = {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}
+    assert link(spark, rows, sample_rows=sample_rows) == expected
+
+
+def test_a_sample_of_zero_vectors_alone_loses_no_link(spark):
+    rows = [*enumerate([[0.0, 0.0]] * 200), (200, [1.0, 2.0]), (201, [1.0, 2.1])]
+    found = link(spark, rows, sample_rows=4)
+    assert found[200] == found[201] == (1, 200)
+
+
 @pytest.mark.parametrize("cell_rows", [1024, 16])
 def test_a_hot_group_a_chain_and_copies_against_brute_force(spark, cell_rows):
     generator = np.random.default_rng(2)

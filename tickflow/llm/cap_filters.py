@@ -7,6 +7,9 @@ a vector is list-decoded to the few of millions of filters that it passes withou
 
 Codes grow with the number of vectors, so that few unrelated ones meet in a filter. Their caps then
 shrink, and as many independent codes are used as it takes to keep the recall.
+
+The embeddings of many models lie in a narrow cone, where all would pass the same few filters. Such
+a cone is opened first, and the codes are sized for the most that this can part two linked vectors.
 """
 
 import math
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import linking
 from tickflow.llm.arrays import Ragged, hash_pairs, offsets_of
-from tickflow.llm.frames import one_row_per_id
+from tickflow.llm.frames import in_sample, one_row_per_id
 from tickflow.llm.words import hash_strings
 
 # The mean number of filters of one code that a vector passes.
@@ -34,6 +37,9 @@ _PROBE_PAIRS = 2000
 _SCORE_ROUNDING = 1e-6
 _TWISTED_TOGETHER = 16
 _ROWS_AT_ONCE = 2048
+# Vectors at this angle to their common axis share hardly more filters than evenly spread ones.
+_OPEN_ANGLE = math.radians(70)
+_LEAST_ANGLE = 1e-3
 
 
 class ProductCode(NamedTuple):
@@ -84,6 +90,40 @@ class ProductCode(NamedTuple):
         return (len({row for row, _ in passed[0] & passed[1]}) + 1) / (len(one) + 2)
 
 
+class Cone(NamedTuple):
+    """The ``axis`` that vectors lean on, and the factor by which to ``stretch`` angles to it."""
+
+    axis: np.ndarray
+    stretch: float
+
+    @classmethod
+    def around(cls, vectors: np.ndarray, threshold: float) -> "Cone":
+        """The cone of some unit ``vectors``. Evenly spread ones get a stretch of 1."""
+        distinct = np.unique(vectors, axis=0)
+        total = distinct.sum(axis=0)
+        axis = total / (np.linalg.norm(total) or 1)
+        typical = np.arccos(np.median(distinct @ axis).clip(-1, 1))
+        # Opening a still narrower cone in full would part linked vectors too far for any code.
+        width = max(typical, 2 * math.acos(threshold), _LEAST_ANGLE)
+        return cls(axis, max(_OPEN_ANGLE / width, 1))
+
+    def opened(self, vectors: np.ndarray) -> np.ndarray:
+        """The unit ``vectors`` turned away from the axis, at most up to a right angle to it.
+
+        The angle between any two grows by a factor of ``stretch`` at most, wherever they lie.
+        """
+        along = (vectors @ self.axis)[:, None]
+        aside = vectors - along * self.axis
+        across = np.linalg.norm(aside, axis=1, keepdims=True)
+        angles = np.arctan2(across, along)
+        angles = np.maximum(angles, np.minimum(angles * self.stretch, np.pi / 2))
+        return np.cos(angles) * self.axis + np.sin(angles) * aside / np.where(across, across, 1)
+
+    def least_cosine(self, cosine: float) -> float:
+        """What is left at worst, once the cone is opened, of this ``cosine`` of two vectors."""
+        return math.cos(math.acos(cosine) * self.stretch)
+
+
 class _Design(NamedTuple):
     threshold: float
     recall: float
@@ -135,6 +175,7 @@ def near_duplicates(
     recall: float = 0.999,
     filters_per_row: int = 2000,
     cell_rows: int = 1024,
+    sample_rows: int = 1024,
 ) -> DataFrame:
     """Link the ``embeddings`` whose cosine, in double precision, is at least ``threshold``.
 
@@ -142,7 +183,8 @@ def near_duplicates(
     right at the threshold is found with a chance of about ``recall``, and a closer one more surely.
     No pair below it is linked. A code has ``filters_per_row`` filters for each row that a vector is
     compared with: more cost more codes, and bring fewer false candidates. A task verifies two cells
-    of about ``cell_rows`` vectors at a time.
+    of about ``cell_rows`` vectors at a time. The cone that the vectors lie in is measured on at
+    most ``sample_rows`` of them, which affects the speed but not the chance given above.
 
     Returns ``vec_id``; ``n_links``, the number of vectors linked with it directly;
     ``component_id``, the smallest id that links lead to; and whether it is the one ``kept``.
@@ -160,9 +202,18 @@ def near_duplicates(
     rows = one_row_per_id(
         embeddings.select(F.col("vec_id").cast("long").alias("id"), content.alias("content"))
     )
-    compared = rows.groupBy("content.scope").count().dropna().agg(F.max("count")).first()[0]
+    scoped = rows.where(F.col("content.scope").isNotNull())
+    compared, total = (
+        scoped.groupBy("content.scope").count().agg(F.max("count"), F.sum("count")).first()
+    )
     design = _Design(threshold, recall, filters_per_row * (compared or 1))
-    sketches = rows.mapInArrow(partial(_sketch, design, cell_rows), linking.SKETCH)
+    sample = scoped.where(in_sample(sample_rows, total or 0, "id")).orderBy("id").limit(sample_rows)
+    cones = {
+        vectors.shape[1]: Cone.around(_unit(vectors), threshold)
+        for _, vectors in _by_length(sample.toArrow()["content"].combine_chunks())
+        if len(vectors)
+    }
+    sketches = rows.mapInArrow(partial(_sketch, design, cones, cell_rows), linking.SKETCH)
     halfway = math.cos(math.acos(threshold) / 2) + linking.ROUNDING
     tests = (partial(_verify, least) for least in (threshold, halfway))
     return linking.link(sketches, rows, *tests).select(
@@ -202,7 +253,7 @@ def _by_length(contents: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def _sketch(
-    design: _Design, cell_rows: int, batches: Iterator[pa.RecordBatch]
+    design: _Design, cones: dict[int, Cone], cell_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     banks = {}
     for whole in batches:
@@ -211,10 +262,12 @@ def _sketch(
             digests, buckets = [None] * len(batch), [None] * len(batch)
             for rows, vectors in _by_length(batch["content"]):
                 length = vectors.shape[1]
+                cone = cones.get(length) or Cone(np.zeros(length), stretch=1)
                 if length not in banks:
-                    banks[length] = _FilterBank(length, design)
+                    least = cone.least_cosine(design.threshold)
+                    banks[length] = _FilterBank(length, design._replace(threshold=least))
                 scopes = hash_strings(batch["content"].field("scope").take(rows)) + length
-                passed = banks[length].buckets(_unit(vectors), scopes)
+                passed = banks[length].buckets(cone.opened(_unit(vectors)), scopes)
                 for i, row in enumerate(rows):
                     digests[row] = xxhash.xxh3_128_digest(vectors[i], seed=int(scopes[i]))
                     buckets[row] = passed[i]

@@ -1,5 +1,6 @@
 """Secret scans. Every key and password here is made up for the test."""
 
+import hashlib
 import random
 import re
 import string
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
 from tests.llm.helpers import documents, keyed, rows_of
-from tickflow.llm import secret_scan
+from tickflow.llm import queries, secret_scan
 
 ASSIGN = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [
@@ -32,7 +33,7 @@ def scan(spark, model, texts):
 
 def by_rules(text):
     spans = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(RULES)
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -52,6 +53,22 @@ def test_rule_spans_against_plain_regular_expressions(spark, model):
     assert {span[0] for spans in found for span in spans} == set(secret_scan.RULE_KINDS)
 
 
+def test_the_report_takes_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = [
+        ("😀 Password = 'hunter22'", (1, 0, 0), "assign:2:22"),
+        ('{"api_key": "AKIA' + "Z" * 16 + '"}', (1, 1, 0), "assign:2:33,access:13:33"),
+        ("0" * 23 + "apikey:abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password = short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert keyed(queries.scan_secrets(spark, str(tmp_path)).drop("spans")) == {
+        doc_id: (*counts, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    }
+
+
 def test_random_strings_are_found_and_identifiers_are_not(spark, model):
     rng = random.Random(2)
     alphanumeric = string.ascii_letters + string.digits
@@ -78,12 +95,12 @@ def test_the_labels_decide_what_counts_as_random(spark):
 
 def test_a_string_that_a_rule_finds_is_not_reported_again(spark, model):
     text = 'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"'
-    assert scan(spark, model, [text]) == [[("assign", 9, 41), ("hex", 9, 41)]]
+    assert scan(spark, model, [text]) == [[("assign", 0, 41), ("hex", 9, 41)]]
 
 
 def test_a_long_text_full_of_secrets(spark, model):
     (spans,) = scan(spark, model, ["ü secret=hunter22 " * 20_000 + "x" * 300_000])
-    assert spans[:20_000] == [("assign", 18 * i + 9, 18 * i + 17) for i in range(20_000)]
+    assert spans[:20_000] == [("assign", 18 * i + 2, 18 * i + 17) for i in range(20_000)]
 
 
 def test_odd_rows_and_no_rows(spark, model):

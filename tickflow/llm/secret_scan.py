@@ -135,7 +135,8 @@ def find_secrets(
 
     A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. The kinds are:
 
-    - ``assign``: a value of 6 or more characters given to a name such as "password" or "api_key";
+    - ``assign``: a name such as "password" or "api_key" that is given a value of 6 or more
+      characters, from the start of the name to the end of the value;
     - ``access``: a cloud access key, which is "AKIA" and 16 or more capitals and digits;
     - ``hex``: 24 or more lower-case hexadecimal digits;
     - ``random``: any other run of ``min_length`` or more letters, digits and ``+/_-``, with its
@@ -148,8 +149,8 @@ def find_secrets(
     """
 
     def assigned(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match, _ASSIGN, 1))
-        return F.when(length >= _MIN_ASSIGNED_LENGTH, length)
+        value = F.regexp_extract(match, _ASSIGN, 1)
+        return F.when(F.length(value) >= _MIN_ASSIGNED_LENGTH, F.length(match))
 
     def random(match: Column) -> Column:
         return F.when(model.bits(F.rtrim(match, F.lit("="))) >= min_bits, F.length(match))

@@ -4,9 +4,11 @@ import itertools
 import math
 import random
 import statistics
+import tracemalloc
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, fetch, gold, silver, trade, window
 from tickflow.operators import clipping, correlation, market, smoothing
@@ -102,6 +104,50 @@ def test_correlation_does_not_depend_on_the_tiling(spark, block_symbols, slice_w
     assert_rows(result, expected)
 
 
+def test_correlation_over_thousands_of_windows(spark):
+    rng = random.Random(7)
+    starts = range(0, 7_500, 3)
+    ratios = {
+        "dense": {n: rng.uniform(0.9, 1.1) for n in starts},
+        "flat": dict.fromkeys(starts, 1.1),
+        "rare": {n: rng.uniform(0.9, 1.1) for n in starts[:3]},
+        "steady": {n: rng.uniform(2, 2.001) for n in starts if rng.random() < 0.5},
+    }
+    expected = []
+    for a, b in itertools.combinations(ratios, 2):
+        shared = ratios[a].keys() & ratios[b].keys()
+        if len(shared) >= 3:
+            x, y = ([math.log(ratios[symbol][n]) for n in shared] for symbol in (a, b))
+            varies = "flat" not in (a, b)
+            expected.append((a, b, len(shared), statistics.correlation(x, y) if varies else None))
+    rows = [
+        window(30 * (n + step), symbol, price)
+        for symbol in ratios
+        for n, ratio in ratios[symbol].items()
+        for step, price in enumerate([1.0, ratio])
+    ]
+    assert_rows(correlation.pair_correlations(gold(spark, rows), min_shared=3), expected)
+
+
+def test_the_working_memory_of_a_tile_does_not_grow_with_its_windows(spark):
+    def peak_bytes(windows):
+        history = spark.range(16 * windows).select(
+            F.timestamp_seconds(F.floor(F.col("id") / 16) * 30).alias("window_start"),
+            (F.col("id") % 16).cast("string").alias("symbol"),
+            (F.rand(9) + 100).alias("moving_avg_price"),
+        )
+        tile = correlation._tiles(history, 30, 128, 16_384).toArrow()
+        assert correlation._tile_moments(tile)["n"].to_pylist() == [windows - 1] * math.comb(16, 2)
+        tracemalloc.start()
+        try:
+            correlation._tile_moments(tile)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(12_000) < 2 * peak_bytes(2_000)
+
+
 def test_components_of_a_long_chain_a_clique_and_a_star(spark):
     chain = random.Random(8).sample(range(60), 60)
     links = [*itertools.pairwise(chain), *itertools.permutations(range(100, 105), 2)]

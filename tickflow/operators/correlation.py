@@ -2,8 +2,8 @@
 
 Joining the returns to themselves by window would make a row per pair and window. Instead, symbols
 are hashed into blocks and windows into slices. A task gets two blocks for one slice, a tile of
-bounded size, and multiplies them. It emits one row of moments per pair, which Spark merges over
-the slices.
+bounded size, and multiplies them a narrow strip of windows at a time. It emits one row of moments
+per pair, which Spark merges over the slices.
 """
 
 import math
@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARED_WINDOWS = 30
 
+# Matrices and their working copies take many times the room of the returns that they are made of.
+_STRIP_WINDOWS = 1_024
+
 # Over the windows that x and y share: their number, the means, and the centered sums of products.
 _MOMENTS = schema(
     x="string",
@@ -92,13 +95,15 @@ def comoving_groups(
 
 
 def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows: int) -> DataFrame:
-    """Each symbol's returns in one slice as an array, once for every tile that needs them."""
+    """Each symbol's returns in one strip as an array, once for every tile that needs them."""
     windows = gold.agg(F.approx_count_distinct("window_start")).first()[0]
+    slices = _parts(windows, slice_windows)
+    strips = slices * _parts(windows, slices * _STRIP_WINDOWS)
     point = F.struct(F.unix_micros("window_start").alias("time"), "log_return")
     series = materialize(
         history.returns(gold)
-        .withColumn("slice", _bucket("window_start", _parts(windows, slice_windows)))
-        .groupBy("symbol", "slice")
+        .withColumn("strip", _bucket("window_start", strips))
+        .groupBy("symbol", "strip")
         .agg(F.collect_list(point).alias("points"))
     )
     eligible = materialize(
@@ -109,6 +114,7 @@ def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows:
     blocks = _parts(eligible.count(), block_symbols)
     return (
         series.join(eligible, "symbol", "left_semi")
+        .withColumn("slice", F.col("strip") % slices)
         .withColumn("block", _bucket("symbol", blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("low_block", F.least("block", "partner"))
@@ -126,11 +132,31 @@ def _bucket(column: str, buckets: int) -> Column:
 
 def _tile_moments(tile: pa.Table) -> pa.Table:
     """The moments of every pair in a tile that shares a window."""
-    tile = tile.sort_by([("block", "ascending"), ("symbol", "ascending")])
-    values, present = _as_matrices(tile["points"].combine_chunks())
-    blocks = tile["block"].to_numpy()
-    low = np.flatnonzero(blocks == tile["low_block"][0].as_py())
-    high = np.flatnonzero(blocks == tile["high_block"][0].as_py())
+    order = [("block", "ascending"), ("symbol", "ascending")]
+    symbols = tile.select(["block", "symbol"]).sort_by(order)["symbol"].unique()
+    rows = pc.index_in(tile["symbol"], symbols).to_numpy()
+    blocks, strips = tile["block"].to_numpy(), tile["strip"].to_numpy()
+    low = np.unique(rows[blocks == tile["low_block"][0].as_py()])
+    high = np.unique(rows[blocks == tile["high_block"][0].as_py()])
+
+    totals = np.zeros((6, len(low), len(high)))
+    for strip in np.unique(strips):
+        within = strips == strip
+        points = tile["points"].filter(within).combine_chunks()
+        values, present = _as_matrices(points, rows[within], len(symbols))
+        (i, j), moments = _strip_moments(values, present, low, high)
+        totals[:, i, j] = _merged_moments(totals[:, i, j], moments)
+
+    i, j = np.nonzero(totals[0])
+    n, *moments = totals[:, i, j]
+    pair = [symbols.take(low[i]), symbols.take(high[j])]
+    return pa.table([*pair, n.astype(np.int64), *moments], names=_MOMENTS.names)
+
+
+def _strip_moments(
+    values: np.ndarray, present: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """The pairs that share a window, as places in ``low`` and ``high``, and their moments."""
     x, y, has_x, has_y = values[low], values[high].T, present[low], present[high].T
 
     shared = has_x @ has_y
@@ -146,16 +172,26 @@ def _tile_moments(tile: pa.Table) -> pa.Table:
     for k in np.flatnonzero((n > 1) & ((xx < 1e-4 * raw_xx) | (yy < 1e-4 * raw_yy))):
         both = present[first[k]] * present[second[k]] > 0
         moments[:, k] = _direct_moments(values[first[k], both], values[second[k], both])
-    symbols = [tile["symbol"].take(rows) for rows in (first, second)]
-    return pa.table([*symbols, n.astype(np.int64), *moments], names=_MOMENTS.names)
+    return pairs, np.vstack([n, moments])
+
+
+def _merged_moments(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The moments over two sets of windows together. A constant series keeps a spread of 0."""
+    n = old[0] + new[0]
+    share = new[0] / n
+    dx, dy = shifts = new[1:3] - old[1:3]
+    between = old[0] * share * np.array([dx * dx, dy * dy, dx * dy])
+    return np.vstack([n, old[1:3] + share * shifts, old[3:] + new[3:] + between])
 
 
-def _as_matrices(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _as_matrices(
+    points: pa.ListArray, symbol_rows: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by windows: the returns, with 0 for none, and 1 where there is a return."""
     flat = points.flatten()
-    rows = pc.list_parent_indices(points).to_numpy()
+    rows = symbol_rows[pc.list_parent_indices(points).to_numpy()]
     times, columns = np.unique(flat.field("time").to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, len(points), len(times)))
+    values, present = np.zeros((2, symbols, len(times)))
     values[rows, columns] = flat.field("log_return").to_numpy()
     present[rows, columns] = 1
     return values, present

@@ -153,6 +153,23 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(result, metric="shuffleRecordsWritten"):
+    """Collect a DataFrame, and give one counter of each shuffle in its plan, from the top down."""
+
+    def counters(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply(metric).value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            yield from counters(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from counters(node.plan())
+        for i in range(node.children().size()):
+            yield from counters(node.children().apply(i))
+
+    result.toArrow()
+    return list(counters(result._jdf.queryExecution().executedPlan()))
+
+
 class _Seconds(float):
     """A time, which unlike other floats must match exactly."""
 

@@ -1,11 +1,12 @@
 """The paths that take over when a table is too large to broadcast or a key is too hot."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, fetch, plan_of, silver, trade
+from tests.helpers import assert_rows, fetch, plan_of, shuffles_of, silver, trade
 from tickflow.operators import per_trade, series
 from tickflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tickflow.session import overridden
@@ -76,6 +77,57 @@ def test_trailing_average_against_brute_force(spark, burst, seconds):
     assert_rows(per_trade.trailing_average(silver(spark, burst), seconds), expected)
 
 
+@pytest.mark.parametrize("seconds", [1, 7, 30])
+def test_trailing_average_with_odd_rows_on_the_edges_of_lanes(spark, seconds):
+    # Made up for the test: missing and repeated ids, blank symbols, and times around 1970.
+    rng = random.Random(5)
+    edges = [start + n * seconds for start in (0, -1_704_067_200) for n in range(-12, 12)]
+    ids, symbols = [None, "", "t"], ["A", "A ", ""]
+    rows = [
+        trade(edge + nudge, symbol, rng.uniform(9, 11), trade_id=rng.choice(ids))
+        for edge in edges
+        for nudge in (-0.25, 0, 0.25)
+        for symbol in rng.sample(symbols, 2)
+    ]
+    rows += rows[::5]
+    unusable = [trade(None), trade(0, None)]
+    unusable += [trade(0, price=price) for price in (None, 0.0, -1.0, math.nan, math.inf)]
+    expected = []
+    for trade_id, symbol, price, _, time, _ in rows:
+        span = [p for _, s, p, _, t, _ in rows if s == symbol and time - seconds < t <= time]
+        expected.append((trade_id, symbol, price, time, len(span), sum(span) / len(span)))
+    assert_rows(per_trade.trailing_average(silver(spark, rows + unusable), seconds), expected)
+    assert_rows(per_trade.trailing_average(silver(spark, unusable), seconds), [])
+
+
+def test_trailing_average_ignores_further_columns(spark):
+    trades = silver(spark, [trade(0), trade(5, price=20.0)]).withColumn("weight", F.lit(7))
+    averaged = per_trade.trailing_average(trades)
+    assert_rows(fetch(averaged, "trailing_count", "trailing_avg_price"), [(1, 10.0), (2, 15.0)])
+
+
+def steady_trades(spark, seconds, per_second):
+    """One symbol that trades at an even pace."""
+    return spark.range(seconds * per_second).select(
+        F.hex("id").alias("trade_id"),
+        F.lit("A").alias("symbol"),
+        F.lit(10.0).alias("price"),
+        F.timestamp_seconds(F.col("id") / per_second).alias("trade_timestamp"),
+    )
+
+
+def test_trailing_average_shuffles_few_trades_twice(spark):
+    averaged = per_trade.trailing_average(steady_trades(spark, 600, 50))
+    assert 30_000 < sum(shuffles_of(averaged)) < 1.25 * 30_000
+
+
+def test_trailing_average_spreads_a_short_burst_over_the_tasks(spark):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        averaged = per_trade.trailing_average(steady_trades(spark, 30, 100))
+        tasks = fetch(averaged.withColumn("task", F.spark_partition_id()), "task")
+    assert len(tasks) == 3_000 and max(map(tasks.count, set(tasks))) < 1_500
+
+
 def test_running_vwap_against_brute_force(spark, burst):
     expected = []
     for row in burst:

trailing_price_average: copy trades after the shuffle

Symptom: trailing_price_average shuffled over four times the bytes that it read.
Evidence: On 1.5 million trades the last exchange carried 4.30 million rows and 178 of the 231 MB: every trade, a copy of it for the second 30 s later, and a row of totals for every second, empty or not.
Fix: Send runs of ten seconds that lie 30 s apart to one task and make the copies there. Only a run's last second travels twice; empty totals and the helper columns stay out of the exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 436 s, shuffle 2.31 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 1708 -> 1315 s, shuffle 13.07 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 418 -> 368 s, shuffle 2.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -16,7 +16,9 @@ from tickflow.operators.series import Series, previous, running_sum, with_lookba
 from tickflow.operators.windows import WINDOW_SECONDS, window_end
 
 _SLICE_SECONDS = 1
-_SUMMED = ("weight", "amount")
+
+# The slices of a lane go to one task, and only the last of them is shuffled twice.
+_LANE_SLICES = 10
 
 
 def running_vwap(silver: DataFrame) -> DataFrame:
@@ -42,8 +44,7 @@ def running_vwap(silver: DataFrame) -> DataFrame:
 
 def trailing_average(silver: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each trade with the count and mean price of its symbol's trades in the last ``seconds``."""
-    weighted = priced_trades(silver).withColumns({"weight": F.lit(1), "amount": F.col("price")})
-    return _trailing(weighted, seconds).select(
+    return _trailing(priced_trades(silver), seconds).select(
         "trade_id",
         "symbol",
         "price",
@@ -76,40 +77,83 @@ def _slice_start() -> Column:
     return floor_time("trade_timestamp", _SLICE_SECONDS)
 
 
-def _trailing(rows: DataFrame, seconds: int) -> DataFrame:
-    """Totals over the last ``seconds``, from the start of a row's slice and two parts before it.
+def _trailing(trades: DataFrame, seconds: int) -> DataFrame:
+    """Totals over the last ``seconds``, from the start of a trade's slice and two parts before it.
 
-    Each row lends itself to the slice ``seconds`` later, for which it lies at the far end of the
-    span. The whole slices in between are carried in as one row, at offset -1. Nothing is ever
+    Each trade lends its price to the slice ``seconds`` later, for which it lies at the far end of
+    the span. The whole slices in between are carried in as one row, at offset -1. Nothing is ever
     subtracted, so a wild price leaves no rounding error behind once it is out of the span.
     """
-    lent = F.col("lent")
-    payload = [name for name in rows.columns if name not in ("symbol", *_SUMMED)]
-    both = rows.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "window_start": shift(_slice_start(), lent.cast("int") * seconds),
-            "offset": micros_into("trade_timestamp", _SLICE_SECONDS),
-            **{name: F.when(~lent, F.col(name)) for name in payload},
-        }
+    is_trade, lent = F.col("weight").isNull(), F.col("lent_price").isNotNull()
+    offset = F.when(is_trade, micros_into("trade_timestamp", _SLICE_SECONDS)).otherwise(-1)
+    time = F.timestamp_micros(F.unix_micros("window_start") + F.col("offset"))
+
+    in_slice = Window.partitionBy("lane", "symbol", "window_start")
+    up_to_here = in_slice.orderBy("offset")
+    after_here = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    near = {
+        "total_weight": F.sum(F.coalesce("weight", F.lit(1))).over(up_to_here),
+        "total_amount": F.sum("price").over(up_to_here),
+    }
+    far = {
+        "total_weight": F.count("lent_price").over(after_here),
+        "total_amount": F.coalesce(F.sum("lent_price").over(after_here), F.lit(0)),
+    }
+    return (
+        _in_lanes(trades, _carried(trades, seconds), seconds)
+        .withColumns({"window_start": _slice_start(), "offset": offset})
+        .withColumns(near)
+        .where(F.col("offset") >= 0)
+        .withColumn("lent_price", F.explode(F.array(F.lit(None), "price")))
+        .withColumn("trade_id", F.when(~lent, F.col("trade_id")))
+        .withColumn("window_start", shift("window_start", lent.cast("int") * seconds))
+        .where(_lane("window_start", seconds) == F.col("lane"))
+        .withColumns({name: F.col(name) + part for name, part in far.items()})
+        .where(~lent)
+        .withColumn("trade_timestamp", time)
     )
 
+
+def _carried(trades: DataFrame, seconds: int) -> DataFrame:
+    """One row for each slice that has trades in the whole slices less than ``seconds`` before it.
+
+    The row stands for ``weight`` trades, and its ``price`` is the sum of theirs.
+    """
+
     def in_between(spec: WindowSpec) -> dict[str, Column]:
         frame = spec.rangeBetween(1 - seconds * MICROS, -1)
-        sums = {name: F.sum(name).over(frame) for name in _SUMMED}
-        return {**sums, "offset": F.lit(-1), "lent": F.lit(False)}
+        return {name: F.sum(name).over(frame) for name in ("weight", "price")}
 
-    slices = rows.groupBy("symbol", _slice_start().alias("window_start")).agg(
-        *(F.sum(name).alias(name) for name in _SUMMED)
+    slices = trades.groupBy("symbol", _slice_start().alias("window_start")).agg(
+        F.count("*").alias("weight"), F.sum("price").alias("price")
+    )
+    return (
+        with_lookback(slices, seconds, in_between)
+        .where(F.col("weight").isNotNull())
+        .withColumnRenamed("window_start", "trade_timestamp")
     )
-    carried = with_lookback(slices, seconds, in_between)
 
-    in_slice = Window.partitionBy("symbol", "window_start")
-    up_to_here = in_slice.orderBy("offset")
-    after_here = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
-    totals = {
-        f"total_{name}": F.sum(F.when(~lent, F.col(name))).over(up_to_here)
-        + F.coalesce(F.sum(F.when(lent, F.col(name))).over(after_here), F.lit(0))
-        for name in _SUMMED
-    }
-    together = both.unionByName(carried, allowMissingColumns=True)
-    return together.withColumns(totals).where(~lent & (F.col("offset") >= 0))
+
+def _lane(slice_start: Column | str, seconds: int) -> Column:
+    """A key for each short run of slices that lie ``seconds`` apart, and so lend to one another."""
+    period = floor_time(slice_start, _LANE_SLICES * seconds)
+    return F.unix_micros(period) + micros_into(slice_start, seconds)
+
+
+def _in_lanes(trades: DataFrame, carried: DataFrame, seconds: int) -> DataFrame:
+    """Both kinds of rows, shuffled by symbol and ``lane``, so that lending needs no other shuffle.
+
+    The trades of a lane's last slice also go to the lane that they lend to, without their ids.
+    """
+    start, ahead = _slice_start(), F.col("ahead")
+    ends_lane = _lane(start, seconds) != _lane(shift(start, seconds), seconds)
+    targets = F.when(ends_lane, F.lit([0, seconds])).otherwise(F.lit([0]))
+    lane = _lane(shift(start, ahead), seconds)
+    return (
+        trades.select("trade_id", "symbol", "price", "trade_timestamp")
+        .withColumn("ahead", F.explode(targets))
+        .withColumn("trade_id", F.when(ahead == 0, F.col("trade_id")))
+        .unionByName(carried.withColumn("ahead", F.lit(0)), allowMissingColumns=True)
+        .repartition("symbol", lane)
+        .withColumn("lane", lane)
+    )

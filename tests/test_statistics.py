@@ -10,11 +10,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, fetch, gold, silver, trade, window
+from tests.helpers import assert_rows, fetch, gold, plan_of, shuffles_of, silver, trade, window
 from tickflow.operators import clipping, correlation, market, smoothing
 from tickflow.operators.components import connected_components
+from tickflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tickflow.queries import quality
 from tickflow.queries.dataset import SILVER_TRADES
+from tickflow.session import overridden
 
 
 def clipped(symbol_prices):
@@ -148,6 +150,47 @@ def test_the_working_memory_of_a_tile_does_not_grow_with_its_windows(spark):
     assert peak_bytes(12_000) < 2 * peak_bytes(2_000)
 
 
+@pytest.mark.parametrize("block_symbols", [128, 1])
+def test_correlation_with_odd_rows(spark, block_symbols):
+    # Made up for the test: blank and missing symbols, repeated windows and unusable prices.
+    rng = random.Random(10)
+    prices = {s: {n: rng.uniform(9, 11) for n in range(-20, 20)} for s in ("", "A", "A ", None)}
+    prices["A"] |= {-9: math.nan, -3: math.inf, 5: 0.0, 11: None}
+    rows = [window(30 * n + 0.25, s, p) for s in prices for n, p in prices[s].items()]
+    rows += [*rows[::3], (None, None, "A", 10.0, 1), window(0, "once")]
+    steps = {}
+    for symbol in ("", "A", "A "):
+        p = {n: price for n, price in prices[symbol].items() if price and math.isfinite(price)}
+        steps[symbol] = {n: math.log(p[n] / p[n - 1]) for n in p if n - 1 in p}
+    expected = []
+    for a, b in itertools.combinations(steps, 2):
+        shared = steps[a].keys() & steps[b].keys()
+        x, y = ([steps[symbol][n] for n in shared] for symbol in (a, b))
+        expected.append((a, b, len(shared), statistics.correlation(x, y)))
+    assert_rows(correlation.pair_correlations(gold(spark, rows), 30, block_symbols), expected)
+    assert_rows(correlation.pair_correlations(gold(spark, rows[-2:]), 30, block_symbols), [])
+
+
+def random_history(spark, symbols, windows):
+    """Gold prices of symbols that each skip a tenth of the windows."""
+    cells = spark.range(symbols * windows, numPartitions=2).where(F.rand(11) < 0.9)
+    return cells.select(
+        F.timestamp_seconds(F.floor(F.col("id") / symbols) * 30).alias("window_start"),
+        (F.col("id") % symbols).cast("string").alias("symbol"),
+        (F.rand(21) + 100).alias("moving_avg_price"),
+    )
+
+
+@pytest.mark.parametrize(("limit", "fits"), [("100000", True), ("100", False)])
+def test_correlation_picks_its_symbols_without_a_shuffle_while_they_are_few(spark, limit, fits):
+    settings = {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        tiles = correlation._tiles(random_history(spark, 8, 100), 30, 128, 16_384)
+        assert (shuffles_of(tiles) == []) == fits
+        assert ("Broadcast" in plan_of(tiles)) == fits
+        assert len(fetch(tiles, "symbol")) == 8
+
+
 def test_components_of_a_long_chain_a_clique_and_a_star(spark):
     chain = random.Random(8).sample(range(60), 60)
     links = [*itertools.pairwise(chain), *itertools.permutations(range(100, 105), 2)]

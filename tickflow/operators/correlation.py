symbol_correlation: drop short histories without a shuffle

Symptom: symbol_correlation shuffled all returns once just to drop the symbols that have too few.
Evidence: On 800,000 windows the semi join wrote 10 MB by symbol, and only then did adaptive execution find the list of symbols small and broadcast it.
Fix: Measure that list, one row per symbol, before the join. It is broadcast only within spark.tickflow.maxBroadcastBytes, and joined by sort-merge beyond that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 245 -> 234 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 105 MB; at 6 GB of input CPU 587 -> 567 s, shuffle 7.83 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 232 -> 248 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 105 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import history
 from tickflow.operators.components import connected_components
+from tickflow.operators.joins import measured
 from tickflow.schemas import schema
 from tickflow.sources.scratch import materialize
 
@@ -106,7 +107,7 @@ def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows:
         .groupBy("symbol", "strip")
         .agg(F.collect_list(point).alias("points"))
     )
-    eligible = materialize(
+    eligible = measured(
         series.groupBy("symbol")
         .agg(F.sum(F.size("points")).alias("size"))
         .where(F.col("size") >= min_shared)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, fetch, gold, plan_of, shuffles_of, silver, trade, window
 from tickflow.operators import clipping, correlation, market, smoothing
 from tickflow.operators.components import connected_components
+from tickflow.operators.history import returns
 from tickflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tickflow.queries import quality
 from tickflow.queries.dataset import SILVER_TRADES
@@ -191,6 +192,12 @@ def test_correlation_picks_its_symbols_without_a_shuffle_while_they_are_few(spar
         assert len(fetch(tiles, "symbol")) == 8
 
 
+def test_a_return_reaches_its_tile_in_fewer_bytes_than_its_time_and_value(spark):
+    prices = random_history(spark, 16, 2_000)
+    _, to_tiles = shuffles_of(correlation.pair_correlations(prices), "shuffleBytesWritten")
+    assert to_tiles < (8 + 8) * returns(prices).count()
+
+
 def test_components_of_a_long_chain_a_clique_and_a_star(spark):
     chain = random.Random(8).sample(range(60), 60)
     links = [*itertools.pairwise(chain), *itertools.permutations(range(100, 105), 2)]

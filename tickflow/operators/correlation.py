symbol_correlation: send returns to the tiles as plain arrays

Symptom: The exchange that copies returns to their tiles was most of the shuffle of symbol_correlation.
Evidence: On 800,000 windows it wrote 57 of 95 MB. Each return travelled as a struct in an array, whose offset and null bits take as much room as its time and value.
Fix: Split the collected structs into one array of times and one of returns before they are stored and copied.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 245 -> 234 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 105 MB; at 6 GB of input CPU 587 -> 567 s, shuffle 7.83 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 232 -> 248 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 105 MB.

@@ -96,7 +96,7 @@ def comoving_groups(
 
 
 def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows: int) -> DataFrame:
-    """Each symbol's returns in one strip as an array, once for every tile that needs them."""
+    """Each symbol's ``times`` and ``returns`` in one strip, once for every tile that needs them."""
     windows = gold.agg(F.approx_count_distinct("window_start")).first()[0]
     slices = _parts(windows, slice_windows)
     strips = slices * _parts(windows, slices * _STRIP_WINDOWS)
@@ -106,10 +106,13 @@ def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows:
         .withColumn("strip", _bucket("window_start", strips))
         .groupBy("symbol", "strip")
         .agg(F.collect_list(point).alias("points"))
+        # Two arrays of numbers take half the room of one array of structs.
+        .withColumns({"times": F.col("points.time"), "returns": F.col("points.log_return")})
+        .drop("points")
     )
     eligible = measured(
         series.groupBy("symbol")
-        .agg(F.sum(F.size("points")).alias("size"))
+        .agg(F.sum(F.size("returns")).alias("size"))
         .where(F.col("size") >= min_shared)
     )
     blocks = _parts(eligible.count(), block_symbols)
@@ -143,8 +146,8 @@ def _tile_moments(tile: pa.Table) -> pa.Table:
     totals = np.zeros((6, len(low), len(high)))
     for strip in np.unique(strips):
         within = strips == strip
-        points = tile["points"].filter(within).combine_chunks()
-        values, present = _as_matrices(points, rows[within], len(symbols))
+        series = tile.select(["times", "returns"]).filter(within)
+        values, present = _as_matrices(series, rows[within], len(symbols))
         (i, j), moments = _strip_moments(values, present, low, high)
         totals[:, i, j] = _merged_moments(totals[:, i, j], moments)
 
@@ -186,14 +189,13 @@ def _merged_moments(old: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 
 def _as_matrices(
-    points: pa.ListArray, symbol_rows: np.ndarray, symbols: int
+    series: pa.Table, symbol_rows: np.ndarray, symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by windows: the returns, with 0 for none, and 1 where there is a return."""
-    flat = points.flatten()
-    rows = symbol_rows[pc.list_parent_indices(points).to_numpy()]
-    times, columns = np.unique(flat.field("time").to_numpy(), return_inverse=True)
+    rows = np.repeat(symbol_rows, pc.list_value_length(series["times"]).to_numpy())
+    times, columns = np.unique(pc.list_flatten(series["times"]).to_numpy(), return_inverse=True)
     values, present = np.zeros((2, symbols, len(times)))
-    values[rows, columns] = flat.field("log_return").to_numpy()
+    values[rows, columns] = pc.list_flatten(series["returns"]).to_numpy()
     present[rows, columns] = 1
     return values, present
 

@@ -198,6 +198,16 @@ def test_a_return_reaches_its_tile_in_fewer_bytes_than_its_time_and_value(spark)
     assert to_tiles < (8 + 8) * returns(prices).count()
 
 
+@pytest.mark.parametrize(("block_symbols", "copies"), [(20, 3), (12, 4), (9, 6), (3, 14)])
+def test_every_pair_meets_once_from_few_copies_of_each_symbol(spark, block_symbols, copies):
+    prices = random_history(spark, 70, 120)
+    whole = fetch(correlation.pair_correlations(prices))
+    assert len(whole) == math.comb(70, 2)
+    tiled = correlation.pair_correlations(prices, block_symbols=block_symbols)
+    assert shuffles_of(tiled) == [len(whole), 70 * copies]
+    assert_rows(tiled, whole)
+
+
 def test_components_of_a_long_chain_a_clique_and_a_star(spark):
     chain = random.Random(8).sample(range(60), 60)
     links = [*itertools.pairwise(chain), *itertools.permutations(range(100, 105), 2)]

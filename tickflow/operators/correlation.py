symbol_correlation: copy each symbol to fewer tiles

Symptom: symbol_correlation shuffled every return once per 128 symbols, six times for the sample history.
Evidence: On 800,000 windows the copies were 11,862 rows and 39 of 76 MB. A tile held two blocks of symbols but paired only one with the other, and each block needed one more tile for its own pairs.
Fix: Hash symbols into a grid with a prime side and make its lines the tiles. Tiles are sized for as many symbols as before but pair all of them, 64 at a time, so the copies tend to half as symbols grow.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 245 -> 234 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 105 MB; at 6 GB of input CPU 587 -> 567 s, shuffle 7.83 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 232 -> 248 s, shuffle 1.29 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 105 MB.

@@ -1,9 +1,12 @@
 """Correlation of the returns of all pairs of symbols, as a tiled matrix product.
 
 Joining the returns to themselves by window would make a row per pair and window. Instead, symbols
-are hashed into blocks and windows into slices. A task gets two blocks for one slice, a tile of
-bounded size, and multiplies them a narrow strip of windows at a time. It emits one row of moments
-per pair, which Spark merges over the slices.
+are hashed into the cells of a square grid, and windows into slices. A task gets one line of cells
+for one slice, a tile of bounded size, and multiplies it a narrow strip of windows at a time. It
+emits one row of moments per pair, which Spark merges over the slices.
+
+Lines wrap around the grid, whose side is a prime, so any two cells share exactly one line. A symbol
+is shuffled once for each line through its cell, and meets new partners in every one.
 """
 
 import math
@@ -29,6 +32,7 @@ MIN_SHARED_WINDOWS = 30
 
 # Matrices and their working copies take many times the room of the returns that they are made of.
 _STRIP_WINDOWS = 1_024
+_BAND_SYMBOLS = 64
 
 # Over the windows that x and y share: their number, the means, and the centered sums of products.
 _MOMENTS = schema(
@@ -51,7 +55,7 @@ def pair_correlations(
 ) -> DataFrame:
     """The Pearson correlation of each pair over its shared windows, if it has ``min_shared``.
 
-    ``block_symbols`` and ``slice_windows`` set the size of a tile and do not change the result.
+    A tile is sized for twice ``block_symbols`` over ``slice_windows``. Neither changes the result.
     """
     pair = Window.partitionBy("x", "y")
     n = F.col("n")
@@ -64,7 +68,7 @@ def pair_correlations(
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pooled("x", "y") / spread))
     return (
         _tiles(gold, min_shared, block_symbols, slice_windows)
-        .groupBy("low_block", "high_block", "slice")
+        .groupBy("slope", "line", "slice")
         .applyInArrow(_tile_moments, _MOMENTS)
         # Measured from one of their own, the means of a constant series are exactly 0.
         .withColumns({mean: F.col(mean) - F.min(mean).over(pair) for mean in ("mean_x", "mean_y")})
@@ -115,14 +119,16 @@ def _tiles(gold: DataFrame, min_shared: int, block_symbols: int, slice_windows:
         .agg(F.sum(F.size("returns")).alias("size"))
         .where(F.col("size") >= min_shared)
     )
-    blocks = _parts(eligible.count(), block_symbols)
+    side = _grid_side(_parts(eligible.count(), 2 * block_symbols))
+    # Upright lines count as the slope ``side``. A grid of one cell has just one line.
+    slopes = side + 1 if side > 1 else 1
+    x, y, slope = F.col("cell") % side, F.floor(F.col("cell") / side), F.col("slope")
     return (
         series.join(eligible, "symbol", "left_semi")
         .withColumn("slice", F.col("strip") % slices)
-        .withColumn("block", _bucket("symbol", blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
+        .withColumn("cell", _bucket("symbol", side * side))
+        .withColumn("slope", F.explode(F.sequence(F.lit(0), F.lit(slopes - 1))))
+        .withColumn("line", F.when(slope == side, x).otherwise(F.pmod(y - slope * x, F.lit(side))))
     )
 
 
@@ -130,41 +136,58 @@ def _parts(total: int, part_size: int) -> int:
     return max(1, math.ceil(total / part_size))
 
 
+def _grid_side(least: int) -> int:
+    """The first number from ``least`` on that is 1 or a prime."""
+    side = least
+    while any(side % factor == 0 for factor in range(2, math.isqrt(side) + 1)):
+        side += 1
+    return side
+
+
 def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 def _tile_moments(tile: pa.Table) -> pa.Table:
     """The moments of every pair in a tile that shares a window."""
-    order = [("block", "ascending"), ("symbol", "ascending")]
-    symbols = tile.select(["block", "symbol"]).sort_by(order)["symbol"].unique()
+    order = [("cell", "ascending"), ("symbol", "ascending")]
+    symbols = tile.select(["cell", "symbol"]).sort_by(order)["symbol"].unique()
     rows = pc.index_in(tile["symbol"], symbols).to_numpy()
-    blocks, strips = tile["block"].to_numpy(), tile["strip"].to_numpy()
-    low = np.unique(rows[blocks == tile["low_block"][0].as_py()])
-    high = np.unique(rows[blocks == tile["high_block"][0].as_py()])
+    strips, places = tile["strip"].to_numpy(), np.arange(len(symbols))
+    cells = tile["cell"].take(pc.index_in(symbols, tile["symbol"])).to_numpy()
 
-    totals = np.zeros((6, len(low), len(high)))
+    # The symbols of one cell meet on all its lines, and are paired only on the level one.
+    is_level = tile["slope"][0].as_py() == 0
+    first_partner = places + 1 if is_level else np.searchsorted(cells, cells, side="right")
+
+    totals = np.zeros((6, len(symbols), len(symbols)))
     for strip in np.unique(strips):
         within = strips == strip
         series = tile.select(["times", "returns"]).filter(within)
         values, present = _as_matrices(series, rows[within], len(symbols))
-        (i, j), moments = _strip_moments(values, present, low, high)
-        totals[:, i, j] = _merged_moments(totals[:, i, j], moments)
+        for band in np.array_split(places, _parts(len(symbols), _BAND_SYMBOLS)):
+            (i, j), moments = _strip_moments(values, present, band, first_partner[band])
+            totals[:, i, j] = _merged_moments(totals[:, i, j], moments)
+        del values, present
 
     i, j = np.nonzero(totals[0])
     n, *moments = totals[:, i, j]
-    pair = [symbols.take(low[i]), symbols.take(high[j])]
+    pair = [symbols.take(i), symbols.take(j)]
     return pa.table([*pair, n.astype(np.int64), *moments], names=_MOMENTS.names)
 
 
 def _strip_moments(
-    values: np.ndarray, present: np.ndarray, low: np.ndarray, high: np.ndarray
+    values: np.ndarray, present: np.ndarray, band: np.ndarray, first_partner: np.ndarray
 ) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """The pairs that share a window, as places in ``low`` and ``high``, and their moments."""
-    x, y, has_x, has_y = values[low], values[high].T, present[low], present[high].T
+    """The pairs that share a window, as rows of the matrices, and their moments.
+
+    Each row in ``band`` is paired with all rows from its ``first_partner`` on.
+    """
+    start = first_partner.min()
+    x, y, has_x, has_y = values[band], values[start:].T, present[band], present[start:].T
 
     shared = has_x @ has_y
-    pairs = np.nonzero((shared > 0) & (low[:, None] < high))
+    pairs = np.nonzero((shared > 0) & (first_partner[:, None] <= np.arange(start, len(values))))
     n = shared[pairs]
     mean_x, mean_y = (x @ has_y)[pairs] / n, (has_x @ y)[pairs] / n
     raw_xx, raw_yy = (x**2 @ has_y)[pairs], (has_x @ y**2)[pairs]
@@ -172,11 +195,11 @@ def _strip_moments(
     moments = np.array([mean_x, mean_y, xx, yy, (x @ y)[pairs] - n * mean_x * mean_y])
 
     # The subtraction cancels most digits of a nearly constant series: sum those pairs directly.
-    first, second = low[pairs[0]], high[pairs[1]]
+    first, second = band[pairs[0]], start + pairs[1]
     for k in np.flatnonzero((n > 1) & ((xx < 1e-4 * raw_xx) | (yy < 1e-4 * raw_yy))):
         both = present[first[k]] * present[second[k]] > 0
         moments[:, k] = _direct_moments(values[first[k], both], values[second[k], both])
-    return pairs, np.vstack([n, moments])
+    return (first, second), np.vstack([n, moments])
 
 
 def _merged_moments(old: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -193,8 +216,10 @@ def _as_matrices(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by windows: the returns, with 0 for none, and 1 where there is a return."""
     rows = np.repeat(symbol_rows, pc.list_value_length(series["times"]).to_numpy())
-    times, columns = np.unique(pc.list_flatten(series["times"]).to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, symbols, len(times)))
+    times = pc.list_flatten(series["times"]).to_numpy()
+    windows = np.unique(times)
+    columns = np.searchsorted(windows, times)
+    values, present = np.zeros((2, symbols, len(windows)))
     values[rows, columns] = pc.list_flatten(series["returns"]).to_numpy()
     present[rows, columns] = 1
     return values, present

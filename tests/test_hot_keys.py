@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, fetch, plan_of, shuffles_of, silver, trade
+from tests.helpers import assert_rows, fetch, gold, plan_of, shuffles_of, silver, trade, window
 from tickflow.operators import per_trade, series
 from tickflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tickflow.session import overridden
@@ -59,6 +59,17 @@ def test_series_carry_values_across_empty_blocks(spark):
         assert_rows(blocks.scan(rows, result=figure("value")).drop("block"), wanted)
 
 
+def test_lookback_derives_its_sort_key_after_its_one_shuffle(spark):
+    rows = [window(start, symbol) for start in (-30, 0) for symbol in ("A", None)]
+    lagged = series.with_lookback(
+        gold(spark, rows), 30, lambda spec: {"before": F.lag("window_start").over(spec)}
+    )
+    expected = [("A", -30, None), ("A", 0, -30), (None, -30, None), (None, 0, -30)]
+    assert_rows(fetch(lagged, "symbol", "window_start", "before"), expected)
+    after_shuffle, before_shuffle = plan_of(lagged).split("Exchange")
+    assert "AS _micros" in after_shuffle and "AS _micros" not in before_shuffle
+
+
 @pytest.fixture(scope="module")
 def burst():
     """Trades around midnight, a third of them at one instant, after one absurd price."""

trailing_price_average: shuffle each lookback time once

Symptom: The totals per second of trailing_price_average grew between two exchanges that hold nearly the same rows.
Evidence: On 1.5 million trades they went from 23 to 30 MB, because with_lookback added its sort key, a copy of the row's time, before the exchange.
Fix: Partition by the same symbol and block first, and derive the sort key afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 436 s, shuffle 2.31 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 1708 -> 1315 s, shuffle 13.07 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 418 -> 368 s, shuffle 2.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -121,6 +121,8 @@ def with_lookback(
     spec = Window.partitionBy("symbol", "_block").orderBy("_micros")
     return (
         windows.withColumn("_block", F.explode(blocks))
+        # Shuffled first, so that each row's time does not travel twice.
+        .repartition("symbol", "_block")
         .withColumn("_micros", F.unix_micros("window_start"))
         .withColumns(columns(spec))
         .where(F.col("_block") == own_block)
